@@ -14,56 +14,66 @@ INVOICE_DATE_FORMAT = "M/d/yyyy H:mm"
 _INVOICE_DATE_SHAPE = r"\A\d\d?/\d\d?/(?!0000)\d{4} \d\d?:\d\d\z"
 
 
-def parse_invoice_date(text: Column) -> Column:
-    """`text` as a time without zone; null unless it is a real time in exactly the export format."""
-    year_and_time = F.substring_index(text, "/", -1)
-    parts = (
-        F.substring(year_and_time, 1, 4),
-        F.substring_index(text, "/", 1),
-        F.substring_index(F.substring_index(text, "/", 2), "/", -1),
-        F.substring_index(F.substring(year_and_time, 6, 2), ":", 1),
-        F.substring_index(text, ":", -1),
+def parse_invoice_date(column: str = "invoice_date") -> Column:
+    """A text column as a time without zone; null unless it is a real time in exactly the format."""
+    year_and_time = f"substring_index({column}, '/', -1)"
+    return F.expr(
+        f"""CASE WHEN {column} RLIKE r'{_INVOICE_DATE_SHAPE}' THEN try_make_timestamp_ntz(
+            int(substr({year_and_time}, 1, 4)),
+            int(substring_index({column}, '/', 1)),
+            int(substring_index(substring_index({column}, '/', 2), '/', -1)),
+            int(substring_index(substr({year_and_time}, 6, 2), ':', 1)),
+            int(substring_index({column}, ':', -1)),
+            0
+        ) END"""
     )
-    time = F.try_make_timestamp_ntz(*(part.try_cast("int") for part in parts), F.lit(0))
-    return F.when(text.rlike(_INVOICE_DATE_SHAPE), time)
 
 
 def wall_clock(time: datetime) -> Column:
     """A literal time without zone."""
-    return F.lit(time.isoformat()).cast("timestamp_ntz")
+    return F.expr(_time(time))
 
 
-def utc_wall_clock(instant: Column) -> Column:
-    """What a clock set to UTC shows at `instant`."""
-    since_epoch = duration(timedelta.resolution) * F.unix_micros(instant)
-    return wall_clock(datetime(1970, 1, 1)) + since_epoch
+def utc_wall_clock(instant: str) -> Column:
+    """What a clock set to UTC shows at the instant in a column."""
+    epoch, tick = _time(datetime(1970, 1, 1)), _interval(timedelta.resolution)
+    return F.expr(f"{epoch} + {tick} * unix_micros({instant})")
 
 
 def duration(length: timedelta) -> Column:
     """A literal interval."""
-    return F.expr(f"INTERVAL {length // timedelta.resolution} MICROSECONDS")
+    return F.expr(_interval(length))
 
 
-def minutes_between(earlier: Column, later: Column) -> Column:
-    """Whole minutes from `earlier` to `later`."""
-    return F.call_function("div", later - earlier, duration(timedelta(minutes=1)))
+def minutes_between(earlier: str, later: str) -> Column:
+    """Whole minutes from the time in one column to that in another."""
+    return F.expr(f"({later} - {earlier}) DIV INTERVAL 1 MINUTE")
 
 
-def slot_number(time: Column, length: timedelta) -> Column:
-    """Which slot `time` is in, when time is cut into slots of `length` from Monday 0001-01-01."""
-    return F.call_function("div", time - wall_clock(datetime.min), duration(length))
+def slot_number(time: str, length: timedelta, *, later_by: timedelta = timedelta(0)) -> Column:
+    """Which slot a time is in, when time is cut into slots of `length` from Monday 0001-01-01."""
+    elapsed = f"{time} - {_time(datetime.min)} + {_interval(later_by)}"
+    return F.expr(f"({elapsed}) DIV {_interval(length)}")
 
 
-def slot_start(number: Column, length: timedelta) -> Column:
-    """The time at which a numbered slot begins."""
-    return wall_clock(datetime.min) + duration(length) * number
+def slot_start(time: str, length: timedelta) -> Column:
+    """When the slot that a time is in began."""
+    return wall_clock(datetime.min) + duration(length) * slot_number(time, length)
 
 
-def day_of(time: Column | str) -> Column:
+def day_of(time: str) -> Column:
     """The calendar day of a time."""
     return F.to_date(time)
 
 
-def month_of(time: Column | str) -> Column:
+def month_of(time: str) -> Column:
     """The first day of a time's month."""
     return F.trunc(F.to_date(time), "month")
+
+
+def _time(time: datetime) -> str:
+    return f"TIMESTAMP_NTZ '{time.isoformat()}'"
+
+
+def _interval(length: timedelta) -> str:
+    return f"INTERVAL {length // timedelta.resolution} MICROSECONDS"

@@ -1,6 +1,5 @@
 """The business vocabulary, as expressions over the columns of an invoice line."""
 
-import math
 import string
 
 from pyspark.sql import Column
@@ -8,51 +7,57 @@ from pyspark.sql import functions as F
 
 from tillflow.schema import UNKNOWN
 
+# Spark sorts NaN above infinity, so NaN is not priced either.
+_PRICED = "unit_price > 0 AND unit_price < double('inf')"
+_SALE = f"{_PRICED} AND quantity > 0"
+_RETURN = f"{_PRICED} AND quantity < 0"
+_AMOUNT = "quantity * unit_price"
+
 
 def is_priced() -> Column:
-    """The price is finite and above zero. Spark sorts NaN above infinity, so NaN is excluded."""
-    return (F.col("unit_price") > 0) & (F.col("unit_price") < math.inf)
+    """The price is finite and above zero."""
+    return F.expr(_PRICED)
 
 
 def is_sale() -> Column:
     """A priced line with a positive quantity."""
-    return is_priced() & (F.col("quantity") > 0)
+    return F.expr(_SALE)
 
 
 def is_return() -> Column:
     """A priced line with a negative quantity."""
-    return is_priced() & (F.col("quantity") < 0)
+    return F.expr(_RETURN)
 
 
 def is_known(field: str) -> Column:
     """The text field had a value in the export."""
-    return F.col(field) != UNKNOWN
+    return F.expr(f"{field} != '{UNKNOWN}'")
 
 
 def has_customer() -> Column:
     """The line belongs to an account, not to a guest."""
-    return F.col("customer_id").isNotNull()
+    return F.isnotnull("customer_id")
 
 
 def amount() -> Column:
     """Quantity times price, unrounded; negative for a return."""
-    return F.col("quantity") * F.col("unit_price")
+    return F.expr(_AMOUNT)
 
 
 def sale_cents() -> Column:
     """A sale's amount in whole cents, halves going up, without a decimal conversion per line."""
-    exact = amount() * 100
-    return F.floor(exact) + (exact % 1 >= 0.5).cast("bigint")
+    exact = f"{_AMOUNT} * 100"
+    return F.expr(f"floor({exact}) + int({exact} % 1 >= 0.5)")
 
 
 def total_sales() -> Column:
     """Aggregate: the amount of a group's sales, 0 if it has none."""
-    return F.sum(F.when(is_sale(), amount()).otherwise(0.0))
+    return F.expr(f"sum(if({_SALE}, {_AMOUNT}, 0))")
 
 
 def total_returns() -> Column:
     """Aggregate: the positive amount of a group's returns, 0 if it has none."""
-    return F.sum(F.when(is_return(), -amount()).otherwise(0.0))
+    return F.expr(f"sum(if({_RETURN}, -({_AMOUNT}), 0))")
 
 
 def clean_description() -> Column:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.cells import is_number, nearest_double, present, whole_number
+from tillflow.functions.cells import is_missing, is_number, nearest_double, present, whole_number
 from tillflow.functions.clock import INVOICE_DATE_FORMAT
 from tillflow.functions.lines import amount
 from tillflow.operators.lines import with_invoice_time
@@ -23,44 +23,46 @@ def check_cells(rows: DataFrame) -> DataFrame:
     Adds `record`, the typed fields; `faults`, for each numeric field `missing`, `not_number`,
     `out_of_range` or null; and `rejected`, true if there is a fault.
     """
-    cell = {name: F.col(f"_cell_{name}") for name in FIELDS}
-    value = {name: F.col(f"_value_{name}") for name in NUMERIC_FIELDS}
-    numbers = F.struct(
-        whole_number(F.col("quantity"), "int").alias("_value_quantity"),
-        nearest_double(F.col("unit_price")).alias("_value_unit_price"),
-        whole_number(F.col("customer_id"), "bigint").alias("_value_customer_id"),
+    numbers = (
+        f"{whole_number('quantity', 'int')} AS typed_quantity",
+        f"{nearest_double('unit_price')} AS typed_unit_price",
+        f"{whole_number('customer_id', 'bigint')} AS typed_customer_id",
     )
-    typed = rows.select("*", expand_once(numbers)).withColumns(
-        {f"_cell_{name}": present(F.col(name)) for name in FIELDS}
-    )
-
-    def fault(name: str) -> Column:
-        return (
-            F.when(value[name].isNotNull(), None)
-            .when(cell[name].isNull(), "missing" if name == "quantity" else None)
-            .when(is_number(cell[name]), "out_of_range")
-            .otherwise("not_number")
-        )
-
-    record = {name: F.coalesce(cell[name], F.lit(UNKNOWN)) for name in FIELDS} | {
-        "description": cell["description"],
-        "quantity": value["quantity"],
-        "unit_price": F.coalesce(value["unit_price"], F.lit(float("nan"))),
-        "customer_id": value["customer_id"],
+    record = {name: f"coalesce({present(name)}, '{UNKNOWN}')" for name in FIELDS} | {
+        "description": present("description"),
+        "quantity": "typed_quantity",
+        "unit_price": "coalesce(typed_unit_price, double('NaN'))",
+        "customer_id": "typed_customer_id",
     }
-    faults = {name: fault(name) for name in NUMERIC_FIELDS}
-    return typed.select(
-        *rows.columns,
-        F.struct(*(column.alias(name) for name, column in record.items())).alias("record"),
-        F.struct(*(column.alias(name) for name, column in faults.items())).alias("faults"),
-        F.coalesce(*faults.values()).isNotNull().alias("rejected"),
+    faults = {
+        "quantity": _fault("quantity", if_missing="'missing'"),
+        "unit_price": _fault("unit_price"),
+        "customer_id": _fault("customer_id"),
+    }
+    return rows.select("*", expand_once(F.struct(*map(F.expr, numbers)))).selectExpr(
+        f"* EXCEPT ({', '.join(f'typed_{name}' for name in NUMERIC_FIELDS)})",
+        f"{_struct(record)} AS record",
+        f"{_struct(faults)} AS faults",
+        f"coalesce({', '.join(faults.values())}) IS NOT NULL AS rejected",
     )
 
 
+def _fault(name: str, if_missing: str = "NULL") -> str:
+    return f"""CASE
+        WHEN typed_{name} IS NOT NULL THEN NULL
+        WHEN {is_missing(name)} THEN {if_missing}
+        WHEN {is_number(name)} THEN 'out_of_range'
+        ELSE 'not_number'
+    END"""
+
+
+def _struct(fields: dict[str, str]) -> str:
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
+
+
 def describe_faults() -> Column:
     """The faults that `check_cells` found, as text such as `quantity not_number`."""
-    named = (F.concat(F.lit(f"{name} "), F.col("faults")[name]) for name in NUMERIC_FIELDS)
-    return F.concat_ws(", ", *named)
+    return F.concat_ws(", ", *(F.expr(f"'{name} ' || faults.{name}") for name in NUMERIC_FIELDS))
 
 
 def normalize(rows: DataFrame, *, strict: bool = False) -> DataFrame:

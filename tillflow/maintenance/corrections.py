@@ -29,7 +29,7 @@ def upsert_invoices(table: VersionedTable, export: DataFrame, quarantine: str) -
     Returns each applied `invoice_no` with its `origin`, `replaced` or `inserted`.
     """
     checked = materialize(check_cells(export), "export")
-    unnumbered = is_missing(F.col("invoice_no"))
+    unnumbered = F.expr(is_missing("invoice_no"))
     faults = checked.where(~unnumbered).groupBy("invoice_no").agg(F.max("rejected").alias("faulty"))
     applied = LookupTable(faults.where("NOT faulty").select("invoice_no"), "invoice_no")
 

@@ -10,18 +10,18 @@ from tillflow.operators.staging import expand_once
 
 def with_invoice_time(lines: DataFrame) -> DataFrame:
     """Add `invoice_time`, which is null where the date is not valid."""
-    time = parse_invoice_date(F.col("invoice_date")).alias("invoice_time")
+    time = parse_invoice_date().alias("invoice_time")
     return lines.select("*", expand_once(F.struct(time)))
 
 
 def dated(lines: DataFrame) -> DataFrame:
     """The lines that have a valid date, with it as `invoice_time`."""
-    return with_invoice_time(lines).where(F.col("invoice_time").isNotNull())
+    return with_invoice_time(lines).where("invoice_time IS NOT NULL")
 
 
 def sales_and_returns(lines: DataFrame) -> DataFrame:
     """The lines that move goods for money, in either direction."""
-    return lines.where(is_priced() & (F.col("quantity") != 0))
+    return lines.where(is_priced()).where("quantity != 0")
 
 
 def product_sales(lines: DataFrame) -> DataFrame:

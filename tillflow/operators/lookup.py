@@ -55,13 +55,13 @@ class LookupTable:
 
 def total_bytes(rows: DataFrame) -> Column:
     """Aggregate: about how much memory `rows` take as a hash table."""
-    size = F.lit(32 + 16 * len(rows.columns)).cast("bigint")
+    sizes = [f"{32 + 16 * len(rows.columns)}L"]
     for field in rows.schema:
         if isinstance(field.dataType, StringType | BinaryType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif isinstance(field.dataType, ArrayType | MapType | StructType):
-            size += 4 * F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return F.coalesce(F.sum(size), F.lit(0))
+            sizes.append(f"4L * coalesce(octet_length(string(`{field.name}`)), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
 def fits_broadcast(rows: DataFrame, size: int) -> bool:

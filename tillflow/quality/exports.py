@@ -8,7 +8,7 @@ from tillflow.ingest.records import NUMERIC_FIELDS, check_cells
 from tillflow.operators.lines import with_invoice_time
 from tillflow.operators.ranking import most_frequent
 from tillflow.schema import CSV_HEADERS, FIELDS
-from tillflow.sources.exports import is_refused, with_header
+from tillflow.sources.exports import with_header
 
 CLEAN, QUARANTINE = "clean", "quarantine"
 CHECKED_FIELDS = (*NUMERIC_FIELDS, "invoice_date")
@@ -16,7 +16,7 @@ CHECKED_FIELDS = (*NUMERIC_FIELDS, "invoice_date")
 
 def with_reasons(rows: DataFrame) -> DataFrame:
     """Add `reasons`: for each checked field, why it would stop producer or consumer, or null."""
-    date_fault = F.when(is_missing(F.col("invoice_date")), "missing").when(
+    date_fault = F.when(F.expr(is_missing("invoice_date")), "missing").when(
         F.col("invoice_time").isNull(), "bad_date"
     )
     reasons = F.col("faults").withField("invoice_date", date_fault)
@@ -65,7 +65,7 @@ def header_drift(exports: DataFrame) -> DataFrame:
         F.array_except(declared, header).alias("absent_columns"),
         extra.alias("extra_columns"),
         reordered.alias("reordered"),
-        is_refused(header).alias("refused"),
+        (F.size("lacking") > 0).alias("refused"),
     )
 
 
@@ -76,7 +76,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         rows.unpivot([], list(FIELDS), "column_name", "value")
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("cells"))
-        .withColumn("value", present(value))
+        .withColumn("value", F.expr(present("value")))
     )
     # An export without rows still gets its eight lines.
     no_cells = rows.sparkSession.range(1, numPartitions=1).select(
@@ -89,7 +89,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             F.sum(cells).alias("row_count"),
             F.sum(F.when(value.isNull(), cells).otherwise(0)).alias("missing_count"),
             F.count(value).alias("distinct_count"),
-            F.sum(F.when(is_number(value), cells).otherwise(0)).alias("number_count"),
+            F.expr(f"sum(if({is_number('value')}, cells, 0))").alias("number_count"),
             F.max(F.length(value)).alias("max_length"),
             most_frequent("value", "cells").alias("top_value"),
             F.max(F.when(value.isNotNull(), cells).otherwise(0)).alias("top_count"),

@@ -28,7 +28,7 @@ def quality_report(lines: DataFrame) -> DataFrame:
         "unknown_keys": ~is_known("invoice_no") | ~is_known("stock_code"),
         "no_description": F.col("description").isNull() | (F.trim("description") == ""),
         "no_customer": ~has_customer(),
-        "bad_dates": parse_invoice_date(F.col("invoice_date")).isNull(),
+        "bad_dates": parse_invoice_date().isNull(),
         "bad_prices": ~is_priced(),
         "negative_quantities": F.col("quantity") < 0,
         "zero_quantities": F.col("quantity") == 0,
@@ -108,12 +108,13 @@ def double_bookings(lines: DataFrame, within: timedelta = timedelta(minutes=10))
         )
     )
     time, slot_length = F.col("invoice_time"), within + timedelta(hours=1)
-    own_slot = slot_number(time, slot_length)
-    slots = F.explode(F.sequence(own_slot, slot_number(time + duration(within), slot_length)))
+    own_slot = slot_number("invoice_time", slot_length)
+    last_slot = slot_number("invoice_time", slot_length, later_by=within)
     equal_orders = Window.partitionBy("customer_id", "content", "slot").orderBy(time, "invoice_no")
     previous = F.lag(F.struct("invoice_no", time)).over(equal_orders)
+    apart = minutes_between("previous.invoice_time", "invoice_time")
     return (
-        orders.withColumn("slot", slots)
+        orders.withColumn("slot", F.explode(F.sequence(own_slot, last_slot)))
         .withColumn("previous", previous)
         .where(F.col("slot") == own_slot)
         .where(time <= F.col("previous.invoice_time") + duration(within))
@@ -122,7 +123,7 @@ def double_bookings(lines: DataFrame, within: timedelta = timedelta(minutes=10))
             "invoice_no",
             time,
             F.col("previous.invoice_no").alias("previous_invoice_no"),
-            minutes_between(F.col("previous.invoice_time"), time).cast("int").alias("minutes_apart"),
+            apart.cast("int").alias("minutes_apart"),
             "line_count",
         )
     )

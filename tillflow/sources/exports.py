@@ -18,9 +18,9 @@ from tillflow.sources import files
 
 log = logging.getLogger(__name__)
 
-ENCODING = "ISO-8859-1"
 REQUIRED_HEADERS = [CSV_HEADERS[field.name] for field in RECORD if not field.nullable]
 
+_TEXT = "decode(file_bytes, 'ISO-8859-1')"
 _ROWS_PER_BLOCK = 4096
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -44,21 +44,18 @@ def stream_exports(
 
 
 def with_header(exports: DataFrame) -> DataFrame:
-    """Add `header`, the cells of each file's first row; it is empty for a file without rows."""
-    row = first_row(F.decode("file_bytes", ENCODING)).alias("_header_row")
-    cells = F.transform(split_cells(F.col("_header_row")), unquote)
+    """Add `header`, the cells of each file's first row, and `lacking`, the required ones it lacks.
+
+    A file that lacks any is refused, since no record can be made from it.
+    """
+    cells = f"transform({split_cells('header_row')}, cell -> {unquote('cell')})"
     return (
-        exports.select("*", row)
-        .withColumn("header", F.coalesce(cells, F.array().cast("array<string>")))
-        .drop("_header_row")
+        exports.selectExpr("*", f"{first_row(_TEXT)} AS header_row")
+        .selectExpr("* EXCEPT (header_row)", f"if(header_row = '', array(), {cells}) AS header")
+        .withColumn("lacking", F.array_except(F.lit(REQUIRED_HEADERS), "header"))
     )
 
 
-def is_refused(header: Column) -> Column:
-    """The header lacks a column without which no record can be made."""
-    return F.size(F.array_except(F.lit(REQUIRED_HEADERS), header)) > 0
-
-
 def export_rows(exports: DataFrame) -> DataFrame:
     """Cut exports into rows of untyped cells.
 
@@ -70,43 +67,40 @@ def export_rows(exports: DataFrame) -> DataFrame:
     Only the search for row ends sees a whole file. Blocks of rows are then spread over the cluster,
     so one huge file does not hold up the far costlier work on its cells.
     """
-    header = F.col("header")
-    positions = (F.array_position(header, name).cast("int") - 1 for name in CSV_HEADERS.values())
-    layouts = with_header(exports).select(
+    positions = (f"int(array_position(header, '{name}')) - 1" for name in CSV_HEADERS.values())
+    layouts = with_header(exports).selectExpr(
         "file_id",
         "file_name",
         "file_bytes",
-        is_refused(header).alias("refused"),
-        F.size(header).alias("width"),
-        F.array(*positions).alias("positions"),
+        "size(lacking) > 0 AS refused",
+        "size(header) AS width",
+        f"array({', '.join(positions)}) AS positions",
     )
-    numbered = F.posexplode_outer(split_rows(F.decode("file_bytes", ENCODING)))
+    numbered = f"posexplode_outer({split_rows(_TEXT)}) AS (number, raw_row)"
     rows = (
-        layouts.select("*", numbered.alias("row_no", "raw_row"))
-        .drop("file_bytes")
-        .where(F.col("refused") | (F.col("row_no") > 0))
-        .withColumn("row_no", F.coalesce("row_no", F.lit(0)).cast("bigint"))
-        .repartition("file_id", F.floor(F.col("row_no") / _ROWS_PER_BLOCK))
-        .withColumn("cells", F.when(~F.col("refused"), split_cells(F.col("raw_row"))))
-        .withColumn("overlong", ~F.col("refused") & (F.size("cells") > F.col("width")))
+        layouts.selectExpr("* EXCEPT (file_bytes)", numbered)
+        .where("refused OR number > 0")
+        .repartition("file_id", F.expr(f"number DIV {_ROWS_PER_BLOCK}"))
+        .selectExpr("*", f"if(refused, array(), {split_cells('raw_row')}) AS cells")
     )
-    origin = ["file_id", "file_name", "row_no", "raw_row", "refused", "overlong"]
-    picked = rows.select(
-        *origin,
-        *(
-            F.when(~F.col("overlong"), F.get("cells", F.col("positions")[index])).alias(name)
-            for index, name in enumerate(FIELDS)
-        ),
+    picked = rows.selectExpr(
+        "file_id",
+        "file_name",
+        "bigint(coalesce(number, 0)) AS row_no",
+        "raw_row",
+        "refused",
+        "size(cells) > width AS overlong",
+        *(f"get(cells, positions[{index}]) AS {name}" for index, name in enumerate(FIELDS)),
     )
-    cells = (F.when(~F.col(n).isin("", '""'), unquote(F.col(n))).alias(n) for n in FIELDS)
-    return picked.select(*origin, expand_once(F.struct(*cells)))
+    cells = (f"""if(overlong OR {n} IN ('', '""'), NULL, {unquote(n)}) AS {n}""" for n in FIELDS)
+    origin = [name for name in picked.columns if name not in FIELDS]
+    return picked.select(*origin, expand_once(F.struct(*map(F.expr, cells))))
 
 
 def report_refused(exports: DataFrame) -> DataFrame:
     """Store and return the files that cannot be loaded, with the required columns they lack."""
-    lacking = F.array_except(F.lit(REQUIRED_HEADERS), "header").alias("absent_columns")
-    checked = with_header(exports).select("file_id", "file_name", expand_once(F.struct(lacking)))
-    refused, count = counted(checked.where(F.size("absent_columns") > 0))
+    checked = with_header(exports).select("file_id", "file_name", expand_once(F.struct("lacking")))
+    refused, count = counted(checked.where("size(lacking) > 0"))
     path = scratch_path(exports.sparkSession, "refused-files")
     report = store(refused, path)
     if count():
@@ -117,6 +111,6 @@ def report_refused(exports: DataFrame) -> DataFrame:
 def _as_exports(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(
         F.col("path").alias("file_name"),
-        utc_wall_clock(F.col("modificationTime")).alias("arrived_at"),
+        utc_wall_clock("modificationTime").alias("arrived_at"),
         F.col("content").alias("file_bytes"),
     )

@@ -72,7 +72,7 @@ class FolderTopic:
         stamped = numbered.withColumns(
             {
                 "partition_id": partition_for_key(self.partitions),
-                "sent_at": utc_wall_clock(F.current_timestamp()),
+                "sent_at": utc_wall_clock("current_timestamp()"),
             }
         )
         written = Observation()
@@ -154,7 +154,7 @@ def from_kafka(rows: DataFrame) -> DataFrame:
     return rows.select(
         F.col("partition").cast("bigint").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
-        utc_wall_clock(F.col("timestamp")).alias("sent_at"),
+        utc_wall_clock("timestamp").alias("sent_at"),
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
     )

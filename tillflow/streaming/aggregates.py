@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.clock import duration, slot_number, slot_start
+from tillflow.functions.clock import duration, slot_start
 from tillflow.functions.lines import total_returns, total_sales
 from tillflow.ingest.messages import decoded_lines
 from tillflow.operators.lines import dated, product_sales
@@ -68,9 +68,8 @@ class ProductDemand(LiveTable):
         self._leaders = self._table_by_period("leaders")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        slide = slot_number(F.col("invoice_time"), self.SLIDE)
         return dated(product_sales(decoded_lines(stream))).select(
-            slot_start(slide, self.SLIDE).alias("window_start"),
+            slot_start("invoice_time", self.SLIDE).alias("window_start"),
             "stock_code",
             F.col("quantity").alias("units"),
             F.lit(1).alias("line_count"),

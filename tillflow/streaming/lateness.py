@@ -56,7 +56,7 @@ class LateLines(LiveTable):
             block=integer_block("msg_offset"),
             high_mark=max_of("invoice_time"),
         )
-        behind = minutes_between(F.col("invoice_time"), F.col("high_mark"))
+        behind = minutes_between("invoice_time", "high_mark")
         judged = marked.where(F.col("invoice_no").isNotNull()).withColumn("minutes_behind", behind)
         judged = materialize(self._with_period(judged, "invoice_time"), "judged-lines")
         is_late = F.coalesce("minutes_behind", F.lit(0)) > self.TOLERANCE_MINUTES

@@ -10,7 +10,6 @@ from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillflow.functions.clock import slot_number
 from tillflow.operators.staging import scratch_path, scratch_scope
@@ -93,7 +92,7 @@ class LiveTable(ABC):
         return self._table(name, self._period_column)
 
     def _with_period(self, rows: DataFrame, time: str) -> DataFrame:
-        return rows.withColumn(self._period_column, slot_number(F.col(time), self.period))
+        return rows.withColumn(self._period_column, slot_number(time, self.period))
 
     def _periods_near(
         self,

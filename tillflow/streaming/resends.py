@@ -41,7 +41,7 @@ class FirstSends(LiveTable):
         return decoded_lines(stream).select(*_ORDER, *FIELDS, digest)
 
     def _apply(self, rows: DataFrame, batch: BatchId) -> None:
-        slots = rows.groupBy("digest", slot_number(F.col("sent_at"), self.RETRY_SPAN)).agg(
+        slots = rows.groupBy("digest", slot_number("sent_at", self.RETRY_SPAN)).agg(
             F.min(F.struct(*_ORDER, *FIELDS)).alias("first"), F.max("sent_at").alias("last_sent_at")
         )
         firsts = slots.select("digest", "first.*", "last_sent_at", F.lit(True).alias("is_new"))

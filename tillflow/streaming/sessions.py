@@ -65,7 +65,7 @@ class _Runs(LiveTable):
         self._runs.commit(changed.unionByName(others), replace=touched, batch=batch)
 
     def _slot(self, time: str) -> Column:
-        return slot_number(F.col(time), self.SILENCE).alias("slot")
+        return slot_number(time, self.SILENCE).alias("slot")
 
     def _stored_runs_near(self, lines: DataFrame) -> DataFrame:
         """The stored runs of the batch's keys that had not ended well before its first line."""
@@ -129,7 +129,7 @@ class CustomerSessions(_Runs):
         """Count distinct invoices from a table of their own, so that no row holds a set of them."""
         invoices = self._invoices_by_slot(lines)
         if self._invoices.exists():
-            ends = (slot_number(F.col(time), self.period) for time in ("first_at", "last_at"))
+            ends = (slot_number(time, self.period) for time in ("first_at", "last_at"))
             spanned = runs.select(F.explode(F.sequence(*ends)).alias(self._period_column))
             stored = self._invoices.read(self._invoices.partitions_of(spanned))
             invoices = invoices.unionByName(stored)
