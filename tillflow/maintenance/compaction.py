@@ -1,16 +1,15 @@
 """Rewriting the many small files that a stream leaves into few large ones."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillflow.operators.lookup import LookupTable
 from tillflow.operators.staging import scratch_scope
-from tillflow.schema import RECORD
 from tillflow.sources import files
-from tillflow.sources.country_folder import read_country_folder, restore_empty_country
+from tillflow.sources.country_folder import read_country_folder, stored_schema
 from tillflow.sources.versioned_table import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -23,21 +22,16 @@ class CompactionError(RuntimeError):
 
 
 def compact_folder(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    schema: StructType = RECORD,
-    *,
-    max_rows_per_file: int = MAX_ROWS_PER_FILE,
+    spark: SparkSession, source: str, target: str, *, max_rows_per_file: int = MAX_ROWS_PER_FILE
 ) -> None:
     """Write a compacted copy of a country folder, which appears at `target` only once checked.
 
     The source is left as it is: a stream's own log of files must keep matching its folder.
     """
     files.require_absent(spark, target)
-    draft = files.draft_path(target)
+    draft, schema = files.draft_path(target), stored_schema(spark, source)
     with scratch_scope(spark):
-        layout = _Layout(read_country_folder(spark, source, schema), max_rows_per_file)
+        layout = _Layout(read_country_folder(spark, source, schema), "country", max_rows_per_file)
         writer = layout.rows.write.option("maxRecordsPerFile", max_rows_per_file)
         writer.partitionBy("country").parquet(draft)
         layout.check(read_country_folder(spark, draft, schema))
@@ -45,17 +39,20 @@ def compact_folder(
     log.info("compacted %s into %s", source, target)
 
 
-def compact_table(table: VersionedTable, *, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
-    """Compact a table partitioned by country; the new files take over at once, after a check."""
-    if not table.partitions():
+def compact_table(
+    table: VersionedTable,
+    partitions: Iterable | None = None,
+    *,
+    max_rows_per_file: int = MAX_ROWS_PER_FILE,
+) -> None:
+    """Compact a table, or some of its partitions; the new files take over at once after a check."""
+    old_files = table.data_files(partitions)
+    if not old_files:
         return
     with scratch_scope(table.spark):
-        layout = _Layout(table.read(), max_rows_per_file)
+        layout = _Layout(table.read_files(old_files), table.partition_by, max_rows_per_file)
         table.commit(
-            layout.rows,
-            replace=table.partitions(),
-            max_rows_per_file=max_rows_per_file,
-            check=layout.check,
+            layout.rows, drop=old_files, max_rows_per_file=max_rows_per_file, check=layout.check
         )
 
 
@@ -82,27 +79,27 @@ def compare_folders(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 
 class _Layout:
-    """Stored rows, dealt out to as few shares per country as the file size allows.
+    """Stored rows, dealt out to as few shares per partition as the file size allows.
 
     A row's share follows from its place in the old files, which spreads even identical rows and is
     the same when a task is retried. A share that ends up slightly too large makes a second file.
     """
 
-    def __init__(self, stored: DataFrame, max_rows_per_file: int):
+    def __init__(self, stored: DataFrame, partition_by: str | None, max_rows_per_file: int):
+        self._partition = F.expr(f"coalesce(string({partition_by or 'NULL'}), '') AS _partition")
+        self._counts = LookupTable(self._counted(stored), "_partition")
         place = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_place")
-        placed = restore_empty_country(stored.select("*", place))
-        self._counts = LookupTable(_rows_per_country(stored), "country")
+        placed = self._counts.join(stored.select("*", self._partition, place))
         share = F.pmod("_place", F.ceil(F.col("_rows") / max_rows_per_file))
-        self.rows = self._counts.join(placed).repartition("country", share).select(*stored.columns)
+        self.rows = placed.repartition("_partition", share).select(*stored.columns)
 
     def check(self, written: DataFrame) -> None:
-        """Raise `CompactionError` unless every country has as many rows as before."""
+        """Raise `CompactionError` unless every partition has as many rows as before."""
         expected = self._counts.rows.withColumn("_rows", -F.col("_rows"))
-        balance = _rows_per_country(written).union(expected).groupBy("country").sum("_rows")
-        wrong = balance.toDF("country", "difference").where("difference != 0").first()
+        balance = self._counted(written).union(expected).groupBy("_partition").sum("_rows")
+        wrong = balance.toDF("partition", "difference").where("difference != 0").first()
         if wrong:
-            raise CompactionError(f"{wrong.country!r} is off by {wrong.difference} rows")
-
+            raise CompactionError(f"{wrong.partition!r} is off by {wrong.difference} rows")
 
-def _rows_per_country(stored: DataFrame) -> DataFrame:
-    return restore_empty_country(stored).groupBy("country").agg(F.count("*").alias("_rows"))
+    def _counted(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self._partition).agg(F.count("*").alias("_rows"))

@@ -20,12 +20,12 @@ log = logging.getLogger(__name__)
 KEPT, REPLACED, INSERTED = "kept", "replaced", "inserted"
 
 
-def upsert_invoices(table: VersionedTable, export: DataFrame, quarantine: str) -> DataFrame:
+def upsert_invoices(table: VersionedTable, export: DataFrame, quarantine: str) -> LookupTable:
     """Replace the invoices that an export restates, whole, and insert its new ones.
 
     An invoice with a rejected row is not applied at all, since a part of it would replace the
     whole. Its rows, and rows without an invoice number, are appended to `quarantine`. Only the
-    countries that hold a restated invoice are rewritten, and running again changes no record.
+    files that hold a restated invoice are rewritten, and running again changes no record.
     Returns each applied `invoice_no` with its `origin`, `replaced` or `inserted`.
     """
     checked = materialize(check_cells(export), "export")
@@ -41,20 +41,17 @@ def upsert_invoices(table: VersionedTable, export: DataFrame, quarantine: str) -
     held_back = applied.join(checked, "left_anti").select(*export.columns, reason.alias("reason"))
     held_back.write.parquet(quarantine, mode="append")
 
-    restated = applied.join(table.read().select("invoice_no", "country"), "left_semi")
-    restated = materialize(restated.distinct(), "restated")
-    touched = table.partitions_of(restated)
-    others = applied.join(table.read(touched), "left_anti")
-    incoming = applied.join(checked, "left_semi").select("record.*")
-    table.commit(others.unionByName(incoming, allowMissingColumns=True), replace=touched)
+    restated = applied.join(table.read().select("invoice_no"), "left_semi").distinct()
+    replaced = restated.withColumn("origin", F.lit(REPLACED))
+    outcomes = applied.rows.join(replaced, "invoice_no", "left").fillna(INSERTED, ["origin"])
+    origins = LookupTable(outcomes, "invoice_no")
+    table.replace(applied, applied.join(checked, "left_semi").select("record.*"))
+    return origins
 
-    replaced = restated.select("invoice_no", F.lit(REPLACED).alias("origin")).distinct()
-    return applied.rows.join(replaced, "invoice_no", "left").fillna(INSERTED, ["origin"])
 
-
-def with_origin(lines: DataFrame, applied: DataFrame) -> DataFrame:
+def with_origin(lines: DataFrame, origins: LookupTable) -> DataFrame:
     """Add to each line what `upsert_invoices` did to its invoice; `kept` if nothing."""
-    labelled = LookupTable(applied, "invoice_no").join(lines, "left")
+    labelled = origins.join(lines, "left")
     return labelled.select(*lines.columns, F.coalesce("origin", F.lit(KEPT)).alias("origin"))
 
 

@@ -18,10 +18,10 @@ log = logging.getLogger(__name__)
 
 
 class Erasure(NamedTuple):
-    """How many customers were erased, and the superseded folders that may still name them."""
+    """How many customers were erased, and the superseded files that may still name them."""
 
     customers: int
-    folders_to_dispose_of: list[str]
+    files_to_dispose_of: list[str]
 
 
 def lapsed_customers(lines: DataFrame, cutoff: datetime) -> DataFrame:
@@ -34,26 +34,25 @@ def lapsed_customers(lines: DataFrame, cutoff: datetime) -> DataFrame:
 def erase_lapsed_customers(table: VersionedTable, cutoff: datetime) -> Erasure:
     """Set `customer_id` to null, and `erased` to true, on all lines of lapsed customers.
 
-    Only countries with such lines are rewritten. The superseded files are removed if this run
+    Only files with such lines are rewritten. The superseded files are removed if this run
     wrote them; older ones are no longer part of the table and are listed for its owner to remove.
     """
     with scratch_scope(table.spark):
         found = lapsed_customers(table.read(), cutoff).withColumn("lapsed", F.lit(True))
         lapsed = LookupTable(found, "customer_id")
         if lapsed.row_count:
-            accounts = table.read().select("customer_id", "country").where(has_customer())
-            touched = table.partitions_of(lapsed.join(accounts, "left_semi"))
+            touched = table.files_holding(lapsed)
             changes = {
                 "customer_id": F.when(F.col("lapsed").isNull(), F.col("customer_id")),
                 "erased": F.coalesce("lapsed", "erased"),
             }
-            lines = lapsed.join(with_erased_flag(table.read(touched)), "left")
-            table.commit(lines.withColumns(changes).drop("lapsed"), replace=touched)
+            lines = lapsed.join(with_erased_flag(table.read_files(touched)), "left")
+            table.commit(lines.withColumns(changes).drop("lapsed"), drop=touched)
     table.vacuum()
-    leftovers = table.unused_folders()
+    leftovers = table.unused_files()
     log.info("erased %d customers from %s", lapsed.row_count, table.path)
     if leftovers:
-        log.warning("%d superseded folders may still hold erased ids", len(leftovers))
+        log.warning("%d superseded files may still hold erased ids", len(leftovers))
     return Erasure(lapsed.row_count, leftovers)
 
 

@@ -1,8 +1,5 @@
 """Many-to-one joins in which one key may hold much of the many side."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
@@ -11,15 +8,18 @@ from tillflow.operators.staging import materialize, materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.tillflow.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
-HOT_KEYS = 10_000
+ROWS_PER_SALT = 100_000
+
+# Each of the other keys holds less than one row in this many, which Spark's skew join can handle.
+_SALTED_KEYS = 100_000
 
 
 class LookupTable:
     """Rows with unique `keys`, stored and measured once, to be joined onto a larger table.
 
-    A table measured to be within the broadcast limit is broadcast. Beyond it, only the rows for
-    the `HOT_KEYS` most frequent keys are broadcast and the other keys take a shuffle join, so no
-    frequent key ever meets in one task. Further aggregates over the rows end up in `measured`.
+    A table measured to be within the broadcast limit is broadcast. A larger one takes a shuffle
+    join in which the frequent keys are salted. Further aggregates over the rows, taken while they
+    are stored, end up in `measured`.
     """
 
     def __init__(self, rows: DataFrame, *keys: str, **measures: Column):
@@ -37,20 +37,34 @@ class LookupTable:
 
     def join(self, facts: DataFrame, how: str = "inner", **renamed: str) -> DataFrame:
         """Join onto `facts` (inner, left, left_semi or left_anti), renaming own columns first."""
-        rows = self.rows.withColumnsRenamed(renamed)
+        rows = self.rows.withColumnsRenamed(renamed) if renamed else self.rows
         keys = [renamed.get(key, key) for key in self.keys]
         if self._is_small:
             return facts.join(F.broadcast(rows), keys, how)
+        return salted_join(facts, rows, keys, how)
 
-        frequent = facts.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
-        hot = materialize(frequent.select(*(F.col(k).alias(f"_hot_{k}") for k in keys)), "hot-keys")
-        is_hot = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys))
-        hot_rows = rows.join(F.broadcast(hot), is_hot, "left_semi")
-        hot_facts = facts.join(F.broadcast(hot), is_hot, "left_semi")
-        other_facts = facts.join(F.broadcast(hot), is_hot, "left_anti")
-        return hot_facts.join(F.broadcast(hot_rows), keys, how).unionByName(
-            other_facts.join(rows.hint("merge"), keys, how)
-        )
+
+def salted_join(
+    facts: DataFrame, rows: DataFrame, keys: list[str], how: str, rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """Shuffle-join `rows` onto `facts`, spreading the facts of a frequent key over many tasks.
+
+    A first pass counts the facts per key. The row of a frequent key is then copied once per salt,
+    and each of its facts picks one copy. Only a bounded list of key hashes is broadcast.
+    """
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    salts = F.ceil(F.count("*") / rows_per_salt).alias("_salts")
+    frequent = facts.groupBy(key_hash.alias("_key_hash")).agg(salts).where("_salts > 1")
+    hot = materialize(frequent.orderBy(F.desc("_salts")).limit(_SALTED_KEYS), "hot-keys")
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.withColumn("_key_hash", key_hash).join(F.broadcast(hot), "_key_hash", "left")
+        return marked.fillna(1, ["_salts"]).select(*side.columns, F.expr(salt).alias("_salt"))
+
+    # The task's number parts even identical facts, and stays the same when the task is retried.
+    spread = salted(facts, "pmod(spark_partition_id(), _salts)")
+    copies = salted(rows, "explode(sequence(0, _salts - 1))")
+    return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def total_bytes(rows: DataFrame) -> Column:

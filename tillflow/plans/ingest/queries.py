@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.ingest import messages, producer, records
 from tillflow.operators.staging import materialize, scratch_path
-from tillflow.plans.inputs import landed_lines, new_topic, stored_topic
+from tillflow.plans.inputs import landed_lines, new_topic, stored_export_rows, stored_topic
 from tillflow.schema import FIELDS, POSITION
 from tillflow.sources.exports import export_rows, report_refused
 from tillflow.sources.tables import read_table
@@ -18,7 +18,8 @@ def read_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The untyped cells of every loadable export, with each row's file and row number."""
     exports = read_table(spark, data_dir, "csv_files")
     report_refused(exports)
-    return export_rows(exports).where("NOT refused").select("file_id", "row_no", "overlong", *FIELDS)
+    loadable = export_rows(exports).where("NOT refused")
+    return loadable.select("file_id", "row_no", "overlong", *FIELDS)
 
 
 def normalize_csv_rows(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
@@ -37,7 +38,7 @@ def publish_csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all exports to a new topic, and return its messages."""
     topic = new_topic(spark)
     producer.publish_exports(
-        read_table(spark, data_dir, "csv_files"),
+        stored_export_rows(spark, data_dir),
         topic,
         pace=producer.FULL_SPEED,
         quarantine=scratch_path(spark, "bad-rows"),
@@ -50,7 +51,7 @@ def replay_csv_paced(
 ) -> DataFrame:
     """Replay all exports into a new topic, and return its chunks with the running count."""
     delivery = producer.publish_exports(
-        read_table(spark, data_dir, "csv_files"),
+        stored_export_rows(spark, data_dir),
         new_topic(spark),
         pace=pace,
         quarantine=scratch_path(spark, "bad-rows"),

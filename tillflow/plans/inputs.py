@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators.staging import scratch_path
+from tillflow.sources.exports import export_rows
 from tillflow.sources.tables import read_table, table_path
 from tillflow.sources.topics import FolderTopic
 
@@ -12,6 +13,11 @@ def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "invoice_lines")
 
 
+def stored_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export rows of all files that were delivered."""
+    return export_rows(read_table(spark, data_dir, "csv_files"))
+
+
 def stored_topic(data_dir: str) -> FolderTopic:
     """The stored log of the topic, read in place."""
     return FolderTopic(table_path(data_dir, "topic_messages"))

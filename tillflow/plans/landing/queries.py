@@ -11,7 +11,7 @@ from tillflow.functions.clock import wall_clock
 from tillflow.ingest.producer import FULL_SPEED
 from tillflow.operators.lookup import LookupTable
 from tillflow.operators.staging import materialize, scratch_path
-from tillflow.plans.inputs import new_topic, stored_topic
+from tillflow.plans.inputs import new_topic, stored_export_rows, stored_topic
 from tillflow.quality.topic import savepoint_positions
 from tillflow.schema import ENRICHED, RECORD, with_position
 from tillflow.sources.country_folder import read_country_folder
@@ -73,14 +73,14 @@ def reprocess_topic_from_time(
 
 def csv_to_enriched_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the exports through a new topic and the enriching consumer; return the landed rows."""
-    exports = read_table(spark, data_dir, "csv_files")
-    return flows.run_enriching_flow(exports, new_topic(spark), _new_paths(spark), pace=FULL_SPEED)
+    rows, topic = stored_export_rows(spark, data_dir), new_topic(spark)
+    return flows.run_enriching_flow(rows, topic, _new_paths(spark), pace=FULL_SPEED)
 
 
 def csv_to_sql_sink_verified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the exports through a new topic and the SQL consumer; return sent against landed."""
-    exports, topic = read_table(spark, data_dir, "csv_files"), new_topic(spark)
-    return flows.run_verified_sql_flow(exports, topic, _new_paths(spark), pace=FULL_SPEED)
+    rows, topic = stored_export_rows(spark, data_dir), new_topic(spark)
+    return flows.run_verified_sql_flow(rows, topic, _new_paths(spark), pace=FULL_SPEED)
 
 
 def enriched_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,8 @@ def verify_output_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lines by country, and count the committed rows from the folder alone."""
     folder = scratch_path(spark, "lines")
     write_country_folder(landed_lines(spark, data_dir), folder)
-    total = F.lit(count_committed_rows(spark, folder)).cast("bigint")
-    return spark.range(1, numPartitions=1).select(total.alias("row_count"))
+    count_committed_rows(spark, folder)
+    return read_country_folder(spark, folder).agg(F.count("*").alias("row_count"))
 
 
 def read_country_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,9 @@ def dedupe_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return restore_empty_country(read_country_folder(spark, folder, duplicates.COUNTED_RECORD))
 
 
-def compact_country_partitions(spark: SparkSession, data_dir: str, *, appends: int = 8) -> DataFrame:
+def compact_country_partitions(
+    spark: SparkSession, data_dir: str, *, appends: int = 8
+) -> DataFrame:
     """Store the lines in several appends, compact the folder, and measure each country."""
     lines = landed_lines(spark, data_dir)
     fragmented, compacted = scratch_path(spark, "fragmented"), scratch_path(spark, "compacted")
@@ -59,8 +61,8 @@ def compact_country_partitions(spark: SparkSession, data_dir: str, *, appends: i
 def upsert_corrected_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a later export into the stored lines, and return the table with each row's origin."""
     table, export = _stored_lines(spark, data_dir), read_table(spark, data_dir, "csv_rows")
-    applied = corrections.upsert_invoices(table, export, scratch_path(spark, "not-applied"))
-    return corrections.with_origin(table.read(), applied)
+    origins = corrections.upsert_invoices(table, export, scratch_path(spark, "not-applied"))
+    return corrections.with_origin(table.read(), origins)
 
 
 def append_unlanded_messages(spark: SparkSession, data_dir: str) -> DataFrame:

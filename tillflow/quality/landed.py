@@ -11,12 +11,12 @@ from tillflow.operators.copies import content_fingerprint
 from tillflow.operators.lines import customer_sales, product_sales
 from tillflow.operators.lookup import LookupTable
 from tillflow.operators.running import (
-    integer_block,
     magnitude_block,
     max_of,
     sum_of,
     total_of,
     with_preceding,
+    with_preceding_overall,
 )
 from tillflow.operators.staging import expand_once, materialize
 from tillflow.schema import FIELDS
@@ -78,12 +78,8 @@ def number_gaps(lines: DataFrame) -> DataFrame:
     """The runs of unused invoice numbers. All letter prefixes share one sequence."""
     digits = F.regexp_extract("invoice_no", r"\A[A-Z]?([0-9]{1,18})\z", 1)
     numbers = lines.select(expand_once(F.struct(digits.try_cast("bigint").alias("number"))))
-    used = with_preceding(
-        numbers.where(F.col("number").isNotNull()).distinct(),
-        by=[],
-        order=["number"],
-        block=integer_block("number"),
-        previous=max_of("number"),
+    used = with_preceding_overall(
+        numbers.where("number IS NOT NULL").distinct(), order=["number"], previous=max_of("number")
     )
     return used.select(
         (F.col("previous") + 1).alias("gap_start"),
@@ -131,8 +127,9 @@ def double_bookings(lines: DataFrame, within: timedelta = timedelta(minutes=10))
 
 def median_prices(lines: DataFrame) -> DataFrame:
     """Each product's exact lower `median_price` and `sale_count`, from its counts per price."""
+    counts = product_sales(lines).groupBy("stock_code", "unit_price").count()
     prices = with_preceding(
-        product_sales(lines).groupBy("stock_code", "unit_price").agg(F.count("*").alias("sales")),
+        materialize(counts.withColumnRenamed("count", "sales"), "price-counts"),
         by=["stock_code"],
         order=["unit_price"],
         block=magnitude_block("unit_price"),
@@ -147,7 +144,8 @@ def median_prices(lines: DataFrame) -> DataFrame:
 
 def price_outliers(lines: DataFrame, factor: float = 5.0, min_sales: int = 10) -> DataFrame:
     """Sales priced more than `factor` times above or below their product's median."""
-    medians = LookupTable(median_prices(lines).where(F.col("sale_count") >= min_sales), "stock_code")
+    established = median_prices(lines).where(F.col("sale_count") >= min_sales)
+    medians = LookupTable(established, "stock_code")
     price, median = F.col("unit_price"), F.col("median_price")
     direction = F.when(price > factor * median, "high").when(factor * price < median, "low")
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.lines import is_known
 from tillflow.operators.lookup import LookupTable
 from tillflow.operators.running import row_count, total_of, with_preceding
+from tillflow.operators.staging import materialize
 
 _UNIT = ("country", "invoice_no")
 _TICKET_BLOCK_BITS = 14
@@ -21,7 +22,8 @@ def draw_invoices(lines: DataFrame, share: float, seed: int) -> DataFrame:
     """
     if not 0 < share <= 1:
         raise ValueError(f"share must be above 0 and at most 1, not {share}")
-    units = lines.where(is_known("invoice_no")).groupBy(*_UNIT).agg(F.count("*").alias("line_count"))
+    numbered = lines.where(is_known("invoice_no"))
+    units = materialize(numbered.groupBy(*_UNIT).agg(F.count("*").alias("line_count")), "invoices")
     queue = with_preceding(
         units.withColumn("ticket", F.xxhash64(F.lit(seed), *_UNIT)),
         by=["country"],

@@ -6,6 +6,7 @@ An empty country has no folder name of its own, so it is stored as null and read
 import logging
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,8 +41,7 @@ def read_country_folder(
     The schema is declared so that a country such as `042` stays text and a folder without data
     reads as empty.
     """
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"no output folder at {path}")
+    _require_folder(spark, path)
     rows = spark.read.schema(schema.toNullable()).parquet(path).select(*schema.names)
     if countries is None:
         return rows
@@ -52,6 +52,18 @@ def read_country_folder(
     return rows.where(chosen)
 
 
+def stored_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns that a folder's files hold, with `country` as text; without files, a record's."""
+    _require_folder(spark, path)
+    try:
+        found = spark.read.parquet(path).drop("country").schema
+    except AnalysisException as error:
+        if "unable to infer schema" not in str(error).lower():
+            raise
+        return RECORD
+    return StructType([*found, RECORD["country"]])
+
+
 def restore_empty_country(rows: DataFrame) -> DataFrame:
     """Turn a stored null country back into empty text, to compare rows with their source."""
     return rows.withColumn("country", F.coalesce("country", F.lit("")))
@@ -65,3 +77,8 @@ def count_committed_rows(spark: SparkSession, path: str) -> int:
     total = read_country_folder(spark, path).count()
     log.info("%s holds %d committed rows", path, total)
     return total
+
+
+def _require_folder(spark: SparkSession, path: str) -> None:
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"no output folder at {path}")

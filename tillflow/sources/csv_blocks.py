@@ -1,0 +1,95 @@
+"""Numbered rows from CSV files of any size, read by many tasks even if cells hold line breaks.
+
+Files are read as blocks of lines. A block alone cannot tell whether it starts inside a quoted cell,
+so it is measured under both assumptions. One small row per block then settles which one holds and
+how many rows came before, and every block is cut on its own.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillflow.functions.csv_text import ends_in_quotes, split_rows
+from tillflow.operators.lookup import LookupTable
+from tillflow.operators.staging import materialize
+
+LINES_PER_BLOCK = 4096
+
+_BLOCK = ["file_name", "split", "block"]
+_RESUMED = """('"' || text)"""
+
+
+class CsvBlocks:
+    """The CSV files behind `text_lines`, a plain scan of text files, stored as placed blocks."""
+
+    def __init__(self, text_lines: DataFrame, encoding: str, lines_per_block: int):
+        blocks = materialize(_blocks(text_lines, encoding, lines_per_block), "csv-blocks")
+        self._placed = LookupTable(_starting_points(blocks), *_BLOCK).join(blocks)
+
+    def rows(self) -> DataFrame:
+        """`file_name`, `row_no` and `raw_row` of all non-empty rows; the header is row 0."""
+        return _whole_rows(self._placed)
+
+    def headers(self) -> DataFrame:
+        """`file_name` and `header_row` of the files that have one."""
+        headers = _whole_rows(self._placed.where("first_row_no = 0")).where("row_no = 0")
+        return headers.selectExpr("file_name", "raw_row AS header_row")
+
+
+def _blocks(text_lines: DataFrame, encoding: str, lines_per_block: int) -> DataFrame:
+    lines = text_lines.selectExpr(
+        "input_file_name() AS file_name",
+        "input_file_block_start() AS split",
+        "monotonically_increasing_id() AS line",
+        rf"decode(binary(value), '{encoding}') || '\n' AS text",
+    )
+    in_blocks = lines.withColumn("block", F.expr(f"line DIV {lines_per_block}"))
+    return in_blocks.groupBy(*_BLOCK).agg(_concatenated("text", "line"))
+
+
+def _starting_points(blocks: DataFrame) -> DataFrame:
+    """Per block: whether it starts and ends inside quotes, and the rows that start in it."""
+    measured = blocks.selectExpr(
+        *_BLOCK,
+        f"{ends_in_quotes('text')} AS opens",
+        f"{ends_in_quotes(_RESUMED)} AS stays_open",
+        f"size({split_rows('text')}) AS rows_from_outside",
+        f"size({split_rows(_RESUMED)}) - 1 AS rows_from_inside",
+    )
+    # A block that ends the same way under both assumptions settles the state. After it, each block
+    # either passes the state on or, if it `opens`, turns it around.
+    in_file = Window.partitionBy("file_name").orderBy("split", "block")
+    since_settled = Window.partitionBy("file_name", "settled").orderBy("split", "block")
+    return (
+        measured.withColumn("settled", F.count_if(F.expr("opens = stays_open")).over(in_file))
+        .withColumn("ends_inside", F.count_if("opens").over(since_settled) % 2 == 1)
+        .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(in_file))
+        .withColumn("rows", F.expr("if(starts_inside, rows_from_inside, rows_from_outside)"))
+        .withColumn("last_row_no", F.sum("rows").over(in_file) - 1)
+        .withColumn("first_row_no", F.expr("last_row_no - rows + int(NOT starts_inside)"))
+        .select(*_BLOCK, "starts_inside", "ends_inside", "first_row_no", "last_row_no")
+    )
+
+
+def _whole_rows(placed: DataFrame) -> DataFrame:
+    """Only the few rows that span blocks are shuffled, to join their pieces."""
+    is_piece = F.expr("(starts_inside AND pos = 0) OR (ends_inside AND row_no = last_row_no)")
+    whole = _cut(placed).where(~is_piece).select("file_name", "row_no", "raw_row")
+    pieces = _cut(placed.where("starts_inside OR ends_inside")).where(is_piece)
+    rejoined = pieces.groupBy("file_name", "row_no").agg(_concatenated("raw_row", "split", "block"))
+    return whole.unionByName(rejoined)
+
+
+def _cut(placed: DataFrame) -> DataFrame:
+    """A block's rows. A quote put in front resumes an open cell, and is taken off again."""
+    rows = split_rows(f"if(starts_inside, {_RESUMED}, text)")
+    return placed.selectExpr("* EXCEPT (text)", f"posexplode({rows})").selectExpr(
+        "* EXCEPT (col)",
+        "first_row_no + pos AS row_no",
+        "if(starts_inside AND pos = 0, substr(col, 2), col) AS raw_row",
+    )
+
+
+def _concatenated(text: str, *order: str) -> Column:
+    """Aggregate: a group's texts, joined in order."""
+    in_order = F.sort_array(F.collect_list(F.struct(*order, text)))
+    return F.array_join(in_order[text], "").alias(text)

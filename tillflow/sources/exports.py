@@ -1,36 +1,64 @@
 """CSV exports: Latin-1 files whose columns are found by header name.
 
-Jobs take exports as rows of `schema.EXPORT_FILE`, from a table or from a path.
+Exports lie at a path, or in a table or stream of `schema.EXPORT_FILE`. Either way they become
+*export rows*: `file_id`, `file_name`, `row_no` (data rows count from 1), `raw_row`, the flags
+`refused` and `overlong`, and one text column per record field. Cells are null if they are empty or
+absent, or if a flag is set. A refused file keeps its header as row 0, so that even an empty one
+leaves a trace.
 """
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.clock import utc_wall_clock
 from tillflow.functions.csv_text import first_row, split_cells, split_rows, unquote
 from tillflow.operators.lookup import LookupTable
-from tillflow.operators.running import row_count, with_preceding_overall
 from tillflow.operators.staging import counted, expand_once, scratch_path, store
-from tillflow.schema import CSV_HEADERS, EXPORT_FILE, FIELDS, RECORD
+from tillflow.schema import CSV_HEADERS, FIELDS, RECORD
 from tillflow.sources import files
+from tillflow.sources.csv_blocks import LINES_PER_BLOCK, CsvBlocks
 
 log = logging.getLogger(__name__)
 
+ENCODING = "ISO-8859-1"
 REQUIRED_HEADERS = [CSV_HEADERS[field.name] for field in RECORD if not field.nullable]
 
-_TEXT = "decode(file_bytes, 'ISO-8859-1')"
-_ROWS_PER_BLOCK = 4096
+_TEXT = f"decode(file_bytes, '{ENCODING}')"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """The files at a path, folder or pattern, with ids from 1 in the order of their names."""
-    found = _as_exports(spark.read.format("binaryFile").load(path))
-    names = with_preceding_overall(found.select("file_name"), order=["file_name"], n=row_count())
-    ids = LookupTable(names.select("file_name", (F.col("n") + 1).alias("file_id")), "file_name")
-    return ids.join(found).select(*EXPORT_FILE.names)
+def read_export_rows(
+    spark: SparkSession, path: str, *, lines_per_block: int = LINES_PER_BLOCK
+) -> DataFrame:
+    """The export rows of a file, folder or pattern. Files get ids from 1 in the order of names.
+
+    No file is ever held whole, so one may be of any size.
+    """
+    lines = spark.read.text(path, lineSep="\n")
+    blocks = CsvBlocks(lines, ENCODING, lines_per_block)
+    # Spark's own listing also knows the empty files, of which a scan shows nothing.
+    names = pa.array(sorted(lines.inputFiles()), pa.string())
+    ids = pa.array(range(1, len(names) + 1), pa.int64())
+    listed = spark.createDataFrame(pa.table({"file_id": ids, "file_name": names}))
+    headers = listed.join(blocks.headers(), "file_name", "left").fillna("", ["header_row"])
+    layouts = LookupTable(_layouts(_split_header(headers)), "file_name")
+
+    headerless = layouts.rows.where("width = 0").withColumn("row_no", F.lit(0))
+    return _cells(layouts.join(blocks.rows()).unionByName(headerless, allowMissingColumns=True))
+
+
+def export_rows(exports: DataFrame) -> DataFrame:
+    """The export rows of a table of files.
+
+    Only the search for row ends sees a whole file. Blocks of rows are then spread over the cluster,
+    so one huge file does not hold up the far costlier work on its cells.
+    """
+    numbered = f"posexplode_outer({split_rows(_TEXT)}) AS (row_no, raw_row)"
+    rows = _layouts(with_header(exports)).selectExpr("* EXCEPT (file_bytes)", numbered)
+    return _cells(rows.repartition("file_id", F.expr(f"row_no DIV {LINES_PER_BLOCK}")))
 
 
 def stream_exports(
@@ -39,8 +67,13 @@ def stream_exports(
     """The files that arrive in a folder, as a stream. A file's id is a hash of its path."""
     files.make_folder(spark, folder)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    found = _as_exports(reader.option("maxFilesPerTrigger", max_files_per_batch).load(folder))
-    return found.withColumn("file_id", F.xxhash64("file_name")).select(*EXPORT_FILE.names)
+    arrivals = reader.option("maxFilesPerTrigger", max_files_per_batch).load(folder)
+    return arrivals.select(
+        F.xxhash64("path").alias("file_id"),
+        F.col("path").alias("file_name"),
+        utc_wall_clock("modificationTime").alias("arrived_at"),
+        F.col("content").alias("file_bytes"),
+    )
 
 
 def with_header(exports: DataFrame) -> DataFrame:
@@ -48,45 +81,47 @@ def with_header(exports: DataFrame) -> DataFrame:
 
     A file that lacks any is refused, since no record can be made from it.
     """
-    cells = f"transform({split_cells('header_row')}, cell -> {unquote('cell')})"
-    return (
-        exports.selectExpr("*", f"{first_row(_TEXT)} AS header_row")
-        .selectExpr("* EXCEPT (header_row)", f"if(header_row = '', array(), {cells}) AS header")
-        .withColumn("lacking", F.array_except(F.lit(REQUIRED_HEADERS), "header"))
-    )
+    return _split_header(exports.selectExpr("*", f"{first_row(_TEXT)} AS header_row"))
 
 
-def export_rows(exports: DataFrame) -> DataFrame:
-    """Cut exports into rows of untyped cells.
+def report_refused(exports: DataFrame) -> DataFrame:
+    """Store and return the files that cannot be loaded, with the required columns they lack."""
+    checked = with_header(exports).select("file_id", "file_name", expand_once(F.struct("lacking")))
+    refused, count = counted(checked.where("size(lacking) > 0"))
+    path = scratch_path(exports.sparkSession, "refused-files")
+    report = store(refused, path)
+    if count():
+        log.warning("%d files are refused; they are listed in %s", count(), path)
+    return report
 
-    Columns: `file_id`, `file_name`, `row_no` (data rows count from 1), `raw_row`, the flags
-    `refused` and `overlong`, and one text column per record field. Cells are null if they are
-    empty or absent, or if a flag is set. A refused file keeps its header as row 0, so that even an
-    empty one leaves a trace.
 
-    Only the search for row ends sees a whole file. Blocks of rows are then spread over the cluster,
-    so one huge file does not hold up the far costlier work on its cells.
-    """
+def _split_header(exports: DataFrame) -> DataFrame:
+    cells = f"transform({split_cells('header_row')}, cell -> {unquote('cell')})"
+    header = f"if(header_row = '', array(), {cells}) AS header"
+    lacking = F.array_except(F.lit(REQUIRED_HEADERS), "header")
+    return exports.selectExpr("* EXCEPT (header_row)", header).withColumn("lacking", lacking)
+
+
+def _layouts(headers: DataFrame) -> DataFrame:
+    """Replace each header by what its rows need of it: where each field is, and how many cells."""
     positions = (f"int(array_position(header, '{name}')) - 1" for name in CSV_HEADERS.values())
-    layouts = with_header(exports).selectExpr(
-        "file_id",
-        "file_name",
-        "file_bytes",
+    return headers.selectExpr(
+        "* EXCEPT (header, lacking)",
         "size(lacking) > 0 AS refused",
         "size(header) AS width",
         f"array({', '.join(positions)}) AS positions",
     )
-    numbered = f"posexplode_outer({split_rows(_TEXT)}) AS (number, raw_row)"
-    rows = (
-        layouts.selectExpr("* EXCEPT (file_bytes)", numbered)
-        .where("refused OR number > 0")
-        .repartition("file_id", F.expr(f"number DIV {_ROWS_PER_BLOCK}"))
-        .selectExpr("*", f"if(refused, array(), {split_cells('raw_row')}) AS cells")
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    """Export rows from `raw_row` and the layout of its file."""
+    split = rows.where("refused OR row_no > 0").selectExpr(
+        "*", f"if(refused, array(), {split_cells('raw_row')}) AS cells"
     )
-    picked = rows.selectExpr(
+    picked = split.selectExpr(
         "file_id",
         "file_name",
-        "bigint(coalesce(number, 0)) AS row_no",
+        "bigint(coalesce(row_no, 0)) AS row_no",
         "raw_row",
         "refused",
         "size(cells) > width AS overlong",
@@ -95,22 +130,3 @@ def export_rows(exports: DataFrame) -> DataFrame:
     cells = (f"""if(overlong OR {n} IN ('', '""'), NULL, {unquote(n)}) AS {n}""" for n in FIELDS)
     origin = [name for name in picked.columns if name not in FIELDS]
     return picked.select(*origin, expand_once(F.struct(*map(F.expr, cells))))
-
-
-def report_refused(exports: DataFrame) -> DataFrame:
-    """Store and return the files that cannot be loaded, with the required columns they lack."""
-    checked = with_header(exports).select("file_id", "file_name", expand_once(F.struct("lacking")))
-    refused, count = counted(checked.where("size(lacking) > 0"))
-    path = scratch_path(exports.sparkSession, "refused-files")
-    report = store(refused, path)
-    if count():
-        log.warning("%d files are refused; they are listed in %s", count(), path)
-    return report
-
-
-def _as_exports(binary_files: DataFrame) -> DataFrame:
-    return binary_files.select(
-        F.col("path").alias("file_name"),
-        utc_wall_clock("modificationTime").alias("arrived_at"),
-        F.col("content").alias("file_bytes"),
-    )

@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,13 +25,21 @@ def make_folder(spark: SparkSession, path: str) -> None:
         system.mkdirs(location)
 
 
-def visible_names(spark: SparkSession, path: str) -> list[str]:
-    """The entries of a folder that start with neither dot nor underscore; none if it is absent."""
-    system, location = _resolve(spark, path)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+def escape_pattern(path: str) -> str:
+    """`path` as a pattern that matches only itself, since Spark reads every path as a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a pattern; none if the folder is absent."""
+    system, location = _resolve(spark, f"{escape_pattern(folder)}/{pattern}")
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
+def last_number(spark: SparkSession, folder: str, suffix: str = "") -> int:
+    """The greatest number that names an entry of a folder, with or without `suffix`, or -1."""
+    names = (path.rpartition("/")[2].removesuffix(suffix) for path in matching(spark, folder, "*"))
+    return max((int(name) for name in names if name.isdigit()), default=-1)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -97,8 +106,9 @@ class OwnFiles:
         return path
 
     def owns(self, path: str) -> bool:
-        """Whether `path` or the folder that holds it was claimed here."""
-        return path in self._claimed or path.rpartition("/")[0] in self._claimed
+        """Whether `path` or a folder above it was claimed here."""
+        parent, _, name = path.rpartition("/")
+        return path in self._claimed or (bool(parent) and name != ".." and self.owns(parent))
 
     def remove(self, path: str) -> None:
         """Remove one owned path."""

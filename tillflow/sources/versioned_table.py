@@ -1,8 +1,8 @@
 """A partitioned Parquet table whose changes take effect all at once.
 
-Plain Parquet cannot replace rows without a moment in which they are missing. Here a change is
-written to a new folder, and then one small file names the partition folders that now make up the
-table. A job that dies earlier leaves the table as it was.
+Spark cannot replace rows of a plain Parquet folder without a moment in which they are missing.
+Here Spark writes each change to a new folder, and then one small file names the data files that now
+make up the table. A job that dies earlier leaves the table as it was.
 
     <path>/_versions/<number>.json
     <path>/write=<id>/<partition column>=<value>/part-*.parquet
@@ -12,7 +12,7 @@ A table has one writer at a time. Empty text in the partition column reads back
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.operators.lookup import LookupTable
 from tillflow.sources import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WRITE_PREFIX = "write=w"
 
 
 class BatchId(NamedTuple):
@@ -38,7 +40,7 @@ class _Version:
     number: int = 0
     schema: dict | None = None
     partition_by: str | None = None
-    folders: list[str] = field(default_factory=list)
+    data_files: list[str] = field(default_factory=list)
     applied: dict[str, int] = field(default_factory=dict)
 
 
@@ -63,67 +65,79 @@ class VersionedTable:
         """The number of the last batch committed from `source`, or -1."""
         return self._latest().applied.get(source, -1)
 
-    def has_applied(self, batch: BatchId) -> bool:
-        """Whether `batch` is already part of the table."""
-        return self.last_applied(batch.source) >= batch.number
-
-    def partitions(self) -> set[str]:
-        """The partition values that hold rows, as text."""
-        return {_partition_of(folder) for folder in self._latest().folders}
+    def has_applied(self, batch: BatchId | None) -> bool:
+        """Whether `batch` is already part of the table. An unnamed change never is."""
+        return batch is not None and self.last_applied(batch.source) >= batch.number
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partition values among `rows`: one per folder, so few enough to hold in a list."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
+    def data_files(self, partitions: Iterable | None = None) -> list[str]:
+        """The files, relative to `path`, that now hold all partitions or the given ones."""
+        current = self._latest().data_files
+        if partitions is None:
+            return current
+        wanted = {"" if value is None else str(value) for value in partitions}
+        return [name for name in current if _partition_of(name) in wanted]
+
+    def files_holding(self, keys: LookupTable, partitions: Iterable | None = None) -> list[str]:
+        """Those `data_files` that hold a row with one of the keys. Only key columns are read."""
+        if not keys.row_count or not self.data_files(partitions):
+            return []
+        stored = self.read(partitions).select(*keys.keys, "_metadata.file_path")
+        found = keys.join(stored, "left_semi").select("file_path").distinct().collect()
+        return [_relative(unquote(row.file_path)) for row in found]
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows as they are now, of all partitions or of the given ones."""
-        version = self._latest()
-        if version.schema is None:
+        return self.read_files(self.data_files(partitions))
+
+    def read_files(self, data_files: Collection[str]) -> DataFrame:
+        """The rows of some `data_files`."""
+        if self._version.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        folders = version.folders if partitions is None else _within(version.folders, partitions)
-        return self._scan(folders, StructType.fromJson(version.schema))
+        return self._scan(data_files, StructType.fromJson(self._version.schema))
 
     def commit(
         self,
         rows: DataFrame,
         *,
-        replace: Iterable = (),
+        drop: Collection[str] = (),
         batch: BatchId | None = None,
         max_rows_per_file: int | None = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Add `rows` and, in the same step, drop what the partitions in `replace` held before.
+        """Add `rows` and, in the same step, take the data files in `drop` out of the table.
 
         Rows are rebalanced by partition, unless the caller has laid them out for files of
         `max_rows_per_file`. `check` sees the written rows before they take effect and may raise.
         """
-        if batch and self.has_applied(batch):
+        if self.has_applied(batch):
             return
-        before = self._latest()
-        schema = rows.schema.toNullable()
+        before, dropped = self._latest(), set(drop)
+        schema = _extended(before.schema, rows.schema.toNullable())
         written = self._write(rows, max_rows_per_file)
         if check:
             check(self._scan(written, schema))
 
-        dropped = set(_within(before.folders, replace))
         after = _Version(
             number=before.number + 1,
-            schema=_extended(before.schema, schema).jsonValue(),
+            schema=schema.jsonValue(),
             partition_by=self.partition_by,
-            folders=[folder for folder in before.folders if folder not in dropped] + written,
+            data_files=[name for name in before.data_files if name not in dropped] + written,
             applied=before.applied | dict([batch] if batch else []),
         )
-        files.write_text(self.spark, self._version_file(after.number), json.dumps(asdict(after)))
+        record = self._own.claim(f"{self.path}/{_version_file(after.number)}")
+        files.write_text(self.spark, record, json.dumps(asdict(after)))
         self._version = after
-        self._superseded_in |= {
-            path: after.number
-            for path in (f"{self.path}/{folder}" for folder in dropped)
-            if self._own.owns(path)
-        }
+        for name in (*dropped, _version_file(before.number)):
+            if self._own.owns(f"{self.path}/{name}"):
+                self._superseded_in[f"{self.path}/{name}"] = after.number
 
     def overwrite(self, rows: DataFrame, *, batch: BatchId | None = None) -> None:
         """Make `rows` the table's whole content."""
-        self.commit(rows, replace=self.partitions(), batch=batch)
+        self.commit(rows, drop=self.data_files(), batch=batch)
 
     def merge(
         self,
@@ -135,79 +149,80 @@ class VersionedTable:
         """Rewrite only the partitions that `rows` fall in, as `combine(their rows, rows)`."""
         if not self.exists():
             self.commit(rows, batch=batch)
-        elif not (batch and self.has_applied(batch)):
-            touched = self.partitions_of(rows)
-            self.commit(combine(self.read(touched), rows), replace=touched, batch=batch)
+        elif not self.has_applied(batch):
+            touched = self.data_files(self.partitions_of(rows))
+            self.commit(combine(self.read_files(touched), rows), drop=touched, batch=batch)
+
+    def replace(
+        self,
+        outdated: LookupTable,
+        rows: DataFrame,
+        *,
+        partitions: Collection | None = None,
+        batch: BatchId | None = None,
+    ) -> None:
+        """Remove the rows with `outdated` keys and add `rows`, rewriting only the files concerned.
+
+        `partitions` says where the outdated rows can be, if the caller knows.
+        """
+        touched = self.files_holding(outdated, partitions)
+        kept = outdated.join(self.read_files(touched), "left_anti")
+        self.commit(rows.unionByName(kept, allowMissingColumns=True), drop=touched, batch=batch)
 
     def vacuum(self, keep_versions: int = 1) -> None:
-        """Remove folders written through this object that the last versions no longer use."""
+        """Remove files written through this object that the last versions no longer use."""
         oldest_kept = self._version.number - keep_versions + 1
         for path, number in list(self._superseded_in.items()):
             if number <= oldest_kept:
                 self._own.remove(path)
                 del self._superseded_in[path]
 
-    def unused_folders(self) -> list[str]:
-        """Superseded and abandoned folders still on disk, for the table's owner to dispose of."""
-        in_use = set(self._latest().folders)
-        return [
-            f"{self.path}/{folder}"
-            for write in files.visible_names(self.spark, self.path)
-            if write.startswith("write=")
-            for folder in self._folders_of(write)
-            if folder not in in_use
-        ]
+    def unused_files(self) -> list[str]:
+        """Superseded and abandoned data files on disk, for the table's owner to dispose of."""
+        unused = set(self._files_below(f"{_WRITE_PREFIX}*")).difference(self.data_files())
+        return [f"{self.path}/{name}" for name in sorted(unused)]
 
     def _write(self, rows: DataFrame, max_rows_per_file: int | None) -> list[str]:
-        write = f"write=w{uuid.uuid4().hex}"
-        path = self._own.claim(f"{self.path}/{write}")
+        folder = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
         partition_columns = [self.partition_by] if self.partition_by else []
         if max_rows_per_file is None:
             writer = rows.hint("rebalance", *partition_columns).write
         else:
             writer = rows.write.option("maxRecordsPerFile", max_rows_per_file)
-        writer.partitionBy(*partition_columns).parquet(path)
-        return self._folders_of(write)
+        writer.partitionBy(*partition_columns).parquet(self._own.claim(f"{self.path}/{folder}"))
+        return self._files_below(folder)
 
-    def _folders_of(self, write: str) -> list[str]:
-        if not self.partition_by:
-            return [write]
-        names = files.visible_names(self.spark, f"{self.path}/{write}")
-        return [f"{write}/{name}" for name in names]
+    def _files_below(self, folder: str) -> list[str]:
+        pattern = f"{folder}/*=*/part-*" if self.partition_by else f"{folder}/part-*"
+        return [_relative(path) for path in files.matching(self.spark, self.path, pattern)]
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
+    def _scan(self, data_files: Collection[str], schema: StructType) -> DataFrame:
+        if not data_files:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(1).select(*nulls).where(F.lit(False))
+            return self.spark.range(1).select(*nulls).where("false")
+        paths = (files.escape_pattern(f"{self.path}/{name}") for name in data_files)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return rows.select(*schema.names)
-
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:012d}.json"
+        return reader.parquet(*paths).select(*schema.names)
 
     def _latest(self) -> _Version:
-        """Versions are numbered without gaps, so the last is found without listing them all."""
-        number, step = self._version.number, 1
-        while step:
-            if files.exists(self.spark, self._version_file(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number != self._version.number:
-            stored = files.read_text(self.spark, self._version_file(number))
+        number = files.last_number(self.spark, f"{self.path}/_versions", suffix=".json")
+        if number > self._version.number:
+            stored = files.read_text(self.spark, f"{self.path}/{_version_file(number)}")
             self._version = _Version(**json.loads(stored))
         return self._version
 
 
-def _partition_of(folder: str) -> str:
-    value = folder.rpartition("=")[2]
-    return "" if value == _NULL_PARTITION else unquote(value)
+def _version_file(number: int) -> str:
+    return f"_versions/{number}.json"
+
 
+def _relative(path: str) -> str:
+    return path[path.rindex(f"/{_WRITE_PREFIX}") + 1 :]
 
-def _within(folders: list[str], partitions: Iterable) -> list[str]:
-    wanted = {"" if value is None else str(value) for value in partitions}
-    return [folder for folder in folders if _partition_of(folder) in wanted]
+
+def _partition_of(data_file: str) -> str:
+    value = data_file.split("/")[1].partition("=")[2]
+    return "" if value == _NULL_PARTITION else unquote(value)
 
 
 def _extended(stored: dict | None, incoming: StructType) -> StructType:

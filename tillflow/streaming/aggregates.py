@@ -83,9 +83,7 @@ class ProductDemand(LiveTable):
         added = self._summed(in_windows)
         self._totals.merge(added, lambda old, new: self._summed(old.unionByName(new)), batch=batch)
 
-        touched = self._totals.partitions()
-        if self._leaders.exists():
-            touched = self._totals.partitions_of(added)
+        touched = self._totals.partitions_of(added) if self._leaders.exists() else None
         leaders = top_per_group(
             self._totals.read(touched),
             by=["window_start"],
@@ -93,7 +91,7 @@ class ProductDemand(LiveTable):
             count=self.TOP,
             rank="demand_rank",
         )
-        self._leaders.commit(leaders, replace=touched, batch=batch)
+        self._leaders.commit(leaders, drop=self._leaders.data_files(touched), batch=batch)
 
     def _summed(self, demand: DataFrame) -> DataFrame:
         sums = demand.groupBy("window_start", "stock_code").agg(

@@ -2,12 +2,12 @@
 
 import math
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.lookup import LookupTable
 from tillflow.schema import POSITION
 from tillflow.sources import files
 from tillflow.sources.topics import FolderTopic
@@ -17,14 +17,13 @@ _MESSAGES_PER_FILE = 100_000
 
 
 def instalments(messages: DataFrame, count: int) -> list[DataFrame]:
-    """All messages in `count` successive parts, each a like share of every partition's offsets."""
-    offset = F.col("msg_offset").cast("double")
-    spans = messages.groupBy("partition_id").agg(
-        F.min(offset).alias("start"), (F.max(offset) - F.min(offset) + 1).alias("span")
-    )
-    placed = LookupTable(spans, "partition_id").join(messages)
-    part = F.least(F.floor((offset - F.col("start")) * count / F.col("span")), F.lit(count - 1))
-    return [placed.where(part == number).select(*messages.columns) for number in range(count)]
+    """All messages in `count` parts of similar size, which keep each partition's offset order."""
+    # The fraction lets a cut fall between equal offsets of different partitions.
+    place = F.expr("msg_offset + 1D / (abs(partition_id) + 2)")
+    shares = [number / count for number in range(1, count)]
+    cuts = messages.select(place.alias("place")).approxQuantile("place", shares, 0.001)
+    bounds = [-math.inf, *(cuts or shares), math.inf]
+    return [messages.where((place > low) & (place <= high)) for low, high in pairwise(bounds)]
 
 
 def queue_as_backlog(messages: DataFrame, topic: FolderTopic, batches: int) -> int:
@@ -45,7 +44,7 @@ def crash_before_commit(job: StreamingJob, label: str, deliver: Callable[[], Non
     obstacle = files.OwnFiles(spark)
     try:
         job.catch_up()
-        batch = max(map(int, files.visible_names(spark, commits)), default=-1) + 1
+        batch = files.last_number(spark, commits) + 1
         files.make_folder(spark, obstacle.claim(f"{commits}/{batch}"))
         deliver()
         try:

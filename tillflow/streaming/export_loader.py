@@ -7,6 +7,7 @@ from tillflow.ingest.producer import QUARANTINE_COLUMNS, REFUSED_FILE, is_accept
 from tillflow.operators.lookup import LookupTable
 from tillflow.operators.staging import materialize
 from tillflow.schema import FIELDS
+from tillflow.sources.exports import export_rows
 from tillflow.sources.versioned_table import BatchId
 from tillflow.streaming.live_table import LiveTable
 
@@ -53,7 +54,7 @@ class ExportLoader(LiveTable):
             unseen = arrivals.join(known, "digest", "left_anti")
         to_load = LookupTable(unseen.select("file_id"), "file_id").join(rows, "left_semi")
 
-        loaded = materialize(load_rows(to_load), "export-rows")
+        loaded = materialize(load_rows(export_rows(to_load)), "export-rows")
         self._records.commit(loaded.where(is_accepted()).select(*FIELDS), batch=batch)
         faulty = loaded.where(~is_accepted()).select(*QUARANTINE_COLUMNS)
         self._quarantine.commit(faulty, batch=batch)

@@ -1,4 +1,4 @@
-"""Whole flows from CSV exports through the topic to a verified Parquet output."""
+"""Whole flows from export rows (see `sources.exports`) through the topic to a Parquet output."""
 
 from dataclasses import dataclass
 
@@ -34,7 +34,7 @@ class FlowPaths:
 
 
 def run_enriching_flow(
-    exports: DataFrame,
+    export_rows: DataFrame,
     topic: Topic,
     paths: FlowPaths,
     *,
@@ -45,11 +45,11 @@ def run_enriching_flow(
 
     With `consumer_first`, the consumer runs alongside the producer instead of after it.
     """
-    spark = exports.sparkSession
+    spark = export_rows.sparkSession
 
     def produce() -> None:
         with scratch_scope(spark):
-            publish_exports(exports, topic, pace=pace, quarantine=paths.bad_rows)
+            publish_exports(export_rows, topic, pace=pace, quarantine=paths.bad_rows)
 
     if consumer_first:
         job = start_enriching(spark, topic, paths.output, paths.checkpoint, interval=0)
@@ -67,11 +67,11 @@ def run_enriching_flow(
 
 
 def run_verified_sql_flow(
-    exports: DataFrame, topic: Topic, paths: FlowPaths, *, pace: Pace = DEFAULT_PACE
+    export_rows: DataFrame, topic: Topic, paths: FlowPaths, *, pace: Pace = DEFAULT_PACE
 ) -> DataFrame:
     """Publish the exports to a new topic, land it with the SQL consumer, and `verify_landing`."""
-    spark = exports.sparkSession
-    delivery = publish_exports(exports, topic, pace=pace, quarantine=paths.bad_rows)
+    spark = export_rows.sparkSession
+    delivery = publish_exports(export_rows, topic, pace=pace, quarantine=paths.bad_rows)
     start_sql_consumer(
         spark, topic, paths.output, paths.checkpoint, interval=UNTIL_CAUGHT_UP
     ).wait()

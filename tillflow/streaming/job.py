@@ -179,5 +179,4 @@ def _require_match(spark: SparkSession, checkpoint: str, output: Output) -> None
 
 
 def _last_batch(spark: SparkSession, log_folder: str) -> int:
-    numbers = (name.removesuffix(".compact") for name in files.visible_names(spark, log_folder))
-    return max((int(number) for number in numbers if number.isdigit()), default=-1)
+    return files.last_number(spark, log_folder, suffix=".compact")

@@ -41,8 +41,6 @@ class LateLines(LiveTable):
         return dated(decoded_lines(stream)).select(*POSITION, *FIELDS, "invoice_time")
 
     def _apply(self, rows: DataFrame, batch: BatchId) -> None:
-        if self._marks.has_applied(batch):
-            return
         if self._marks.exists():
             # A stored mark takes part as one more line, just ahead of its partition's new ones.
             marks = self._marks.read()

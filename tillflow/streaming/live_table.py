@@ -5,6 +5,7 @@ move it past everything else. These jobs keep their state in stored tables inste
 periods of time, and a batch reads and rewrites only the periods that it affects.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from datetime import timedelta
@@ -75,12 +76,13 @@ class LiveTable(ABC):
         )
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
-        """Store the batch once, so that its several uses neither reread the topic nor decode it."""
+        """Store the batch, so that its several uses read and decode the topic only once."""
+        batch = BatchId(_SOURCE, number)
         with scratch_scope(self.spark):
             staged = scratch_path(self.spark, "batch")
             rows.write.parquet(staged)
-            stored = self.spark.read.schema(rows.schema).parquet(staged)
-            self._apply(stored, BatchId(_SOURCE, number))
+            if not all(table.has_applied(batch) for table in self._tables):
+                self._apply(self.spark.read.schema(rows.schema).parquet(staged), batch)
         for table in self._tables:
             table.vacuum(keep_versions=_VERSIONS_KEPT_FOR_READERS)
 
@@ -102,5 +104,5 @@ class LiveTable(ABC):
         after: timedelta = timedelta(0),
     ) -> set[int]:
         """The periods that hold any time from `before` ahead of to `after` past the given ones."""
-        steps = range(-before // self.period, -(-after // self.period) + 1)
+        steps = range(-math.ceil(before / self.period), math.ceil(after / self.period) + 1)
         return {period + step for period in periods for step in steps}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.clock import duration, slot_number
 from tillflow.ingest.messages import decoded_lines
+from tillflow.operators.lookup import LookupTable
 from tillflow.operators.staging import materialize
 from tillflow.schema import FIELDS, POSITION
 from tillflow.sources.versioned_table import BatchId
@@ -55,18 +56,18 @@ class FirstSends(LiveTable):
         self._sightings.commit(sightings, batch=batch)
 
     def _keep_beside_stored(self, firsts: DataFrame, batch: BatchId) -> None:
-        """Append the survivors; rewrite a period only if one of its messages is withdrawn."""
+        """Append the survivors; rewrite a file only if one of its messages is withdrawn."""
         periods = self._periods_near(
             self._sightings.partitions_of(firsts), before=self.RETRY_SPAN, after=self.RETRY_SPAN
         )
-        earlier = self._sightings.read(periods).join(firsts, "digest", "left_semi")
+        payloads = LookupTable(firsts.select("digest").distinct(), "digest")
+        earlier = payloads.join(self._sightings.read(periods), "left_semi")
         both = firsts.unionByName(materialize(earlier, "sightings"), allowMissingColumns=True)
 
         follows_new = self._follows(F.when(F.col("is_new"), F.col("last_sent_at")))
         withdrawn = both.withColumn("resent", follows_new).where("resent AND is_new IS NULL")
-        touched = self._kept.partitions_of(withdrawn)
-        others = self._kept.read(touched).join(withdrawn, list(POSITION), "left_anti")
-        self._kept.commit(self._survivors(both).unionByName(others), replace=touched, batch=batch)
+        outdated = LookupTable(withdrawn.select(*POSITION), *POSITION)
+        self._kept.replace(outdated, self._survivors(both), partitions=periods, batch=batch)
 
     def _survivors(self, firsts: DataFrame) -> DataFrame:
         return (

@@ -62,16 +62,14 @@ class CheckedReturns(LiveTable):
         """Check the new returns, and again those stored ones that a new sale may cover."""
         in_reach = self._periods_near(self._sales.partitions_of(sales), after=self.LOOK_BACK)
         first_sales = sales.groupBy(*_KEY).agg(F.min("invoice_time").alias("first_sold_at"))
-        stale = LookupTable(first_sales, *_KEY).join(self._returns.read(in_reach))
-        stale = materialize(stale.where("first_sold_at <= returned_at"), "stale-returns")
-        touched = self._returns.partitions_of(stale)
-        others = self._returns.read(touched).join(stale, list(POSITION), "left_anti")
+        stored = LookupTable(first_sales, *_KEY).join(self._returns.read(in_reach))
+        stale = LookupTable(stored.where("first_sold_at <= returned_at").select(_RETURN), *POSITION)
 
-        returns = returns.unionByName(stale.select(*_RETURN))
+        returns = returns.unionByName(stale.rows)
         periods = self._returns.partitions_of(self._with_period(returns, "returned_at"))
         recent = self._sales.read(self._periods_near(periods, before=self.LOOK_BACK))
         checked = self._checked(returns, sales.unionByName(recent))
-        self._returns.commit(checked.unionByName(others), replace=touched, batch=batch)
+        self._returns.replace(stale, checked, partitions=in_reach, batch=batch)
 
     def _checked(self, returns: DataFrame, sales: DataFrame) -> DataFrame:
         """Sum sales over each return's look-back without pairing them up.

@@ -15,11 +15,15 @@ from tillflow.functions.clock import duration, slot_number
 from tillflow.functions.lines import has_customer, is_known, total_sales
 from tillflow.ingest.messages import decoded_lines
 from tillflow.operators.lines import dated
+from tillflow.operators.lookup import LookupTable
 from tillflow.operators.staging import materialize
 from tillflow.schema import POSITION
 from tillflow.sources.versioned_table import BatchId
 from tillflow.streaming.live_table import LiveTable
 
+# Runs longer than a period share this partition, so a late line need not search all later periods.
+_LONG_RUNS = -1
+
 
 class _Runs(LiveTable):
     """Runs per `KEY`, stored with `first_at`, `last_at` and `line_count` by period of their end."""
@@ -54,32 +58,32 @@ class _Runs(LiveTable):
             self._runs.commit(self._joined(self._numbered(slots), rows), batch=batch)
             return
 
-        nearby = self._stored_runs_near(rows)
+        periods = self._periods_in_reach(rows)
+        keys = LookupTable(rows.select(self.KEY).distinct(), self.KEY)
+        nearby = keys.join(self._runs.read(periods), "left_semi")
         parts = self._numbered(slots.unionByName(nearby, allowMissingColumns=True))
         has_new_lines = F.count("slot").over(Window.partitionBy(self.KEY, "run")) > 0
         parts = materialize(parts.withColumn("changed", has_new_lines).where("changed"), "runs")
-        absorbed = parts.where(F.col("slot").isNull())
-        touched = self._runs.partitions_of(absorbed)
-        others = self._runs.read(touched).join(absorbed, [self.KEY, "first_at"], "left_anti")
-        changed = self._joined(parts, rows)
-        self._runs.commit(changed.unionByName(others), replace=touched, batch=batch)
+        identity = (self.KEY, "first_at")
+        absorbed = LookupTable(parts.where("slot IS NULL").select(*identity), *identity)
+        self._runs.replace(absorbed, self._joined(parts, rows), partitions=periods, batch=batch)
 
     def _slot(self, time: str) -> Column:
         return slot_number(time, self.SILENCE).alias("slot")
 
-    def _stored_runs_near(self, lines: DataFrame) -> DataFrame:
-        """The stored runs of the batch's keys that had not ended well before its first line."""
+    def _periods_in_reach(self, lines: DataFrame) -> set[int]:
+        """The partitions that can hold a run which one of the lines belongs to."""
         periods = self._runs.partitions_of(self._with_period(lines, self.TIME))
-        earliest = min(self._periods_near(periods, before=self.SILENCE), default=float("inf"))
-        later = [period for period in self._runs.partitions() if int(period) >= earliest]
-        return self._runs.read(later).join(lines.select(self.KEY).distinct(), self.KEY, "left_semi")
+        near = self._periods_near(periods, before=self.SILENCE, after=self.SILENCE + self.period)
+        return near | {_LONG_RUNS}
 
     def _numbered(self, parts: DataFrame) -> DataFrame:
         """Give the same `run` to parts that no silence separates."""
         in_order = Window.partitionBy(self.KEY).orderBy("first_at")
         heard_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        marked = parts.withColumn("opens", F.col("first_at") >= heard_until + duration(self.SILENCE))
-        return marked.withColumn("run", F.count_if("opens").over(in_order))
+        opens = F.col("first_at") >= heard_until + duration(self.SILENCE)
+        run = F.count_if("opens").over(in_order)
+        return parts.withColumn("opens", opens).withColumn("run", run)
 
     def _joined(self, parts: DataFrame, lines: DataFrame) -> DataFrame:
         runs = parts.groupBy(self.KEY, "run").agg(
@@ -88,7 +92,9 @@ class _Runs(LiveTable):
             F.sum("line_count").alias("line_count"),
             *self._run_measures(),
         )
-        return self._with_period(self._complete(runs.drop("run"), lines), "last_at")
+        is_long = F.col("last_at") > F.col("first_at") + duration(self.period)
+        partition = F.when(is_long, _LONG_RUNS).otherwise(slot_number("last_at", self.period))
+        return self._complete(runs.drop("run"), lines).withColumn(self._period_column, partition)
 
 
 class CustomerSessions(_Runs):
