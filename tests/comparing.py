@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillflow.plans.definitions import with_fragments
 from tillflow.sources.tables import TABLES, table_path
 
 
@@ -24,7 +25,7 @@ def run_sql(folder: str | Path, statement: str) -> pa.Table:
             if path.exists():
                 pattern = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE TABLE {name} AS FROM read_parquet('{pattern}')")
-        return connection.sql(statement).to_arrow_table()
+        return connection.sql(with_fragments(statement)).to_arrow_table()
 
 
 def rows(table: DataFrame | pa.Table) -> list[tuple]:
@@ -32,22 +33,25 @@ def rows(table: DataFrame | pa.Table) -> list[tuple]:
     if isinstance(table, DataFrame):
         table = table.toArrow()
     order = sorted(range(table.num_columns), key=lambda n: pa.types.is_floating(table[n].type))
-
-    def key(row: tuple) -> list:
-        return [(1, 0) if row[n] is None else (0, row[n]) if row[n] == row[n] else (2, 0) for n in order]
-
-    return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=key)
+    listed = zip(*(column.to_pylist() for column in table.columns), strict=True)
+    return sorted(listed, key=lambda row: [_sortable(row[n]) for n in order])
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any row order."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
-    assert _columns(actual) == _columns(expected)
+    assert _columns(actual) == _columns(expected), f"{actual.schema}\nis not\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for got, wanted in zip(rows(actual), rows(expected), strict=True):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} is not {wanted}"
 
 
+def _sortable(value: object) -> tuple:
+    if value is None:
+        return (1,)
+    return (2,) if isinstance(value, float) and math.isnan(value) else (0, value)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, f"{field.type.value_type}[]" if pa.types.is_list(field.type) else field.type)

@@ -18,7 +18,7 @@ def best_companions(
 ) -> DataFrame:
     """For each product, those most often in the same basket, with confidence and lift."""
     best = top_per_group(
-        product_links(baskets, min_together),
+        product_links(baskets, min_together, best=count),
         by=["stock_code"],
         order=[F.desc("together"), "other_code"],
         count=count,

@@ -42,6 +42,12 @@ class Baskets:
         """One row of `invoice_no` and `stock_code` per product in a basket."""
         return self.slices.select("invoice_no", F.explode("products").alias("stock_code"))
 
+    def largest_sliced(self, count: int) -> list[str]:
+        """The invoices of the `count` largest baskets among those of several slices."""
+        sliced = self.slices.where("slice_count > 1").select("invoice_no", "slice_count").distinct()
+        largest = sliced.orderBy(F.desc("slice_count"), "invoice_no").take(count)
+        return [basket.invoice_no for basket in largest]
+
     def product_counts(self) -> DataFrame:
         """The number of `baskets` that hold each `stock_code`."""
         return self.items().groupBy("stock_code").agg(F.count("*").alias("baskets"))

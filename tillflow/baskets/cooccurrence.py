@@ -7,6 +7,7 @@ their companions in memory, and lets out only the counts that can matter.
 
 import math
 import sys
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,30 +28,41 @@ _LINK = "stock_code string, other_code string, together bigint"
 _MAX_SET_ASIDE = 62
 
 
+class _Wanted(NamedTuple):
+    """The counts that can matter: `at_least`, and within `slack` of a product's `best` highest."""
+
+    at_least: int
+    best: int | None
+    slack: int
+
+
 def product_links(
-    baskets: Baskets, min_together: int, work_per_shard: int = WORK_PER_SHARD
+    baskets: Baskets,
+    min_together: int,
+    *,
+    best: int | None = None,
+    work_per_shard: int = WORK_PER_SHARD,
 ) -> DataFrame:
     """`stock_code`, `other_code` and `together` for products that share `min_together` baskets.
 
-    Counts are exact, and every link is listed in both directions.
+    Counts are exact, and every link is listed in both directions. With `best`, links that are
+    certain not to be among that many strongest of their `stock_code` may be left out.
 
     Counting a basket takes time quadratic in its size. But fewer than `min_together` baskets cannot
     make a link by themselves, so that many huge ones are set aside, and are only looked up for the
     links that the other baskets propose.
     """
-    huge = baskets.slices.where("slice_count > 1").select("invoice_no", "slice_count").distinct()
-    largest = huge.orderBy(F.desc("slice_count"), "invoice_no")
-    aside = [row.invoice_no for row in largest.take(min(min_together - 1, _MAX_SET_ASIDE))]
-
+    aside = baskets.largest_sliced(min(min_together - 1, _MAX_SET_ASIDE))
     counted = baskets.slices.where(~F.col("invoice_no").isin(aside))
-    links = _count_in_shards(counted, min_together - len(aside), work_per_shard)
+    wanted = _Wanted(min_together - len(aside), best, slack=len(aside))
+    links = _count_in_shards(counted, wanted, work_per_shard)
     if aside:
         links = _add_shared(links, baskets.items(), aside)
     return links.where(F.col("together") >= min_together)
 
 
-def _count_in_shards(slices: DataFrame, at_least: int, work_per_shard: int) -> DataFrame:
-    """Exact counts for all links that reach `at_least`, and for some that do not.
+def _count_in_shards(slices: DataFrame, wanted: _Wanted, work_per_shard: int) -> DataFrame:
+    """Exact counts for all wanted links, and for some others.
 
     A product's work is the summed size of its baskets. One whose work would dominate a shard is
     split by invoice over several, and its partial counts are added up afterwards.
@@ -60,22 +72,23 @@ def _count_in_shards(slices: DataFrame, at_least: int, work_per_shard: int) -> D
     workloads = (
         items.groupBy("stock_code")
         .agg(F.count("*").alias("baskets"), F.sum("basket_size").alias("work"))
-        .where(F.col("baskets") >= at_least)
+        .where(F.col("baskets") >= wanted.at_least)
         .withColumn("splits", F.ceil(2 * F.col("work") / work_per_shard))
     )
     products = LookupTable(workloads, "stock_code", work=F.sum("work"))
     shards = max(1, math.ceil((products.measured["work"] or 0) / work_per_shard))
 
     split = F.pmod(F.xxhash64("invoice_no"), "splits")
+    shard = F.pmod(F.xxhash64("stock_code", split), F.lit(shards)).alias("shard")
     anchor = F.struct("stock_code", (F.col("splits") > 1).alias("is_split"))
     anchors = (
         products.join(items)
-        .groupBy("invoice_no", F.pmod(F.xxhash64("stock_code", split), F.lit(shards)).alias("shard"))
+        .groupBy("invoice_no", shard)
         .agg(F.collect_list(anchor).alias("anchors"))
     )
 
-    def count(shard: pa.Table) -> pa.Table:
-        return _count_companions(shard, at_least)
+    def count(rows: pa.Table) -> pa.Table:
+        return _count_companions(rows, wanted)
 
     return (
         anchors.join(slices.hint("merge"), "invoice_no")
@@ -87,7 +100,7 @@ def _count_in_shards(slices: DataFrame, at_least: int, work_per_shard: int) -> D
     )
 
 
-def _count_companions(shard: pa.Table, at_least: int) -> pa.Table:
+def _count_companions(shard: pa.Table, wanted: _Wanted) -> pa.Table:
     """Count, for each anchor product of a shard, the products in the same rows."""
     anchors, products = (shard[name].combine_chunks() for name in ("anchors", "products"))
     anchor_codes, is_split = anchors.flatten().flatten()
@@ -102,9 +115,9 @@ def _count_companions(shard: pa.Table, at_least: int) -> pa.Table:
     cells = np.repeat(anchor_ids.astype(np.int64) * width, sizes) + product_ids[companions]
     cells, together = np.unique(cells, return_counts=True)
 
-    needed = np.full(width, at_least)
-    needed[anchor_ids[is_split.to_numpy(zero_copy_only=False)]] = 1
     anchor, other = np.divmod(cells, width)
+    needed = _lowest_wanted(anchor, together, width, wanted)
+    needed[anchor_ids[is_split.to_numpy(zero_copy_only=False)]] = 1
     keep = (together >= needed[anchor]) & (anchor != other)
     return pa.table(
         {
@@ -115,6 +128,21 @@ def _count_companions(shard: pa.Table, at_least: int) -> pa.Table:
     )
 
 
+def _lowest_wanted(
+    anchor: np.ndarray, together: np.ndarray, products: int, wanted: _Wanted
+) -> np.ndarray:
+    """Per product, the lowest count that can matter. `anchor` is sorted."""
+    needed = np.full(products, wanted.at_least)
+    if wanted.best:
+        strong = together > wanted.at_least + wanted.slack
+        anchor, together = anchor[strong], together[strong]
+        ranked = together[np.lexsort((-together, anchor))]
+        # Rank 0 is the product's count with itself.
+        is_last = np.arange(len(anchor)) - np.searchsorted(anchor, anchor) == wanted.best
+        needed[anchor[is_last]] = ranked[is_last] - wanted.slack
+    return needed
+
+
 def _add_shared(links: DataFrame, items: DataFrame, invoices: list[str]) -> DataFrame:
     """Add to each link the listed baskets that hold both ends, kept as one bit per basket."""
     index = F.array_position(F.lit(invoices), F.col("invoice_no")).cast("int")

@@ -10,39 +10,52 @@ from pyspark.sql import functions as F
 from tillflow.baskets.contents import Baskets
 from tillflow.baskets.cooccurrence import product_links
 from tillflow.operators.lookup import LookupTable
-from tillflow.operators.staging import expand_once, materialize
+from tillflow.operators.staging import expand_once, materialize_measured
 
+SUBSETS_AT_ONCE = 200_000
 
-def frequent_sets(baskets: Baskets, min_share: float = 0.002, min_baskets: int = 5) -> DataFrame:
+
+def frequent_sets(
+    baskets: Baskets,
+    min_share: float = 0.002,
+    min_baskets: int = 5,
+    subsets_at_once: int = SUBSETS_AT_ONCE,
+) -> DataFrame:
     """Every set of two or more products that `min_baskets` and `min_share` of all baskets hold.
 
     Sets grow by one product per pass, in code order (pattern growth over projected baskets). Each
     frequent set carries what remains of its baskets, cut down to the products that are known to
-    extend it, with equal remainders merged. Unlike MLlib's FP-growth this keeps no tree in one
-    task, and long baskets cause no deep recursion.
+    extend it, with equal remainders merged. Once the remainders have at most `subsets_at_once`
+    subsets, one last pass counts them all. Unlike MLlib's FP-growth this keeps no tree in one task,
+    and long baskets cause no deep recursion.
     """
     needed = max(min_baskets, math.ceil(Fraction(str(min_share)) * baskets.count))
+
+    def frequent(sets: DataFrame, *keys: str) -> DataFrame:
+        counts = sets.groupBy(*keys).agg(F.sum("baskets").alias("baskets"))
+        return counts.where(f"baskets >= {needed}")
+
     pairs = product_links(baskets, needed).where("stock_code < other_code")
     extensions = _by_prefix(
         pairs.selectExpr("array(stock_code) AS prefix", "other_code AS code", "together AS baskets")
     )
-    levels = [extensions.rows]
+    found = [_listed(extensions)]
     remainders = _whole_baskets(baskets, extensions.rows)
+    subsets = F.expr("coalesce(sum(pow(2, size(rest))), 0)")
     while extensions.row_count:
-        remainders = materialize(_advance(remainders, extensions), "remainders")
-        counts = (
-            _longer_prefixes(remainders)
-            .select("prefix", F.explode("rest").alias("code"), "baskets")
-            .groupBy("prefix", "code")
-            .agg(F.sum("baskets").alias("baskets"))
+        remainders, measured = materialize_measured(
+            _advance(remainders, extensions), "remainders", subsets=subsets
         )
-        extensions = _by_prefix(counts.where(F.col("baskets") >= needed))
-        levels.append(extensions.rows)
-
-    found = reduce(DataFrame.union, levels).select("prefix", F.inline("extensions"))
-    return found.select(
-        F.array_append("prefix", F.col("code")).alias("stock_codes"),
-        (F.size("prefix") + 1).alias("set_size"),
+        if measured["subsets"] <= subsets_at_once:
+            found.append(frequent(_all_subsets(remainders), "stock_codes"))
+            break
+        longer = _longer_prefixes(remainders).withColumn("code", F.explode("rest"))
+        extensions = _by_prefix(frequent(longer, "prefix", "code"))
+        found.append(_listed(extensions))
+
+    return reduce(DataFrame.union, found).select(
+        "stock_codes",
+        F.size("stock_codes").alias("set_size"),
         "baskets",
         (F.col("baskets") / baskets.count).alias("support"),
     )
@@ -57,6 +70,12 @@ def _by_prefix(sets: DataFrame) -> LookupTable:
     return LookupTable(sets.groupBy("prefix").agg(extensions), "prefix")
 
 
+def _listed(extensions: LookupTable) -> DataFrame:
+    """The sets of `_by_prefix` one by one, as `stock_codes` and `baskets`."""
+    sets = extensions.rows.select("prefix", F.inline("extensions"))
+    return sets.selectExpr("array_append(prefix, code) AS stock_codes", "baskets")
+
+
 def _whole_baskets(baskets: Baskets, pairs: DataFrame) -> DataFrame:
     """The remainders of the empty set: each basket's products that are in some frequent pair."""
     paired = pairs.select(F.explode(F.concat("prefix", "extensions.code")).alias("stock_code"))
@@ -71,11 +90,17 @@ def _whole_baskets(baskets: Baskets, pairs: DataFrame) -> DataFrame:
 
 def _longer_prefixes(remainders: DataFrame) -> DataFrame:
     """Move each product of a remainder in turn to the prefix, keeping the products after it."""
-    taken = remainders.where(F.size("rest") > 1).select("*", F.posexplode("rest"))
-    return taken.select(
-        F.array_append("prefix", F.col("col")).alias("prefix"),
-        F.slice("rest", F.col("pos") + 2, F.size("rest")).alias("rest"),
-        "baskets",
+    taken = remainders.where("size(rest) > 1").select("*", F.posexplode("rest"))
+    return taken.selectExpr(
+        "array_append(prefix, col) AS prefix", "slice(rest, pos + 2, size(rest)) AS rest", "baskets"
+    )
+
+
+def _all_subsets(remainders: DataFrame) -> DataFrame:
+    """Each prefix with every choice of two or more products from its remainder."""
+    choices = remainders.selectExpr("*", "explode(sequence(1, (1L << size(rest)) - 1)) AS bits")
+    return choices.where("bit_count(bits) > 1").selectExpr(
+        "prefix || filter(rest, (code, n) -> getbit(bits, n) = 1) AS stock_codes", "baskets"
     )
 
 

@@ -1,6 +1,7 @@
 """Invoices with nearly the same products, such as standing orders and re-entered ones."""
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ def similar_baskets(
     times, closer ones less often. Nothing is capped: large groups are cut into tiles of about
     `tile_size` that different tasks handle.
     """
+    large_enough = baskets.slices.where(f"slice_count > 1 OR size(products) >= {min_products}")
+    baskets = replace(baskets, slices=large_enough)
     hashed = baskets.items().withColumn("product_hash", F.xxhash64("stock_code"))
     described = hashed.groupBy("invoice_no").agg(
         F.count("*").alias("size"),
@@ -42,7 +45,9 @@ def similar_baskets(
 
     identity = F.struct("basket", "size", "tiles")
     originals = members.where("invoice_no = basket").select(identity.alias("id"), "bands")
-    compared = _with_overlap(_sharing_a_band(originals, tile_size), baskets.items())
+    size_ratio = F.expr("least(a.size, b.size) / greatest(a.size, b.size)")
+    candidates = _sharing_a_band(originals, tile_size).where(size_ratio >= min_jaccard).distinct()
+    compared = _with_overlap(materialize(candidates, "candidates"), baskets)
     identical = distinct.rows.where("copies > 1").select(identity, identity, "size")
     shared = F.col("shared_products")
     jaccard = shared / (F.col("a.size") + F.col("b.size") - shared)
@@ -68,7 +73,7 @@ def _band_keys(basket_count: int, min_jaccard: float) -> Column:
 
 
 def _sharing_a_band(baskets: DataFrame, tile_size: int) -> DataFrame:
-    """The distinct candidates (`a`, `b`): baskets that have the same key in some band."""
+    """The candidates (`a`, `b`), once for each band in which the two have the same key."""
     entries = baskets.select("id", F.explode("bands").alias("key"))
     crowds = LookupTable(entries.groupBy("key").count().where("count > 1"), "key")
     tiles = F.ceil(F.col("count") / tile_size)
@@ -78,11 +83,14 @@ def _sharing_a_band(baskets: DataFrame, tile_size: int) -> DataFrame:
     left = tiled.toDF("key", "a", "tile_a", "tile_b")
     right = tiled.toDF("key", "b", "tile_b", "tile_a").hint("merge")
     met = left.join(right, ["key", "tile_a", "tile_b"]).where("a.basket < b.basket")
-    return met.select("a", "b").distinct()
+    return met.select("a", "b")
 
 
-def _with_overlap(candidates: DataFrame, items: DataFrame) -> DataFrame:
-    """Add `shared_products`, counted exactly."""
+def _with_overlap(candidates: DataFrame, baskets: Baskets) -> DataFrame:
+    """Add `shared_products`, counted exactly. Only the candidates' products are shuffled."""
+    named = candidates.selectExpr("explode(array(a.basket, b.basket)) AS invoice_no").distinct()
+    slices = LookupTable(named, "invoice_no").join(baskets.slices, "left_semi")
+    items = replace(baskets, slices=slices).items()
     in_a, in_b = items.toDF("basket_a", "stock_code"), items.toDF("basket_b", "stock_code")
     return (
         candidates.selectExpr("*", "a.basket AS basket_a", "b.basket AS basket_b")

@@ -7,6 +7,7 @@ batch at a time and never loops over rows.
 """
 
 import sys
+from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
@@ -60,28 +61,38 @@ def to_payload(schema: StructType) -> Column:
     return encode_avro(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
-def from_payload(payload: Column | str, schema: StructType, required: int | None = None) -> Column:
+def from_payload(
+    payload: Column | str,
+    schema: StructType,
+    *,
+    required: int | None = None,
+    keep: Collection[str] | None = None,
+) -> Column:
     """Decode to a struct of `fields_read`, the count of well-formed leading fields, and the fields.
 
     Fields from the first fault on are null. If the fault lies within the first `required` fields
-    (by default all of them), every field is null. Bytes after the last field are ignored.
+    (by default all of them), every field is null. Bytes after the last field are ignored. Spark
+    cannot prune a function's result, so `keep` names the fields to return; all are checked.
     """
     layout = _layout(schema)
     needed = len(layout) if required is None else required
-    result = StructType([StructField("fields_read", IntegerType()), *schema.toNullable()])
+    kept = [field for field in schema.toNullable() if keep is None or field.name in keep]
+    result = StructType([StructField("fields_read", IntegerType()), *kept])
 
     @F.arrow_udf(result)
     def decode_avro(payloads: pa.Array) -> pa.Array:
         cursor = _Cursor(payloads)
         fields_read = np.zeros(len(payloads), np.int32)
         fields = []
-        for _, kind, optional in layout:
+        for number, (name, kind, optional) in enumerate(layout, start=1):
             rows = cursor.read_branch() if optional else np.flatnonzero(cursor.intact)
-            fields.append((rows, _READERS[kind](cursor, rows)))
+            values = _READERS[kind](cursor, rows)
             fields_read += cursor.intact
+            if name in result.names:
+                fields.append((number, rows, values))
 
         columns = [pa.array(fields_read)]
-        for number, (rows, values) in enumerate(fields, start=1):
+        for number, rows, values in fields:
             source = np.full(len(payloads), -1)
             source[rows] = np.arange(len(rows))
             absent = (source < 0) | (fields_read < max(number, needed))

@@ -1,5 +1,7 @@
 """Records as topic messages. Apart from `repartition_messages`, all of this works on streams."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -22,33 +24,35 @@ def encode(records: DataFrame) -> DataFrame:
     return records.select(key.alias("msg_key"), to_payload(RECORD).alias("msg_value"))
 
 
-def decode(messages: DataFrame, *, strict: bool = False) -> DataFrame:
-    """Add `status` and the record's fields, which are null unless the status is `ok`.
+def decode(
+    messages: DataFrame, fields: Sequence[str] = FIELDS, *, strict: bool = False
+) -> DataFrame:
+    """Add `status` and the record's `fields`, which are null unless the status is `ok`.
 
     A message without a value is a `tombstone`. One that does not decode is `malformed`, or with
     `strict` fails the job.
     """
-    malformed = F.lit(MALFORMED)
-    if strict:
-        where = F.format_string("malformed payload in partition %s at offset %s", *POSITION)
-        malformed = F.raise_error(where)
-    status = (
-        F.when(F.col("fields_read") == len(FIELDS), OK)
-        .when(F.col("msg_value").isNull(), TOMBSTONE)
-        .otherwise(malformed)
-    )
-    decoded = messages.select("*", expand_once(from_payload("msg_value", RECORD)))
-    return decoded.select(*messages.columns, expand_once(F.struct(status.alias("status"))), *FIELDS)
+    failure = "format_string('malformed payload in partition %s at offset %s', {}, {})"
+    malformed = f"raise_error({failure.format(*POSITION)})" if strict else f"'{MALFORMED}'"
+    status = f"""struct(CASE
+        WHEN fields_read = {len(FIELDS)} THEN '{OK}'
+        WHEN msg_value IS NULL THEN '{TOMBSTONE}'
+        ELSE {malformed}
+    END AS status)"""
+    decoded = messages.select("*", expand_once(from_payload("msg_value", RECORD, keep=fields)))
+    return decoded.select(*messages.columns, expand_once(F.expr(status)), *fields)
 
 
-def decoded_lines(messages: DataFrame, *, strict: bool = False) -> DataFrame:
-    """The messages that decode, with the record's fields added."""
-    return decode(messages, strict=strict).where(F.col("status") == OK).drop("status")
+def decoded_lines(
+    messages: DataFrame, fields: Sequence[str] = FIELDS, *, strict: bool = False
+) -> DataFrame:
+    """The messages that decode, with the record's `fields` added."""
+    return decode(messages, fields, strict=strict).where(f"status = '{OK}'").drop("status")
 
 
 def malformed_messages(messages: DataFrame) -> DataFrame:
     """The messages that have a value that does not decode, byte for byte."""
-    return decode(messages).where(F.col("status") == MALFORMED).select(*messages.columns)
+    return decode(messages, fields=()).where(f"status = '{MALFORMED}'").drop("status")
 
 
 def decode_evolved(messages: DataFrame, added: StructType = ADDED_FIELDS) -> DataFrame:

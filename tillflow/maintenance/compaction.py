@@ -52,7 +52,11 @@ def compact_table(
     with scratch_scope(table.spark):
         layout = _Layout(table.read_files(old_files), table.partition_by, max_rows_per_file)
         table.commit(
-            layout.rows, drop=old_files, max_rows_per_file=max_rows_per_file, check=layout.check
+            layout.rows,
+            drop=old_files,
+            rebalance=False,
+            max_rows_per_file=max_rows_per_file,
+            check=layout.check,
         )
 
 

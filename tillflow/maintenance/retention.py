@@ -47,7 +47,7 @@ def erase_lapsed_customers(table: VersionedTable, cutoff: datetime) -> Erasure:
                 "erased": F.coalesce("lapsed", "erased"),
             }
             lines = lapsed.join(with_erased_flag(table.read_files(touched)), "left")
-            table.commit(lines.withColumns(changes).drop("lapsed"), drop=touched)
+            table.commit(lines.withColumns(changes).drop("lapsed"), drop=touched, rebalance=False)
     table.vacuum()
     leftovers = table.unused_files()
     log.info("erased %d customers from %s", lapsed.row_count, table.path)

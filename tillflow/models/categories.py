@@ -19,7 +19,7 @@ _LABEL_WORDS = 3
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """k-means over the TF-IDF vectors of descriptions; without shared words there is no model."""
+    """k-means over the TF-IDF vectors of descriptions; none if no shared word tells them apart."""
 
     stages: PipelineModel | None
 
@@ -53,6 +53,8 @@ class CategoryModel:
 
         counts = counter.transform(words)
         weights = IDF(inputCol="counts", outputCol="weighted").fit(counts)
+        if not weights.idf.numNonzeros():
+            return cls(None)
         normalizer = Normalizer(inputCol="weighted", outputCol="features")
         vectors = normalizer.transform(weights.transform(counts)).select("features")
         k = categories or min(max(2, math.isqrt(described)), _MAX_CATEGORIES)

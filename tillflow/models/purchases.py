@@ -9,10 +9,9 @@ import math
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +61,8 @@ class Snapshots:
         )
         cutoffs = [cutoff - timedelta(n * horizon_days) for n in range(_TRAINING_CUTOFFS + 1)]
         age = F.datediff("cutoff", "day")
-        past, recent, ahead = age > 0, age.between(1, horizon_days), age.between(1 - horizon_days, 0)
+        past, recent = age > 0, age.between(1, horizon_days)
+        ahead = age.between(1 - horizon_days, 0)
 
         def spent(during: Column) -> Column:
             return F.sum(F.when(during, F.col("amount")).otherwise(0.0))
@@ -111,7 +111,8 @@ class RepeatPurchaseModel(_LinearModel):
         customers, buyers = training.agg(F.count("*"), F.count_if("bought_again")).first()
         if buyers in (0, customers):
             return cls(math.log((buyers + 1) / (customers - buyers + 1)), {})
-        estimator = LogisticRegression(regParam=_RIDGE)
+        # With so few features, Newton steps take a fraction of the passes that gradient steps do.
+        estimator = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-3)
         return cls._fit(estimator, training, F.col("bought_again").cast("double"))
 
     def predict(self, customers: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from tillflow.operators.lines import customer_sales
 from tillflow.operators.lookup import LookupTable
 from tillflow.operators.ranking import top_per_group
 from tillflow.operators.running import row_count, with_preceding_overall
-from tillflow.operators.staging import materialize, shared_folder
+from tillflow.operators.staging import enable_checkpoints, materialize
 
 # Tasks carry the scoring function with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -47,7 +47,8 @@ def purchase_history(lines: DataFrame, cutoff: date) -> tuple[DataFrame, DataFra
         )
     )
     stored = materialize(pairs, "purchases")
-    return stored.where("sales > 0").drop("ever"), stored.where("ever > sales").drop("sales", "ever")
+    later = stored.where("ever > sales").drop("sales", "ever")
+    return stored.where("sales > 0").drop("ever"), later
 
 
 @dataclass(frozen=True)
@@ -67,8 +68,8 @@ class Recommender:
             return cls.by_popularity(purchases)
         products = _numbered(purchases, "stock_code", "item")
         ratings = products.join(customers.join(purchases))
-        blocks = max(4, math.ceil(customers.measured["purchases"] / _PURCHASES_PER_BLOCK))
-        shared_folder(purchases.sparkSession)
+        blocks = max(4, math.ceil(purchases.count() / _PURCHASES_PER_BLOCK))
+        enable_checkpoints(purchases.sparkSession)
         estimator = ALS(implicitPrefs=True, rank=rank, maxIter=iterations, regParam=0.2, seed=seed)
         model = estimator.setNumBlocks(blocks).fit(
             ratings.withColumn("rating", F.log2(F.col("sales") + 1))
@@ -83,11 +84,9 @@ class Recommender:
     @classmethod
     def by_popularity(cls, purchases: DataFrame) -> "Recommender":
         """The baseline: everyone's score for a product is its number of buyers."""
-        everyone = purchases.select("customer_id").distinct()
+        everyone = purchases.select("customer_id", F.lit([1.0]).alias("factors")).distinct()
         buyers = F.array(F.count("*").cast("double")).alias("factors")
-        return cls(
-            everyone.withColumn("factors", F.lit([1.0])), purchases.groupBy("stock_code").agg(buyers)
-        )
+        return cls(everyone, purchases.groupBy("stock_code").agg(buyers))
 
     def save(self, path: str) -> None:
         """Write the factors as two Parquet tables below the new folder `path`."""
@@ -145,13 +144,8 @@ def held_out_hits(later_purchases: DataFrame, **picks: DataFrame) -> dict[str, i
 
 def _numbered(purchases: DataFrame, key: str, number: str) -> LookupTable:
     """ALS takes 32-bit ids. Numbering in key order makes them the same on every run."""
-    ordered = with_preceding_overall(purchases.groupBy(key).count(), order=[key], n=row_count())
-    numbered = ordered.select(key, F.col("n").cast("int").alias(number), F.col("count").alias("_n"))
-    return LookupTable(
-        numbered.withColumnRenamed("_n", f"{number}_purchases"),
-        key,
-        purchases=F.sum(f"{number}_purchases"),
-    )
+    ordered = with_preceding_overall(purchases.select(key).distinct(), order=[key], n=row_count())
+    return LookupTable(ordered.selectExpr(key, f"int(n) AS {number}"), key)
 
 
 def _length(factors: str) -> Column:

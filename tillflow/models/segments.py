@@ -48,7 +48,8 @@ class SegmentModel(JsonModel):
         count, means, deviations = customers.agg(
             F.count("*"), F.array(*map(F.avg, logarithms)), F.array(*map(F.stddev_pop, logarithms))
         ).first()
-        if not count:
+        # MLlib's k-means needs two distinct points.
+        if not count or max(deviations) <= _NO_SPREAD:
             origin = [0.0] * len(MEASURES)
             return cls(origin, origin, [origin])
 

@@ -25,19 +25,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         a, b = (F.struct(F.xxhash64(F.lit(len(merges)), n), F.col(n).alias("id")) for n in "ab")
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("low"))
-        merge = LookupTable(ends.groupBy("node").agg(F.min("low")["id"].alias("into")), "node")
+        merge = LookupTable(ends.groupBy("node").agg(F.min("low")["id"].alias("root")), "node")
         merges.append(merge)
-        moved = merge.join(merge.join(edges, node="a", into="a_into"), node="b", into="b_into")
-        edges = moved.selectExpr("a_into AS a", "b_into AS b")
+        moved = merge.join(merge.join(edges, node="a", root="a_root"), node="b", root="b_root")
+        edges = moved.selectExpr("a_root AS a", "b_root AS b")
 
     if not merges:
         return edges.selectExpr("a AS node", "b AS component")
     # Follow the merges backwards, so that only the last join is as large as the graph.
     settled = merges.pop()
     for merge in reversed(merges):
-        onward = settled.join(merge.rows.withColumnRenamed("into", "via"), "left", node="via")
-        settled = LookupTable(onward.select("node", F.coalesce("into", "via").alias("into")), "node")
-    return settled.rows.withColumnRenamed("into", "component")
+        onward = settled.join(merge.rows.withColumnRenamed("root", "via"), "left", node="via")
+        settled = LookupTable(onward.selectExpr("node", "coalesce(root, via) AS root"), "node")
+    return settled.rows.withColumnRenamed("root", "component")
 
 
 def pagerank(edges: DataFrame, *, iterations: int, damping: float = 0.85) -> DataFrame:

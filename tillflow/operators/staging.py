@@ -32,6 +32,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib's iterative algorithms cut their lineage in the shared folder."""
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, below a subfolder named for this application."""
     application = spark.sparkContext.applicationId

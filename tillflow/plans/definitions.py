@@ -10,14 +10,19 @@ from collections.abc import Callable
 from pathlib import Path
 
 _SHARED = Path(__file__).with_name("shared")
+_FRAGMENT = re.compile(r"\$\{(\w+)\}")
 
 
 def sql_definition(query: Callable) -> str | None:
     """The statement stored beside a query function, or None if its result is not fixed."""
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    return _expanded(path) if path.exists() else None
+    return with_fragments(_text(path)) if path.exists() else None
 
 
-def _expanded(path: Path) -> str:
-    text = path.read_text(encoding="utf-8").strip()
-    return re.sub(r"\$\{(\w+)\}", lambda match: _expanded(_SHARED / f"{match[1]}.sql"), text)
+def with_fragments(statement: str) -> str:
+    """The statement with each `${name}` written out."""
+    return _FRAGMENT.sub(lambda name: with_fragments(_text(_SHARED / f"{name[1]}.sql")), statement)
+
+
+def _text(path: Path) -> str:
+    return path.read_text(encoding="utf-8").strip()

@@ -12,8 +12,8 @@ from tillflow.ingest.producer import FULL_SPEED
 from tillflow.operators.lookup import LookupTable
 from tillflow.operators.staging import materialize, scratch_path
 from tillflow.plans.inputs import new_topic, stored_export_rows, stored_topic
-from tillflow.quality.topic import savepoint_positions
-from tillflow.schema import ENRICHED, RECORD, with_position
+from tillflow.quality.topic import landing_audit, savepoint_positions
+from tillflow.schema import ENRICHED, MESSAGE, RECORD, with_position
 from tillflow.sources.country_folder import read_country_folder
 from tillflow.sources.tables import read_table
 from tillflow.streaming import drills, enriching, flows
@@ -41,6 +41,17 @@ def stream_sql_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_country_folder(spark, paths.output)
 
 
+def verify_landed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topic with positions, and check offset by offset that nothing is lost or doubled."""
+    topic, paths = stored_topic(data_dir), _new_paths(spark)
+    enriching.start_enriching(
+        spark, topic, paths.output, paths.checkpoint, keep_position=True, interval=UNTIL_CAUGHT_UP
+    ).wait()
+    landed = read_country_folder(spark, paths.output, with_position(ENRICHED))
+    quarantined = spark.read.schema(MESSAGE).parquet(enriching.default_quarantine(paths.output))
+    return landing_audit(topic.read(spark), landed, quarantined)
+
+
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic's usable lines, and return all other messages with their reasons."""
     paths, dead_letters = _new_paths(spark), scratch_path(spark, "dead-letters")

@@ -1,4 +1,4 @@
-"""Storage jobs. Each first stores the landed lines in a new place, and never changes its input."""
+"""Storage jobs. Those that change a table work on a stored copy of the landed lines."""
 
 from datetime import datetime
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.ingest.records import normalize
-from tillflow.maintenance import compaction, corrections, duplicates, retention
+from tillflow.maintenance import compaction, corrections, dates, duplicates, retention
 from tillflow.maintenance.daily_totals import DailyTotals, unseen_invoices
 from tillflow.operators.staging import scratch_path
 from tillflow.plans.inputs import landed_lines, stored_topic
@@ -88,6 +88,11 @@ def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.read_with_action(summary.add(unseen_invoices(normalize(export), lines)))
 
 
+def recover_invoice_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose an invoice time for each landed line whose date is not valid."""
+    return dates.recovered_times(landed_lines(spark, data_dir))
+
+
 def _stored_lines(spark: SparkSession, data_dir: str) -> VersionedTable:
     table = VersionedTable(spark, scratch_path(spark, "lines"))
     table.commit(landed_lines(spark, data_dir))

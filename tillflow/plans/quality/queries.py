@@ -61,3 +61,13 @@ def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer is behind in each partition."""
     commits = read_table(spark, data_dir, "offset_commits")
     return topic.consumer_lag(stored_topic(data_dir).read(spark), commits)
+
+
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commits by which a consumer moved back, after which it reads messages a second time."""
+    return topic.rewinds(read_table(spark, data_dir, "offset_commits"))
+
+
+def send_delay_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their invoice time each day's lines reached the topic."""
+    return topic.send_delays(stored_topic(data_dir).read(spark))

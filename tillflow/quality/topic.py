@@ -1,12 +1,20 @@
 """Checks on the topic and on how far its consumers have come."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.ingest.messages import decode
+from tillflow.functions.clock import day_of, minutes_between
+from tillflow.ingest.messages import decode, decoded_lines
+from tillflow.operators.lines import dated
 from tillflow.operators.lookup import LookupTable
-from tillflow.operators.running import integer_block
+from tillflow.operators.running import integer_block, max_of, with_preceding
 from tillflow.operators.staging import materialize
+from tillflow.schema import POSITION
+
+# In minutes.
+DELAY_STEPS = {"over_10_minutes": 10, "over_1_hour": 60, "over_1_day": 1440, "over_1_week": 10080}
 
 
 def partition_audit(messages: DataFrame) -> DataFrame:
@@ -14,7 +22,7 @@ def partition_audit(messages: DataFrame) -> DataFrame:
 
     Neighbouring messages are compared within blocks of offsets, and then only the blocks' ends.
     """
-    facts = decode(messages).select(
+    facts = decode(messages, ["invoice_no"]).select(
         "partition_id",
         "msg_offset",
         "sent_at",
@@ -66,6 +74,67 @@ def partition_audit(messages: DataFrame) -> DataFrame:
     )
 
 
+def send_delays(messages: DataFrame) -> DataFrame:
+    """Per day of sending, how many dated lines were sent more than each of `DELAY_STEPS` late.
+
+    This tells how long figures by invoice time stay provisional. Delays are in whole minutes, and
+    lines `sent_early` point to a till whose clock is fast.
+    """
+    delays = dated(decoded_lines(messages, ["invoice_date"])).select(
+        day_of("sent_at").alias("sent_day"),
+        minutes_between("invoice_time", "sent_at").alias("minutes"),
+    )
+    minutes = F.col("minutes")
+    return delays.groupBy("sent_day").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(minutes < 0).alias("sent_early"),
+        *(F.count_if(minutes > step).alias(name) for name, step in DELAY_STEPS.items()),
+        F.max(minutes).alias("longest_minutes"),
+    )
+
+
+def landing_audit(messages: DataFrame, landed: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Per partition, check by offset that each message either landed or was quarantined, once.
+
+    Equal totals can hide a loss that a repeat makes up for. `missing` counts messages found in
+    neither output; `surplus` counts repeats, and rows whose message is not on the topic.
+    """
+    sides = {"messages": messages, "landed": landed, "quarantined": quarantined}
+    tagged = (rows.select(*POSITION, F.lit(name).alias("side")) for name, rows in sides.items())
+    offsets = (
+        reduce(DataFrame.union, tagged)
+        .groupBy(*POSITION)
+        .agg(*(F.count_if(F.col("side") == name).alias(name) for name in sides))
+    )
+    balance = F.expr("landed + quarantined - messages")
+    return offsets.groupBy("partition_id").agg(
+        *(F.sum(name).alias(name) for name in sides),
+        F.count_if(balance < 0).alias("missing"),
+        F.sum(F.greatest(balance, F.lit(0))).alias("surplus"),
+        F.min(F.when(balance != 0, F.col("msg_offset"))).alias("first_faulty_offset"),
+    )
+
+
+def rewinds(commits: DataFrame) -> DataFrame:
+    """The commits that put a consumer's position in a partition behind its previous one."""
+    steps = with_preceding(
+        commits,
+        by=["group_name", "partition_id"],
+        order=["committed_at", "commit_id"],
+        block=day_of("committed_at"),
+        previous=max_of(F.struct("committed_at", "commit_id", "next_offset")),
+    )
+    return steps.selectExpr(
+        "commit_id",
+        "group_name",
+        "partition_id",
+        "committed_at",
+        "previous.next_offset AS previous_offset",
+        "next_offset",
+        "previous.next_offset - next_offset AS offsets_rewound",
+    ).where("offsets_rewound > 0")
+
+
 def latest_positions(commits: DataFrame) -> DataFrame:
     """Each consumer's `next_offset` per partition: its latest commit, even if that went back."""
     latest = F.max_by("next_offset", F.struct("committed_at", "commit_id"))

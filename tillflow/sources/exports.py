@@ -10,6 +10,7 @@ leaves a trace.
 import logging
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,12 @@ def read_export_rows(
 
     No file is ever held whole, so one may be of any size.
     """
-    lines = spark.read.text(path, lineSep="\n")
+    try:
+        lines = spark.read.text(path, lineSep="\n")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"no exports at {path}") from None
     blocks = CsvBlocks(lines, ENCODING, lines_per_block)
     # Spark's own listing also knows the empty files, of which a scan shows nothing.
     names = pa.array(sorted(lines.inputFiles()), pa.string())

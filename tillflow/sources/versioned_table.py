@@ -51,6 +51,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
+        self._partition_columns = [partition_by] if partition_by else []
         self._version = _Version()
         self._own = files.OwnFiles(spark)
         self._superseded_in: dict[str, int] = {}
@@ -105,19 +106,20 @@ class VersionedTable:
         *,
         drop: Collection[str] = (),
         batch: BatchId | None = None,
-        max_rows_per_file: int | None = None,
+        rebalance: bool = True,
+        max_rows_per_file: int = 0,
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Add `rows` and, in the same step, take the data files in `drop` out of the table.
 
-        Rows are rebalanced by partition, unless the caller has laid them out for files of
-        `max_rows_per_file`. `check` sees the written rows before they take effect and may raise.
+        Rows that are already grouped by partition, as the table's own are, need no `rebalance`.
+        `check` sees the written rows before they take effect and may raise.
         """
         if self.has_applied(batch):
             return
         before, dropped = self._latest(), set(drop)
         schema = _extended(before.schema, rows.schema.toNullable())
-        written = self._write(rows, max_rows_per_file)
+        written = self._write(self._rebalanced(rows) if rebalance else rows, max_rows_per_file)
         if check:
             check(self._scan(written, schema))
 
@@ -167,7 +169,8 @@ class VersionedTable:
         """
         touched = self.files_holding(outdated, partitions)
         kept = outdated.join(self.read_files(touched), "left_anti")
-        self.commit(rows.unionByName(kept, allowMissingColumns=True), drop=touched, batch=batch)
+        both = self._rebalanced(rows).unionByName(kept, allowMissingColumns=True)
+        self.commit(both, drop=touched, batch=batch, rebalance=False)
 
     def vacuum(self, keep_versions: int = 1) -> None:
         """Remove files written through this object that the last versions no longer use."""
@@ -182,14 +185,15 @@ class VersionedTable:
         unused = set(self._files_below(f"{_WRITE_PREFIX}*")).difference(self.data_files())
         return [f"{self.path}/{name}" for name in sorted(unused)]
 
-    def _write(self, rows: DataFrame, max_rows_per_file: int | None) -> list[str]:
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """A small partition in one file, and a dominant one split over many tasks."""
+        return rows.hint("rebalance", *self._partition_columns)
+
+    def _write(self, rows: DataFrame, max_rows_per_file: int) -> list[str]:
         folder = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
-        partition_columns = [self.partition_by] if self.partition_by else []
-        if max_rows_per_file is None:
-            writer = rows.hint("rebalance", *partition_columns).write
-        else:
-            writer = rows.write.option("maxRecordsPerFile", max_rows_per_file)
-        writer.partitionBy(*partition_columns).parquet(self._own.claim(f"{self.path}/{folder}"))
+        path = self._own.claim(f"{self.path}/{folder}")
+        writer = rows.write.option("maxRecordsPerFile", max_rows_per_file)
+        writer.partitionBy(*self._partition_columns).parquet(path)
         return self._files_below(folder)
 
     def _files_below(self, folder: str) -> list[str]:

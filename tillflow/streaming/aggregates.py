@@ -32,7 +32,7 @@ class HourlyRevenue(LiveTable):
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            dated(decoded_lines(stream))
+            dated(decoded_lines(stream, ["quantity", "invoice_date", "unit_price", "country"]))
             .groupBy(F.window("invoice_time", "1 hour"), "country")
             .agg(
                 F.count("*").alias("line_count"),
@@ -68,7 +68,8 @@ class ProductDemand(LiveTable):
         self._leaders = self._table_by_period("leaders")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return dated(product_sales(decoded_lines(stream))).select(
+        lines = decoded_lines(stream, ["stock_code", "quantity", "invoice_date", "unit_price"])
+        return dated(product_sales(lines)).select(
             slot_start("invoice_time", self.SLIDE).alias("window_start"),
             "stock_code",
             F.col("quantity").alias("units"),
@@ -119,7 +120,7 @@ class HeavyProducts(LiveTable):
         self._summary = self._table("summary", None)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return decoded_lines(stream).select("stock_code", F.lit(1).alias("approx_lines"))
+        return decoded_lines(stream, ["stock_code"]).selectExpr("stock_code", "1 AS approx_lines")
 
     def _apply(self, rows: DataFrame, batch: BatchId) -> None:
         total = rows.count()

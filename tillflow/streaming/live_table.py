@@ -66,13 +66,14 @@ class LiveTable(ABC):
         checkpoint: str,
         *,
         interval: float | None = REFRESH_INTERVAL_SECONDS,
+        name: str | None = None,
     ) -> StreamingJob:
         """Start following `stream`, and return without waiting."""
         writer = self._prepare(stream).writeStream.outputMode(self.output_mode)
         last_batch = max(table.last_applied(_SOURCE) for table in self._tables)
         output = Output("table", writer.foreachBatch(self._on_batch), self.path, last_batch)
         return start_job(
-            self.spark, [output], name=self.name, checkpoint=checkpoint, interval=interval
+            self.spark, [output], name=name or self.name, checkpoint=checkpoint, interval=interval
         )
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:

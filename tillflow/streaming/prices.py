@@ -16,6 +16,8 @@ from tillflow.streaming.live_table import LiveTable
 
 LANDED, TOPIC = "landed", "topic"
 
+_SALE_FIELDS = ("invoice_no", "stock_code", "quantity", "unit_price")
+_OFFER = ("unit_price", "sold_at", "invoice_no", "origin")
 _PRICE_COPIES = 64
 
 
@@ -39,7 +41,7 @@ class LatestPrices(LiveTable):
         self._prices = self._table("prices", "bucket")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return _offers(decoded_lines(stream), TOPIC)
+        return _offers(decoded_lines(stream, [*_SALE_FIELDS, "invoice_date"]), TOPIC)
 
     def _apply(self, rows: DataFrame, batch: BatchId) -> None:
         self._upsert(rows, batch)
@@ -60,9 +62,6 @@ class LatestPrices(LiveTable):
         )
 
 
-_OFFER = ("unit_price", "sold_at", "invoice_no", "origin")
-
-
 def _offers(lines: DataFrame, origin: str) -> DataFrame:
     sales = dated(product_sales(lines))
     named = sales.withColumns({"sold_at": F.col("invoice_time"), "origin": F.lit(origin)})
@@ -98,8 +97,9 @@ def start_price_check(
         .when(price > usual * factor, "high")
         .when(price < usual / factor, "low")
     )
+    sales = product_sales(decoded_lines(topic.stream(spark), _SALE_FIELDS))
     raised = (
-        _with_usual_price(product_sales(decoded_lines(topic.stream(spark))), prices)
+        _with_usual_price(sales, prices)
         .select(*POSITION, "invoice_no", "stock_code", price, usual, alert.alias("alert"))
         .where(F.col("alert").isNotNull())
     )

@@ -10,7 +10,6 @@ from tillflow.functions.lines import has_customer, is_known
 from tillflow.ingest.messages import decoded_lines
 from tillflow.operators.lines import dated, sales_and_returns
 from tillflow.operators.lookup import LookupTable
-from tillflow.operators.staging import materialize
 from tillflow.schema import POSITION
 from tillflow.sources.versioned_table import BatchId
 from tillflow.streaming.live_table import LiveTable
@@ -36,8 +35,9 @@ class CheckedReturns(LiveTable):
         self._sales = self._table_by_period("sales")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        lines = decoded_lines(stream).where(has_customer() & is_known("stock_code"))
-        return dated(sales_and_returns(lines)).select(*POSITION, *_KEY, "invoice_time", "quantity")
+        lines = decoded_lines(stream, [*_KEY, "quantity", "invoice_date", "unit_price"])
+        traceable = sales_and_returns(lines.where(has_customer() & is_known("stock_code")))
+        return dated(traceable).select(*POSITION, *_KEY, "invoice_time", "quantity")
 
     def _apply(self, rows: DataFrame, batch: BatchId) -> None:
         new_sales = self._with_period(

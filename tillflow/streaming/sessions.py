@@ -118,8 +118,9 @@ class CustomerSessions(_Runs):
         self._invoices = self._table_by_period("invoices")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        lines = dated(decoded_lines(stream).where(has_customer()))
-        return lines.select("customer_id", "invoice_time", "invoice_no", "quantity")
+        fields = ["customer_id", "invoice_no", "quantity"]
+        lines = decoded_lines(stream, [*fields, "invoice_date"]).where(has_customer())
+        return dated(lines).select(*fields, self.TIME)
 
     def _slot_measures(self) -> list[Column]:
         return [F.sum("quantity").alias("net_quantity")]
@@ -174,8 +175,9 @@ class InvoiceDeliveries(_Runs):
         )
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        lines = decoded_lines(stream).where(is_known("invoice_no"))
-        return lines.select(*POSITION, self.TIME, self.KEY, "stock_code", "quantity", "unit_price")
+        fields = ["invoice_no", "stock_code", "quantity", "unit_price"]
+        lines = decoded_lines(stream, fields).where(is_known("invoice_no"))
+        return lines.select(*POSITION, *fields, self.TIME)
 
     def _slot_measures(self) -> list[Column]:
         line = F.struct("sent_at", *POSITION, "stock_code")
