@@ -119,6 +119,15 @@ def test_rows_written_before_a_crash_are_seen_once(spark, site):
     assert site.landed() == [1, 2, 3]
 
 
+def test_stopping_lets_the_running_batch_finish(spark, site):
+    site.send(1, 2)
+    job = start_sql_consumer(spark, site.topic, site.output, site.checkpoint, delay=1)
+    while not Path(site.checkpoint, "lines/offsets/0").exists():
+        assert not job.wait(timeout=0)
+    job.stop()
+    assert site.landed() == [1, 2]
+
+
 def test_files_that_a_lost_task_left_behind_are_not_counted(spark, site):
     site.send(1, 2)
     site.run(start_enriching)

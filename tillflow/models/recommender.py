@@ -124,9 +124,10 @@ class Recommender:
             picks = materialize(picks, "picks")
             if len(block) <= products_per_pass:
                 break
-            waiting = materialize(_unfinished(waiting, picks, count, block[-1].length), "waiting")
-            if waiting.isEmpty():
+            left = LookupTable(_unfinished(waiting, picks, count, block[-1].length), "customer_id")
+            if not left.row_count:
                 break
+            waiting, bought = left.rows, materialize(left.join(bought, "left_semi"), "bought")
             next_product = F.struct(F.lit(-block[-1].length), F.lit(block[-1].stock_code))
             untried = untried.where(longest_first >= next_product)
         return picks.select("customer_id", "pick_rank", "stock_code", "score")

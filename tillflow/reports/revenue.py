@@ -12,7 +12,10 @@ from tillflow.operators.ranking import most_frequent
 
 
 def invoice_headers(lines: DataFrame) -> DataFrame:
-    """One row per numbered invoice; `conflicting` marks those that mix countries or customers."""
+    """One row per numbered invoice; `conflicting` marks those that mix countries or customers.
+
+    It gets the earliest valid time, the smallest customer id and the country of most of its lines.
+    """
     numbered = lines.where(is_known("invoice_no"))
     per_country = (
         with_invoice_time(numbered)
@@ -50,12 +53,12 @@ def grain() -> Column:
 def monthly_revenue(lines: DataFrame) -> DataFrame:
     """Sales, returns, invoices and customers by country and month, with all subtotals.
 
-    Lines are summed per invoice first, since the cube multiplies every row that enters it.
+    Lines are summed per invoice first: the cube multiplies every row that enters it, and a date
+    need be parsed only once per invoice. Lines without a valid date are left out.
     """
     invoices = (
-        dated(sales_and_returns(lines))
-        .withColumn("invoice_month", month_of("invoice_time"))
-        .groupBy("country", "invoice_month", "invoice_no", "customer_id")
+        sales_and_returns(lines)
+        .groupBy("country", "invoice_date", "invoice_no", "customer_id")
         .agg(
             total_sales().alias("sales_amount"),
             total_returns().alias("return_amount"),
@@ -63,7 +66,8 @@ def monthly_revenue(lines: DataFrame) -> DataFrame:
         )
     )
     sums = ["sales_amount", "return_amount", "line_count"]
-    cube = invoices.cube("country", "invoice_month").agg(
+    by_month = dated(invoices).withColumn("invoice_month", month_of("invoice_time"))
+    cube = by_month.cube("country", "invoice_month").agg(
         grain(),
         *(F.sum(name).alias(name) for name in sums),
         F.count_distinct(F.when(is_known("invoice_no"), F.col("invoice_no"))).alias("invoices"),

@@ -1,6 +1,7 @@
 """Starting, stopping and resuming checkpointed streams."""
 
 import logging
+import math
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,7 +16,9 @@ log = logging.getLogger(__name__)
 # As a job's `interval`: work off what is there now, then stop.
 UNTIL_CAUGHT_UP = None
 
-_POLL_SECONDS = 0.5
+STOP_GRACE_SECONDS = 30
+
+_POLL_SECONDS = 0.1
 
 
 class CheckpointMismatchError(RuntimeError):
@@ -50,36 +53,36 @@ class StreamingJob:
     def name(self) -> str:
         return self.queries[0].name
 
-    def wait(self, timeout: float | None = None) -> bool:
+    def wait(self, timeout: float = math.inf) -> bool:
         """Wait for the job's end, or return False after `timeout` seconds.
 
         If one output fails, the others are stopped and its error is raised.
         """
-        started = time.monotonic()
-        while True:
-            running = [query for query in self.queries if query.isActive]
-            for query in self.queries:
-                if query.exception():
-                    self.stop()
-                    query.awaitTermination()
-            if not running:
-                return True
-            if timeout is not None and time.monotonic() - started >= timeout:
-                return False
-            try:
-                running[0].awaitTermination(_POLL_SECONDS)
-            except BaseException:
-                self.stop()
-                raise
+        deadline = time.monotonic() + timeout
+        try:
+            while not all([query.awaitTermination(_POLL_SECONDS) for query in self.queries]):
+                if time.monotonic() >= deadline:
+                    return False
+        except BaseException:
+            self.stop()
+            raise
+        return True
 
     def catch_up(self) -> None:
         """Wait until everything that has arrived so far is committed. The job keeps running."""
         for query in self.queries:
             query.processAllAvailable()
 
-    def stop(self) -> None:
-        """Stop the job. Its checkpoint stays, and an unfinished batch is redone on restart."""
+    def stop(self, grace: float = STOP_GRACE_SECONDS) -> None:
+        """Stop the job, giving running batches `grace` seconds to finish.
+
+        The checkpoint stays, and a batch that is cut short is redone on restart.
+        """
+        deadline = time.monotonic() + grace
         for query in self.queries:
+            batch = _batch_in_progress(query)
+            while batch and batch == _batch_in_progress(query) and time.monotonic() < deadline:
+                time.sleep(_POLL_SECONDS)
             query.stop()
 
     def stop_with_savepoint(self, savepoint: str) -> None:
@@ -162,6 +165,15 @@ def batch_progress(job: StreamingJob, backlog_at_start: int) -> DataFrame:
     return job.spark.createDataFrame(report, columns)
 
 
+def _batch_in_progress(query: StreamingQuery) -> str | None:
+    """Something that tells the running batch from the next one, or None between batches."""
+    status = query.status
+    if not (query.isActive and status["isTriggerActive"] and status["isDataAvailable"]):
+        return None
+    finished = query.lastProgress
+    return finished.timestamp if finished else "first"
+
+
 def _require_match(spark: SparkSession, checkpoint: str, output: Output) -> None:
     """An output skips batch numbers that it has seen, so a foreign checkpoint would lose rows."""
     planned = _last_batch(spark, f"{checkpoint}/offsets")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillflow.functions.clock import minutes_between
 from tillflow.ingest.messages import decoded_lines
 from tillflow.operators.lines import dated
+from tillflow.operators.lookup import LookupTable
 from tillflow.operators.running import integer_block, max_of, with_preceding
-from tillflow.operators.staging import materialize
 from tillflow.schema import FIELDS, POSITION
 from tillflow.sources.versioned_table import BatchId
 from tillflow.streaming.live_table import LiveTable
@@ -26,14 +26,14 @@ class LateLines(LiveTable):
 
     def read(self) -> DataFrame:
         """The late lines, with `high_mark` and `minutes_behind`."""
-        return self._late.read().drop(self._period_column)
+        return self._late.read()
 
     def read_on_time(self) -> DataFrame:
         """All other dated lines."""
         return self._on_time.read().drop(self._period_column)
 
     def _declare_tables(self) -> None:
-        self._late = self._table_by_period("late")
+        self._late = self._table("late", None)
         self._on_time = self._table_by_period("on_time")
         self._marks = self._table("marks", None)
 
@@ -41,30 +41,32 @@ class LateLines(LiveTable):
         return dated(decoded_lines(stream)).select(*POSITION, *FIELDS, "invoice_time")
 
     def _apply(self, rows: DataFrame, batch: BatchId) -> None:
+        times = rows.select(*POSITION, "invoice_time")
         if self._marks.exists():
             # A stored mark takes part as one more line, just ahead of its partition's new ones.
-            marks = self._marks.read()
-            _require_offset_order(rows, marks)
-            rows = rows.unionByName(marks, allowMissingColumns=True)
+            _require_offset_order(times, self._marks.read())
+            times = times.unionByName(self._marks.read())
 
+        late = LookupTable(self._behind_their_mark(times), *POSITION)
+        self._late.commit(late.join(rows), batch=batch)
+        on_time = late.join(rows, "left_anti")
+        self._on_time.commit(self._with_period(on_time, "invoice_time"), batch=batch)
+
+        marks = times.groupBy("partition_id").agg(
+            F.max("msg_offset").alias("msg_offset"), F.max("invoice_time").alias("invoice_time")
+        )
+        self._marks.overwrite(marks, batch=batch)
+
+    def _behind_their_mark(self, times: DataFrame) -> DataFrame:
         marked = with_preceding(
-            rows,
+            times,
             by=["partition_id"],
             order=["msg_offset"],
             block=integer_block("msg_offset"),
             high_mark=max_of("invoice_time"),
         )
-        behind = minutes_between("invoice_time", "high_mark")
-        judged = marked.where(F.col("invoice_no").isNotNull()).withColumn("minutes_behind", behind)
-        judged = materialize(self._with_period(judged, "invoice_time"), "judged-lines")
-        is_late = F.coalesce("minutes_behind", F.lit(0)) > self.TOLERANCE_MINUTES
-        self._late.commit(judged.where(is_late), batch=batch)
-        self._on_time.commit(judged.where(~is_late), batch=batch)
-
-        marks = rows.groupBy("partition_id").agg(
-            F.max("msg_offset").alias("msg_offset"), F.max("invoice_time").alias("invoice_time")
-        )
-        self._marks.overwrite(marks, batch=batch)
+        behind = marked.withColumn("minutes_behind", minutes_between("invoice_time", "high_mark"))
+        return behind.where(F.col("minutes_behind") > self.TOLERANCE_MINUTES).drop("invoice_time")
 
 
 def _require_offset_order(lines: DataFrame, marks: DataFrame) -> None:

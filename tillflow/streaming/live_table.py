@@ -26,17 +26,19 @@ _VERSIONS_KEPT_FOR_READERS = 10
 class LiveTable(ABC):
     """A result stored below `path`, with the state that is needed to keep it current.
 
-    `period` is the span of time in one stored partition; a busy topic wants a short one.
+    `period` is the span of time in one stored partition. A batch reads whole periods, so a busy
+    topic wants a short one. A table must always be opened with the period that it was made with.
     """
 
     name: str
     output_mode = "append"
+    period = timedelta(days=1)
 
-    def __init__(self, spark: SparkSession, path: str, *, period: timedelta = timedelta(days=1)):
+    def __init__(self, spark: SparkSession, path: str, *, period: timedelta | None = None):
         self.spark = spark
         self.path = path
-        self.period = period
-        self._period_column = f"period_{period // timedelta(seconds=1)}s"
+        self.period = period or self.period
+        self._period_column = f"period_{self.period // timedelta(seconds=1)}s"
         self._tables: list[VersionedTable] = []
         self._declare_tables()
 

@@ -28,6 +28,7 @@ class FirstSends(LiveTable):
     """
 
     name = "first_sends"
+    period = timedelta(hours=1)
     RETRY_SPAN = timedelta(minutes=10)
 
     def read(self) -> DataFrame:

@@ -162,6 +162,7 @@ class InvoiceDeliveries(_Runs):
     """Invoices put together from their messages by send time; 5 minutes of silence end one."""
 
     name = "invoice_deliveries"
+    period = timedelta(hours=1)
     KEY, TIME, SILENCE = "invoice_no", "sent_at", timedelta(minutes=5)
 
     def read(self) -> DataFrame:
