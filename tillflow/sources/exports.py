@@ -20,7 +20,7 @@ from tillflow.operators.lookup import LookupTable
 from tillflow.operators.staging import counted, expand_once, scratch_path, store
 from tillflow.schema import CSV_HEADERS, FIELDS, RECORD
 from tillflow.sources import files
-from tillflow.sources.csv_blocks import LINES_PER_BLOCK, CsvBlocks
+from tillflow.sources.csv_lines import LINES_PER_BLOCK, headers_and_rows
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +28,7 @@ ENCODING = "ISO-8859-1"
 REQUIRED_HEADERS = [CSV_HEADERS[field.name] for field in RECORD if not field.nullable]
 
 _TEXT = f"decode(file_bytes, '{ENCODING}')"
+_ROWS_PER_BLOCK = 4096
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -44,16 +45,18 @@ def read_export_rows(
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise FileNotFoundError(f"no exports at {path}") from None
-    blocks = CsvBlocks(lines, ENCODING, lines_per_block)
+    first_rows, rows = headers_and_rows(lines, ENCODING, lines_per_block)
     # Spark's own listing also knows the empty files, of which a scan shows nothing.
     names = pa.array(sorted(lines.inputFiles()), pa.string())
     ids = pa.array(range(1, len(names) + 1), pa.int64())
     listed = spark.createDataFrame(pa.table({"file_id": ids, "file_name": names}))
-    headers = listed.join(blocks.headers(), "file_name", "left").fillna("", ["header_row"])
+    headers = listed.join(first_rows, "file_name", "left").selectExpr(
+        *listed.columns, "coalesce(raw_row, '') AS header_row"
+    )
     layouts = LookupTable(_layouts(_split_header(headers)), "file_name")
 
     headerless = layouts.rows.where("width = 0").withColumn("row_no", F.lit(0))
-    return _cells(layouts.join(blocks.rows()).unionByName(headerless, allowMissingColumns=True))
+    return _cells(layouts.join(rows).unionByName(headerless, allowMissingColumns=True))
 
 
 def export_rows(exports: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ def export_rows(exports: DataFrame) -> DataFrame:
     """
     numbered = f"posexplode_outer({split_rows(_TEXT)}) AS (row_no, raw_row)"
     rows = _layouts(with_header(exports)).selectExpr("* EXCEPT (file_bytes)", numbered)
-    return _cells(rows.repartition("file_id", F.expr(f"row_no DIV {LINES_PER_BLOCK}")))
+    return _cells(rows.repartition("file_id", F.expr(f"row_no DIV {_ROWS_PER_BLOCK}")))
 
 
 def stream_exports(
