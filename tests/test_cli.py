@@ -57,6 +57,13 @@ def test_a_signal_stops_the_sql_consumer_with_a_savepoint(tmp_path, run):
     assert run("verify ~/out") == "4"
 
 
+def test_routing_and_reprocessing(run):
+    run("publish ~/exports --delay 0")
+    run("route --output ~/good --dead-letters ~/dead --checkpoint ~/first --once")
+    run("reprocess --since 2020-01-01T12:00 --output ~/again --checkpoint ~/second --once")
+    assert [run(f"verify ~/{output}") for output in ("good", "dead", "again")] == ["2", "0", "2"]
+
+
 def test_live_tables(spark, tmp_path, run):
     run("publish ~/exports --delay 0")
     run("live hourly_revenue --output ~/revenue --checkpoint ~/first --once")

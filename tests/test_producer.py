@@ -110,7 +110,8 @@ def test_kafka_options():
         "maxOffsetsPerTrigger": "5",
         "maxRecordsPerPartition": "1000000",
     }
-    assert topic.consumer_options({0: 7})["startingOffsets"] == '{"lines": {"0": 7}}'
+    rewound = topic.consumer_options(since=datetime(1970, 1, 1, 0, 1))
+    assert rewound["startingTimestamp"] == "60000" and "startingOffsets" not in rewound
     assert topic.producer_options() == client | {
         "topic": "lines",
         "kafka.linger.ms": "50",

@@ -8,6 +8,7 @@ import signal
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -20,7 +21,12 @@ from tillflow.sources.country_folder import count_committed_rows
 from tillflow.sources.exports import stream_exports
 from tillflow.sources.topics import KAFKA_PACKAGE, FolderTopic, KafkaTopic, Topic
 from tillflow.streaming.aggregates import HeavyProducts, HourlyRevenue, ProductDemand
-from tillflow.streaming.enriching import COMMIT_INTERVAL_SECONDS, start_enriching
+from tillflow.streaming.enriching import (
+    COMMIT_INTERVAL_SECONDS,
+    start_enriching,
+    start_enriching_with_dead_letters,
+    start_reprocessing,
+)
 from tillflow.streaming.export_loader import ExportLoader
 from tillflow.streaming.flows import VerificationError
 from tillflow.streaming.job import UNTIL_CAUGHT_UP, CheckpointMismatchError, StreamingJob
@@ -107,6 +113,18 @@ def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
     _follow(job)
 
 
+def _route(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land only fully usable lines, and keep all other messages as dead letters."""
+    places = (args.output, args.dead_letters, args.checkpoint)
+    _follow(start_enriching_with_dead_letters(spark, _topic(args), *places, interval=args.interval))
+
+
+def _reprocess(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land the topic again in a new output, from a point in time on."""
+    places = (args.output, args.checkpoint)
+    _follow(start_reprocessing(spark, _topic(args), args.since, *places, interval=args.interval))
+
+
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the topic unchanged in Parquet by country, through a SQL statement."""
     job = start_sql_consumer(
@@ -214,6 +232,12 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_enrich, topic, _stream_options(COMMIT_INTERVAL_SECONDS), faults)
     add("--keep-position", action="store_true", help="also store partition and offset")
 
+    add = command(_route, topic, _stream_options(COMMIT_INTERVAL_SECONDS))
+    add("--dead-letters", required=True, help="the Parquet folder for the other messages")
+
+    add = command(_reprocess, topic, _stream_options(COMMIT_INTERVAL_SECONDS))
+    add("--since", required=True, type=datetime.fromisoformat, help="a send time, without zone")
+
     add = command(_land, topic, _stream_options(CHECKPOINT_INTERVAL_SECONDS), faults)
     add("--delay", type=float, default=0.0, help="seconds to wait per row")
     add("--table", help="also declare the output in the catalog under this name")

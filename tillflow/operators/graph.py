@@ -7,6 +7,7 @@ from tillflow.operators.lookup import LookupTable
 from tillflow.operators.staging import cached, materialize, materialize_measured
 
 _LINKS_PER_SLICE = 4096
+_LINKS_PER_TASK = 400_000
 _ITERATIONS_PER_STORED_TABLE = 5
 
 
@@ -47,7 +48,7 @@ def pagerank(edges: DataFrame, *, iterations: int, damping: float = 0.85) -> Dat
     slices of bounded length, so an iteration joins slices rather than links, and a hub's links are
     shared among tasks.
     """
-    edges = materialize(edges, "links")
+    edges, size = materialize_measured(edges, "links", links=F.count("*"))
     totals = edges.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("total"))
     nodes = LookupTable(totals.withColumn("id", F.monotonically_increasing_id()), "node")
     share = (F.col("weight") / F.col("total")).alias("share")
@@ -55,7 +56,7 @@ def pagerank(edges: DataFrame, *, iterations: int, damping: float = 0.85) -> Dat
     links = nodes.join(from_ids, node="other", degree="other_degree")
     slices = (
         links.withColumn("slice", F.pmod(F.hash("id"), F.ceil(F.col("degree") / _LINKS_PER_SLICE)))
-        .repartition("source", "slice")
+        .repartition(size["links"] // _LINKS_PER_TASK + 1, "source", "slice")
         .groupBy("source", "slice")
         .agg(F.collect_list(F.struct("id", "share")).alias("links"))
     )

@@ -132,11 +132,9 @@ def customer_sketches(lines: DataFrame, precision: int = 14) -> DataFrame:
     """
     return (
         dated(lines.where(has_customer()))
-        .groupBy("country", month_of("invoice_time").alias("invoice_month"), "customer_id")
-        .count()
-        .groupBy("country", "invoice_month")
+        .groupBy("country", month_of("invoice_time").alias("invoice_month"))
         .agg(
-            F.sum("count").alias("line_count"),
+            F.count("*").alias("line_count"),
             F.hll_sketch_agg("customer_id", precision).alias("sketch"),
         )
     )

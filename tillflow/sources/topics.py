@@ -4,15 +4,17 @@ Both kinds give rows of `schema.MESSAGE`, so no job knows which one it talks to.
 """
 
 import json
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from typing import Protocol
 
 import pyspark
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.clock import utc_wall_clock
+from tillflow.functions.clock import utc_wall_clock, wall_clock
 from tillflow.operators.staging import counted
 from tillflow.schema import MESSAGE
 from tillflow.sources import files
@@ -27,10 +29,14 @@ class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages now on the topic."""
 
-    def stream(
-        self, spark: SparkSession, start_offsets: Mapping[int, int] | None = None
-    ) -> DataFrame:
-        """Messages as a stream, from each partition's given offset or else its earliest."""
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """Messages as a stream, from the earliest on."""
+
+    def stream_since(self, spark: SparkSession, time: datetime, checkpoint: str) -> DataFrame:
+        """A stream from each partition's first message sent at or after `time`, or from its end.
+
+        The starting offsets are kept with the job's `checkpoint`, so a restart ignores `time`.
+        """
 
     def publish(self, messages: DataFrame) -> int:
         """Append rows of `msg_key` and `msg_value`, and return how many were sent."""
@@ -52,16 +58,17 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE).parquet(self.path)
 
-    def stream(
-        self, spark: SparkSession, start_offsets: Mapping[int, int] | None = None
-    ) -> DataFrame:
+    def stream(self, spark: SparkSession) -> DataFrame:
         limits = _given(
             maxFilesPerTrigger=self.max_files_per_batch, maxBytesPerTrigger=self.max_bytes_per_batch
         )
-        messages = stream_parquet(spark, self.path, MESSAGE, **limits)
-        if not start_offsets:
-            return messages
-        starts = F.from_json(F.lit(json.dumps(start_offsets)), "map<string, bigint>")
+        return stream_parquet(spark, self.path, MESSAGE, **limits)
+
+    def stream_since(self, spark: SparkSession, time: datetime, checkpoint: str) -> DataFrame:
+        messages, pinned = self.stream(spark), f"{checkpoint}/start_offsets.json"
+        if not files.exists(spark, pinned):
+            files.write_text(spark, pinned, json.dumps(offsets_at(self.read(spark), time)))
+        starts = F.from_json(F.lit(files.read_text(spark, pinned)), "map<string, bigint>")
         start = F.try_element_at(starts, F.col("partition_id").cast("string"))
         return messages.where(F.coalesce(F.col("msg_offset") >= start, F.lit(True)))
 
@@ -113,27 +120,34 @@ class KafkaTopic:
     client_settings: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.read.format("kafka").options(**self.consumer_options()).load())
+        return from_kafka(spark.read.load(format="kafka", **self.consumer_options()))
 
-    def stream(
-        self, spark: SparkSession, start_offsets: Mapping[int, int] | None = None
-    ) -> DataFrame:
-        options = self.consumer_options(start_offsets)
-        return from_kafka(spark.readStream.format("kafka").options(**options).load())
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return from_kafka(spark.readStream.load(format="kafka", **self.consumer_options()))
+
+    def stream_since(self, spark: SparkSession, time: datetime, checkpoint: str) -> DataFrame:
+        """The broker looks the offsets up, and Spark itself keeps them in the checkpoint."""
+        return from_kafka(spark.readStream.load(format="kafka", **self.consumer_options(time)))
 
     def publish(self, messages: DataFrame) -> int:
         rows, sent = counted(messages.selectExpr("msg_key AS key", "msg_value AS value"))
         rows.write.format("kafka").options(**self.producer_options()).save()
         return sent()
 
-    def consumer_options(self, start_offsets: Mapping[int, int] | None = None) -> dict[str, str]:
-        """Connector options for reading.
+    def consumer_options(self, since: datetime | None = None) -> dict[str, str]:
+        """Connector options for reading, from the earliest offsets or `since` a time in UTC.
 
         The group id is a prefix, because the queries of one job must not share a consumer group.
         """
+        start = {"startingOffsets": "earliest"}
+        if since:
+            start = {
+                "startingTimestamp": math.ceil(since.replace(tzinfo=UTC).timestamp() * 1000),
+                "startingOffsetsByTimestampStrategy": "latest",
+            }
         return self._client_options() | _given(
+            **start,
             subscribe=self.name,
-            startingOffsets=json.dumps({self.name: start_offsets}) if start_offsets else "earliest",
             groupIdPrefix=self.group_id,
             maxOffsetsPerTrigger=self.max_messages_per_batch,
             maxRecordsPerPartition=self.max_messages_per_task,
@@ -160,6 +174,13 @@ def from_kafka(rows: DataFrame) -> DataFrame:
     )
 
 
+def offsets_at(messages: DataFrame, time: datetime) -> dict[int, int]:
+    """Each partition's first offset sent at or after `time`, or its end if there is none."""
+    reached = F.when(F.col("sent_at") >= wall_clock(time), F.col("msg_offset"))
+    start = F.coalesce(F.min(reached), F.max("msg_offset") + 1)
+    return dict(messages.groupBy("partition_id").agg(start).collect())
+
+
 def partition_for_key(partitions: int) -> Column:
     """A message's partition: by the CRC-32 of its key, or by its offset if it has no key."""
     return F.pmod(F.coalesce(F.crc32("msg_key"), F.col("msg_offset")), F.lit(partitions))

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.clock import duration, slot_start
+from tillflow.functions.clock import slot_start
 from tillflow.functions.lines import total_returns, total_sales
 from tillflow.ingest.messages import decoded_lines
 from tillflow.operators.lines import dated, product_sales
@@ -78,10 +78,9 @@ class ProductDemand(LiveTable):
 
     def _apply(self, rows: DataFrame, batch: BatchId) -> None:
         # Sales are summed per slide first, and only those sums are copied to each window.
-        latest = F.col("window_start")
-        starts = (latest - duration(n * self.SLIDE) for n in range(self.WINDOW // self.SLIDE))
-        in_windows = self._summed(rows).withColumn("window_start", F.explode(F.array(*starts)))
-        added = self._summed(in_windows)
+        spans = (f"{span.total_seconds():.0f} seconds" for span in (self.WINDOW, self.SLIDE))
+        window = F.window("window_start", *spans)
+        added = self._summed(self._summed(rows).withColumn("window_start", window["start"]))
         self._totals.merge(added, lambda old, new: self._summed(old.unionByName(new)), batch=batch)
 
         touched = self._totals.partitions_of(added) if self._leaders.exists() else None

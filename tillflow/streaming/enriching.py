@@ -4,18 +4,15 @@ Nothing here shuffles or keeps state. Each output is a query of its own on Spark
 makes it exactly-once for any reader that uses `spark.read.parquet`.
 """
 
-import json
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillflow.functions.clock import wall_clock
 from tillflow.ingest.messages import MALFORMED, OK, decode, decoded_lines, malformed_messages
 from tillflow.ingest.records import enrich
 from tillflow.schema import ENRICHED, MESSAGE, with_position
-from tillflow.sources import files
 from tillflow.sources.topics import Topic
 from tillflow.streaming.job import StreamingJob, parquet_output, start_job
 
@@ -96,18 +93,7 @@ def start_reprocessing(
     The offsets found on the first start are kept with the checkpoint, so a restart ignores
     `start_time`.
     """
-    pinned = f"{checkpoint}/start_offsets.json"
-    if not files.exists(spark, pinned):
-        files.write_text(spark, pinned, json.dumps(offsets_at(topic.read(spark), start_time)))
-    stored = json.loads(files.read_text(spark, pinned))
-    messages = topic.stream(spark, {int(partition): start for partition, start in stored.items()})
+    messages = topic.stream_since(spark, start_time, checkpoint)
     lines = enrich(decoded_lines(messages)).select(*with_position(ENRICHED).names)
     outputs = [parquet_output("lines", lines, output)]
     return start_job(spark, outputs, name=name, checkpoint=checkpoint, interval=interval)
-
-
-def offsets_at(messages: DataFrame, time: datetime) -> dict[int, int]:
-    """Each partition's first offset sent at or after `time`, or its end if there is none."""
-    reached = F.when(F.col("sent_at") >= wall_clock(time), F.col("msg_offset"))
-    start = F.coalesce(F.min(reached), F.max("msg_offset") + 1)
-    return dict(messages.groupBy("partition_id").agg(start).collect())

@@ -6,6 +6,8 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -152,17 +154,17 @@ def restore_savepoint(spark: SparkSession, savepoint: str, checkpoint: str) -> N
 
 def batch_progress(job: StreamingJob, backlog_at_start: int) -> DataFrame:
     """One row per recent batch: its rows, how long it took, and the backlog that it left."""
-    report, backlog = [], backlog_at_start
-    for progress in job.queries[0].recentProgress:
-        if "addBatch" in progress.durationMs:
-            rows, seconds = progress.numInputRows, max(progress.batchDuration, 1) / 1000
-            backlog -= rows
-            report.append((progress.batchId, rows, seconds, rows / seconds, backlog))
-    columns = (
-        "batch_id bigint, input_rows bigint, duration_seconds double,"
-        " rows_per_second double, backlog_rows bigint"
-    )
-    return job.spark.createDataFrame(report, columns)
+    batches = [batch for batch in job.queries[0].recentProgress if "addBatch" in batch.durationMs]
+    rows = np.array([batch.numInputRows for batch in batches], np.int64)
+    seconds = np.array([max(batch.batchDuration, 1) / 1000 for batch in batches])
+    report = {
+        "batch_id": np.array([batch.batchId for batch in batches], np.int64),
+        "input_rows": rows,
+        "duration_seconds": seconds,
+        "rows_per_second": rows / seconds,
+        "backlog_rows": backlog_at_start - rows.cumsum(),
+    }
+    return job.spark.createDataFrame(pa.table(report))
 
 
 def _batch_in_progress(query: StreamingQuery) -> str | None:
