@@ -20,7 +20,8 @@ def session(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    started = build_session("tillflow-tests", "local[4]", settings)
+    # Four cores, and a second attempt for a task that fails.
+    started = build_session("tillflow-tests", "local[4, 2]", settings)
     started.sparkContext.setLogLevel("OFF")
     yield started
     started.stop()

@@ -22,6 +22,7 @@ from tillflow.streaming.aggregates import HeavyProducts, HourlyRevenue, ProductD
 from tillflow.streaming.export_loader import ExportLoader
 from tillflow.streaming.job import UNTIL_CAUGHT_UP, CheckpointMismatchError
 from tillflow.streaming.lateness import LateLines
+from tillflow.streaming.live_table import VERSIONS_KEPT_FOR_READERS
 from tillflow.streaming.prices import LatestPrices
 from tillflow.streaming.resends import FirstSends
 from tillflow.streaming.returns import CheckedReturns
@@ -115,6 +116,16 @@ def test_every_dated_line_is_either_late_or_on_time(follow):
         follow(LateLines, [sold_at(-1, 0)])
 
 
+def test_a_long_running_job_clears_away_the_files_that_it_has_superseded(spark, tmp_path):
+    topic = FolderTopic(f"{tmp_path}/topic", max_files_per_batch=1)
+    for offset in range(VERSIONS_KEPT_FOR_READERS + 2):
+        deliver(topic, [message(offset, line())])
+    table = HourlyRevenue(spark, f"{tmp_path}/table")
+    table.start(topic.stream(spark), f"{tmp_path}/checkpoint", interval=UNTIL_CAUGHT_UP).wait()
+    assert table.read().first().line_count == VERSIONS_KEPT_FOR_READERS + 2
+    assert len(list(tmp_path.glob("table/**/part-*"))) == VERSIONS_KEPT_FOR_READERS
+
+
 def test_a_table_refuses_a_foreign_checkpoint(follow):
     follow(HeavyProducts, [message(0, line())])
     with pytest.raises(CheckpointMismatchError):

@@ -80,6 +80,12 @@ def test_recommendations_beat_the_most_popular_products(spark, shop):
     assert len(picked & later) >= 1.1 * len(baseline & later) > 100
 
 
+def test_recommendations_come_from_the_past_alone(spark, tmp_path):
+    shop = data_dir("sf0.001")
+    blind = queries.recommend_products(spark, cut_off(shop, queries.TRAINING_CUTOFF, tmp_path))
+    assert_same(blind, queries.recommend_products(spark, shop))
+
+
 def test_products_tried_in_blocks_give_the_exact_best(spark):
     random = np.random.default_rng(0)
     tastes = random.normal(size=(20, 3))

@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.clock import duration, minutes_between, parse_invoice_date, slot_number
+from tillflow.functions.clock import duration, minutes_between, parse_invoice_date
 from tillflow.functions.lines import has_customer, is_known, is_priced
 from tillflow.operators.copies import content_fingerprint
 from tillflow.operators.lines import customer_sales, product_sales
@@ -91,8 +91,8 @@ def number_gaps(lines: DataFrame) -> DataFrame:
 def double_bookings(lines: DataFrame, within: timedelta = timedelta(minutes=10)) -> DataFrame:
     """Orders that repeat, under another number, what their customer ordered just before.
 
-    Equal orders are compared per slot of time, so a standing order never gathers in one task. An
-    order near the end of its slot also takes part in the next one, as a predecessor only.
+    An order is a customer's dated sales on one invoice. All orders are put in one sequence in which
+    equal ones are neighbours, so even a flood of copies of one order is shared among tasks.
     """
     orders = (
         customer_sales(lines.where(is_known("invoice_no")))
@@ -103,21 +103,16 @@ def double_bookings(lines: DataFrame, within: timedelta = timedelta(minutes=10))
             content_fingerprint("stock_code", "quantity", "unit_price").alias("content"),
         )
     )
-    time, slot_length = F.col("invoice_time"), within + timedelta(hours=1)
-    own_slot = slot_number("invoice_time", slot_length)
-    last_slot = slot_number("invoice_time", slot_length, later_by=within)
-    equal_orders = Window.partitionBy("customer_id", "content", "slot").orderBy(time, "invoice_no")
-    previous = F.lag(F.struct("invoice_no", time)).over(equal_orders)
+    order = ["customer_id", "content", "invoice_time", "invoice_no"]
     apart = minutes_between("previous.invoice_time", "invoice_time")
     return (
-        orders.withColumn("slot", F.explode(F.sequence(own_slot, last_slot)))
-        .withColumn("previous", previous)
-        .where(F.col("slot") == own_slot)
-        .where(time <= F.col("previous.invoice_time") + duration(within))
+        with_preceding_overall(orders, order=order, previous=max_of(F.struct(*order)))
+        .where("previous.customer_id = customer_id AND previous.content = content")
+        .where(F.col("invoice_time") <= F.col("previous.invoice_time") + duration(within))
         .select(
             "customer_id",
             "invoice_no",
-            time,
+            "invoice_time",
             F.col("previous.invoice_no").alias("previous_invoice_no"),
             apart.cast("int").alias("minutes_apart"),
             "line_count",

@@ -18,9 +18,9 @@ from tillflow.sources.versioned_table import BatchId, VersionedTable
 from tillflow.streaming.job import Output, StreamingJob, start_job
 
 REFRESH_INTERVAL_SECONDS = 60
+VERSIONS_KEPT_FOR_READERS = 10
 
 _SOURCE = "stream"
-_VERSIONS_KEPT_FOR_READERS = 10
 
 
 class LiveTable(ABC):
@@ -87,7 +87,7 @@ class LiveTable(ABC):
             if not all(table.has_applied(batch) for table in self._tables):
                 self._apply(self.spark.read.schema(rows.schema).parquet(staged), batch)
         for table in self._tables:
-            table.vacuum(keep_versions=_VERSIONS_KEPT_FOR_READERS)
+            table.vacuum(keep_versions=VERSIONS_KEPT_FOR_READERS)
 
     def _table(self, name: str, partition_by: str | None) -> VersionedTable:
         self._tables.append(VersionedTable(self.spark, f"{self.path}/{name}", partition_by))
