@@ -8,6 +8,7 @@ from tests.comparing import assert_same, rows
 from tests.samples import columns, frame, line
 from tillflow.operators.lookup import LookupTable
 from tillflow.operators.staging import materialize, scratch_scope, shared_folder
+from tillflow.session import with_defaults
 from tillflow.sources import files
 from tillflow.sources.country_folder import (
     count_committed_rows,
@@ -128,6 +129,14 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert not files.exists(spark, stored)
 
 
+def test_a_job_neither_overrides_settings_nor_leaves_any_behind(spark, configure):
+    chosen, open_setting = "spark.sql.files.minPartitionNum", "spark.sql.files.maxPartitionBytes"
+    configure(chosen, 7)
+    with with_defaults(spark, {chosen: "1", open_setting: "99"}):
+        assert [spark.conf.get(name) for name in (chosen, open_setting)] == ["7", "99"]
+    assert [spark.conf.get(name, None) for name in (chosen, open_setting)] == ["7", None]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.lines import is_known
@@ -13,9 +13,14 @@ from tillflow.operators.staging import materialize
 LINES_PER_SLICE = 2000
 
 
+def slice_of(stock_code: Column | str, slice_count: str) -> Column:
+    """The slice in which a basket of `slice_count` slices would hold a product."""
+    return F.pmod(F.xxhash64(stock_code), slice_count)
+
+
 @dataclass(frozen=True)
 class Baskets:
-    """`count` baskets, stored as `slices`: `invoice_no`, `products` and the basket's `slice_count`.
+    """`count` baskets, stored as `slices`: `invoice_no`, `slice` of `slice_count`, and `products`.
 
     Nearly every basket is one slice. A huge one is cut by product into many, so that no row and no
     task has to hold it whole.
@@ -32,11 +37,11 @@ class Baskets:
         invoices = LookupTable(sold.groupBy("invoice_no").agg(slice_count), "invoice_no")
         slices = (
             invoices.join(sold)
-            .withColumn("slice", F.pmod(F.xxhash64("stock_code"), "slice_count"))
+            .withColumn("slice", slice_of("stock_code", "slice_count"))
             .groupBy("invoice_no", "slice", "slice_count")
             .agg(F.collect_set("stock_code").alias("products"))
         )
-        return cls(materialize(slices.drop("slice"), "baskets"), invoices.row_count)
+        return cls(materialize(slices, "baskets"), invoices.row_count)
 
     def items(self) -> DataFrame:
         """One row of `invoice_no` and `stock_code` per product in a basket."""

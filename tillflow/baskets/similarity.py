@@ -1,12 +1,11 @@
 """Invoices with nearly the same products, such as standing orders and re-entered ones."""
 
 import math
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.baskets.contents import Baskets
+from tillflow.baskets.contents import Baskets, slice_of
 from tillflow.operators.copies import content_fingerprint
 from tillflow.operators.lookup import LookupTable
 from tillflow.operators.staging import materialize
@@ -27,9 +26,9 @@ def similar_baskets(
     `tile_size` that different tasks handle.
     """
     large_enough = baskets.slices.where(f"slice_count > 1 OR size(products) >= {min_products}")
-    baskets = replace(baskets, slices=large_enough)
-    hashed = baskets.items().withColumn("product_hash", F.xxhash64("stock_code"))
-    described = hashed.groupBy("invoice_no").agg(
+    items = large_enough.withColumn("stock_code", F.explode("products"))
+    hashed = items.withColumn("product_hash", F.xxhash64("stock_code"))
+    described = hashed.groupBy("invoice_no", "slice_count").agg(
         F.count("*").alias("size"),
         content_fingerprint("stock_code").alias("content"),
         _band_keys(baskets.count, min_jaccard).alias("bands"),
@@ -43,12 +42,12 @@ def similar_baskets(
     )
     members = distinct.join(invoices)
 
-    identity = F.struct("basket", "size", "tiles")
-    originals = members.where("invoice_no = basket").select(identity.alias("id"), "bands")
+    identity = F.struct("basket", "size", "slice_count", "tiles")
+    originals = members.where("invoice_no = basket").withColumn("id", identity)
     size_ratio = F.expr("least(a.size, b.size) / greatest(a.size, b.size)")
     candidates = _sharing_a_band(originals, tile_size).where(size_ratio >= min_jaccard).distinct()
     compared = _with_overlap(materialize(candidates, "candidates"), baskets)
-    identical = distinct.rows.where("copies > 1").select(identity, identity, "size")
+    identical = originals.where("copies > 1").select("id", "id", "size")
     shared = F.col("shared_products")
     jaccard = shared / (F.col("a.size") + F.col("b.size") - shared)
     matches = compared.union(identical).withColumn("jaccard", jaccard)
@@ -87,17 +86,22 @@ def _sharing_a_band(baskets: DataFrame, tile_size: int) -> DataFrame:
 
 
 def _with_overlap(candidates: DataFrame, baskets: Baskets) -> DataFrame:
-    """Add `shared_products`, counted exactly. Only the candidates' products are shuffled."""
+    """Add `shared_products`, counted exactly. Only the candidates' baskets are shuffled.
+
+    A slice of `a` meets just those slices of `b` in which its products would lie.
+    """
     named = candidates.selectExpr("explode(array(a.basket, b.basket)) AS invoice_no").distinct()
     slices = LookupTable(named, "invoice_no").join(baskets.slices, "left_semi")
-    items = replace(baskets, slices=slices).items()
-    in_a, in_b = items.toDF("basket_a", "stock_code"), items.toDF("basket_b", "stock_code")
+    of_a = slices.selectExpr("invoice_no AS basket_a", "products AS in_a")
+    of_b = slices.selectExpr("invoice_no AS basket_b", "slice", "products AS in_b")
+    facing = F.array_distinct(F.transform("in_a", lambda code: slice_of(code, "b.slice_count")))
     return (
         candidates.selectExpr("*", "a.basket AS basket_a", "b.basket AS basket_b")
-        .join(in_a.hint("merge"), "basket_a")
-        .join(in_b.hint("merge"), ["basket_b", "stock_code"])
+        .join(of_a.hint("merge"), "basket_a")
+        .withColumn("slice", F.explode(facing))
+        .join(of_b.hint("merge"), ["basket_b", "slice"])
         .groupBy("a", "b")
-        .agg(F.count("*").alias("shared_products"))
+        .agg(F.sum(F.size(F.array_intersect("in_a", "in_b"))).alias("shared_products"))
     )
 
 

@@ -3,11 +3,12 @@
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.operators.lookup import LookupTable
 from tillflow.operators.staging import scratch_scope
+from tillflow.session import EVEN_SCANS, with_defaults
 from tillflow.sources import files
 from tillflow.sources.country_folder import read_country_folder, stored_schema
 from tillflow.sources.versioned_table import VersionedTable
@@ -30,7 +31,7 @@ def compact_folder(
     """
     files.require_absent(spark, target)
     draft, schema = files.draft_path(target), stored_schema(spark, source)
-    with scratch_scope(spark):
+    with scratch_scope(spark), with_defaults(spark, EVEN_SCANS):
         layout = _Layout(read_country_folder(spark, source, schema), "country", max_rows_per_file)
         writer = layout.rows.write.option("maxRecordsPerFile", max_rows_per_file)
         writer.partitionBy("country").parquet(draft)
@@ -49,7 +50,7 @@ def compact_table(
     old_files = table.data_files(partitions)
     if not old_files:
         return
-    with scratch_scope(table.spark):
+    with scratch_scope(table.spark), with_defaults(table.spark, EVEN_SCANS):
         layout = _Layout(table.read_files(old_files), table.partition_by, max_rows_per_file)
         table.commit(
             layout.rows,
@@ -83,7 +84,7 @@ def compare_folders(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 
 class _Layout:
-    """Stored rows, dealt out to as few shares per partition as the file size allows.
+    """Stored rows in as few shares per partition as the file size allows, with a task for each.
 
     A row's share follows from its place in the old files, which spreads even identical rows and is
     the same when a task is retried. A share that ends up slightly too large makes a second file.
@@ -91,15 +92,20 @@ class _Layout:
 
     def __init__(self, stored: DataFrame, partition_by: str | None, max_rows_per_file: int):
         self._partition = F.expr(f"coalesce(string({partition_by or 'NULL'}), '') AS _partition")
-        self._counts = LookupTable(self._counted(stored), "_partition")
+        shares = F.ceil(F.col("_rows") / max_rows_per_file)
+        first_share = F.sum(shares).over(Window.orderBy("_partition")) - shares
+        counts = self._counted(stored).withColumn("_first_share", first_share)
+        self._counts = LookupTable(counts, "_partition", shares=F.sum(shares))
+
         place = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_place")
         placed = self._counts.join(stored.select("*", self._partition, place))
-        share = F.pmod("_place", F.ceil(F.col("_rows") / max_rows_per_file))
-        self.rows = placed.repartition("_partition", share).select(*stored.columns)
+        share = (F.col("_first_share") + F.pmod("_place", shares)).cast("int")
+        tasks = self._counts.measured["shares"] or 1
+        self.rows = placed.repartitionById(tasks, share).select(*stored.columns)
 
     def check(self, written: DataFrame) -> None:
         """Raise `CompactionError` unless every partition has as many rows as before."""
-        expected = self._counts.rows.withColumn("_rows", -F.col("_rows"))
+        expected = self._counts.rows.select("_partition", -F.col("_rows"))
         balance = self._counted(written).union(expected).groupBy("_partition").sum("_rows")
         wrong = balance.toDF("partition", "difference").where("difference != 0").first()
         if wrong:

@@ -12,6 +12,7 @@ from tillflow.operators.copies import repeat_rows
 from tillflow.operators.lookup import LookupTable
 from tillflow.operators.staging import materialize, materialize_measured
 from tillflow.schema import FIELDS
+from tillflow.session import EVEN_SCANS, with_defaults
 from tillflow.sources.country_folder import restore_empty_country
 from tillflow.sources.versioned_table import VersionedTable
 
@@ -28,9 +29,9 @@ def upsert_invoices(table: VersionedTable, export: DataFrame, quarantine: str) -
     files that hold a restated invoice are rewritten, and running again changes no record.
     Returns each applied `invoice_no` with its `origin`, `replaced` or `inserted`.
     """
-    checked = materialize(check_cells(export), "export")
     unnumbered = F.expr(is_missing("invoice_no"))
-    faults = checked.where(~unnumbered).groupBy("invoice_no").agg(F.max("rejected").alias("faulty"))
+    invoices = check_cells(export.where(~unnumbered)).groupBy("invoice_no")
+    faults = invoices.agg(F.max("rejected").alias("faulty"))
     applied = LookupTable(faults.where("NOT faulty").select("invoice_no"), "invoice_no")
 
     reason = (
@@ -38,14 +39,15 @@ def upsert_invoices(table: VersionedTable, export: DataFrame, quarantine: str) -
         .when(unnumbered, "invoice_no missing")
         .otherwise("invoice has a rejected row")
     )
-    held_back = applied.join(checked, "left_anti").select(*export.columns, reason.alias("reason"))
-    held_back.write.parquet(quarantine, mode="append")
+    held_back = check_cells(applied.join(export, "left_anti")).withColumn("reason", reason)
+    held_back.select(*export.columns, "reason").write.parquet(quarantine, mode="append")
 
     restated = applied.join(table.read().select("invoice_no"), "left_semi").distinct()
     replaced = restated.withColumn("origin", F.lit(REPLACED))
     outcomes = applied.rows.join(replaced, "invoice_no", "left").fillna(INSERTED, ["origin"])
     origins = LookupTable(outcomes, "invoice_no")
-    table.replace(applied, applied.join(checked, "left_semi").select("record.*"))
+    with with_defaults(table.spark, EVEN_SCANS):
+        table.replace(applied, check_cells(applied.join(export, "left_semi")).select("record.*"))
     return origins
 
 

@@ -12,6 +12,7 @@ from tillflow.functions.lines import has_customer
 from tillflow.operators.lines import dated
 from tillflow.operators.lookup import LookupTable
 from tillflow.operators.staging import scratch_scope
+from tillflow.session import EVEN_SCANS, with_defaults
 from tillflow.sources.versioned_table import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -37,7 +38,7 @@ def erase_lapsed_customers(table: VersionedTable, cutoff: datetime) -> Erasure:
     Only files with such lines are rewritten. The superseded files are removed if this run
     wrote them; older ones are no longer part of the table and are listed for its owner to remove.
     """
-    with scratch_scope(table.spark):
+    with scratch_scope(table.spark), with_defaults(table.spark, EVEN_SCANS):
         found = lapsed_customers(table.read(), cutoff).withColumn("lapsed", F.lit(True))
         lapsed = LookupTable(found, "customer_id")
         if lapsed.row_count:

@@ -1,10 +1,16 @@
-"""A Spark session for the command line. Library functions take any session that the caller has."""
+"""Session settings. Library functions take any session that the caller has."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# By default Spark weighs even a tiny file as 4 MB when it packs files into tasks. The many files of
+# small countries then fill most tasks, and one task is left with all those of the dominant country.
+EVEN_SCANS = {"spark.sql.files.openCostInBytes": "128k"}
+
 RECOMMENDED_SETTINGS = {
+    **EVEN_SCANS,
     # Split a skewed join partition even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches and short lists are small enough to stay in the hash table.
@@ -27,3 +33,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """While the block runs, apply those of the settings that the session's owner has not made."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
