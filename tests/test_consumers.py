@@ -82,6 +82,13 @@ def test_a_job_runs_detached_until_it_is_stopped(spark, site, start):
     assert site.run(start).rows_read() == 0
 
 
+def test_two_jobs_of_one_kind_run_side_by_side(spark, site, tmp_path):
+    site.send(1)
+    other = start_enriching(spark, site.topic, f"{tmp_path}/other", f"{tmp_path}/other_checkpoint")
+    assert site.run(start_enriching).name != other.name
+    assert site.landed() == [1]
+
+
 @both_consumers
 def test_malformed_messages_are_kept_byte_for_byte(spark, site, start):
     deliver(site.topic, [message(0, line()), message(1, b"\x0cab", msg_key=b"\xff")])

@@ -100,6 +100,15 @@ def test_a_failed_change_leaves_the_table_as_it_was(spark, table):
     assert quantities(table.read()) == [1]
 
 
+def test_a_change_to_files_that_another_writer_has_replaced_is_refused(spark, table):
+    table.commit(frame(spark, [line(quantity=1)]))
+    seen = table.data_files()
+    VersionedTable(spark, table.path).overwrite(frame(spark, [line(quantity=2)]))
+    with pytest.raises(RuntimeError, match="another writer"):
+        table.commit(table.read_files(seen), drop=seen)
+    assert quantities(table.read()) == [2]
+
+
 def test_vacuum_removes_only_what_this_writer_made(spark, table):
     VersionedTable(spark, table.path).commit(frame(spark, [line(quantity=1)]))
     (inherited,) = table.data_files()

@@ -18,10 +18,13 @@ OK, TOMBSTONE, MALFORMED = "ok", "tombstone", "malformed"
 ADDED_FIELDS = StructType([StructField("channel", StringType())])
 
 
-def encode(records: DataFrame) -> DataFrame:
-    """One message per record, keyed by invoice so that an invoice's lines share a partition."""
+def encode(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One message per record, keyed by invoice so that an invoice's lines share a partition.
+
+    The columns named in `keep` stay beside `msg_key` and `msg_value`.
+    """
     key = F.col("invoice_no").cast("binary")
-    return records.select(key.alias("msg_key"), to_payload(RECORD).alias("msg_value"))
+    return records.select(*keep, key.alias("msg_key"), to_payload(RECORD).alias("msg_value"))
 
 
 def decode(

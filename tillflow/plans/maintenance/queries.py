@@ -23,7 +23,7 @@ RETENTION_CUTOFF = datetime(2023, 4, 1)
 
 
 def verify_output_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the lines by country, and count the committed rows from the folder alone."""
+    """Store the lines by country, then report and return the count from the folder alone."""
     folder = scratch_path(spark, "lines")
     write_country_folder(landed_lines(spark, data_dir), folder)
     count_committed_rows(spark, folder)

@@ -118,6 +118,8 @@ class VersionedTable:
         if self.has_applied(batch):
             return
         before, dropped = self._latest(), set(drop)
+        if not dropped.issubset(before.data_files):
+            raise RuntimeError(f"another writer has changed {self.path}; run the job again")
         schema = _extended(before.schema, rows.schema.toNullable())
         written = self._write(self._rebalanced(rows) if rebalance else rows, max_rows_per_file)
         if check:

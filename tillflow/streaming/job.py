@@ -3,6 +3,7 @@
 import logging
 import math
 import time
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -120,7 +121,12 @@ def start_job(
     checkpoint: str,
     interval: float | None,
 ) -> StreamingJob:
-    """Start a job that commits every `interval` seconds, and return without waiting."""
+    """Start a job that commits every `interval` seconds, and return without waiting.
+
+    If a running job already has the name, this one gets a suffix made from its checkpoint.
+    """
+    if any(query.name == name for query in spark.streams.active):
+        name = f"{name}_{zlib.crc32(checkpoint.encode()):08x}"
     for output in outputs:
         _require_match(spark, f"{checkpoint}/{output.label}", output)
     if interval is UNTIL_CAUGHT_UP:
