@@ -9,6 +9,7 @@ rounded to whole sequences of true lengths. The work depends on the capacity, no
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
@@ -97,15 +98,19 @@ class _Stock:
         self.lengths = sorted(self.counts)
         self.volume = sum(length * count for length, count in self.counts.items())
 
-    def fill(self, slots: list[tuple[int, int]], room: int, at_most: int) -> Layout:
-        """Take the longest pieces that suit the slots (longest length, copies) out of the stock.
+    def fill(self, slots: list[np.ndarray], room: int, at_most: int) -> Layout:
+        """Take a piece for each slot, a class of lengths, out of the stock.
 
-        The last slot, and any room after it, go to whatever pieces fit best.
+        Slots get the longest piece that is left, but the last two are chosen together to leave the
+        least room, the very last from any class. Room that remains is filled by best fit.
         """
-        *first, (longest, copies) = slots
         pieces: dict[int, int] = Counter()
-        for limit, wanted in [*first, (longest, copies - 1)]:
-            room = self._take(pieces, limit, wanted, room)
+        for limit, copies in Counter(int(lengths[-1]) for lengths in slots[:-2]).items():
+            room = self._take(pieces, limit, copies, room)
+        if len(slots) > 1:
+            choices = (length for length in slots[-2][::-1].tolist() if self.counts[length])
+            limit = min(choices, key=partial(self._gap, pieces, room), default=slots[-2][0])
+            room = self._take(pieces, limit, 1, room)
         self._take(pieces, room, room, room)
 
         sequences = min(at_most, *(self.counts[length] // n for length, n in pieces.items()))
@@ -125,6 +130,11 @@ class _Stock:
             wanted, room, limit = wanted - taken, room - taken * length, length - 1
         return room
 
+    def _gap(self, pieces: dict[int, int], room: int, limit: int) -> int:
+        """The room that a piece within `limit` and the best fit after it would leave."""
+        trial = pieces.copy()
+        return self._take(trial, room, 1, self._take(trial, limit, 1, room))
+
 
 def _round(
     amounts: dict[Configuration, float], classes: list[np.ndarray], stock: _Stock, capacity: int
@@ -137,7 +147,7 @@ def _round(
         scale = left / sum(amounts[found] * found[0][1] for found in led)
         totals = np.ceil(np.cumsum([scale * amounts[found] for found in led]))
         for configuration, wanted in zip(led, np.diff(totals, prepend=0).tolist(), strict=True):
-            slots = [(int(classes[n][-1]), copies) for n, copies in configuration]
+            slots = [classes[n] for n, copies in configuration for _ in range(copies)]
             while wanted and stock.lengths and stock.lengths[-1] >= classes[lead][0]:
                 layout = stock.fill(slots, capacity, int(wanted))
                 wanted -= layout.sequences
