@@ -62,7 +62,8 @@ def solve_configurations(
         amounts: dict[Configuration, float] = Counter()
         covered = np.zeros(len(sizes))
         while covered.min() < goal:
-            copies = best_configuration(sizes, prices, capacity)
+            # A rare class that fits any gap would otherwise hold back every step.
+            copies = best_configuration(sizes, prices * (covered < 2 * goal), capacity)
             shares = copies / demands
             amount = _STEP_SHARE / shares.max()
             amounts[tuple((int(n), int(copies[n])) for n in np.flatnonzero(copies)[::-1])] += amount
