@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillflow.llm.batches import Words, chunks, ranges, run_starts
-from tillflow.llm.tables import attach, keyed_texts, scan_once
-from tillflow.operators.lookup import LookupTable
+from tillflow.llm.tables import attach, keyed_texts, scan_once, settle
+from tillflow.operators.lookup import salted_join
 
 _DOCUMENT = ["doc_id", "text_key"]
-_ANCHOR = "doc_id long, text_key int, anchor long, at long"
-_SEED = "doc_id long, text_key int, anchor long, start long, lead long, context binary"
+_OCCURRENCE = "doc_id long, text_key int, anchor long"
+_ANCHOR = f"{_OCCURRENCE}, at long"
+_SEED = f"{_OCCURRENCE}, earliest boolean, start long, lead long, context binary"
 _EXTENDED = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -56,15 +57,14 @@ def remove_repeats(docs: DataFrame, *, min_words: int = 50, anchor_words: int =
     rows = keyed_texts(docs)
     seeds = _seeds(rows.where("doc_id IS NOT NULL"), min_words, anchor_words)
     first = F.min(F.struct("doc_id", "lead", "context")).alias("first")
-    firsts = seeds.groupBy("anchor").agg(first).select("anchor", "first.*")
-    firsts = LookupTable(firsts.toDF("anchor", "first_id", "first_lead", "first_context"), "anchor")
-    extended = firsts.join(seeds).mapInArrow(
+    firsts = seeds.where("earliest").groupBy("anchor").agg(first).select("anchor", "first.*")
+    firsts = firsts.toDF("anchor", "first_id", "first_lead", "first_context")
+    extended = salted_join(seeds, firsts, ["anchor"], "inner").mapInArrow(
         partial(_extend, min_words), from_arrow_schema(_EXTENDED)
     )
-    extended = scan_once(extended, "extended")
+    extended = settle(extended, "extended")
 
-    unreached = extended.where("window IS NOT NULL")
-    reseeded = _shared(unreached, "window").join(unreached).where("doc_id > first_id")
+    reseeded = _shared(extended.where("window IS NOT NULL"), "window").where("doc_id > first_id")
     matches = extended.where("window IS NULL").unionByName(reseeded.drop("first_id"))
     repeats = matches.groupBy(*_DOCUMENT).agg(_joined_ranges().alias("repeats"))
     schema = "doc_id long, text string, n_words long, n_removed long, repeats "
@@ -74,20 +74,21 @@ def remove_repeats(docs: DataFrame, *, min_words: int = 50, anchor_words: int =
 def _seeds(rows: DataFrame, window: int, anchor_words: int) -> DataFrame:
     """The anchors that several documents share, each with the words of the windows that chose it.
 
-    That `context` begins at the document's word `start`, and the anchor `lead` words into it.
+    That `context` begins at the document's word `start`, and the anchor `lead` words into it. A seed
+    is `earliest` if no smaller id has its anchor.
     """
     anchors = rows.mapInArrow(partial(_list_anchors, window, anchor_words), _ANCHOR)
     anchors = scan_once(anchors, "anchors")
-    shared = _shared(anchors, "anchor").join(anchors, "left_semi")
-    wanted = shared.groupBy(*_DOCUMENT).agg(F.collect_set("at").alias("wanted"))
-    seeded = attach(rows, wanted, "inner")
-    return scan_once(seeded.mapInArrow(partial(_cut_seeds, window, anchor_words), _SEED), "seeds")
+    places = F.expr("collect_set(struct(at, doc_id = first_id AS earliest)) AS wanted")
+    wanted = _shared(anchors, "anchor").groupBy(*_DOCUMENT).agg(places)
+    seeded = rows.join(wanted.hint("merge"), _DOCUMENT)
+    return settle(seeded.mapInArrow(partial(_cut_seeds, window, anchor_words), _SEED), "seeds")
 
 
-def _shared(rows: DataFrame, key: str) -> LookupTable:
-    """The values of `key` that occur under more than one id, with the smallest as `first_id`."""
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` occurs under more than one id, with the smallest as `first_id`."""
     ids = rows.groupBy(key).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    return LookupTable(ids.where("first_id < last_id").drop("last_id"), key)
+    return salted_join(rows, ids.where("first_id < last_id").drop("last_id"), [key], "inner")
 
 
 def _joined_ranges() -> Column:
@@ -151,11 +152,13 @@ def _cut_seeds(
     for batch in chunks(batches):
         words = Words(batch["text"])
         found = _winnow(words, window, anchor_words)
-        wanted = words.first[pc.list_parent_indices(batch["wanted"])] + batch["wanted"].flatten()
+        at, earliest = map(np.asarray, batch["wanted"].flatten().flatten())
+        wanted = words.first[pc.list_parent_indices(batch["wanted"])] + at
         found = _Anchors(*np.array(found)[:, np.isin(found.at, wanted)])
         seeds = {
             **{name: batch[name].take(found.row) for name in _DOCUMENT},
             "anchor": found.hash,
+            "earliest": np.isin(found.at, wanted[earliest]),
             "start": found.start - words.first[found.row],
             "lead": found.at - found.start,
             "context": pa.array(words.phrases(found.start, found.end), pa.binary()),

@@ -44,6 +44,16 @@ def scan_once(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def settle(rows: DataFrame, label: str) -> DataFrame:
+    """`scan_once` for a plan that shuffles texts, whose shuffle files are then given back.
+
+    Spark removes such files once their plan is collected as garbage, which may take half an hour.
+    """
+    stored = scan_once(rows, label)
+    rows.sparkSession._jvm.System.gc()
+    return stored
+
+
 def send_to_tasks(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size together with the code of its class."""
     return spark.sparkContext.broadcast(_WithCode(value))
