@@ -21,6 +21,10 @@ _CLASSES = 64
 _STEP_SHARE = 1 / 32
 _PRICE_FACTOR = 0.9
 
+# The shortest pieces, up to this share of all tokens, are mostly kept for the gaps of rounding.
+_FILLER_SHARE = 0.01
+_PLANNED_FILLERS = 0.25
+
 Configuration = tuple[tuple[int, int], ...]
 
 
@@ -43,6 +47,7 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Layout]:
         counts = [[stock.counts[length] for length in lengths] for lengths in classes]
         demands = np.array([sum(own) for own in counts], float)
         means = [np.average(c, weights=own) for c, own in zip(classes, counts, strict=True)]
+        demands[np.cumsum(demands * means) < _FILLER_SHARE * stock.volume] *= _PLANNED_FILLERS
         amounts = solve_configurations(np.round(means).astype(int), demands, capacity)
         layouts += _round(amounts, classes, stock, capacity)
     return layouts
