@@ -13,15 +13,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.tables import attach, keyed_texts, scan_once
-from tillflow.operators.graph import connected_components
-from tillflow.operators.lookup import LookupTable
+from tillflow.llm.tables import attach, keyed_texts, scan_once, settle
+from tillflow.llm.union_find import union_find
+from tillflow.operators.lookup import LookupTable, salted_join
 from tillflow.operators.staging import expand_once, materialize
+from tillflow.session import with_defaults
 
 # Two 64-bit hashes identify a line's text.
 _LINE_KEY = ["high", "low"]
-_TILE_LINES = 64
+_TILE_LINES = 512
 _CHAR_BYTES = 4
+_PARITY = [f"parity_{n}" for n in range(16)]
+
+# Every shingle looks up its group, so all groups of a task should fit the faster of two hash maps.
+_MANY_GROUPS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
 
 
 @dataclass(frozen=True)
@@ -44,9 +49,9 @@ DEFAULT_SIMILARITY = LineSimilarity()
 def remove_similar_lines(docs: DataFrame, rule: LineSimilarity = DEFAULT_SIMILARITY) -> DataFrame:
     """For every row: `doc_id`, `text` without the lines that go, `n_lines` and `n_removed`.
 
-    Lines end at line feeds and are compared without the white space around them; one shorter than a
-    shingle is its only shingle. Of lines that are alike, directly or through others, the one with
-    the smallest id and line number stays, also within a document. Blank lines always stay.
+    Lines end at line feeds and are compared as they are; one shorter than a shingle is its only
+    shingle. Of lines that are alike, directly or through others, the one with the smallest id and
+    line number stays, also within a document. Blank lines always stay.
 
     A null text is empty, which is one blank line. Rows with equal id and text are one document and
     get the same result. A row with a null id neither loses lines nor takes any from others. Other
@@ -54,8 +59,9 @@ def remove_similar_lines(docs: DataFrame, rule: LineSimilarity = DEFAULT_SIMILAR
     """
     rows = keyed_texts(docs)
     lines = _lines(rows)
-    signatures = scan_once(_signatures(lines, rule), "signatures")
-    members = _shared_buckets(signatures)
+    with with_defaults(docs.sparkSession, _MANY_GROUPS):
+        signatures = settle(_signatures(lines, rule), "signatures")
+        members = _shared_buckets(signatures)
 
     candidates = members.selectExpr("node", "true AS compared").distinct()
     marked = LookupTable(candidates, "node").join(signatures, "left")
@@ -64,9 +70,10 @@ def remove_similar_lines(docs: DataFrame, rule: LineSimilarity = DEFAULT_SIMILAR
     found = scan_once(found.selectExpr("node", "place", "if(compared, line, NULL) line"), "lines")
     wording = found.select("node", "line").dropna().dropDuplicates(["node"])
 
-    components = _unite(members, LookupTable(wording, "node"), rule)
+    components = _unite(members, materialize(wording, "wording"), rule)
     placed = _with_component(found.drop("line"), components)
-    firsts = LookupTable(placed.groupBy("component").agg(F.min("place").alias("first")), "component")
+    first = F.min("place").alias("first")
+    firsts = LookupTable(placed.groupBy("component").agg(first), "component")
     later = firsts.join(placed).where("place != first").select("place.*")
     removed = later.groupBy("doc_id", "text_key").agg(F.collect_set("line_no").alias("removed"))
     return _without_lines(attach(rows, removed, "left"))
@@ -76,8 +83,7 @@ def _lines(rows: DataFrame) -> DataFrame:
     split = rows.where("doc_id IS NOT NULL").select(
         "doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    trimmed = split.withColumn("line", F.btrim("line", F.lit(" \t\v\f\r"))).where("line != ''")
-    return trimmed.selectExpr(
+    return split.where(F.ltrim("line", F.lit(" \t\v\f\r")) != "").selectExpr(
         "struct(doc_id, line_no, text_key) AS place",
         "xxhash64(1, line) AS high",
         "xxhash64(2, line) AS low",
@@ -99,6 +105,15 @@ def _shingle(wide: Column, start: Column, rule: LineSimilarity) -> Column:
     return F.xxhash64(F.substring(wide, start, _CHAR_BYTES * rule.shingle_chars))
 
 
+def _shingles(line: str, rule: LineSimilarity) -> Column:
+    """The hashes of a line's shingles, with repeats. The outer step widens the line only once."""
+
+    def of_wide(wide: Column) -> Column:
+        return F.transform(_shingle_starts(wide, rule), lambda start: _shingle(wide, start, rule))
+
+    return F.transform(F.array(_wide(line)), of_wide)[0]
+
+
 def _signatures(lines: DataFrame, rule: LineSimilarity) -> DataFrame:
     """For each distinct line: its key, a number as `node`, its `copies` and its `buckets`.
 
@@ -119,44 +134,38 @@ def _signatures(lines: DataFrame, rule: LineSimilarity) -> DataFrame:
 
 
 def _shared_buckets(signatures: DataFrame) -> DataFrame:
-    """`bucket`, `node`, `pivot` and `size` for the buckets that hold more than one line.
-
-    The pivot is the line with most copies, from which the others most likely derive.
-    """
+    """`bucket`, `node`, `copies` and `size` for the buckets that hold more than one line."""
     banded = signatures.select(F.explode("buckets").alias("bucket"), "node", "copies")
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = materialize(LookupTable(sizes, "bucket").join(banded), "members")
-    pivots = members.groupBy("bucket").agg(F.max_by("node", "copies").alias("pivot"))
-    return LookupTable(pivots, "bucket").join(members.drop("copies"))
+    return materialize(LookupTable(sizes, "bucket").join(banded), "members")
 
 
-def _unite(members: DataFrame, wording: LookupTable, rule: LineSimilarity) -> LookupTable:
-    """`node` and `component` for all lines that are linked to another in one of their buckets."""
-    to_pivot = members.selectExpr("node AS a", "pivot AS b")
-    near = LookupTable(connected_components(_alike(to_pivot, wording, rule)), "node")
+def _unite(members: DataFrame, wording: DataFrame, rule: LineSimilarity) -> LookupTable:
+    """`node` and `component` for all lines that are linked to another in one of their buckets.
 
-    others = _with_component(members.where("size > 2 AND node != pivot"), near)
-    more = _alike(_across_components(materialize(others, "others")), wording, rule)
-    more = _with_component(more.withColumnRenamed("a", "node"), near).selectExpr(
-        "component AS a", "b AS node"
-    )
-    bridges = _with_component(more, near).selectExpr("a", "component AS b")
-    merged = LookupTable(connected_components(bridges), "node")
+    A bucket's pivot is its line with most copies, from which the others most likely derive.
+    """
+    most_copied = F.max(F.struct("copies", "node"))["node"].alias("pivot")
+    pivots = LookupTable(members.groupBy("bucket").agg(most_copied), "bucket")
+    members = materialize(pivots.join(members), "members").where("node != pivot")
+    to_pivots = _alike(members.selectExpr("node AS a", "pivot AS b"), wording, rule)
+    near = union_find(to_pivots)
 
-    onward = _with_component(near.rows.selectExpr("node AS line", "component AS node"), merged)
-    joined_late = merged.rows.join(near.rows, "node", "left_anti")
-    return LookupTable(onward.selectExpr("line AS node", "component").union(joined_late), "node")
+    others = materialize(_with_component(members.where("size > 2"), near), "others")
+    more = _alike(_across_components(others, wording, rule), wording, rule)
+    return union_find(more.union(near.rows))
 
 
 def _with_component(rows: DataFrame, components: LookupTable) -> DataFrame:
     return components.join(rows, "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _across_components(members: DataFrame) -> DataFrame:
-    """The pairs (`a`, `b`) that share a bucket but not yet a component.
+def _across_components(members: DataFrame, wording: DataFrame, rule: LineSimilarity) -> DataFrame:
+    """The pairs (`a`, `b`) that share a bucket but not yet a component, and may be alike.
 
     One line of such a pair lies outside the bucket's largest component. These strays meet the
-    bucket's lines in tiles of bounded size, so no task gets a whole bucket.
+    bucket's lines in tiles of bounded size, so no task gets a whole bucket. Each bit in which two
+    lines' parities differ proves a shingle that only one has, which rules out nearly all pairs.
     """
     parts = members.groupBy("bucket", "component").count()
     shapes = parts.groupBy("bucket").agg(
@@ -164,42 +173,51 @@ def _across_components(members: DataFrame) -> DataFrame:
         F.ceil((F.sum("count") - F.max("count")) / _TILE_LINES).alias("rows"),
         F.ceil(F.sum("count") / _TILE_LINES).alias("columns"),
     )
-    tiled = LookupTable(shapes.where("rows > 0"), "bucket").join(members)
+    divided = LookupTable(shapes.where("rows > 0"), "bucket").join(members)
+    their_lines = wording.join(divided.select("node").distinct().hint("merge"), "node")
+    tiled = salted_join(divided, _parities(their_lines, rule), ["node"], "inner")
+    # Without tests for null, the comparison is short enough for the JVM to compile.
+    tiled = materialize(tiled, "divided-buckets")
+    tiled = tiled.withColumns({word: F.coalesce(word, F.lit(0)) for word in _PARITY})
     strays = tiled.where("component != largest").selectExpr(
-        "bucket",
-        "pmod(hash(node), rows) AS row",
-        "explode(sequence(0, columns - 1)) AS column",
-        "node AS a",
-        "component AS own",
+        "*", "pmod(hash(node), rows) AS row", "explode(sequence(0, columns - 1)) AS column"
     )
     everyone = tiled.selectExpr(
-        "bucket",
-        "explode(sequence(0, rows - 1)) AS row",
-        "pmod(hash(node), columns) AS column",
-        "node AS b",
-        "component",
-        "largest",
+        "*", "explode(sequence(0, rows - 1)) AS row", "pmod(hash(node), columns) AS column"
     )
-    met = strays.join(everyone.hint("merge"), ["bucket", "row", "column"])
-    return met.where("component = largest OR component > own").select("a", "b")
-
-
-def _alike(pairs: DataFrame, wording: LookupTable, rule: LineSimilarity) -> DataFrame:
-    """The distinct pairs (`a`, `b`) of different lines that reach the threshold."""
-    ordered = pairs.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    spread = ordered.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "a", "b")
-    both = wording.join(wording.join(spread.distinct(), node="a", line="x"), node="b", line="y")
-
-    def shingles(wide: Column) -> Column:
-        starts = _shingle_starts(wide, rule)
-        return F.array_distinct(F.transform(starts, lambda start: _shingle(wide, start, rule)))
-
-    sets = F.transform(F.array(_wide("x"), _wide("y")), shingles).alias("sets")
-    compared = both.select("a", "b", expand_once(F.struct(sets)))
-    x, y = F.col("sets")[0], F.col("sets")[1]
-    sizes = F.size(F.array_intersect(x, y)).alias("common"), (F.size(x) + F.size(y)).alias("total")
-    counted = compared.select("a", "b", expand_once(F.struct(*sizes)))
-    return counted.where(F.expr("common / (total - common)") >= rule.threshold).select("a", "b")
+
+    words = (f"bit_count(x.{word} ^ y.{word})" for word in _PARITY)
+    allowed = F.expr("x.shingles + y.shingles") * (1 - rule.threshold) / (1 + rule.threshold)
+    return (
+        strays.alias("x")
+        .join(everyone.hint("merge").alias("y"), ["bucket", "row", "column"])
+        .where("y.component = y.largest OR y.component > x.component")
+        .where(F.expr(" + ".join(words)) < allowed + 0.5)
+        .selectExpr("x.node AS a", "y.node AS b")
+    )
+
+
+def _parities(lines: DataFrame, rule: LineSimilarity) -> DataFrame:
+    """Each line's number of distinct `shingles`, and a bit map in which each flips one bit."""
+    hashes = lines.select("node", expand_once(F.struct(_shingles("line", rule).alias("hashes"))))
+    flips = hashes.selectExpr("node", "explode(array_distinct(hashes)) AS hash").selectExpr(
+        "node", f"hash >> 6 & {len(_PARITY) - 1} AS word", "1L << int(hash & 63) AS bit"
+    )
+    words = (F.expr(f"bit_xor(if(word = {n}, bit, 0)) AS {name}") for n, name in enumerate(_PARITY))
+    return flips.groupBy("node").agg(F.count("*").alias("shingles"), *words)
+
+
+def _alike(pairs: DataFrame, wording: DataFrame, rule: LineSimilarity) -> DataFrame:
+    """The distinct ones of the pairs (`a`, `b`) that reach the threshold."""
+    ordered = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    both = materialize(ordered.distinct(), "candidates")
+    for end, line in ("a", "x"), ("b", "y"):
+        both = salted_join(both, wording.toDF(end, line), [end], "inner")
+
+    hashes = F.struct(*(_shingles(line, rule).alias(line) for line in "xy"))
+    jaccard = F.expr("struct(size(array_intersect(x, y)) / size(array_union(x, y)) AS jaccard)")
+    compared = both.select("a", "b", expand_once(hashes)).select("a", "b", expand_once(jaccard))
+    return compared.where(F.col("jaccard") >= rule.threshold).select("a", "b")
 
 
 def _without_lines(rows: DataFrame) -> DataFrame:
