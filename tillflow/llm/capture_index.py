@@ -34,9 +34,9 @@ def url_key(url: Column | str) -> Column:
 def capture_histories(records: DataFrame, *, captures_per_range: int = 200_000) -> DataFrame:
     """Add `url_key`, `position` and `capture_no` to records with `url`, `captured_at`, `page_id`.
 
-    `position` numbers all records from 0 by URL key, time and page id, and `capture_no` those of one
-    URL key. Null times and ids come first, and a null URL has the key `)/`. Repeated records get
-    successive numbers. Other columns are kept, unless they are named like the new ones.
+    `position` numbers all records from 0 by URL key, time and page id, and `capture_no` those of
+    one URL key. Null times and ids come first, and a null URL has the key `)/`. Repeated records
+    get successive numbers. Other columns are kept, unless they are named like the new ones.
     """
     keyed = records.select(
         carried(records, "url_key", "position", "capture_no"),

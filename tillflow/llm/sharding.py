@@ -72,7 +72,8 @@ def _propagate(edges: DataFrame, capacity: np.ndarray, rounds: int) -> LookupTab
     """`node`, `degree` and `shard` for all nodes that have an edge."""
     nodes = edges.groupBy("node").agg(F.count("*").alias("degree"))
     dealt = numbered(nodes, "rank", by=[], key=F.xxhash64("node"))
-    labels = LookupTable(dealt.selectExpr("node", "degree", f"rank % {len(capacity)} shard"), "node")
+    shard = (F.col("rank") % len(capacity)).alias("shard")
+    labels = LookupTable(dealt.select("node", "degree", shard), "node")
     idle = 0
     for turn in range(rounds):
         wishes = LookupTable(_wishes(edges, labels), "node")
@@ -113,7 +114,7 @@ def _without_swaps(wishes: LookupTable, edges: DataFrame, hubs_wait: bool) -> Da
 
 
 def _quotas(movers: DataFrame, room: np.ndarray) -> np.ndarray:
-    """How many may move from each shard to each other: as many as come back, and what room allows."""
+    """How many may move from one shard to another: as many as come back, and what room allows."""
     asked = np.zeros((len(room), len(room)), np.int64)
     counts = movers.groupBy("shard", "target").count().toArrow()
     asked[counts["shard"].to_numpy(), counts["target"].to_numpy()] = counts["count"].to_numpy()

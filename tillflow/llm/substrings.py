@@ -74,8 +74,8 @@ def remove_repeats(docs: DataFrame, *, min_words: int = 50, anchor_words: int =
 def _seeds(rows: DataFrame, window: int, anchor_words: int) -> DataFrame:
     """The anchors that several documents share, each with the words of the windows that chose it.
 
-    That `context` begins at the document's word `start`, and the anchor `lead` words into it. A seed
-    is `earliest` if no smaller id has its anchor.
+    That `context` begins at the document's word `start`, and the anchor `lead` words into it. A
+    seed is `earliest` if no smaller id has its anchor.
     """
     anchors = rows.mapInArrow(partial(_list_anchors, window, anchor_words), _ANCHOR)
     anchors = scan_once(anchors, "anchors")

@@ -10,7 +10,7 @@ _TRIAL_POINTS = 512
 
 
 class _Split(NamedTuple):
-    """Points within `radius` of `vantage` lie in `inner`. A branch is a split or a leaf's number."""
+    """Points within `radius` of `vantage` lie in `inner`. A branch is a split or a leaf number."""
 
     vantage: np.uint64
     radius: int

@@ -56,8 +56,9 @@ def write_archives(
     """Write a record for each page (`page_id`, `url`, `html`) to archives in the new folder `path`.
 
     Of pages with equal payloads of at least `min_revisit_bytes`, that with the smallest id is
-    written as a response, and the others as revisits of it, without payload. `captured_at` gives the
-    pages' times; a page without one is dated 1970. `compression` may be `gzip`, for whole files.
+    written as a response, and the others as revisits of it, without payload. `captured_at` gives
+    the pages' times; a page without one is dated 1970. `compression` may be `gzip`, for whole
+    files.
 
     A null `html` is empty, and a null `url` is written as `about:blank`. Line breaks in a URL are
     percent-encoded. A page with a null id is always a response, and so is a row that repeats the id
@@ -92,7 +93,7 @@ def read_archives(spark: SparkSession, path: str, *, payloads: bool = True) -> D
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the size and digest of its response, and its `page_id` as `refers_to`.
 
-    They stay null for a revisit whose response is not among the records, which are read three times.
+    They stay null if the response is not among the records, which are read three times.
     """
     wanted = records.select("refers_to_record").distinct()
     facts = F.struct("page_id", "payload_bytes", "payload_digest").alias("response")
