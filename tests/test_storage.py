@@ -16,7 +16,7 @@ from tillflow.sources.country_folder import (
     restore_empty_country,
     write_country_folder,
 )
-from tillflow.sources.versioned_table import BatchId, VersionedTable
+from tillflow.sources.versioned_table import FOLDERS_PER_MERGE, BatchId, VersionedTable
 
 COUNTRIES = ["", "042", "42", "Norway", "norway", "Norway ", "a/b:c=d%2F", "[*?{,}]\\+", "Åland's"]
 
@@ -69,15 +69,30 @@ def test_a_table_finds_and_replaces_rows_of_any_country(spark, table, everywhere
     assert quantities(table.read()) == [99]
 
 
-def test_replacing_rewrites_only_the_files_concerned(spark, table):
+def test_replacing_rewrites_only_the_folders_concerned(spark, table):
     table.commit(frame(spark, [line(quantity=1)]))
-    (untouched,) = table.data_files()
+    (untouched,) = table.folders()
     table.commit(frame(spark, [line(quantity=2), line(quantity=3)]))
     outdated = LookupTable(columns(spark, quantity=[3]), "quantity")
     table.replace(outdated, frame(spark, [line(quantity=4)]))
     assert quantities(table.read()) == [1, 2, 4]
-    assert untouched in table.data_files()
-    assert len(table.unused_files()) == 1
+    assert untouched in table.folders()
+    assert len(table.unused_folders()) == 1
+
+
+def test_a_version_names_folders_however_many_files_they_hold(spark, table):
+    table.commit(frame(spark, [line()] * 20), max_rows_per_file=1)
+    assert (len(table.folders()), len(table.read().inputFiles())) == (1, 20)
+
+
+def test_files_stay_few_over_many_appends_and_restarts(spark, tmp_path):
+    for number in range(50):
+        table = VersionedTable(spark, str(tmp_path), None)
+        table.commit(spark.range(number, number + 1, 1, 1).toDF("quantity"), rebalance=False)
+        table.tidy()
+        assert len(table.folders()) < FOLDERS_PER_MERGE
+    assert len(table.read().inputFiles()) < FOLDERS_PER_MERGE
+    assert quantities(table.read()) == list(range(50))
 
 
 def test_a_named_batch_is_applied_once(spark, table):
@@ -92,7 +107,7 @@ def test_a_failed_change_leaves_the_table_as_it_was(spark, table):
 
     table.commit(frame(spark, [line(quantity=1)]))
     with pytest.raises(RuntimeError, match="not good enough"):
-        table.commit(frame(spark, [line(quantity=2)]), drop=table.data_files(), check=refuse)
+        table.commit(frame(spark, [line(quantity=2)]), drop=table.folders(), check=refuse)
     with pytest.raises(TypeError, match="quantity is stored as"):
         table.commit(columns(spark, quantity=["two"], country=["Chad"]))
     with pytest.raises(ValueError, match="partitioned by country"):
@@ -102,22 +117,22 @@ def test_a_failed_change_leaves_the_table_as_it_was(spark, table):
 
 def test_a_change_to_files_that_another_writer_has_replaced_is_refused(spark, table):
     table.commit(frame(spark, [line(quantity=1)]))
-    seen = table.data_files()
+    seen = table.folders()
     VersionedTable(spark, table.path).overwrite(frame(spark, [line(quantity=2)]))
     with pytest.raises(RuntimeError, match="another writer"):
-        table.commit(table.read_files(seen), drop=seen)
+        table.commit(table.read_folders(seen), drop=seen)
     assert quantities(table.read()) == [2]
 
 
 def test_vacuum_removes_only_what_this_writer_made(spark, table):
     VersionedTable(spark, table.path).commit(frame(spark, [line(quantity=1)]))
-    (inherited,) = table.data_files()
+    (inherited,) = table.folders()
     for quantity in (2, 3, 4):
         table.overwrite(frame(spark, [line(quantity=quantity)]))
     table.vacuum(keep_versions=2)
-    assert len(table.unused_files()) == 2
+    assert len(table.unused_folders()) == 2
     table.vacuum()
-    assert table.unused_files() == [f"{table.path}/{inherited}"]
+    assert table.unused_folders() == [f"{table.path}/{inherited}"]
     assert quantities(VersionedTable(spark, table.path).read()) == [4]
 
 

@@ -47,14 +47,14 @@ def compact_table(
     max_rows_per_file: int = MAX_ROWS_PER_FILE,
 ) -> None:
     """Compact a table, or some of its partitions; the new files take over at once after a check."""
-    old_files = table.data_files(partitions)
-    if not old_files:
+    old_folders = table.folders(partitions)
+    if not old_folders:
         return
     with scratch_scope(table.spark), with_defaults(table.spark, EVEN_SCANS):
-        layout = _Layout(table.read_files(old_files), table.partition_by, max_rows_per_file)
+        layout = _Layout(table.read_folders(old_folders), table.partition_by, max_rows_per_file)
         table.commit(
             layout.rows,
-            drop=old_files,
+            drop=old_folders,
             rebalance=False,
             max_rows_per_file=max_rows_per_file,
             check=layout.check,

@@ -26,29 +26,30 @@ def upsert_invoices(table: VersionedTable, export: DataFrame, quarantine: str) -
 
     An invoice with a rejected row is not applied at all, since a part of it would replace the
     whole. Its rows, and rows without an invoice number, are appended to `quarantine`. Only the
-    files that hold a restated invoice are rewritten, and running again changes no record.
+    folders that hold a restated invoice are rewritten, and running again changes no record.
     Returns each applied `invoice_no` with its `origin`, `replaced` or `inserted`.
     """
+    checked = check_cells(export).withColumn("faults", describe_faults())
+    checked = materialize(checked, "typed-export")
     unnumbered = F.expr(is_missing("invoice_no"))
-    invoices = check_cells(export.where(~unnumbered)).groupBy("invoice_no")
-    faults = invoices.agg(F.max("rejected").alias("faulty"))
+    faults = checked.where(~unnumbered).groupBy("invoice_no").agg(F.max("rejected").alias("faulty"))
     applied = LookupTable(faults.where("NOT faulty").select("invoice_no"), "invoice_no")
 
     reason = (
-        F.when(F.col("rejected"), describe_faults())
+        F.when(F.col("rejected"), F.col("faults"))
         .when(unnumbered, "invoice_no missing")
         .otherwise("invoice has a rejected row")
     )
-    held_back = check_cells(applied.join(export, "left_anti")).withColumn("reason", reason)
-    held_back.select(*export.columns, "reason").write.parquet(quarantine, mode="append")
+    held_back = applied.join(checked, "left_anti").select(*export.columns, reason.alias("reason"))
+    held_back.write.parquet(quarantine, mode="append")
 
-    restated = applied.join(table.read().select("invoice_no"), "left_semi").distinct()
-    replaced = restated.withColumn("origin", F.lit(REPLACED))
-    outcomes = applied.rows.join(replaced, "invoice_no", "left").fillna(INSERTED, ["origin"])
-    origins = LookupTable(outcomes, "invoice_no")
     with with_defaults(table.spark, EVEN_SCANS):
-        table.replace(applied, check_cells(applied.join(export, "left_semi")).select("record.*"))
-    return origins
+        restated = materialize(table.locate(applied), "restated")
+        records = applied.join(checked, "left_semi").select("record.*")
+        table.replace(applied, records, found=restated)
+    replaced = restated.select("invoice_no", F.lit(REPLACED).alias("origin")).distinct()
+    outcomes = applied.rows.join(replaced, "invoice_no", "left").fillna(INSERTED, ["origin"])
+    return LookupTable(outcomes, "invoice_no")
 
 
 def with_origin(lines: DataFrame, origins: LookupTable) -> DataFrame:

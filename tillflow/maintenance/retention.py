@@ -2,7 +2,6 @@
 
 import logging
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +17,12 @@ from tillflow.sources.versioned_table import VersionedTable
 log = logging.getLogger(__name__)
 
 
-class Erasure(NamedTuple):
-    """How many customers were erased, and the superseded files that may still name them."""
+class IncompleteErasureError(RuntimeError):
+    """The table no longer names the customers, but superseded `folders` on disk still may."""
 
-    customers: int
-    files_to_dispose_of: list[str]
+    def __init__(self, folders: list[str]):
+        super().__init__("\n".join(["delete these superseded folders, then run again:", *folders]))
+        self.folders = folders
 
 
 def lapsed_customers(lines: DataFrame, cutoff: datetime) -> DataFrame:
@@ -32,29 +32,29 @@ def lapsed_customers(lines: DataFrame, cutoff: datetime) -> DataFrame:
     return latest.where(F.col("last_active") < wall_clock(cutoff)).select("customer_id")
 
 
-def erase_lapsed_customers(table: VersionedTable, cutoff: datetime) -> Erasure:
+def erase_lapsed_customers(table: VersionedTable, cutoff: datetime) -> int:
     """Set `customer_id` to null, and `erased` to true, on all lines of lapsed customers.
 
-    Only files with such lines are rewritten. The superseded files are removed if this run
-    wrote them; older ones are no longer part of the table and are listed for its owner to remove.
+    Only folders with such lines are rewritten. The number of customers is returned only once no
+    superseded folder is left on disk. The job removes those that this run wrote. Older ones it may
+    not delete, so it raises `IncompleteErasureError`, which names them for the table's owner.
     """
     with scratch_scope(table.spark), with_defaults(table.spark, EVEN_SCANS):
         found = lapsed_customers(table.read(), cutoff).withColumn("lapsed", F.lit(True))
         lapsed = LookupTable(found, "customer_id")
         if lapsed.row_count:
-            touched = table.files_holding(lapsed)
+            touched = table.folders_of(table.locate(lapsed))
             changes = {
                 "customer_id": F.when(F.col("lapsed").isNull(), F.col("customer_id")),
                 "erased": F.coalesce("lapsed", "erased"),
             }
-            lines = lapsed.join(with_erased_flag(table.read_files(touched)), "left")
+            lines = lapsed.join(with_erased_flag(table.read_folders(touched)), "left")
             table.commit(lines.withColumns(changes).drop("lapsed"), drop=touched, rebalance=False)
     table.vacuum()
-    leftovers = table.unused_files()
     log.info("erased %d customers from %s", lapsed.row_count, table.path)
-    if leftovers:
-        log.warning("%d superseded files may still hold erased ids", len(leftovers))
-    return Erasure(lapsed.row_count, leftovers)
+    if leftovers := table.unused_folders():
+        raise IncompleteErasureError(leftovers)
+    return lapsed.row_count
 
 
 def with_erased_flag(lines: DataFrame) -> DataFrame:

@@ -6,12 +6,15 @@ executor.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillflow.sources.files import OwnFiles
 
@@ -59,6 +62,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         made.remove_all()
 
 
+def local_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
+    """A few rows as a DataFrame that lies in the plan itself, and needs no Python worker."""
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as a new Parquet table and return that table."""
     rows.write.parquet(path)

@@ -18,6 +18,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files at or below `path`."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def set_modified(spark: SparkSession, path: str, milliseconds: int) -> None:
+    """Set the time by which a file stream orders a file."""
+    system, location = _resolve(spark, path)
+    system.setTimes(location, milliseconds, -1)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, location = _resolve(spark, path)

@@ -1,8 +1,9 @@
 """A partitioned Parquet table whose changes take effect all at once.
 
 Spark cannot replace rows of a plain Parquet folder without a moment in which they are missing.
-Here Spark writes each change to a new folder, and then one small file names the data files that now
-make up the table. A job that dies earlier leaves the table as it was.
+Here Spark writes each change to new folders, one per partition, and then one small file names the
+folders that now make up the table. A job that dies earlier leaves the table as it was. The files in
+the folders are Spark's concern alone.
 
     <path>/_versions/<number>.json
     <path>/write=<id>/<partition column>=<value>/part-*.parquet
@@ -11,7 +12,9 @@ A table has one writer at a time. Empty text in the partition column reads back
 """
 
 import json
+import math
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -27,6 +30,10 @@ from tillflow.sources import files
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WRITE_PREFIX = "write=w"
 
+FOLDERS_PER_MERGE = 8
+_SMALL_FOLDER_BYTES = 1 << 17
+_LARGE_FOLDER_BYTES = 1 << 30
+
 
 class BatchId(NamedTuple):
     """Names a change, so that applying it again does nothing. A source's numbers must rise."""
@@ -40,7 +47,7 @@ class _Version:
     number: int = 0
     schema: dict | None = None
     partition_by: str | None = None
-    data_files: list[str] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
     applied: dict[str, int] = field(default_factory=dict)
 
 
@@ -74,31 +81,35 @@ class VersionedTable:
         """The partition values among `rows`: one per folder, so few enough to hold in a list."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
-    def data_files(self, partitions: Iterable | None = None) -> list[str]:
-        """The files, relative to `path`, that now hold all partitions or the given ones."""
-        current = self._latest().data_files
+    def folders(self, partitions: Iterable | None = None) -> list[str]:
+        """The folders, relative to `path`, that now hold all partitions or the given ones."""
+        current = self._latest().folders
         if partitions is None:
             return current
         wanted = {"" if value is None else str(value) for value in partitions}
         return [name for name in current if _partition_of(name) in wanted]
 
-    def files_holding(self, keys: LookupTable, partitions: Iterable | None = None) -> list[str]:
-        """Those `data_files` that hold a row with one of the keys. Only key columns are read."""
-        if not keys.row_count or not self.data_files(partitions):
-            return []
+    def locate(self, keys: LookupTable, partitions: Iterable | None = None) -> DataFrame:
+        """Those of the keys that are stored, with each `file_path`. Only key columns are read."""
+        if not keys.row_count or not self.folders(partitions):
+            return keys.rows.select(*keys.keys, F.lit("").alias("file_path")).where("false")
         stored = self.read(partitions).select(*keys.keys, "_metadata.file_path")
-        found = keys.join(stored, "left_semi").select("file_path").distinct().collect()
-        return [_relative(unquote(row.file_path)) for row in found]
+        return keys.join(stored, "left_semi").distinct()
+
+    def folders_of(self, found: DataFrame) -> list[str]:
+        """The `folders` in which `locate` found something."""
+        parents = found.select(F.regexp_replace("file_path", "/[^/]*$", "")).distinct()
+        return [_relative(unquote(parent)) for (parent,) in parents.collect()]
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows as they are now, of all partitions or of the given ones."""
-        return self.read_files(self.data_files(partitions))
+        return self.read_folders(self.folders(partitions))
 
-    def read_files(self, data_files: Collection[str]) -> DataFrame:
-        """The rows of some `data_files`."""
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows of some `folders`."""
         if self._version.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        return self._scan(data_files, StructType.fromJson(self._version.schema))
+        return self._scan(folders, StructType.fromJson(self._version.schema))
 
     def commit(
         self,
@@ -110,7 +121,7 @@ class VersionedTable:
         max_rows_per_file: int = 0,
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Add `rows` and, in the same step, take the data files in `drop` out of the table.
+        """Add `rows` and, in the same step, take the folders in `drop` out of the table.
 
         Rows that are already grouped by partition, as the table's own are, need no `rebalance`.
         `check` sees the written rows before they take effect and may raise.
@@ -118,7 +129,7 @@ class VersionedTable:
         if self.has_applied(batch):
             return
         before, dropped = self._latest(), set(drop)
-        if not dropped.issubset(before.data_files):
+        if not dropped.issubset(before.folders):
             raise RuntimeError(f"another writer has changed {self.path}; run the job again")
         schema = _extended(before.schema, rows.schema.toNullable())
         written = self._write(self._rebalanced(rows) if rebalance else rows, max_rows_per_file)
@@ -129,7 +140,7 @@ class VersionedTable:
             number=before.number + 1,
             schema=schema.jsonValue(),
             partition_by=self.partition_by,
-            data_files=[name for name in before.data_files if name not in dropped] + written,
+            folders=[name for name in before.folders if name not in dropped] + written,
             applied=before.applied | dict([batch] if batch else []),
         )
         record = self._own.claim(f"{self.path}/{_version_file(after.number)}")
@@ -141,7 +152,7 @@ class VersionedTable:
 
     def overwrite(self, rows: DataFrame, *, batch: BatchId | None = None) -> None:
         """Make `rows` the table's whole content."""
-        self.commit(rows, drop=self.data_files(), batch=batch)
+        self.commit(rows, drop=self.folders(), batch=batch)
 
     def merge(
         self,
@@ -154,8 +165,8 @@ class VersionedTable:
         if not self.exists():
             self.commit(rows, batch=batch)
         elif not self.has_applied(batch):
-            touched = self.data_files(self.partitions_of(rows))
-            self.commit(combine(self.read_files(touched), rows), drop=touched, batch=batch)
+            touched = self.folders(self.partitions_of(rows))
+            self.commit(combine(self.read_folders(touched), rows), drop=touched, batch=batch)
 
     def replace(
         self,
@@ -163,28 +174,48 @@ class VersionedTable:
         rows: DataFrame,
         *,
         partitions: Collection | None = None,
+        found: DataFrame | None = None,
         batch: BatchId | None = None,
     ) -> None:
-        """Remove the rows with `outdated` keys and add `rows`, rewriting only the files concerned.
+        """Remove the rows with `outdated` keys and add `rows`, rewriting only their folders.
 
-        `partitions` says where the outdated rows can be, if the caller knows.
+        A caller who knows says in which `partitions` they can be, or what `locate` has `found`.
         """
-        touched = self.files_holding(outdated, partitions)
-        kept = outdated.join(self.read_files(touched), "left_anti")
+        touched = self.folders_of(self.locate(outdated, partitions) if found is None else found)
+        kept = outdated.join(self.read_folders(touched), "left_anti")
         both = self._rebalanced(rows).unionByName(kept, allowMissingColumns=True)
         self.commit(both, drop=touched, batch=batch, rebalance=False)
 
+    def tidy(self, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Where a partition has gathered many folders of like size, merge them through `fold`.
+
+        A row is thus rewritten only a few times, however many appends follow it.
+        """
+        crowded = _crowds(self.folders(), _partition_of)
+        sizes = {name: files.size(self.spark, f"{self.path}/{name}") for name in crowded}
+
+        def magnitude(name: str) -> tuple[str, int]:
+            units = sizes[name] // _SMALL_FOLDER_BYTES + 1
+            return _partition_of(name), int(math.log(units, FOLDERS_PER_MERGE))
+
+        mergeable = [name for name in crowded if fold or sizes[name] < _LARGE_FOLDER_BYTES]
+        if merging := _crowds(mergeable, magnitude):
+            rows = self.read_folders(merging)
+            self.commit(fold(rows) if fold else rows, drop=merging)
+
     def vacuum(self, keep_versions: int = 1) -> None:
-        """Remove files written through this object that the last versions no longer use."""
+        """Remove folders written through this object that the last versions no longer use."""
         oldest_kept = self._version.number - keep_versions + 1
         for path, number in list(self._superseded_in.items()):
             if number <= oldest_kept:
                 self._own.remove(path)
                 del self._superseded_in[path]
 
-    def unused_files(self) -> list[str]:
-        """Superseded and abandoned data files on disk, for the table's owner to dispose of."""
-        unused = set(self._files_below(f"{_WRITE_PREFIX}*")).difference(self.data_files())
+    def unused_folders(self) -> list[str]:
+        """Superseded and abandoned folders on disk, for the table's owner to dispose of."""
+        unused = set(self._folders_below(f"{_WRITE_PREFIX}*")).difference(self.folders())
+        unfinished = files.matching(self.spark, self.path, f"{_WRITE_PREFIX}*/_temporary")
+        unused.update(map(_relative, unfinished))
         return [f"{self.path}/{name}" for name in sorted(unused)]
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
@@ -196,17 +227,17 @@ class VersionedTable:
         path = self._own.claim(f"{self.path}/{folder}")
         writer = rows.write.option("maxRecordsPerFile", max_rows_per_file)
         writer.partitionBy(*self._partition_columns).parquet(path)
-        return self._files_below(folder)
+        return self._folders_below(folder)
 
-    def _files_below(self, folder: str) -> list[str]:
-        pattern = f"{folder}/*=*/part-*" if self.partition_by else f"{folder}/part-*"
+    def _folders_below(self, folder: str) -> list[str]:
+        pattern = f"{folder}/*=*" if self.partition_by else folder
         return [_relative(path) for path in files.matching(self.spark, self.path, pattern)]
 
-    def _scan(self, data_files: Collection[str], schema: StructType) -> DataFrame:
-        if not data_files:
+    def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        if not folders:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self.spark.range(1).select(*nulls).where("false")
-        paths = (files.escape_pattern(f"{self.path}/{name}") for name in data_files)
+        paths = (files.escape_pattern(f"{self.path}/{name}") for name in folders)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*schema.names)
 
@@ -226,11 +257,19 @@ def _relative(path: str) -> str:
     return path[path.rindex(f"/{_WRITE_PREFIX}") + 1 :]
 
 
-def _partition_of(data_file: str) -> str:
-    value = data_file.split("/")[1].partition("=")[2]
+def _partition_of(folder: str) -> str:
+    value = folder.partition("/")[2].partition("=")[2]
     return "" if value == _NULL_PARTITION else unquote(value)
 
 
+def _crowds(folders: Iterable[str], key: Callable[[str], object]) -> list[str]:
+    """The folders whose `key` at least `FOLDERS_PER_MERGE` of them have."""
+    groups = defaultdict(list)
+    for name in folders:
+        groups[key(name)].append(name)
+    return [name for group in groups.values() if len(group) >= FOLDERS_PER_MERGE for name in group]
+
+
 def _extended(stored: dict | None, incoming: StructType) -> StructType:
     """The stored schema plus any new columns, which read as null in older files."""
     if stored is None:
