@@ -112,8 +112,39 @@ def test_every_dated_line_is_either_late_or_on_time(follow):
     table = follow(LateLines, [sold_at(1, -120), sold_at(2, -121), sold_at(3, 5)])
     assert rows(table.read().select("msg_offset", "minutes_behind")) == [(2, 121)]
     assert rows(table.read_on_time().select("msg_offset")) == [(0,), (1,), (3,)]
-    with pytest.raises(StreamingQueryException, match="offset -1 after offset 3"):
-        follow(LateLines, [sold_at(-1, 0)])
+    table = follow(LateLines, [sold_at(-1, 1)])
+    assert rows(table.read().select("msg_offset", "minutes_behind")) == [(1, 121), (2, 122)]
+    assert rows(table.read_on_time().select("msg_offset")) == [(-1,), (0,), (3,)]
+
+
+def test_late_lines_do_not_depend_on_the_order_of_arrival(awkward_dir, follow):
+    messages = pq.read_table(table_path(awkward_dir, "topic_messages")).to_pylist()
+    Random(0).shuffle(messages)
+    follow(LateLines, messages[0::3])
+    crash_after_first_commit(lambda: follow(LateLines, messages[1::3]))
+    table = follow(LateLines, messages[2::3])
+
+    expected = run_sql(awkward_dir, sql_definition(queries.stream_late_messages))
+    assert_same(table.read().select(*expected.column_names), expected)
+    ((dated,),) = rows(run_sql(awkward_dir, "SELECT count(invoice_time) FROM ${topic_lines}"))
+    assert table.read_on_time().count() == dated - expected.num_rows
+
+
+@pytest.mark.parametrize("kind", [*QUERY_OF, HeavyProducts, ExportLoader])
+def test_a_table_without_a_batch_has_no_rows(spark, tmp_path, kind):
+    assert kind(spark, str(tmp_path)).read().collect() == []
+    assert not any(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize("kind", [LatestPrices, ProductDemand, InvoiceDeliveries, CheckedReturns])
+def test_a_small_batch_writes_a_small_share_of_a_large_table(tmp_path, follow, kind):
+    def rows_on_disk() -> int:
+        return sum(pq.read_metadata(part).num_rows for part in tmp_path.glob("table/**/part-*"))
+
+    follow(kind, [sold_at(n, 0, stock_code=str(n)) for n in range(3000)])
+    before = rows_on_disk()
+    follow(kind, [sold_at(3000 + n, 1, stock_code=str(n), quantity=n - 2) for n in range(40)])
+    assert 0 < rows_on_disk() - before < 0.02 * before
 
 
 def test_a_long_running_job_clears_away_the_files_that_it_has_superseded(spark, tmp_path):

@@ -36,10 +36,10 @@ def agreed_descriptions(lines: DataFrame) -> DataFrame:
 
 
 def usual_prices(lines: DataFrame) -> DataFrame:
-    """Each product's `usual_price`: the most frequent among its sales, the lowest among ties."""
+    """Each product's `usual_price`, the most frequent (then lowest) among its `sales`."""
     prices = product_sales(lines).groupBy("stock_code", "unit_price").count()
     usual = most_frequent("unit_price", "count").alias("usual_price")
-    return prices.groupBy("stock_code").agg(usual)
+    return prices.groupBy("stock_code").agg(usual, F.sum("count").alias("sales"))
 
 
 def catalog(lines: DataFrame) -> DataFrame:

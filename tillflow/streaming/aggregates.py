@@ -9,7 +9,9 @@ from tillflow.functions.clock import slot_start
 from tillflow.functions.lines import total_returns, total_sales
 from tillflow.ingest.messages import decoded_lines
 from tillflow.operators.lines import dated, product_sales
+from tillflow.operators.lookup import LookupTable
 from tillflow.operators.ranking import top_per_group
+from tillflow.operators.staging import materialize
 from tillflow.sources.versioned_table import BatchId
 from tillflow.streaming.live_table import LiveTable
 
@@ -25,7 +27,7 @@ class HourlyRevenue(LiveTable):
     output_mode = "update"
 
     def read(self) -> DataFrame:
-        return self._hours.read().drop(self._period_column)
+        return self._rows_of(self._hours).drop(self._period_column)
 
     def _declare_tables(self) -> None:
         self._hours = self._table_by_period("hours")
@@ -52,7 +54,10 @@ class HourlyRevenue(LiveTable):
 
 
 class ProductDemand(LiveTable):
-    """The products with most units sold in each sliding window of invoice time."""
+    """The products with most units sold in each sliding window of invoice time.
+
+    Units only grow, so a window's new leaders are among its old ones and the products of the batch.
+    """
 
     name = "product_demand"
     WINDOW = timedelta(hours=24)
@@ -61,10 +66,10 @@ class ProductDemand(LiveTable):
 
     def read(self) -> DataFrame:
         columns = ["window_start", "demand_rank", "stock_code", "units", "line_count"]
-        return self._leaders.read().select(*columns)
+        return self._rows_of(self._leaders).select(*columns)
 
     def _declare_tables(self) -> None:
-        self._totals = self._table_by_period("totals")
+        self._totals = self._table_by_period("totals", self._summed)
         self._leaders = self._table_by_period("leaders")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
@@ -81,17 +86,24 @@ class ProductDemand(LiveTable):
         spans = (f"{span.total_seconds():.0f} seconds" for span in (self.WINDOW, self.SLIDE))
         window = F.window("window_start", *spans)
         added = self._summed(self._summed(rows).withColumn("window_start", window["start"]))
-        self._totals.merge(added, lambda old, new: self._summed(old.unionByName(new)), batch=batch)
+        candidates = added = materialize(added, "demand")
+        touched = self._totals.partitions_of(added)
+        if self._totals.exists():
+            key = ["window_start", "stock_code"]
+            sold = LookupTable(added.select(key), *key)
+            earlier = sold.join(self._totals.read(touched), "left_semi")
+            standing = sold.join(self._leaders.read(touched).drop("demand_rank"), "left_anti")
+            candidates = self._summed(added.unionByName(earlier)).unionByName(standing)
 
-        touched = self._totals.partitions_of(added) if self._leaders.exists() else None
         leaders = top_per_group(
-            self._totals.read(touched),
+            candidates,
             by=["window_start"],
             order=[F.desc("units"), "stock_code"],
             count=self.TOP,
             rank="demand_rank",
         )
-        self._leaders.commit(leaders, drop=self._leaders.data_files(touched), batch=batch)
+        self._leaders.commit(leaders, drop=self._leaders.folders(touched), batch=batch)
+        self._totals.commit(added, batch=batch)
 
     def _summed(self, demand: DataFrame) -> DataFrame:
         sums = demand.groupBy("window_start", "stock_code").agg(
@@ -113,7 +125,7 @@ class HeavyProducts(LiveTable):
 
     def read(self) -> DataFrame:
         heavy = F.col("approx_lines") * 1000 >= F.col("total_lines") * self.REPORTED_PER_MILLE
-        return self._summary.read().where(heavy)
+        return self._rows_of(self._summary).where(heavy)
 
     def _declare_tables(self) -> None:
         self._summary = self._table("summary", None)

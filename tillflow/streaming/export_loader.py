@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.ingest.producer import QUARANTINE_COLUMNS, REFUSED_FILE, is_accepted, load_rows
 from tillflow.operators.lookup import LookupTable
 from tillflow.operators.staging import materialize
-from tillflow.schema import FIELDS
+from tillflow.schema import EXPORT_FILE, FIELDS
 from tillflow.sources.exports import export_rows
 from tillflow.sources.versioned_table import BatchId
 from tillflow.streaming.live_table import LiveTable
@@ -19,38 +19,38 @@ class ExportLoader(LiveTable):
     """
 
     name = "export_loader"
-    LEDGER_BUCKETS = 16
+    input_schema = EXPORT_FILE
 
     def read(self) -> DataFrame:
         """The ledger: one row per distinct content, with its deliveries and what came of it."""
-        return self._ledger.read().drop("digest", "bucket")
+        return _merged_entries(self._rows_of(self._ledger)).drop("digest")
 
     def read_records(self) -> DataFrame:
         """The loaded records."""
-        return self._records.read()
+        return self._rows_of(self._records)
 
     def read_quarantine(self) -> DataFrame:
         """The rows of refused files and the bad rows of the others."""
-        return self._quarantine.read()
+        return self._rows_of(self._quarantine)
 
     def _declare_tables(self) -> None:
         self._records = self._table("records", "country")
         self._quarantine = self._table("quarantine", None)
-        self._ledger = self._table("ledger", "bucket")
+        self._ledger = self._table("ledger", None, _merged_entries)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64("digest"), F.lit(self.LEDGER_BUCKETS))
-        return stream.withColumn("digest", F.sha2("file_bytes", 256)).withColumn("bucket", bucket)
+        return stream.withColumn("digest", F.sha2("file_bytes", 256))
 
     def _apply(self, rows: DataFrame, batch: BatchId) -> None:
-        arrivals = rows.groupBy("digest", "bucket").agg(
+        arrivals = rows.groupBy("digest").agg(
             F.min("file_id").alias("file_id"),
             F.count("*").alias("deliveries"),
             F.min("arrived_at").alias("first_arrived_at"),
         )
         unseen = arrivals
         if self._ledger.exists():
-            known = self._ledger.read(self._ledger.partitions_of(rows))
+            digests = LookupTable(arrivals.select("digest"), "digest")
+            known = digests.join(self._ledger.read().select("digest"), "left_semi")
             unseen = arrivals.join(known, "digest", "left_anti")
         to_load = LookupTable(unseen.select("file_id"), "file_id").join(rows, "left_semi")
 
@@ -66,17 +66,13 @@ class ExportLoader(LiveTable):
             F.count_if(~is_accepted() & ~refused).alias("rows_rejected"),
         )
         entries = arrivals.join(outcomes, "file_id", "left").fillna(0).fillna(False)
-        self._ledger.merge(entries, _merge_entries, batch=batch)
+        self._ledger.commit(entries, batch=batch)
 
 
-def _merge_entries(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(new)
-        .groupBy("digest", "bucket")
-        .agg(
-            F.min("file_id").alias("file_id"),
-            F.sum("deliveries").alias("deliveries"),
-            F.min("first_arrived_at").alias("first_arrived_at"),
-            *(F.max(name).alias(name) for name in ("refused", "rows_loaded", "rows_rejected")),
-        )
+def _merged_entries(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("digest").agg(
+        F.min("file_id").alias("file_id"),
+        F.sum("deliveries").alias("deliveries"),
+        F.min("first_arrived_at").alias("first_arrived_at"),
+        *(F.max(name).alias(name) for name in ("refused", "rows_loaded", "rows_rejected")),
     )

@@ -8,17 +8,21 @@ from tillflow.ingest.messages import decoded_lines
 from tillflow.operators.lines import dated
 from tillflow.operators.lookup import LookupTable
 from tillflow.operators.running import integer_block, max_of, with_preceding
+from tillflow.operators.staging import materialize
 from tillflow.schema import FIELDS, POSITION
 from tillflow.sources.versioned_table import BatchId
 from tillflow.streaming.live_table import LiveTable
 
+_TIME = [*POSITION, "invoice_time"]
+
 
 class LateLines(LiveTable):
     """Dated lines, split by how far they lie behind their partition's high mark.
 
     The mark is the greatest invoice time at lower offsets. Unlike a watermark it moves with every
-    message, so the result does not depend on where batches are cut. Batches must follow each
-    partition's offset order, as Kafka's do; the job fails if they do not.
+    message, so the result depends neither on where batches are cut nor on their order. Marks are
+    stored per block of offsets. A batch that fills a gap among stored offsets has the lines from
+    its block on judged again.
     """
 
     name = "late_lines"
@@ -26,36 +30,51 @@ class LateLines(LiveTable):
 
     def read(self) -> DataFrame:
         """The late lines, with `high_mark` and `minutes_behind`."""
-        return self._late.read()
+        return self._rows_of(self._late)
 
     def read_on_time(self) -> DataFrame:
         """All other dated lines."""
-        return self._on_time.read().drop(self._period_column)
+        return self._rows_of(self._on_time).drop(self._period_column)
 
     def _declare_tables(self) -> None:
         self._late = self._table("late", None)
         self._on_time = self._table_by_period("on_time")
-        self._marks = self._table("marks", None)
+        self._marks = self._table("marks", None, _block_marks)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return dated(decoded_lines(stream)).select(*POSITION, *FIELDS, "invoice_time")
 
     def _apply(self, rows: DataFrame, batch: BatchId) -> None:
-        times = rows.select(*POSITION, "invoice_time")
+        lines, times = rows, rows.select(_TIME)
         if self._marks.exists():
-            # A stored mark takes part as one more line, just ahead of its partition's new ones.
-            _require_offset_order(times, self._marks.read())
-            times = times.unionByName(self._marks.read())
+            # A stored mark takes part as one more line, at the last offset of its block.
+            lines, marks = self._with_overtaken(rows)
+            times = lines.select(_TIME).unionByName(marks)
 
         late = LookupTable(self._behind_their_mark(times), *POSITION)
-        self._late.commit(late.join(rows), batch=batch)
-        on_time = late.join(rows, "left_anti")
-        self._on_time.commit(self._with_period(on_time, "invoice_time"), batch=batch)
-
-        marks = times.groupBy("partition_id").agg(
-            F.max("msg_offset").alias("msg_offset"), F.max("invoice_time").alias("invoice_time")
-        )
-        self._marks.overwrite(marks, batch=batch)
+        on_time = self._with_period(late.join(rows, "left_anti"), "invoice_time")
+        for table, judged in (self._late, late.join(lines)), (self._on_time, on_time):
+            if lines is rows:
+                table.commit(judged, batch=batch)
+            else:
+                table.replace(late, judged, batch=batch)
+        self._marks.commit(_block_marks(rows), batch=batch)
+
+    def _with_overtaken(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """`rows` with the stored lines that they may precede, and the marks of all other lines."""
+        starts = rows.groupBy("partition_id").agg(F.min("msg_offset").alias("start"))
+        ahead = self._marks.read().join(starts, "partition_id").where("msg_offset >= start")
+        gaps = LookupTable(ahead.select("partition_id", "start").distinct(), "partition_id")
+        if not gaps.row_count:
+            return rows, self._marks.read()
+
+        reopened = F.coalesce(integer_block("msg_offset") >= integer_block("start"), F.lit(False))
+        late, on_time = (table.read().select(rows.columns) for table in (self._late, self._on_time))
+        stored = late.union(on_time)
+        again = gaps.join(stored).where(reopened).select(rows.columns)
+        # After a crash between the commits, a line may be stored twice or be in the batch as well.
+        lines = materialize(rows.union(again).dropDuplicates(list(POSITION)), "lines")
+        return lines, gaps.join(self._marks.read(), "left").where(~reopened).select(_TIME)
 
     def _behind_their_mark(self, times: DataFrame) -> DataFrame:
         marked = with_preceding(
@@ -69,11 +88,6 @@ class LateLines(LiveTable):
         return behind.where(F.col("minutes_behind") > self.TOLERANCE_MINUTES).drop("invoice_time")
 
 
-def _require_offset_order(lines: DataFrame, marks: DataFrame) -> None:
-    starts = lines.groupBy("partition_id").agg(F.min("msg_offset").alias("start"))
-    stray = starts.join(marks, "partition_id").where("start <= msg_offset").first()
-    if stray:
-        raise ValueError(
-            f"partition {stray.partition_id} delivered offset {stray.start}"
-            f" after offset {stray.msg_offset}"
-        )
+def _block_marks(lines: DataFrame) -> DataFrame:
+    highest = (F.max(name).alias(name) for name in ("msg_offset", "invoice_time"))
+    return lines.groupBy("partition_id", integer_block("msg_offset")).agg(*highest).select(_TIME)

@@ -2,18 +2,19 @@
 
 A watermark bounds Spark's state by dropping late rows, and a single till with a wrong clock can
 move it past everything else. These jobs keep their state in stored tables instead, partitioned by
-periods of time, and a batch reads and rewrites only the periods that it affects.
+periods of time. A batch reads only the periods that it affects and, where it can, only appends.
 """
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.functions.clock import slot_number
-from tillflow.operators.staging import scratch_path, scratch_scope
+from tillflow.operators.staging import local_rows, scratch_path, scratch_scope
+from tillflow.schema import MESSAGE
 from tillflow.sources.versioned_table import BatchId, VersionedTable
 from tillflow.streaming.job import Output, StreamingJob, start_job
 
@@ -22,6 +23,9 @@ VERSIONS_KEPT_FOR_READERS = 10
 
 _SOURCE = "stream"
 
+# Makes one row of the rows that were appended for one key.
+Fold = Callable[[DataFrame], DataFrame]
+
 
 class LiveTable(ABC):
     """A result stored below `path`, with the state that is needed to keep it current.
@@ -31,6 +35,7 @@ class LiveTable(ABC):
     """
 
     name: str
+    input_schema = MESSAGE
     output_mode = "append"
     period = timedelta(days=1)
 
@@ -39,12 +44,12 @@ class LiveTable(ABC):
         self.path = path
         self.period = period or self.period
         self._period_column = f"period_{self.period // timedelta(seconds=1)}s"
-        self._tables: list[VersionedTable] = []
+        self._tables: dict[VersionedTable, Fold | None] = {}
         self._declare_tables()
 
     @abstractmethod
     def read(self) -> DataFrame:
-        """The result as of the last committed batch."""
+        """The result as of the last committed batch; no rows before the first."""
 
     @abstractmethod
     def _declare_tables(self) -> None:
@@ -86,15 +91,29 @@ class LiveTable(ABC):
             rows.write.parquet(staged)
             if not all(table.has_applied(batch) for table in self._tables):
                 self._apply(self.spark.read.schema(rows.schema).parquet(staged), batch)
-        for table in self._tables:
+        for table, fold in self._tables.items():
+            table.tidy(fold)
             table.vacuum(keep_versions=VERSIONS_KEPT_FOR_READERS)
 
-    def _table(self, name: str, partition_by: str | None) -> VersionedTable:
-        self._tables.append(VersionedTable(self.spark, f"{self.path}/{name}", partition_by))
-        return self._tables[-1]
+    def _table(
+        self, name: str, partition_by: str | None, fold: Fold | None = None
+    ) -> VersionedTable:
+        table = VersionedTable(self.spark, f"{self.path}/{name}", partition_by)
+        self._tables[table] = fold
+        return table
+
+    def _table_by_period(self, name: str, fold: Fold | None = None) -> VersionedTable:
+        return self._table(name, self._period_column, fold)
 
-    def _table_by_period(self, name: str) -> VersionedTable:
-        return self._table(name, self._period_column)
+    def _rows_of(self, table: VersionedTable, partitions: Iterable | None = None) -> DataFrame:
+        """A table's rows. Before the first batch, an empty trial batch gives the columns."""
+        if table.exists():
+            return table.read(partitions)
+        with scratch_scope(self.spark):
+            trial = type(self)(self.spark, scratch_path(self.spark, self.name), period=self.period)
+            nothing = local_rows(self.spark, [], self.input_schema)
+            trial._apply(trial._prepare(nothing), BatchId(_SOURCE))
+            return dict(zip(self._tables, trial._tables, strict=True))[table].read_folders([])
 
     def _with_period(self, rows: DataFrame, time: str) -> DataFrame:
         return rows.withColumn(self._period_column, slot_number(time, self.period))

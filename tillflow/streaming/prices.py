@@ -18,48 +18,43 @@ LANDED, TOPIC = "landed", "topic"
 
 _SALE_FIELDS = ("invoice_no", "stock_code", "quantity", "unit_price")
 _OFFER = ("unit_price", "sold_at", "invoice_no", "origin")
-_PRICE_COPIES = 64
+
+# A price is copied once for each 1/_SALTS of all sales that its product has.
+_SALTS = 1000
 
 
 class LatestPrices(LiveTable):
     """The price of each product's latest sale by invoice time, whatever the order of arrival.
 
-    Ties go to the greatest invoice number, then the greatest price, then to landed lines.
+    Ties go to the greatest invoice number, then the greatest price, then to landed lines. A batch
+    appends the prices that it brings; they are folded with the others on reading, and now and then
+    in storage.
     """
 
     name = "latest_prices"
-    BUCKETS = 16
 
     def read(self) -> DataFrame:
-        return self._prices.read().drop("bucket")
+        return _latest(self._rows_of(self._prices))
 
     def fill_from_landed(self, lines: DataFrame) -> None:
         """Start the table from lines that have already landed. Doing so again changes nothing."""
-        self._upsert(_offers(lines, LANDED), BatchId(LANDED))
+        self._apply(_offers(lines, LANDED), BatchId(LANDED))
 
     def _declare_tables(self) -> None:
-        self._prices = self._table("prices", "bucket")
+        self._prices = self._table("prices", None, _latest)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return _offers(decoded_lines(stream, [*_SALE_FIELDS, "invoice_date"]), TOPIC)
 
     def _apply(self, rows: DataFrame, batch: BatchId) -> None:
-        self._upsert(rows, batch)
+        self._prices.commit(_latest(rows), batch=batch)
 
-    def _upsert(self, offers: DataFrame, batch: BatchId) -> None:
-        self._prices.merge(
-            self._latest(offers), lambda old, new: self._latest(old.unionByName(new)), batch=batch
-        )
 
-    def _latest(self, offers: DataFrame) -> DataFrame:
-        is_landed = (F.col("origin") == LANDED).alias("is_landed")
-        latest = F.max(F.struct("sold_at", "invoice_no", "unit_price", is_landed, "origin"))
-        bucket = F.pmod(F.xxhash64("stock_code"), F.lit(self.BUCKETS)).alias("bucket")
-        return (
-            offers.groupBy("stock_code")
-            .agg(latest.alias("sale"))
-            .select("stock_code", *(f"sale.{name}" for name in _OFFER), bucket)
-        )
+def _latest(offers: DataFrame) -> DataFrame:
+    is_landed = (F.col("origin") == LANDED).alias("is_landed")
+    latest = F.max(F.struct("sold_at", "invoice_no", "unit_price", is_landed, "origin"))
+    by_product = offers.groupBy("stock_code").agg(latest.alias("sale"))
+    return by_product.select("stock_code", *(f"sale.{name}" for name in _OFFER))
 
 
 def _offers(lines: DataFrame, origin: str) -> DataFrame:
@@ -81,15 +76,16 @@ def start_price_check(
 ) -> StreamingJob:
     """Append an alert for each sale of an unknown product or off its usual price by `factor`.
 
-    `usual_prices` (`stock_code`, `usual_price`) is stored with the checkpoint on the first start,
-    so batches do not compute it again and a redone batch sees the same prices.
+    `usual_prices` has `stock_code`, `usual_price` and the number of past `sales`. It is stored with
+    the checkpoint on the first start, so batches do not compute it again and a redone batch sees
+    the same prices.
     """
     pinned = f"{checkpoint}/usual_prices"
     if not files.exists(spark, pinned):
         draft = files.draft_path(pinned)
-        usual_prices.select("stock_code", "usual_price").write.parquet(draft)
+        usual_prices.select("stock_code", "usual_price", "sales").write.parquet(draft)
         files.publish(spark, draft, pinned)
-    prices = spark.read.schema("stock_code string, usual_price double").parquet(pinned)
+    prices = spark.read.parquet(pinned)
 
     price, usual = F.col("unit_price"), F.col("usual_price")
     alert = (
@@ -117,9 +113,13 @@ def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
 
 
 def _with_usual_price(sales: DataFrame, prices: DataFrame) -> DataFrame:
-    """Broadcast prices measured to be small. Otherwise salt: a stream's hot keys are not known."""
-    if fits_broadcast(prices, prices.agg(total_bytes(prices)).first()[0]):
+    """Broadcast prices measured to be small. Otherwise salt the products that have sold most."""
+    size, sold = prices.agg(total_bytes(prices), F.sum("sales")).first()
+    if fits_broadcast(prices, size):
         return sales.join(F.broadcast(prices), "stock_code", "left")
-    copies = prices.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(_PRICE_COPIES - 1))))
-    salted = sales.withColumn("copy", F.pmod(F.hash(*POSITION), F.lit(_PRICE_COPIES)))
-    return salted.join(copies.hint("merge"), ["stock_code", "copy"], "left")
+    prices = prices.withColumn("salts", F.floor(F.col("sales") * _SALTS / (sold or 1)) + 1)
+    frequent = F.broadcast(prices.where("salts > 1").select("stock_code", "salts"))
+    salt = F.pmod(F.hash(*POSITION), F.coalesce("salts", F.lit(1)))
+    salted = sales.join(frequent, "stock_code", "left").withColumn("salt", salt).drop("salts")
+    copies = prices.withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
+    return salted.join(copies.hint("merge"), ["stock_code", "salt"], "left")

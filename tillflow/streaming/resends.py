@@ -32,7 +32,7 @@ class FirstSends(LiveTable):
     RETRY_SPAN = timedelta(minutes=10)
 
     def read(self) -> DataFrame:
-        return self._kept.read().drop(self._period_column)
+        return self._rows_of(self._kept).drop(self._period_column)
 
     def _declare_tables(self) -> None:
         self._kept = self._table_by_period("kept")
@@ -57,7 +57,7 @@ class FirstSends(LiveTable):
         self._sightings.commit(sightings, batch=batch)
 
     def _keep_beside_stored(self, firsts: DataFrame, batch: BatchId) -> None:
-        """Append the survivors; rewrite a file only if one of its messages is withdrawn."""
+        """Append the survivors; rewrite a folder only if one of its messages is withdrawn."""
         periods = self._periods_near(
             self._sightings.partitions_of(firsts), before=self.RETRY_SPAN, after=self.RETRY_SPAN
         )

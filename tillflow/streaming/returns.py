@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.clock import duration
+from tillflow.functions.clock import duration, slot_number
 from tillflow.functions.lines import has_customer, is_known
 from tillflow.ingest.messages import decoded_lines
 from tillflow.operators.lines import dated, sales_and_returns
@@ -21,18 +21,20 @@ _RETURN = [*POSITION, *_KEY, "returned_at", "units_returned"]
 class CheckedReturns(LiveTable):
     """Each return, with the customer's purchases of that product in the `LOOK_BACK` up to it.
 
-    A purchase that arrives after its return corrects the stored result.
+    A purchase that arrives after its return corrects the stored result. Sales are stored on
+    shelves, by span of time and by hash of customer and product, and a return reads only its own.
     """
 
     name = "checked_returns"
     LOOK_BACK = timedelta(days=14)
+    SHELVES_PER_SPAN = 32
 
     def read(self) -> DataFrame:
-        return self._returns.read().drop(self._period_column)
+        return self._rows_of(self._returns).drop(self._period_column)
 
     def _declare_tables(self) -> None:
         self._returns = self._table_by_period("returns")
-        self._sales = self._table_by_period("sales")
+        self._sales = self._table("sales", "shelf")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         lines = decoded_lines(stream, [*_KEY, "quantity", "invoice_date", "unit_price"])
@@ -40,11 +42,11 @@ class CheckedReturns(LiveTable):
         return dated(traceable).select(*POSITION, *_KEY, "invoice_time", "quantity")
 
     def _apply(self, rows: DataFrame, batch: BatchId) -> None:
-        new_sales = self._with_period(
+        new_sales = (
             rows.where(F.col("quantity") > 0)
             .groupBy(*_KEY, "invoice_time")
-            .agg(F.count("*").alias("sales"), F.sum("quantity").alias("units")),
-            "invoice_time",
+            .agg(F.count("*").alias("sales"), F.sum("quantity").alias("units"))
+            .withColumn("shelf", self._shelf("invoice_time"))
         )
         returns = rows.where(F.col("quantity") < 0).select(
             *POSITION,
@@ -60,17 +62,23 @@ class CheckedReturns(LiveTable):
 
     def _check_beside_stored(self, returns: DataFrame, sales: DataFrame, batch: BatchId) -> None:
         """Check the new returns, and again those stored ones that a new sale may cover."""
-        in_reach = self._periods_near(self._sales.partitions_of(sales), after=self.LOOK_BACK)
+        periods = self._returns.partitions_of(self._with_period(sales, "invoice_time"))
+        in_reach = self._periods_near(periods, after=self.LOOK_BACK)
         first_sales = sales.groupBy(*_KEY).agg(F.min("invoice_time").alias("first_sold_at"))
         stored = LookupTable(first_sales, *_KEY).join(self._returns.read(in_reach))
         stale = LookupTable(stored.where("first_sold_at <= returned_at").select(_RETURN), *POSITION)
 
         returns = returns.unionByName(stale.rows)
-        periods = self._returns.partitions_of(self._with_period(returns, "returned_at"))
-        recent = self._sales.read(self._periods_near(periods, before=self.LOOK_BACK))
+        own = self._shelf("returned_at")
+        shelves = returns.select(F.explode(F.array(own, own - self.SHELVES_PER_SPAN))).toDF("shelf")
+        recent = self._sales.read(self._sales.partitions_of(shelves))
         checked = self._checked(returns, sales.unionByName(recent))
         self._returns.replace(stale, checked, partitions=in_reach, batch=batch)
 
+    def _shelf(self, time: str) -> Column:
+        by_key = F.pmod(F.xxhash64(*_KEY), F.lit(self.SHELVES_PER_SPAN))
+        return slot_number(time, self.LOOK_BACK) * self.SHELVES_PER_SPAN + by_key
+
     def _checked(self, returns: DataFrame, sales: DataFrame) -> DataFrame:
         """Sum sales over each return's look-back without pairing them up.
 

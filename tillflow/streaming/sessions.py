@@ -30,32 +30,36 @@ class _Runs(LiveTable):
 
     KEY: str
     TIME: str
+    TOTAL: str
     SILENCE: timedelta
 
     @abstractmethod
-    def _slot_measures(self) -> list[Column]:
-        """Aggregates from lines to a slot."""
+    def _slot_total(self) -> Column:
+        """The aggregate from a slot's lines to its part of the run's `TOTAL`."""
 
     @abstractmethod
-    def _run_measures(self) -> list[Column]:
-        """Aggregates of the same names, from slots and stored runs to a run."""
+    def _slot_details(self, lines: DataFrame) -> DataFrame:
+        """What is kept of the lines by `KEY` and `slot`, so that no stored run holds a list."""
 
-    def _complete(self, runs: DataFrame, lines: DataFrame) -> DataFrame:
+    def _complete(self, runs: DataFrame) -> DataFrame:
         """Add to new and changed runs what cannot be summed from their parts."""
         return runs
 
     def _declare_tables(self) -> None:
         self._runs = self._table_by_period("runs")
+        self._details = self._table_by_period("details")
 
     def _apply(self, rows: DataFrame, batch: BatchId) -> None:
+        slotted = self._with_period(rows, self.TIME).select("*", self._slot(self.TIME))
+        self._details.commit(self._slot_details(slotted), batch=batch)
         slots = rows.groupBy(self.KEY, self._slot(self.TIME)).agg(
             F.min(self.TIME).alias("first_at"),
             F.max(self.TIME).alias("last_at"),
             F.count("*").alias("line_count"),
-            *self._slot_measures(),
+            self._slot_total().alias(self.TOTAL),
         )
         if not self._runs.exists():
-            self._runs.commit(self._joined(self._numbered(slots), rows), batch=batch)
+            self._runs.commit(self._joined(self._numbered(slots)), batch=batch)
             return
 
         periods = self._periods_in_reach(rows)
@@ -66,7 +70,7 @@ class _Runs(LiveTable):
         parts = materialize(parts.withColumn("changed", has_new_lines).where("changed"), "runs")
         identity = (self.KEY, "first_at")
         absorbed = LookupTable(parts.where("slot IS NULL").select(*identity), *identity)
-        self._runs.replace(absorbed, self._joined(parts, rows), partitions=periods, batch=batch)
+        self._runs.replace(absorbed, self._joined(parts), partitions=periods, batch=batch)
 
     def _slot(self, time: str) -> Column:
         return slot_number(time, self.SILENCE).alias("slot")
@@ -85,26 +89,44 @@ class _Runs(LiveTable):
         run = F.count_if("opens").over(in_order)
         return parts.withColumn("opens", opens).withColumn("run", run)
 
-    def _joined(self, parts: DataFrame, lines: DataFrame) -> DataFrame:
+    def _joined(self, parts: DataFrame) -> DataFrame:
         runs = parts.groupBy(self.KEY, "run").agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             F.sum("line_count").alias("line_count"),
-            *self._run_measures(),
+            F.sum(self.TOTAL).alias(self.TOTAL),
         )
         is_long = F.col("last_at") > F.col("first_at") + duration(self.period)
         partition = F.when(is_long, _LONG_RUNS).otherwise(slot_number("last_at", self.period))
-        return self._complete(runs.drop("run"), lines).withColumn(self._period_column, partition)
+        return self._complete(runs.drop("run").withColumn(self._period_column, partition))
+
+    def _with_details(self, runs: DataFrame, summary: Column) -> DataFrame:
+        """Add an aggregate over each run's details, of which only the runs' periods are read."""
+        ends = (slot_number(time, self.period) for time in ("first_at", "last_at"))
+        spanned = runs.select(F.explode(F.sequence(*ends)).alias(self._period_column))
+        details = self._rows_of(self._details, self._details.partitions_of(spanned))
+        slots = F.explode(F.sequence(self._slot("first_at"), self._slot("last_at")))
+        return (
+            runs.withColumn("slot", slots)
+            .join(details.drop(self._period_column), [self.KEY, "slot"])
+            .groupBy(*runs.columns)
+            .agg(summary)
+        )
 
 
 class CustomerSessions(_Runs):
-    """Each customer's shopping sessions by invoice time; 30 minutes of silence end one."""
+    """Each customer's shopping sessions by invoice time; 30 minutes of silence end one.
+
+    The invoices of a session that outlasts a period are counted on reading, not in every batch.
+    """
 
     name = "customer_sessions"
-    KEY, TIME, SILENCE = "customer_id", "invoice_time", timedelta(minutes=30)
+    KEY, TIME, TOTAL, SILENCE = "customer_id", "invoice_time", "net_quantity", timedelta(minutes=30)
 
     def read(self) -> DataFrame:
-        return self._runs.read().select(
+        stored = self._rows_of(self._runs).where(F.col(self._period_column) != _LONG_RUNS)
+        long = self._with_invoices(self._rows_of(self._runs, [_LONG_RUNS]).drop("invoices"))
+        return stored.unionByName(long).select(
             "customer_id",
             F.col("first_at").alias("session_start"),
             F.col("last_at").alias("session_end"),
@@ -113,60 +135,40 @@ class CustomerSessions(_Runs):
             "net_quantity",
         )
 
-    def _declare_tables(self) -> None:
-        super()._declare_tables()
-        self._invoices = self._table_by_period("invoices")
-
     def _prepare(self, stream: DataFrame) -> DataFrame:
         fields = ["customer_id", "invoice_no", "quantity"]
         lines = decoded_lines(stream, [*fields, "invoice_date"]).where(has_customer())
         return dated(lines).select(*fields, self.TIME)
 
-    def _slot_measures(self) -> list[Column]:
-        return [F.sum("quantity").alias("net_quantity")]
+    def _slot_total(self) -> Column:
+        return F.sum("quantity")
 
-    def _run_measures(self) -> list[Column]:
-        return [F.sum("net_quantity").alias("net_quantity")]
-
-    def _apply(self, rows: DataFrame, batch: BatchId) -> None:
-        super()._apply(rows, batch)
-        self._invoices.commit(self._invoices_by_slot(rows), batch=batch)
-
-    def _complete(self, runs: DataFrame, lines: DataFrame) -> DataFrame:
-        """Count distinct invoices from a table of their own, so that no row holds a set of them."""
-        invoices = self._invoices_by_slot(lines)
-        if self._invoices.exists():
-            ends = (slot_number(time, self.period) for time in ("first_at", "last_at"))
-            spanned = runs.select(F.explode(F.sequence(*ends)).alias(self._period_column))
-            stored = self._invoices.read(self._invoices.partitions_of(spanned))
-            invoices = invoices.unionByName(stored)
+    def _slot_details(self, lines: DataFrame) -> DataFrame:
+        known = F.when(is_known("invoice_no"), F.col("invoice_no")).alias("invoice_no")
+        return lines.select("customer_id", "slot", known, self._period_column).distinct()
 
-        slots = F.explode(F.sequence(self._slot("first_at"), self._slot("last_at")))
-        return (
-            runs.withColumn("slot", slots)
-            .join(invoices, ["customer_id", "slot"])
-            .groupBy(*runs.columns)
-            .agg(F.count_distinct("invoice_no").alias("invoices"))
-        )
+    def _complete(self, runs: DataFrame) -> DataFrame:
+        runs, is_long = materialize(runs, "sessions"), F.col(self._period_column) == _LONG_RUNS
+        short = self._with_invoices(runs.where(~is_long))
+        return short.unionByName(runs.where(is_long), allowMissingColumns=True)
 
-    def _invoices_by_slot(self, lines: DataFrame) -> DataFrame:
-        known = F.when(is_known("invoice_no"), F.col("invoice_no")).alias("invoice_no")
-        return (
-            self._with_period(lines, self.TIME)
-            .select("customer_id", self._slot(self.TIME), known, self._period_column)
-            .distinct()
-        )
+    def _with_invoices(self, runs: DataFrame) -> DataFrame:
+        return self._with_details(runs, F.count_distinct("invoice_no").alias("invoices"))
 
 
 class InvoiceDeliveries(_Runs):
-    """Invoices put together from their messages by send time; 5 minutes of silence end one."""
+    """Invoices put together from their messages by send time; 5 minutes of silence end one.
+
+    Deliveries and their lines are stored as rows. Only `read` gathers the lines into a list.
+    """
 
     name = "invoice_deliveries"
     period = timedelta(hours=1)
-    KEY, TIME, SILENCE = "invoice_no", "sent_at", timedelta(minutes=5)
+    KEY, TIME, TOTAL, SILENCE = "invoice_no", "sent_at", "sales_amount", timedelta(minutes=5)
 
     def read(self) -> DataFrame:
-        return self._runs.read().select(
+        lines = F.sort_array(F.collect_list(F.struct("sent_at", *POSITION, "stock_code")))
+        return self._with_details(self._rows_of(self._runs), lines.alias("lines")).select(
             "invoice_no",
             F.col("first_at").alias("first_sent_at"),
             F.col("last_at").alias("last_sent_at"),
@@ -180,10 +182,8 @@ class InvoiceDeliveries(_Runs):
         lines = decoded_lines(stream, fields).where(is_known("invoice_no"))
         return lines.select(*POSITION, *fields, self.TIME)
 
-    def _slot_measures(self) -> list[Column]:
-        line = F.struct("sent_at", *POSITION, "stock_code")
-        return [F.collect_list(line).alias("lines"), total_sales().alias("sales_amount")]
+    def _slot_total(self) -> Column:
+        return total_sales()
 
-    def _run_measures(self) -> list[Column]:
-        lines = F.sort_array(F.flatten(F.collect_list("lines")))
-        return [lines.alias("lines"), F.sum("sales_amount").alias("sales_amount")]
+    def _slot_details(self, lines: DataFrame) -> DataFrame:
+        return lines.drop("quantity", "unit_price")
