@@ -14,6 +14,7 @@ from tests.comparing import rows
 from tests.samples import HEADER, NOON, columns, deliver, frame, line, message
 from tillflow.functions.delay import register_delay_function
 from tillflow.plans.landing.queries import stream_slowdown_progress
+from tillflow.quality.topic import consumer_lag
 from tillflow.schema import EXPORT_FILE, MESSAGE
 from tillflow.sources.country_folder import count_committed_rows
 from tillflow.sources.exports import export_rows
@@ -22,6 +23,7 @@ from tillflow.sources.topics import FolderTopic
 from tillflow.streaming import drills, enriching, flows
 from tillflow.streaming.enriching import start_enriching
 from tillflow.streaming.job import UNTIL_CAUGHT_UP, CheckpointMismatchError, StreamingJob
+from tillflow.streaming.positions import ConsumerGroup
 from tillflow.streaming.prices import read_alerts, start_price_check
 from tillflow.streaming.sql_consumer import SOURCE_VIEW, Statement, start_sql_consumer
 
@@ -189,10 +191,11 @@ def test_the_delay_function_waits_per_row_and_changes_nothing(spark):
     assert time.monotonic() - started >= 1.5
 
 
-def test_a_slowed_consumer_reports_its_shrinking_backlog(spark, awkward_dir):
+def test_a_slowed_consumer_reports_more_batches_than_spark_remembers(spark, configure, awkward_dir):
+    configure("spark.sql.streaming.numRecentProgressUpdates", 8)
     backlog = read_table(spark, awkward_dir, "topic_messages").count()
-    report = stream_slowdown_progress(spark, awkward_dir, delay=0.005, batches=3).collect()
-    assert [batch.batch_id for batch in report] == [0, 1, 2]
+    report = stream_slowdown_progress(spark, awkward_dir, delay=0.005, batches=12).collect()
+    assert [batch.batch_id for batch in report] == list(range(12))
     for batch in report:
         backlog -= batch.input_rows
         assert batch.backlog_rows == backlog
@@ -200,6 +203,30 @@ def test_a_slowed_consumer_reports_its_shrinking_backlog(spark, awkward_dir):
     assert backlog == 0
 
 
+@pytest.mark.parametrize(("start", "seconds"), [(start_enriching, 10), (start_sql_consumer, 5)])
+def test_default_intervals(spark, site, start, seconds):
+    job = start(spark, site.topic, site.output, site.checkpoint)
+    triggers = {query._jsq.streamingQuery().trigger().intervalMs() for query in job.queries}
+    assert triggers == {1000 * seconds}
+
+
+@both_consumers
+def test_stored_positions_follow_the_committed_batches(spark, site, tmp_path, start):
+    group = ConsumerGroup("night shift", f"{tmp_path}/positions")
+
+    def lag() -> list[tuple]:
+        found = consumer_lag(site.topic.read(spark), group.commits(spark))
+        return rows(found.select("group_name", "next_offset", "unread_messages"))
+
+    site.send(1, 5)
+    job = start(spark, site.topic, site.output, site.checkpoint, group=group, interval=0)
+    drills.crash_before_commit(job, "lines", lambda: deliver(site.topic, [message(9, b"?")]))
+    assert lag() == [("night shift", 6, 1)]
+    site.run(start, group=group)
+    assert lag() == [("night shift", 10, 0)]
+    assert rows(group.commits(spark).select("commit_id")) == [(0,), (1,)]
+
+
 def test_dead_letters_and_lines_share_out_the_topic_over_restarts(spark, site, tmp_path):
     values = [line(), None, b"?", line(invoice_date="")]
     for first_offset in (0, 4):
@@ -225,7 +252,7 @@ def test_price_alerts_keep_their_first_prices_and_are_not_repeated(spark, site,
     alerts = f"{tmp_path}/alerts"
     for offset, usual_price in [(1, 0.5), (2, 1.5)]:
         site.send(offset)
-        prices = columns(spark, stock_code=["40112"], usual_price=[usual_price])
+        prices = columns(spark, stock_code=["40112"], usual_price=[usual_price], sales=[1])
         start_price_check(
             spark, site.topic, prices, alerts, site.checkpoint, interval=UNTIL_CAUGHT_UP
         ).wait()

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import Protocol
+from urllib.parse import unquote
 
 import pyspark
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -38,8 +39,17 @@ class Topic(Protocol):
         The starting offsets are kept with the job's `checkpoint`, so a restart ignores `time`.
         """
 
-    def publish(self, messages: DataFrame) -> int:
-        """Append rows of `msg_key` and `msg_value`, and return how many were sent."""
+    def publish(self, messages: DataFrame, order: Column | None = None) -> int:
+        """Append rows of `msg_key` and `msg_value`, and return how many were sent.
+
+        `order` gives them distinct numbers from 0 up, in which the messages of one key must arrive.
+        """
+
+    def positions_after(self, spark: SparkSession, checkpoint: str, batch: int) -> dict[int, int]:
+        """By partition, the next offset after what a query with that checkpoint read in a batch."""
+
+    def default_quarantine(self, spark: SparkSession) -> str:
+        """Where a producer keeps what it cannot send, unless told otherwise."""
 
 
 @dataclass
@@ -72,10 +82,11 @@ class FolderTopic:
         start = F.try_element_at(starts, F.col("partition_id").cast("string"))
         return messages.where(F.coalesce(F.col("msg_offset") >= start, F.lit(True)))
 
-    def publish(self, messages: DataFrame) -> int:
+    def publish(self, messages: DataFrame, order: Column | None = None) -> int:
         """Append messages without a shuffle; their offsets rise but are not consecutive."""
-        first_offset = self._first_free_offset(messages.sparkSession)
-        numbered = messages.withColumn("msg_offset", F.monotonically_increasing_id() + first_offset)
+        first_offset = self.end_offset(messages.sparkSession)
+        number = F.monotonically_increasing_id() if order is None else order
+        numbered = messages.withColumn("msg_offset", number + first_offset)
         stamped = numbered.withColumns(
             {
                 "partition_id": partition_for_key(self.partitions),
@@ -96,7 +107,22 @@ class FolderTopic:
         messages.select(*MESSAGE.names).write.parquet(self.path, mode="append")
         self._next_offset = None
 
-    def _first_free_offset(self, spark: SparkSession) -> int:
+    def positions_after(self, spark: SparkSession, checkpoint: str, batch: int) -> dict[int, int]:
+        """A file stream logs the files that it took; only their offsets are read."""
+        log = f"{checkpoint}/sources/0"
+        number = _planned_offsets(spark, checkpoint, batch)["logOffset"]
+        (listing,) = files.matching(spark, log, f"{{{number},{number}.compact}}")
+        entries = map(json.loads, files.read_text(spark, listing).splitlines()[1:])
+        paths = (unquote(entry["path"]) for entry in entries if entry["batchId"] == number)
+        taken = map(files.escape_pattern, paths)
+        messages = spark.read.schema(MESSAGE).parquet(*taken)
+        return dict(messages.groupBy("partition_id").agg(F.max("msg_offset") + 1).collect())
+
+    def default_quarantine(self, spark: SparkSession) -> str:
+        return f"{self.path.rstrip('/')}_quarantine"
+
+    def end_offset(self, spark: SparkSession) -> int:
+        """An offset above those of all messages so far, from which `publish` goes on."""
         if self._next_offset is not None:
             return self._next_offset
         if not files.exists(spark, self.path):
@@ -129,11 +155,18 @@ class KafkaTopic:
         """The broker looks the offsets up, and Spark itself keeps them in the checkpoint."""
         return from_kafka(spark.readStream.load(format="kafka", **self.consumer_options(time)))
 
-    def publish(self, messages: DataFrame) -> int:
-        rows, sent = counted(messages.selectExpr("msg_key AS key", "msg_value AS value"))
+    def publish(self, messages: DataFrame, order: Column | None = None) -> int:
+        rows, sent = counted(to_kafka(messages, order))
         rows.write.format("kafka").options(**self.producer_options()).save()
         return sent()
 
+    def positions_after(self, spark: SparkSession, checkpoint: str, batch: int) -> dict[int, int]:
+        planned = _planned_offsets(spark, checkpoint, batch)[self.name]
+        return {int(partition): offset for partition, offset in planned.items()}
+
+    def default_quarantine(self, spark: SparkSession) -> str:
+        return f"{spark.conf.get('spark.sql.warehouse.dir')}/{self.name}_quarantine"
+
     def consumer_options(self, since: datetime | None = None) -> dict[str, str]:
         """Connector options for reading, from the earliest offsets or `since` a time in UTC.
 
@@ -174,6 +207,13 @@ def from_kafka(rows: DataFrame) -> DataFrame:
     )
 
 
+def to_kafka(messages: DataFrame, order: Column | None = None) -> DataFrame:
+    """Messages as the Kafka connector's rows. With an `order`, one task sends all of a key's."""
+    if order is not None:
+        messages = messages.repartition("msg_key").sortWithinPartitions(order)
+    return messages.selectExpr("msg_key AS key", "msg_value AS value")
+
+
 def offsets_at(messages: DataFrame, time: datetime) -> dict[int, int]:
     """Each partition's first offset sent at or after `time`, or its end if there is none."""
     reached = F.when(F.col("sent_at") >= wall_clock(time), F.col("msg_offset"))
@@ -186,5 +226,10 @@ def partition_for_key(partitions: int) -> Column:
     return F.pmod(F.coalesce(F.crc32("msg_key"), F.col("msg_offset")), F.lit(partitions))
 
 
+def _planned_offsets(spark: SparkSession, checkpoint: str, batch: int) -> dict:
+    """Where a batch ends in the query's one source, as its entry in the offset log says."""
+    return json.loads(files.read_text(spark, f"{checkpoint}/offsets/{batch}").splitlines()[-1])
+
+
 def _given(**options: object) -> dict[str, str]:
     return {name: str(value) for name, value in options.items() if value is not None}

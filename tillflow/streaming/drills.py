@@ -1,6 +1,7 @@
 """Rehearsing crashes and backlogs on a copy of a topic, with the storage that is really in use."""
 
 import math
+import time
 from collections.abc import Callable
 from itertools import pairwise
 
@@ -8,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.schema import POSITION
 from tillflow.sources import files
 from tillflow.sources.topics import FolderTopic
 from tillflow.streaming.job import StreamingJob
@@ -27,10 +27,18 @@ def instalments(messages: DataFrame, count: int) -> list[DataFrame]:
 
 
 def queue_as_backlog(messages: DataFrame, topic: FolderTopic, batches: int) -> int:
-    """Fill an empty topic and limit it so that a consumer needs `batches`; return the backlog."""
-    backlog = messages.count()
+    """Fill an empty topic so that a consumer reads it in offset order and needs `batches`.
+
+    Returns the number of messages.
+    """
+    spark, backlog = messages.sparkSession, messages.count()
     topic.max_files_per_batch = max(1, math.ceil(backlog / batches / _MESSAGES_PER_FILE))
-    topic.append(messages.repartition(batches * topic.max_files_per_batch, *POSITION))
+    parts = batches * topic.max_files_per_batch
+    topic.append(messages.repartitionByRange(parts, "msg_offset", "partition_id"))
+    # Files are named by their range, but a stream takes them by their age.
+    long_ago = int(1000 * time.time()) - parts
+    for number, path in enumerate(sorted(files.matching(spark, topic.path, "part-*"))):
+        files.set_modified(spark, path, long_ago + number)
     return backlog
 
 

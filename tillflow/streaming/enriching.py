@@ -15,6 +15,7 @@ from tillflow.ingest.records import enrich
 from tillflow.schema import ENRICHED, MESSAGE, with_position
 from tillflow.sources.topics import Topic
 from tillflow.streaming.job import StreamingJob, parquet_output, start_job
+from tillflow.streaming.positions import ConsumerGroup, PositionRecorder
 
 COMMIT_INTERVAL_SECONDS = 10
 DEAD_LETTER = StructType([*MESSAGE, StructField("reason", StringType())])
@@ -29,6 +30,7 @@ def start_enriching(
     quarantine: str | None = None,
     strict: bool = False,
     keep_position: bool = False,
+    group: ConsumerGroup | None = None,
     interval: float | None = COMMIT_INTERVAL_SECONDS,
     name: str = "enrich_lines",
 ) -> StreamingJob:
@@ -36,7 +38,8 @@ def start_enriching(
 
     A tombstone lands as a row of nulls. Malformed messages go to `quarantine`, by default
     `<output>_quarantine`. With `strict` they fail the job instead, as do invalid dates.
-    `keep_position` also stores each row's partition and offset.
+    `keep_position` also stores each row's partition and offset. After each batch, the positions
+    reached are stored for `group`.
     """
     messages = topic.stream(spark)
     schema = with_position(ENRICHED) if keep_position else ENRICHED
@@ -46,7 +49,10 @@ def start_enriching(
     if not strict:
         quarantine = quarantine or default_quarantine(output)
         outputs.append(parquet_output("quarantine", malformed_messages(messages), quarantine))
-    return start_job(spark, outputs, name=name, checkpoint=checkpoint, interval=interval)
+    recorder = group and PositionRecorder(spark, group, topic, f"{checkpoint}/lines")
+    return start_job(
+        spark, outputs, name=name, checkpoint=checkpoint, interval=interval, after_batch=recorder
+    )
 
 
 def default_quarantine(output: str) -> str:
@@ -61,6 +67,7 @@ def start_enriching_with_dead_letters(
     dead_letters: str,
     checkpoint: str,
     *,
+    keep_position: bool = False,
     interval: float | None = COMMIT_INTERVAL_SECONDS,
     name: str = "route_lines",
 ) -> StreamingJob:
@@ -69,7 +76,8 @@ def start_enriching_with_dead_letters(
         F.col("invoice_date_parsed").isNull(), "bad_date"
     )
     routed = enrich(decode(topic.stream(spark))).withColumn("reason", reason)
-    good = routed.where(F.col("reason").isNull()).select(*ENRICHED.names)
+    schema = with_position(ENRICHED) if keep_position else ENRICHED
+    good = routed.where(F.col("reason").isNull()).select(*schema.names)
     dead = routed.where(F.col("reason").isNotNull()).select(*DEAD_LETTER.names)
     outputs = [
         parquet_output("lines", good, output, ["country"]),

@@ -1,17 +1,21 @@
 """Starting, stopping and resuming checkpointed streams."""
 
+import json
 import logging
 import math
+import threading
 import time
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillflow.operators.running import integer_block, sum_of, with_preceding
 from tillflow.sources import files
 
 log = logging.getLogger(__name__)
@@ -22,6 +26,7 @@ UNTIL_CAUGHT_UP = None
 STOP_GRACE_SECONDS = 30
 
 _POLL_SECONDS = 0.1
+_WATCH_SECONDS = 0.5
 
 
 class CheckpointMismatchError(RuntimeError):
@@ -39,6 +44,40 @@ class Output:
     table: str | None = None
 
 
+class _BatchWatcher(threading.Thread):
+    """Notes each batch of a query as it ends, since Spark remembers only the last hundred."""
+
+    def __init__(self, spark: SparkSession, progress: str | None, after_batch: Callable | None):
+        super().__init__(daemon=True)
+        self._spark, self._progress, self._after_batch = spark, progress, after_batch
+        self._noted = -1
+        self.query: StreamingQuery | None = None
+        self.error: Exception | None = None
+        self.rows_read = 0
+
+    def run(self) -> None:
+        try:
+            active = True
+            while active:
+                with suppress(StreamingQueryException):
+                    self.query.awaitTermination(_WATCH_SECONDS)
+                active = self.query.isActive
+                self._note_batches()
+                if self._after_batch:
+                    self._after_batch()
+        except Exception as error:
+            self.error = error
+
+    def _note_batches(self) -> None:
+        for batch in (json.loads(recent.json()) for recent in self.query._jsq.recentProgress()):
+            if batch["batchId"] > self._noted and "addBatch" in batch["durationMs"]:
+                self._noted = batch["batchId"]
+                self.rows_read += batch["numInputRows"]
+                if self._progress:
+                    record = f"{self._progress}/{self._noted}.json"
+                    files.write_text(self._spark, record, json.dumps(batch))
+
+
 @dataclass(frozen=True)
 class StreamingJob:
     """A running job, with one query per output. The first query gives the job its identity."""
@@ -46,6 +85,7 @@ class StreamingJob:
     spark: SparkSession
     checkpoint: str
     queries: Sequence[StreamingQuery]
+    _watcher: _BatchWatcher
 
     @property
     def id(self) -> str:
@@ -64,8 +104,13 @@ class StreamingJob:
         deadline = time.monotonic() + timeout
         try:
             while not all([query.awaitTermination(_POLL_SECONDS) for query in self.queries]):
+                if self._watcher.error:
+                    break
                 if time.monotonic() >= deadline:
                     return False
+            self._watcher.join()
+            if self._watcher.error:
+                raise self._watcher.error
         except BaseException:
             self.stop()
             raise
@@ -87,6 +132,8 @@ class StreamingJob:
             while batch and batch == _batch_in_progress(query) and time.monotonic() < deadline:
                 time.sleep(_POLL_SECONDS)
             query.stop()
+        if self._watcher.is_alive():
+            self._watcher.join()
 
     def stop_with_savepoint(self, savepoint: str) -> None:
         """Stop the job and keep a copy of its progress at the new path `savepoint`."""
@@ -96,8 +143,8 @@ class StreamingJob:
         log.info("job %s stopped with savepoint %s", self.id, savepoint)
 
     def rows_read(self) -> int:
-        """The input rows of this run's recent batches."""
-        return sum(progress.numInputRows for progress in self.queries[0].recentProgress)
+        """The input rows of all batches that this run has finished."""
+        return self._watcher.rows_read
 
 
 def parquet_output(
@@ -120,10 +167,14 @@ def start_job(
     name: str,
     checkpoint: str,
     interval: float | None,
+    progress: str | None = None,
+    after_batch: Callable[[], None] | None = None,
 ) -> StreamingJob:
     """Start a job that commits every `interval` seconds, and return without waiting.
 
-    If a running job already has the name, this one gets a suffix made from its checkpoint.
+    If a running job already has the name, this one gets a suffix made from its checkpoint. Each
+    batch of the first output is recorded in the folder `progress`. `after_batch` is called from
+    time to time, at the latest soon after a batch; an error in it fails the job.
     """
     if any(query.name == name for query in spark.streams.active):
         name = f"{name}_{zlib.crc32(checkpoint.encode()):08x}"
@@ -135,7 +186,8 @@ def start_job(
         trigger = {"processingTime": f"{int(interval * 1000)} milliseconds"}
 
     queries: list[StreamingQuery] = []
-    job = StreamingJob(spark, checkpoint, queries)
+    watcher = _BatchWatcher(spark, progress, after_batch)
+    job = StreamingJob(spark, checkpoint, queries, watcher)
     try:
         for output in outputs:
             writer = (
@@ -147,6 +199,8 @@ def start_job(
     except BaseException:
         job.stop()
         raise
+    watcher.query = queries[0]
+    watcher.start()
     log.info("started %s with id %s", name, job.id)
     return job
 
@@ -158,19 +212,25 @@ def restore_savepoint(spark: SparkSession, savepoint: str, checkpoint: str) -> N
     files.copy_folder(spark, savepoint, checkpoint)
 
 
-def batch_progress(job: StreamingJob, backlog_at_start: int) -> DataFrame:
-    """One row per recent batch: its rows, how long it took, and the backlog that it left."""
-    batches = [batch for batch in job.queries[0].recentProgress if "addBatch" in batch.durationMs]
-    rows = np.array([batch.numInputRows for batch in batches], np.int64)
-    seconds = np.array([max(batch.batchDuration, 1) / 1000 for batch in batches])
-    report = {
-        "batch_id": np.array([batch.batchId for batch in batches], np.int64),
-        "input_rows": rows,
-        "duration_seconds": seconds,
-        "rows_per_second": rows / seconds,
-        "backlog_rows": backlog_at_start - rows.cumsum(),
-    }
-    return job.spark.createDataFrame(pa.table(report))
+def batch_progress(spark: SparkSession, progress: str, backlog_at_start: int) -> DataFrame:
+    """One row per batch recorded in `progress`: its rows, its duration, and the backlog it left."""
+    files.make_folder(spark, progress)
+    recorded = spark.read.schema("batchId bigint, numInputRows bigint, batchDuration bigint")
+    batches = recorded.json(progress, pathGlobFilter="*.json").selectExpr(
+        "batchId AS batch_id",
+        "numInputRows AS input_rows",
+        "greatest(batchDuration, 1) / 1000 AS duration_seconds",
+        "input_rows / duration_seconds AS rows_per_second",
+    )
+    counted = with_preceding(
+        batches,
+        by=[],
+        order=["batch_id"],
+        block=integer_block("batch_id"),
+        read=sum_of("input_rows"),
+    )
+    backlog = backlog_at_start - F.col("read") - F.col("input_rows")
+    return counted.select(*batches.columns, backlog.alias("backlog_rows")).orderBy("batch_id")
 
 
 def _batch_in_progress(query: StreamingQuery) -> str | None:

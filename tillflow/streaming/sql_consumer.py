@@ -12,6 +12,7 @@ from tillflow.schema import RECORD
 from tillflow.sources.topics import Topic
 from tillflow.streaming.enriching import default_quarantine
 from tillflow.streaming.job import StreamingJob, parquet_output, restore_savepoint, start_job
+from tillflow.streaming.positions import ConsumerGroup, PositionRecorder
 
 CHECKPOINT_INTERVAL_SECONDS = 5
 SOURCE_VIEW = "topic_lines"
@@ -59,6 +60,8 @@ def start_sql_consumer(
     savepoint: str | None = None,
     quarantine: str | None = None,
     strict: bool = False,
+    group: ConsumerGroup | None = None,
+    progress: str | None = None,
     interval: float | None = CHECKPOINT_INTERVAL_SECONDS,
     name: str = "land_lines",
 ) -> StreamingJob:
@@ -66,7 +69,8 @@ def start_sql_consumer(
 
     `delay` is the wait per row in seconds. `table` also declares the output in the catalog. With
     `savepoint`, the job resumes from there and `checkpoint` must be new. Malformed messages go to
-    `quarantine`, by default `<output>_quarantine`, or with `strict` fail the job.
+    `quarantine`, by default `<output>_quarantine`, or with `strict` fail the job. After each batch,
+    its positions are stored for `group`, and its figures in the folder `progress`.
     """
     register_delay_function(spark)
     register_source(spark, topic, statement.source, strict=strict)
@@ -79,4 +83,12 @@ def start_sql_consumer(
         outputs.append(parquet_output("quarantine", malformed, quarantine))
     if savepoint:
         restore_savepoint(spark, savepoint, checkpoint)
-    return start_job(spark, outputs, name=name, checkpoint=checkpoint, interval=interval)
+    return start_job(
+        spark,
+        outputs,
+        name=name,
+        checkpoint=checkpoint,
+        interval=interval,
+        progress=progress,
+        after_batch=group and PositionRecorder(spark, group, topic, f"{checkpoint}/lines"),
+    )
