@@ -2,17 +2,21 @@
 
 import threading
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.comparing import rows
+from tests.comparing import assert_same, rows, run_sql
 from tests.samples import HEADER, frame, line, payload
+from tillflow.ingest import producer
 from tillflow.ingest.messages import decoded_lines
 from tillflow.ingest.producer import BadExportError, Pace, publish_csv, publish_exports
+from tillflow.plans.ingest.queries import producer_stop_and_resume
 from tillflow.schema import EXPORT_FILE, MESSAGE
 from tillflow.sources.exports import export_rows
-from tillflow.sources.topics import FolderTopic, KafkaTopic, from_kafka
+from tillflow.sources.topics import FolderTopic, KafkaTopic, from_kafka, to_kafka
 
 
 def export(*quantities: object) -> bytes:
@@ -73,20 +77,75 @@ def test_strict_publishing_sends_nothing_if_anything_is_wrong(spark, topic, cont
     assert not Path(topic.path).exists()
 
 
-def test_a_paced_replay_goes_chunk_by_chunk_in_file_order(spark, topic):
-    pauses, counts = [], []
+class Clock(threading.Event):
+    """A stop request that never comes, and a time that passes only when it is told to."""
 
-    class NeverStop(threading.Event):
-        def wait(self, timeout=None):
-            pauses.append(timeout)
+    now = 0.0
+
+    def monotonic(self) -> float:
+        return self.now
+
+    def wait(self, timeout=None):
+        self.now += timeout
+
+
+@pytest.mark.parametrize(
+    ("seconds_per_write", "deliveries"),
+    [(1, {0: 1, 60: 3, 120: 4, 180: 6, 240: 7}), (130, {0: 1, 130: 4, 260: 7})],
+)
+def test_a_replay_keeps_pace_and_order(spark, topic, monkeypatch, seconds_per_write, deliveries):
+    clock, counts = Clock(), {}
+    monkeypatch.setattr(producer, "time", clock)
+
+    def note(sent: int) -> None:
+        counts[clock.now] = sent
+        clock.wait(seconds_per_write)
 
     given = rows_of(spark, {7: export(5, 6, 7), 2: export(1, "?", 2, 3, 4)})
-    publish_exports(given, topic, pace=Pace(2, 60), stop=NeverStop(), on_progress=counts.append)
-    assert counts == [1, 3, 4, 6, 7]
-    assert pauses == [0, 60, 60, 60, 60]
+    publish_exports(given, topic, pace=Pace(2, 60), stop=clock, on_progress=note)
+    assert counts == deliveries
     assert quantities_in_order(spark, topic) == [1, 2, 3, 4, 5, 6, 7]
 
 
+@pytest.mark.parametrize("rows_per_write", [producer.MAX_ROWS_PER_WRITE, 7000])
+def test_a_long_invoice_keeps_its_order_at_full_speed(spark, topic, monkeypatch, rows_per_write):
+    monkeypatch.setattr(producer, "MAX_ROWS_PER_WRITE", rows_per_write)
+    given = rows_of(spark, {2**62: export(20_000), -5: export(*range(20_000))})
+    assert publish_exports(given, topic, pace=producer.FULL_SPEED).sent == 20_001
+    assert quantities_in_order(spark, topic) == list(range(20_001))
+
+
+def test_a_run_at_full_speed_is_stopped_and_resumed(spark, tmp_path, topic):
+    (tmp_path / "a.csv").write_bytes(export("many", *range(1200)))
+    stop, counts = threading.Event(), []
+    path, checkpoint = f"{tmp_path}/a.csv", f"{tmp_path}/sent"
+    run = partial(publish_csv, spark, path, topic, delay=0, checkpoint=checkpoint)
+    assert run(stop=stop, on_progress=lambda _: stop.set()) == 499
+    assert (run(on_progress=counts.append), counts, run()) == (701, [500, 701], 0)
+    assert quantities_in_order(spark, topic) == list(range(1200))
+    assert spark.read.parquet(topic.default_quarantine(spark)).count() == 1
+    with pytest.raises(BadExportError, match="another chunk size"):
+        run(batch_size=100)
+
+
+def test_a_resumed_replay_of_plain_files_keeps_each_invoice_in_order(spark, awkward_dir):
+    sent = producer_stop_and_resume(spark, awkward_dir)
+    statement = """
+        SELECT row_number() OVER (PARTITION BY invoice_no ORDER BY file_id, row_no) AS key_position,
+            ${fields}
+        FROM ${file_rows} WHERE accepted
+    """
+    assert_same(sent.drop("partition_id", "msg_offset", "run_no"), run_sql(awkward_dir, statement))
+    assert set(rows(sent.select("run_no"))) == {(1,), (2,)}
+
+
+def test_kafka_gets_the_messages_of_a_key_from_one_task_in_order(spark):
+    messages = spark.range(99, -1, -1, 4).selectExpr("id % 2 AS msg_key", "id AS msg_value", "id")
+    sent = to_kafka(messages, F.col("id")).withColumn("task", F.spark_partition_id()).collect()
+    assert [row.value for row in sent if row.key] == list(range(1, 100, 2))
+    assert len({row.task for row in sent if row.key}) == 1
+
+
 def test_a_stop_request_delivers_what_was_taken(spark, topic):
     stop, pace = threading.Event(), Pace(2, 60, chunks_per_release=2)
     given = rows_of(spark, {1: export(*range(9))})

@@ -32,6 +32,7 @@ from tillflow.streaming.flows import VerificationError
 from tillflow.streaming.job import UNTIL_CAUGHT_UP, CheckpointMismatchError, StreamingJob
 from tillflow.streaming.lateness import LateLines
 from tillflow.streaming.live_table import REFRESH_INTERVAL_SECONDS
+from tillflow.streaming.positions import ConsumerGroup
 from tillflow.streaming.prices import LatestPrices
 from tillflow.streaming.resends import FirstSends
 from tillflow.streaming.returns import CheckedReturns
@@ -91,8 +92,10 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
             _topic(args),
             batch_size=args.batch_size,
             delay=args.delay,
+            chunks_per_release=args.chunks_per_release,
             quarantine=args.quarantine,
             strict=args.strict,
+            checkpoint=args.checkpoint,
             stop=stop,
         )
     print(sent)
@@ -108,6 +111,7 @@ def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
         quarantine=args.quarantine,
         strict=args.strict,
         keep_position=args.keep_position,
+        group=_group(args),
         interval=args.interval,
     )
     _follow(job)
@@ -137,6 +141,8 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
         savepoint=args.from_savepoint,
         quarantine=args.quarantine,
         strict=args.strict,
+        group=_group(args),
+        progress=args.progress,
         interval=args.interval,
     )
     _follow(job)
@@ -171,8 +177,11 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables, and show or store its result."""
+    query = QUERIES[args.name]
+    if args.keep and "output" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} stores no table or model to keep")
     with scratch_scope(spark):
-        result = QUERIES[args.name](spark, args.data_dir)
+        result = query(spark, args.data_dir, **({"output": args.keep} if args.keep else {}))
         if args.output:
             result.write.parquet(args.output)
         else:
@@ -191,6 +200,10 @@ def _topic(args: argparse.Namespace) -> Topic:
     return FolderTopic(args.topic, max_files_per_batch=args.batch_limit)
 
 
+def _group(args: argparse.Namespace) -> ConsumerGroup | None:
+    return args.positions and ConsumerGroup(args.group_id or args.command, args.positions)
+
+
 def _follow(job: StreamingJob) -> None:
     """Wait until the job ends or is asked to stop."""
     with _stop_requests() as stop:
@@ -228,9 +241,12 @@ def _parser() -> argparse.ArgumentParser:
     add("csv_path", help="a Latin-1 CSV file, a folder of them or a pattern")
     add("--batch-size", type=int, default=DEFAULT_PACE.chunk_rows, help="rows per chunk")
     add("--delay", type=float, default=DEFAULT_PACE.pause_seconds, help="seconds between chunks")
+    add("--chunks-per-release", type=int, default=1, help="chunks that fall due after each delay")
+    add("--checkpoint", help="where to record progress, so that a stopped run can be resumed")
 
     add = command(_enrich, topic, _stream_options(COMMIT_INTERVAL_SECONDS), faults)
     add("--keep-position", action="store_true", help="also store partition and offset")
+    add("--positions", help="the table in which to store the group's read positions")
 
     add = command(_route, topic, _stream_options(COMMIT_INTERVAL_SECONDS))
     add("--dead-letters", required=True, help="the Parquet folder for the other messages")
@@ -241,6 +257,8 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_land, topic, _stream_options(CHECKPOINT_INTERVAL_SECONDS), faults)
     add("--delay", type=float, default=0.0, help="seconds to wait per row")
     add("--table", help="also declare the output in the catalog under this name")
+    add("--positions", help="the table in which to store the group's read positions")
+    add("--progress", help="the folder in which to record every batch")
     add("--savepoint", help="on stopping, keep a savepoint at this new path")
     add("--from-savepoint", help="resume from this savepoint; the checkpoint must be new")
 
@@ -263,6 +281,7 @@ def _parser() -> argparse.ArgumentParser:
     add("name", choices=QUERIES, metavar="name", help="one of those that `list` prints")
     add("data_dir", help="the folder that holds the tables")
     add("--output", help="store the result in this new Parquet folder")
+    add("--keep", help="keep the table or model that the query stores at this new path")
 
     command(_list)
     return parser

@@ -1,15 +1,21 @@
 """From exports to records to messages, and back."""
 
 import logging
+import threading
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.ingest import messages, producer, records
+from tillflow.operators.running import integer_block, row_count, with_preceding
 from tillflow.operators.staging import materialize, scratch_path
 from tillflow.plans.inputs import landed_lines, new_topic, stored_export_rows, stored_topic
 from tillflow.schema import FIELDS, POSITION
-from tillflow.sources.exports import export_rows, report_refused
+from tillflow.sources import files
+from tillflow.sources.exports import export_rows, report_refused, unpack_exports
 from tillflow.sources.tables import read_table
+from tillflow.sources.topics import FolderTopic
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +62,36 @@ def replay_csv_paced(
         pace=pace,
         quarantine=scratch_path(spark, "bad-rows"),
     )
-    return producer.chunk_schedule(delivery.rows, pace.chunk_rows).drop("chunks_before")
+    return producer.chunk_schedule(delivery.rows, pace.chunk_rows)
+
+
+def producer_stop_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the exports from plain files, stop after the first messages, and resume.
+
+    Returns the decoded topic, with each message's run and its position among those of its invoice.
+    """
+    folder, stop = scratch_path(spark, "producer"), threading.Event()
+    exports, topic = f"{folder}/exports", FolderTopic(f"{folder}/topic")
+    unpack_exports(read_table(spark, data_dir, "csv_files"), exports)
+    run = partial(producer.publish_csv, spark, exports, topic, delay=0, checkpoint=f"{folder}/sent")
+    run(stop=stop, on_progress=lambda sent: stop.set() if sent else None)
+    second_run = F.col("msg_offset") >= topic.end_offset(spark)
+    run()
+
+    files.make_folder(spark, topic.path)
+    numbered = with_preceding(
+        topic.read(spark),
+        by=["msg_key"],
+        order=["msg_offset"],
+        block=integer_block("msg_offset"),
+        earlier=row_count(),
+    )
+    return messages.decoded_lines(numbered).select(
+        *POSITION,
+        F.when(second_run, 2).otherwise(1).alias("run_no"),
+        (F.col("earlier") + 1).alias("key_position"),
+        *FIELDS,
+    )
 
 
 def encode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,6 +70,15 @@ def export_rows(exports: DataFrame) -> DataFrame:
     return _cells(rows.repartition("file_id", F.expr(f"row_no DIV {_ROWS_PER_BLOCK}")))
 
 
+def unpack_exports(exports: DataFrame, folder: str) -> None:
+    """Write a table of files as plain files, whose names sort by id. Each ends in a line feed."""
+    name = F.lpad(F.hex(F.col("file_id").bitwiseXOR(-(1 << 63))), 16, "0")
+    length = F.length("file_bytes") - F.expr("int(endswith(file_bytes, X'0A'))")
+    content = F.substring("file_bytes", 1, length).cast("string")
+    named = exports.select(F.concat(F.lit("x"), name).alias("file"), content)
+    named.write.partitionBy("file").text(folder)
+
+
 def stream_exports(
     spark: SparkSession, folder: str, *, max_files_per_batch: int = 10_000
 ) -> DataFrame:
