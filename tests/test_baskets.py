@@ -7,11 +7,15 @@ from random import Random
 import pytest
 
 from tests.comparing import data_dir, rows, run_sql
+from tests.plans import largest_task_share, plan_text
 from tests.samples import frame, line
 from tillflow.baskets.contents import Baskets
-from tillflow.baskets.cooccurrence import product_links
+from tillflow.baskets.cooccurrence import basket_pairs, product_links
 from tillflow.baskets.frequent_sets import frequent_sets
 from tillflow.baskets.similarity import similar_baskets
+from tillflow.operators import graph
+from tillflow.operators.lookup import LookupTable
+from tillflow.operators.staging import materialize
 from tillflow.plans.baskets.queries import approx_similar_baskets
 
 
@@ -40,11 +44,6 @@ def links_by_brute_force(min_together: int) -> list[tuple]:
     return sorted((*pair, count) for pair, count in counts.items() if count >= min_together)
 
 
-def strongest(links: list[tuple], count: int) -> dict[str, list[tuple]]:
-    ranked = sorted(links, key=lambda link: (-link[2], link[1]))
-    return {code: [link for link in ranked if link[0] == code][:count] for code, *_ in links}
-
-
 def similar_by_brute_force(contents: dict[str, set[str]]) -> set[tuple]:
     large = sorted(no for no, codes in contents.items() if len(codes) >= 5)
     overlaps = (
@@ -62,17 +61,33 @@ def assert_nearly_all_found(found: list[tuple], expected: set[tuple]) -> None:
     assert all(jaccard < 1 for *_, jaccard in missed)
 
 
-@pytest.mark.parametrize(("min_together", "work_per_shard"), [(1, 10**6), (3, 400), (5, 400)])
-def test_links_are_counted_exactly(baskets, min_together, work_per_shard):
-    links = product_links(baskets, min_together, work_per_shard=work_per_shard)
+@pytest.mark.parametrize(("min_together", "pairs_per_task"), [(1, 10**6), (3, 400), (5, 400)])
+def test_links_are_counted_exactly(baskets, min_together, pairs_per_task):
+    links = product_links(baskets, min_together, pairs_per_task=pairs_per_task)
     assert rows(links) == links_by_brute_force(min_together)
 
 
-def test_asking_for_the_best_links_loses_none_of_them(baskets):
-    found = rows(product_links(baskets, 3, best=2, work_per_shard=900))
-    expected = links_by_brute_force(3)
-    assert set(found) < set(expected)
-    assert strongest(found, 2) == strongest(expected, 2)
+def test_no_task_dominates_the_pairs_of_five_giant_baskets(spark, nothing_is_small):
+    lines = [line(invoice_no=str(no), stock_code=str(n)) for no in range(5) for n in range(no, 300)]
+    giants = Baskets.of(frame(spark, lines), lines_per_slice=20)
+    ids = LookupTable(giants.product_counts().selectExpr("*", "int(stock_code) id"), "stock_code")
+    assert largest_task_share(basket_pairs(giants.slices, ids, pairs_per_task=10_000)) < 0.12
+
+
+def test_ranking_moves_only_scores_between_iterations(spark, nothing_is_small, monkeypatch):
+    plans = []
+
+    def noting_the_plan(scores, label):
+        plans.append(plan_text(scores))
+        return materialize(scores, label)
+
+    monkeypatch.setattr(graph, "materialize", noting_the_plan)
+    spokes = spark.range(1, 41).selectExpr("stack(2, 0L, id, id, 0L) AS (node, other)", "1 weight")
+    ranked = graph.pagerank(spokes, iterations=1, links_per_slice=4)
+    assert ranked.where("node = 0").first().score == pytest.approx((0.15 + 0.85 * 40) / 41)
+    above_the_links = plans[0].partition("InMemoryTableScan")[0]
+    assert "SortMergeJoin" in above_the_links
+    assert "Exchange" not in above_the_links.partition("SortMergeJoin")[2]
 
 
 @pytest.mark.parametrize("subsets_at_once", [0, 10**6])
@@ -90,8 +105,9 @@ def test_frequent_sets_of_every_size(baskets, subsets_at_once):
     assert max(len(codes) for codes, _ in expected) == 8
 
 
-def test_similar_baskets_in_small_tiles(baskets):
-    found = rows(similar_baskets(baskets, tile_size=2))
+@pytest.mark.parametrize("band_depth", [2, 6])
+def test_similar_baskets_in_small_tiles(baskets, band_depth):
+    found = rows(similar_baskets(baskets, tile_size=2, band_depth=band_depth))
     assert_nearly_all_found(found, similar_by_brute_force(CONTENTS))
 
 

@@ -1,148 +1,85 @@
 """How many baskets hold two products together: the basket matrix times its transpose.
 
-Joining baskets to themselves would shuffle a row for every pair in every basket. Instead, products
-are dealt out to shards of bounded work. A shard receives the baskets that hold its products, counts
-their companions in memory, and lets out only the counts that can matter.
+Products too rare to have a link are removed, the others are numbered, and equal baskets are merged.
+The pairs of a basket are then made tile by tile, one slice against another, inside the task that
+counts them. Only each task's counts are shuffled, as three numbers per pair.
 """
 
-import math
-import sys
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.baskets.contents import Baskets
 from tillflow.operators.lookup import LookupTable
+from tillflow.operators.staging import materialize_measured
 
-# Tasks carry the counting function with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-WORK_PER_SHARD = 4_000_000
+PAIRS_PER_TASK = 4_000_000
 
-_LINK = "stock_code string, other_code string, together bigint"
 _MAX_SET_ASIDE = 62
 
 
-class _Wanted(NamedTuple):
-    """The counts that can matter: `at_least`, and within `slack` of a product's `best` highest."""
-
-    at_least: int
-    best: int | None
-    slack: int
-
-
 def product_links(
-    baskets: Baskets,
-    min_together: int,
-    *,
-    best: int | None = None,
-    work_per_shard: int = WORK_PER_SHARD,
+    baskets: Baskets, min_together: int, *, pairs_per_task: int = PAIRS_PER_TASK
 ) -> DataFrame:
     """`stock_code`, `other_code` and `together` for products that share `min_together` baskets.
 
-    Counts are exact, and every link is listed in both directions. With `best`, links that are
-    certain not to be among that many strongest of their `stock_code` may be left out.
+    Counts are exact, and every link is listed in both directions.
 
     Counting a basket takes time quadratic in its size. But fewer than `min_together` baskets cannot
     make a link by themselves, so that many huge ones are set aside, and are only looked up for the
     links that the other baskets propose.
     """
     aside = baskets.largest_sliced(min(min_together - 1, _MAX_SET_ASIDE))
+    frequent = baskets.product_counts().where(F.col("baskets") >= min_together)
+    numbered = frequent.select("stock_code", F.monotonically_increasing_id().alias("id"))
+    ids = LookupTable(numbered, "stock_code")
     counted = baskets.slices.where(~F.col("invoice_no").isin(aside))
-    wanted = _Wanted(min_together - len(aside), best, slack=len(aside))
-    links = _count_in_shards(counted, wanted, work_per_shard)
+    counts = (
+        basket_pairs(counted, ids, pairs_per_task)
+        .groupBy("a", "b")
+        .agg(F.sum("baskets").alias("together"))
+        .where(F.col("together") >= min_together - len(aside))
+    )
+    codes = LookupTable(ids.rows, "id")
+    links = codes.join(codes.join(counts, id="a"), id="b", stock_code="other_code")
     if aside:
         links = _add_shared(links, baskets.items(), aside)
-    return links.where(F.col("together") >= min_together)
-
-
-def _count_in_shards(slices: DataFrame, wanted: _Wanted, work_per_shard: int) -> DataFrame:
-    """Exact counts for all wanted links, and for some others.
-
-    A product's work is the summed size of its baskets. One whose work would dominate a shard is
-    split by invoice over several, and its partial counts are added up afterwards.
-    """
-    basket_size = (F.size("products") * F.col("slice_count")).alias("basket_size")
-    items = slices.select("invoice_no", basket_size, F.explode("products").alias("stock_code"))
-    workloads = (
-        items.groupBy("stock_code")
-        .agg(F.count("*").alias("baskets"), F.sum("basket_size").alias("work"))
-        .where(F.col("baskets") >= wanted.at_least)
-        .withColumn("splits", F.ceil(2 * F.col("work") / work_per_shard))
+    ends = "stock_code, other_code"
+    both_ways = f"stack(2, {ends}, other_code, stock_code) AS ({ends})"
+    return links.where(F.col("together") >= min_together).selectExpr(both_ways, "together")
+
+
+def basket_pairs(slices: DataFrame, ids: LookupTable, pairs_per_task: int) -> DataFrame:
+    """The ids `a` and `b` of two products in the same `baskets`, evenly spread over tasks."""
+    items = slices.withColumn("stock_code", F.explode("products")).drop("products")
+    numbered, measured = materialize_measured(
+        ids.join(items)
+        .groupBy("invoice_no", "slice", "slice_count")
+        .agg(F.sort_array(F.collect_list("id")).alias("ids")),
+        "numbered-baskets",
+        pairs=F.expr("coalesce(sum(slice_count * size(ids) * size(ids)), 0) DIV 2"),
     )
-    products = LookupTable(workloads, "stock_code", work=F.sum("work"))
-    shards = max(1, math.ceil((products.measured["work"] or 0) / work_per_shard))
-
-    split = F.pmod(F.xxhash64("invoice_no"), "splits")
-    shard = F.pmod(F.xxhash64("stock_code", split), F.lit(shards)).alias("shard")
-    anchor = F.struct("stock_code", (F.col("splits") > 1).alias("is_split"))
-    anchors = (
-        products.join(items)
-        .groupBy("invoice_no", shard)
-        .agg(F.collect_list(anchor).alias("anchors"))
+    within = numbered.selectExpr("ids", "slice(ids, 1, 0) AS facing")
+    sliced = numbered.where("slice_count > 1").selectExpr(
+        "invoice_no", "ids", "slice", "explode(sequence(0, slice_count - 1)) AS other"
     )
-
-    def count(rows: pa.Table) -> pa.Table:
-        return _count_companions(rows, wanted)
-
-    return (
-        anchors.join(slices.hint("merge"), "invoice_no")
-        .select("shard", "anchors", "products")
-        .groupBy("shard")
-        .applyInArrow(count, _LINK)
-        .groupBy("stock_code", "other_code")
-        .agg(F.sum("together").alias("together"))
+    opposite = sliced.toDF("invoice_no", "facing", "other", "slice").hint("merge")
+    across = sliced.where("slice < other").join(opposite, ["invoice_no", "slice", "other"])
+
+    cores = slices.sparkSession.sparkContext.defaultParallelism
+    tiles = (
+        within.union(across.select("ids", "facing"))
+        .groupBy("ids", "facing")
+        .agg(F.count("*").alias("baskets"))
+        .repartition(max(cores, measured["pairs"] // pairs_per_task), F.xxhash64("ids", "facing"))
     )
-
-
-def _count_companions(shard: pa.Table, wanted: _Wanted) -> pa.Table:
-    """Count, for each anchor product of a shard, the products in the same rows."""
-    anchors, products = (shard[name].combine_chunks() for name in ("anchors", "products"))
-    anchor_codes, is_split = anchors.flatten().flatten()
-    codes = pa.concat_arrays([anchor_codes, products.flatten()]).dictionary_encode()
-    anchor_ids, product_ids = np.split(codes.indices.to_numpy(), [len(anchor_codes)])
-    width = len(codes.dictionary)
-
-    row = pc.list_parent_indices(anchors).to_numpy()
-    bounds = products.offsets.to_numpy() - products.offsets[0].as_py()
-    sizes = np.diff(bounds)[row]
-    companions = np.arange(sizes.sum()) + np.repeat(bounds[row] - (sizes.cumsum() - sizes), sizes)
-    cells = np.repeat(anchor_ids.astype(np.int64) * width, sizes) + product_ids[companions]
-    cells, together = np.unique(cells, return_counts=True)
-
-    anchor, other = np.divmod(cells, width)
-    needed = _lowest_wanted(anchor, together, width, wanted)
-    needed[anchor_ids[is_split.to_numpy(zero_copy_only=False)]] = 1
-    keep = (together >= needed[anchor]) & (anchor != other)
-    return pa.table(
-        {
-            "stock_code": codes.dictionary.take(anchor[keep]),
-            "other_code": codes.dictionary.take(other[keep]),
-            "together": together[keep],
-        }
+    partners = "explode(if(size(facing) = 0, slice(ids, pos + 2, size(ids)), facing)) AS partner"
+    return (
+        tiles.select("*", F.posexplode("ids"))
+        .selectExpr("col", "baskets", partners)
+        .selectExpr("least(col, partner) AS a", "greatest(col, partner) AS b", "baskets")
     )
 
 
-def _lowest_wanted(
-    anchor: np.ndarray, together: np.ndarray, products: int, wanted: _Wanted
-) -> np.ndarray:
-    """Per product, the lowest count that can matter. `anchor` is sorted."""
-    needed = np.full(products, wanted.at_least)
-    if wanted.best:
-        strong = together > wanted.at_least + wanted.slack
-        anchor, together = anchor[strong], together[strong]
-        ranked = together[np.lexsort((-together, anchor))]
-        # Rank 0 is the product's count with itself.
-        is_last = np.arange(len(anchor)) - np.searchsorted(anchor, anchor) == wanted.best
-        needed[anchor[is_last]] = ranked[is_last] - wanted.slack
-    return needed
-
-
 def _add_shared(links: DataFrame, items: DataFrame, invoices: list[str]) -> DataFrame:
     """Add to each link the listed baskets that hold both ends, kept as one bit per basket."""
     index = F.array_position(F.lit(invoices), F.col("invoice_no")).cast("int")

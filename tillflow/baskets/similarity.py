@@ -7,23 +7,30 @@ from pyspark.sql import functions as F
 
 from tillflow.baskets.contents import Baskets, slice_of
 from tillflow.operators.copies import content_fingerprint
-from tillflow.operators.lookup import LookupTable
+from tillflow.operators.lookup import LookupTable, salted_join
 from tillflow.operators.staging import materialize
 
 TILE_SIZE = 500
+BAND_DEPTH = 5
 
 _MISS_RATE_AT_THRESHOLD = 0.002
+_CANDIDATES_PER_SALT = 10_000
 
 
 def similar_baskets(
-    baskets: Baskets, min_jaccard: float = 0.8, min_products: int = 5, tile_size: int = TILE_SIZE
+    baskets: Baskets,
+    min_jaccard: float = 0.8,
+    min_products: int = 5,
+    tile_size: int = TILE_SIZE,
+    band_depth: int = BAND_DEPTH,
 ) -> DataFrame:
     """Pairs of invoices whose baskets reach `min_jaccard`, with their exact overlap.
 
     Identical baskets are searched as one and are always found. The others are proposed by MinHash
     bands and then compared exactly; a pair right at the threshold is missed about once in 500
     times, closer ones less often. Nothing is capped: large groups are cut into tiles of about
-    `tile_size` that different tasks handle.
+    `tile_size` that different tasks handle. Each further hash in a band, `band_depth`, makes chance
+    meetings about ten times rarer, and takes more bands for the same miss rate.
     """
     large_enough = baskets.slices.where(f"slice_count > 1 OR size(products) >= {min_products}")
     items = large_enough.withColumn("stock_code", F.explode("products"))
@@ -31,7 +38,7 @@ def similar_baskets(
     described = hashed.groupBy("invoice_no", "slice_count").agg(
         F.count("*").alias("size"),
         content_fingerprint("stock_code").alias("content"),
-        _band_keys(baskets.count, min_jaccard).alias("bands"),
+        _band_keys(band_depth, min_jaccard).alias("bands"),
     )
     invoices = materialize(described.where(F.col("size") >= min_products), "signatures")
     copies = invoices.groupBy("content", "size").agg(
@@ -54,13 +61,8 @@ def similar_baskets(
     return _for_each_copy(matches.where(F.col("jaccard") >= min_jaccard), members)
 
 
-def _band_keys(basket_count: int, min_jaccard: float) -> Column:
-    """Aggregate: a basket's key in each MinHash band.
-
-    A band takes one more hash for every tenfold growth in baskets, which keeps the chance meetings
-    per basket about level. The number of bands then follows from the accepted miss rate.
-    """
-    depth = max(5, math.ceil(math.log10(basket_count + 1)))
+def _band_keys(depth: int, min_jaccard: float) -> Column:
+    """Aggregate: a basket's key in as many MinHash bands as the accepted miss rate needs."""
     agreement = min(min_jaccard**depth, 1 - _MISS_RATE_AT_THRESHOLD)
     bands = math.ceil(math.log(_MISS_RATE_AT_THRESHOLD) / math.log1p(-agreement))
 
@@ -95,11 +97,11 @@ def _with_overlap(candidates: DataFrame, baskets: Baskets) -> DataFrame:
     of_a = slices.selectExpr("invoice_no AS basket_a", "products AS in_a")
     of_b = slices.selectExpr("invoice_no AS basket_b", "slice", "products AS in_b")
     facing = F.array_distinct(F.transform("in_a", lambda code: slice_of(code, "b.slice_count")))
+    pairs = candidates.selectExpr("*", "a.basket AS basket_a", "b.basket AS basket_b")
+    with_a = salted_join(pairs, of_a, ["basket_a"], "inner", _CANDIDATES_PER_SALT)
+    with_a = materialize(with_a.withColumn("slice", F.explode(facing)), "facing-slices")
     return (
-        candidates.selectExpr("*", "a.basket AS basket_a", "b.basket AS basket_b")
-        .join(of_a.hint("merge"), "basket_a")
-        .withColumn("slice", F.explode(facing))
-        .join(of_b.hint("merge"), ["basket_b", "slice"])
+        salted_join(with_a, of_b, ["basket_b", "slice"], "inner", _CANDIDATES_PER_SALT)
         .groupBy("a", "b")
         .agg(F.sum(F.size(F.array_intersect("in_a", "in_b"))).alias("shared_products"))
     )

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillflow.operators.lookup import LookupTable
 from tillflow.operators.staging import cached, materialize, materialize_measured
 
-_LINKS_PER_SLICE = 4096
 _LINKS_PER_TASK = 400_000
 _ITERATIONS_PER_STORED_TABLE = 5
 
@@ -41,35 +40,45 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return settled.rows.withColumnRenamed("root", "component")
 
 
-def pagerank(edges: DataFrame, *, iterations: int, damping: float = 0.85) -> DataFrame:
+def pagerank(
+    edges: DataFrame, *, iterations: int, damping: float = 0.85, links_per_slice: int = 4096
+) -> DataFrame:
     """`node`, `degree` and weighted PageRank `score`, after `iterations` from a uniform start.
 
     `edges` (`node`, `other`, `weight`) lists every link in both directions. Links are packed into
-    slices of bounded length, so an iteration joins slices rather than links, and a hub's links are
-    shared among tasks.
+    slices of bounded length and partitioned once. An iteration moves only the scores, a copy to
+    each of a node's slices, so a hub's links stay shared among tasks.
     """
     edges, size = materialize_measured(edges, "links", links=F.count("*"))
     totals = edges.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("total"))
-    nodes = LookupTable(totals.withColumn("id", F.monotonically_increasing_id()), "node")
-    share = (F.col("weight") / F.col("total")).alias("share")
-    from_ids = nodes.join(edges).select(F.col("id").alias("source"), "other", share, "degree")
-    links = nodes.join(from_ids, node="other", degree="other_degree")
+    identity = {
+        "id": F.monotonically_increasing_id(),
+        "slices": F.ceil(F.col("degree") / links_per_slice),
+    }
+    nodes = LookupTable(totals.withColumns(identity), "node")
+    from_ids = nodes.join(edges).selectExpr(
+        "id AS source", "pmod(hash(other), slices) AS slice", "other", "weight / total AS share"
+    )
+    # With fewer partitions than its default, Spark would shuffle the links to match the scores.
+    usual = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = (
-        links.withColumn("slice", F.pmod(F.hash("id"), F.ceil(F.col("degree") / _LINKS_PER_SLICE)))
-        .repartition(size["links"] // _LINKS_PER_TASK + 1, "source", "slice")
+        nodes.join(from_ids, node="other")
+        .repartition(max(usual, size["links"] // _LINKS_PER_TASK), "source", "slice")
         .groupBy("source", "slice")
-        .agg(F.collect_list(F.struct("id", "share")).alias("links"))
+        .agg(F.collect_list(F.struct("id", "slices", "share")).alias("links"))
     )
 
     even_share = 1 / max(nodes.row_count, 1)
-    scores = nodes.rows.select("id", F.lit(even_share).alias("score"))
+    scores = nodes.rows.select("id", "slices", F.lit(even_share).alias("score"))
     received = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
     with cached(slices):
+        # Spark knows how a cached table is partitioned only once it is filled.
+        slices.count()
         for done in range(1, iterations + 1):
-            senders = scores.withColumnRenamed("id", "source")
-            passed = slices.join(senders.hint(nodes.join_strategy), "source")
+            sent = scores.selectExpr("id source", "explode(sequence(0, slices - 1)) slice", "score")
+            passed = slices.join(sent.hint(nodes.join_strategy), ["source", "slice"])
             passed = passed.select(F.inline("links"), "score")
-            scores = passed.groupBy("id").agg(received.alias("score"))
+            scores = passed.groupBy("id", "slices").agg(received.alias("score"))
             if done % _ITERATIONS_PER_STORED_TABLE == 0 or done == iterations:
                 scores = materialize(scores, "scores")
     return nodes.rows.join(scores, "id").select("node", "degree", "score")
