@@ -1,15 +1,20 @@
 """Models beat simple baselines on lines that they never saw, and cope with next to no data."""
 
+from datetime import timedelta
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same, data_dir, rows, run_sql
 from tests.samples import columns, line, write_tables
-from tillflow.models.anomalies import ShapeModel
+from tillflow.models import purchases
+from tillflow.models.anomalies import ShapeModel, invoice_shapes
 from tillflow.models.categories import UNCATEGORISED, CategoryModel
+from tillflow.models.forecast import forecast_orders
 from tillflow.models.recommender import Recommender
 from tillflow.models.segments import MEASURES, SegmentModel
+from tillflow.plans.inputs import landed_lines
 from tillflow.plans.models import queries
 from tillflow.sources.tables import table_path
 
@@ -31,6 +36,10 @@ def cut_off(shop: str, day: object, folder) -> str:
     return str(folder)
 
 
+def current_customers(spark, shop: str):
+    return purchases.Snapshots.at(landed_lines(spark, shop), queries.TRAINING_CUTOFF).current
+
+
 def root_mean_square(errors) -> float:
     return float(np.sqrt(np.mean(np.square(errors))))
 
@@ -40,7 +49,15 @@ def area_under_roc(scores, outcomes) -> float:
 
 
 def test_segments_are_tighter_than_fifths_by_spend(spark, shop):
-    customers = queries.customer_segments(spark, shop).toPandas().sort_values("spend")
+    result = queries.customer_segments(spark, shop)
+    statement = """
+        SELECT customer_id, min(age) AS recency_days, count(DISTINCT age) AS purchase_days,
+            sum(amount) AS spend
+        FROM (SELECT *, DATE '2024-04-01' - invoice_time::DATE AS age FROM ${customer_sales})
+        WHERE age > 0 GROUP BY customer_id
+    """
+    assert np.allclose(rows(result.drop("segment")), rows(run_sql(shop, statement)), rtol=1e-12)
+    customers = result.toPandas().sort_values("spend")
     logs = np.log1p(customers[list(MEASURES)].astype(float))
     points = (logs - logs.mean()) / logs.std(ddof=0)
 
@@ -104,22 +121,40 @@ def test_products_tried_in_blocks_give_the_exact_best(spark):
         for rank, product in enumerate(np.argsort(-row)[:3], 1)
         if np.isfinite(row[product])
     ]
-    assert rows(model.recommend(bought, count=3, products_per_pass=8).drop("score")) == expected
+    assert rows(model.recommend(bought, count=3, products_per_block=8).drop("score")) == expected
 
 
 def test_repeat_purchases_are_predicted_from_the_past_alone(spark, shop, tmp_path):
-    result = queries.predict_repeat_purchase(spark, shop)
+    result = queries.predict_repeat_purchase(spark, shop, output=f"{tmp_path}/model")
+    statement = """
+        SELECT customer_id, min(age) FILTER (age > 0), count(DISTINCT age) FILTER (age > 0),
+            bool_or(age BETWEEN -89 AND 0)
+        FROM (SELECT *, DATE '2024-01-01' - invoice_time::DATE AS age FROM ${customer_sales})
+        GROUP BY customer_id HAVING max(age) > 0
+    """
+    assert rows(result.drop("probability")) == rows(run_sql(shop, statement))
+    reloaded = purchases.RepeatPurchaseModel.load(spark, f"{tmp_path}/model")
+    assert_same(reloaded.predict(current_customers(spark, shop)).select(result.columns), result)
+
     found = {name: column.to_numpy() for name, column in result.toPandas().items()}
     outcomes, probability = found["bought_again"], found["probability"]
     assert area_under_roc(probability, outcomes) > area_under_roc(-found["recency_days"], outcomes)
     assert root_mean_square(probability - outcomes) < outcomes.std()
+    measured = {
+        "squared_error": root_mean_square(probability - outcomes) ** 2,
+        "constant_squared_error": outcomes.var(),
+        "area_under_roc": area_under_roc(probability, outcomes),
+    }
+    assert purchases.repeat_purchase_quality(result) == pytest.approx(measured, rel=1e-3)
 
     blind = queries.predict_repeat_purchase(spark, cut_off(shop, queries.TRAINING_CUTOFF, tmp_path))
     assert_same(blind.drop("bought_again"), result.drop("bought_again"))
 
 
 def test_spend_is_predicted_from_the_past_alone(spark, shop, tmp_path):
-    result = queries.predict_customer_spend(spark, shop)
+    result = queries.predict_customer_spend(spark, shop, output=f"{tmp_path}/model")
+    reloaded = purchases.SpendModel.load(spark, f"{tmp_path}/model")
+    assert_same(reloaded.predict(current_customers(spark, shop)).select(result.columns), result)
     statement = """
         SELECT customer_id,
             coalesce(sum(amount) FILTER (age BETWEEN 1 AND 90), 0) AS previous_spend,
@@ -132,6 +167,7 @@ def test_spend_is_predicted_from_the_past_alone(spark, shop, tmp_path):
     error = root_mean_square(logs.predicted_spend - logs.actual_spend)
     assert error < root_mean_square(logs.previous_spend - logs.actual_spend)
     assert error < logs.actual_spend.std(ddof=0)
+    assert purchases.spend_errors(result)["model"] == pytest.approx(error)
 
     blind = queries.predict_customer_spend(spark, cut_off(shop, queries.TRAINING_CUTOFF, tmp_path))
     assert_same(blind.drop("actual_spend"), result.drop("actual_spend"))
@@ -158,6 +194,28 @@ def test_the_forecast_beats_repeating_the_last_week(spark, shop, tmp_path):
     assert_same(blind.drop("actual_orders"), result.drop("actual_orders"))
 
 
+def test_orders_of_years_ago_still_shape_the_week(spark):
+    cutoff = queries.FORECAST_CUTOFF
+    days = [cutoff - timedelta(weeks=150, days=1), cutoff - timedelta(days=3)]
+    orders = columns(spark, country=["Chad"] * 2, day=days, orders=[1000, 1])
+    busiest = forecast_orders(orders, cutoff, weeks=1).orderBy("forecast_orders").tail(1)[0]
+    assert busiest.forecast_day.weekday() == days[0].weekday()
+
+
+def test_a_saved_shape_model_gives_the_same_scores(spark, tmp_path):
+    shop, path = data_dir("sf0.001"), f"{tmp_path}/model"
+    scored = queries.invoice_anomaly_scores(spark, shop, output=path)
+    invoices = invoice_shapes(landed_lines(spark, shop))
+    assert_same(ShapeModel.load(spark, path).score(invoices), scored)
+
+
+def test_many_categories_can_be_learned_however_small(spark):
+    kinds = [a + b for a in "bcdfghjklm" for b in "aeiouyzx"]
+    products = columns(spark, description=kinds * 2 + ["towel"] * 2000)
+    assigned = CategoryModel.fit(products, categories=len(kinds) + 1).assign(products)
+    assert assigned.where("category_name = description").distinct().count() > 70
+
+
 def test_invoices_that_vary_in_one_way_only_get_no_score(spark):
     invoices = columns(spark, line_count=[1, 2, 5, 9], units=[2, 4, 10, 18], sales_amount=[3.0] * 4)
     scored = ShapeModel.fit(invoices).score(invoices)

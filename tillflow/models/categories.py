@@ -1,19 +1,18 @@
 """Product categories learned from descriptions, since the record has no category field."""
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, RegexTokenizer
+from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, Normalizer, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNCATEGORISED = "uncategorised"
+DEFAULT_CATEGORIES = 50
 
-_VOCABULARY = 1 << 14
-_MAX_CATEGORIES = 64
+_ALL_WORDS = 2**31 - 1
 _LABEL_WORDS = 3
 
 
@@ -27,38 +26,33 @@ class CategoryModel:
     def fit(
         cls,
         products: DataFrame,
-        categories: int | None = None,
-        min_word_share: float = 0.004,
+        categories: int = DEFAULT_CATEGORIES,
         seed: int = 0,
     ) -> "CategoryModel":
-        """Learn from one `description` per product, by default more categories for more products.
+        """Learn up to `categories` from one `description` per product.
 
-        Words on less than `min_word_share` of the products, such as model names and typing errors,
-        cannot define a category and are ignored.
+        Every word that two products share takes part. Its weight is its inverse document frequency
+        times the log of its products, so that model names and typing errors count for little.
         """
         tokenizer = RegexTokenizer(
             inputCol="description", outputCol="words", pattern=r"[\p{L}\p{M}]{2,}", gaps=False
         )
         words = tokenizer.transform(products.where(F.col("description").isNotNull()))
-        described = words.count()
         counter = CountVectorizer(
-            inputCol="words",
-            outputCol="counts",
-            binary=True,
-            vocabSize=_VOCABULARY,
-            minDF=max(2, math.ceil(min_word_share * described)),
+            inputCol="words", outputCol="counts", binary=True, vocabSize=_ALL_WORDS, minDF=2
         ).fit(words)
         if not counter.vocabulary:
             return cls(None)
 
         counts = counter.transform(words)
-        weights = IDF(inputCol="counts", outputCol="weighted").fit(counts)
-        if not weights.idf.numNonzeros():
+        rarity = IDF(inputCol="counts", outputCol="weighted").fit(counts)
+        if not rarity.idf.numNonzeros():
             return cls(None)
+        scaling = rarity.idf.toArray() * np.log(rarity.docFreq)
+        weights = ElementwiseProduct(scalingVec=scaling, inputCol="counts", outputCol="weighted")
         normalizer = Normalizer(inputCol="weighted", outputCol="features")
         vectors = normalizer.transform(weights.transform(counts)).select("features")
-        k = categories or min(max(2, math.isqrt(described)), _MAX_CATEGORIES)
-        clusters = KMeans(k=k, seed=seed).fit(vectors)
+        clusters = KMeans(k=categories, seed=seed).fit(vectors)
         return cls(PipelineModel([tokenizer, counter, weights, normalizer, clusters]))
 
     def assign(self, products: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ log = logging.getLogger(__name__)
 
 DECAYS = (0.3, 0.5, 0.7, 0.8, 0.9, 0.95)
 
-_PROFILE_WEEKS = 52
+# Each week counts this much of the one after it towards the weekday shares.
+_PROFILE_DECAY = 0.98
 _PROFILE_PRIOR_ORDERS = 500
 _WEEKDAYS = range(7)
 
@@ -88,8 +89,8 @@ def _weekly_level(cutoff: date, decay: float) -> Column:
 
 
 def _orders_by_weekday(cutoff: date) -> Column:
-    recent = _weeks_before(cutoff) < _PROFILE_WEEKS
-    on_days = (F.when(recent & (F.weekday("day") == day), F.col("orders")) for day in _WEEKDAYS)
+    weighted = F.col("orders") * F.pow(F.lit(_PROFILE_DECAY), _weeks_before(cutoff))
+    on_days = (F.when(F.weekday("day") == day, weighted) for day in _WEEKDAYS)
     return F.array(*(F.sum(orders.otherwise(0)) for orders in on_days))
 
 

@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillflow.functions.clock import day_of
 from tillflow.functions.lines import is_known
@@ -29,11 +30,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 log = logging.getLogger(__name__)
 
-PRODUCTS_PER_PASS = 8192
+PRODUCTS_PER_BLOCK = 8192
 
-_PICK = "customer_id bigint, stock_code string, score double"
+_PICK = pa.schema({"customer_id": pa.int64(), "stock_code": pa.string(), "score": pa.float64()})
 _PURCHASES_PER_BLOCK = 2_000_000
 _CUSTOMERS_PER_PRODUCT_MATRIX = 512
+_CUSTOMERS_PER_TILE = 50_000
 
 
 def purchase_history(lines: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -99,37 +101,24 @@ class Recommender:
         return cls(*(spark.read.parquet(f"{path}/{side}") for side in ("customers", "products")))
 
     def recommend(
-        self, bought: DataFrame, count: int = 10, products_per_pass: int = PRODUCTS_PER_PASS
+        self, bought: DataFrame, count: int = 10, products_per_block: int = PRODUCTS_PER_BLOCK
     ) -> DataFrame:
         """Each customer's `count` best products not in `bought`, exactly, by `pick_rank`.
 
-        Customers are not scored against the whole catalogue. Products are tried in blocks of
-        bounded size, longest factors first. No later product can score more than the two lengths
-        multiplied, so a customer whose picks beat that bound is finished (as in Teflioudi et al.,
-        2015), and only the others go on to the next block.
+        Customers are not scored against the whole catalogue. Products form blocks of bounded size,
+        longest factors first, and everyone is scored against the first block. No product can score
+        more than the two lengths multiplied (as in Teflioudi et al., 2015), so one join then brings
+        each customer together with just the blocks that could still beat their picks.
         """
-        waiting, picks = self.customers, None
-        untried = self.products.withColumn("length", _length("factors"))
-        longest_first = F.struct(-F.col("length"), "stock_code")
-        while True:
-            block = untried.orderBy(longest_first).take(products_per_pass + 1)
-            found = _best_in_block(waiting, block[:products_per_pass], bought, count)
-            picks = top_per_group(
-                found if picks is None else found.unionByName(picks.drop("pick_rank")),
-                by=["customer_id"],
-                order=[F.desc("score"), "stock_code"],
-                count=count,
-                rank="pick_rank",
-            )
-            picks = materialize(picks, "picks")
-            if len(block) <= products_per_pass:
-                break
-            left = LookupTable(_unfinished(waiting, picks, count, block[-1].length), "customer_id")
-            if not left.row_count:
-                break
-            waiting, bought = left.rows, materialize(left.join(bought, "left_semi"), "bought")
-            next_product = F.struct(F.lit(-block[-1].length), F.lit(block[-1].stock_code))
-            untried = untried.where(longest_first >= next_product)
+        products = self.products.withColumn("length", _length("factors"))
+        longest = products.orderBy(_longest_first()).take(products_per_block + 1)
+        found = _best_in_block(self.customers, longest[:products_per_block], bought, count)
+        picks = _best(found, count)
+        if len(longest) > products_per_block:
+            waiting = _with_needed_length(self.customers, picks, count)
+            waiting = waiting.where(F.col("needed") < longest[-1].length)
+            more = _best_in_later_blocks(waiting, products, bought, count, products_per_block)
+            picks = _best(more.unionByName(picks.drop("pick_rank")), count)
         return picks.select("customer_id", "pick_rank", "stock_code", "score")
 
 
@@ -153,11 +142,56 @@ def _length(factors: str) -> Column:
     return F.sqrt(F.aggregate(factors, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
 
 
-def _unfinished(customers: DataFrame, picks: DataFrame, count: int, length: float) -> DataFrame:
-    """The customers for whom a product with factors of that `length` could still be a pick."""
+def _longest_first() -> list[Column]:
+    return [F.desc("length"), F.asc("stock_code")]
+
+
+def _best(scored: DataFrame, count: int) -> DataFrame:
+    order = [F.desc("score"), "stock_code"]
+    picks = top_per_group(scored, by=["customer_id"], order=order, count=count, rank="pick_rank")
+    return materialize(picks, "picks")
+
+
+def _with_needed_length(customers: DataFrame, picks: DataFrame, count: int) -> DataFrame:
+    """Add `needed`, the length that a product's factors must exceed to beat the last pick."""
     last_picks = picks.where(F.col("pick_rank") == count).select("customer_id", "score")
-    beatable = F.col("score").isNull() | (F.col("score") < _length("factors") * length)
-    return customers.join(last_picks, "customer_id", "left").where(beatable).drop("score")
+    needed = F.coalesce(F.try_divide("score", _length("factors")), F.lit(-math.inf))
+    return customers.join(last_picks, "customer_id", "left").withColumn("needed", needed)
+
+
+def _best_in_later_blocks(
+    customers: DataFrame, products: DataFrame, bought: DataFrame, count: int, per_block: int
+) -> DataFrame:
+    """Each customer's best unbought products in every block after the first that is long enough."""
+    waiting = LookupTable(customers, "customer_id")
+    tiles = waiting.row_count // _CUSTOMERS_PER_TILE + 1
+    ranked = with_preceding_overall(products, order=_longest_first(), rank=row_count())
+    placed = ranked.selectExpr("*", f"rank DIV {per_block} block", f"rank % {per_block} column")
+    later = LookupTable(placed.where("block > 0"), "stock_code")
+
+    block_lengths = later.rows.where("column = 0").agg(F.collect_list("length")).scalar()
+    visits = waiting.rows.withColumn("lengths", block_lengths).selectExpr(
+        "customer_id",
+        "factors",
+        "explode(sequence(1L, size(filter(lengths, length -> length > needed)))) AS block",
+        f"pmod(xxhash64(customer_id), {tiles}) AS tile",
+    )
+    excluded = (
+        later.join(waiting.join(bought.select("customer_id", "stock_code"), "left_semi"))
+        .groupBy("customer_id", "block")
+        .agg(F.collect_list("column").alias("bought"))
+    )
+    visitors = visits.join(excluded.hint("merge"), ["customer_id", "block"], "left")
+    blocks = later.rows.selectExpr("*", f"explode(sequence(0L, {tiles - 1})) AS tile")
+
+    def score(tile: pa.Table, block: pa.Table) -> pa.Table:
+        block = block.sort_by("column").combine_chunks().to_batches()[0]
+        matrix = np.array(block["factors"].to_pylist(), np.float64)
+        picks = _top_scores(block["stock_code"], matrix, count, tile.to_batches())
+        return pa.Table.from_batches(picks, _PICK)
+
+    met = visitors.groupBy("block", "tile").cogroup(blocks.groupBy("block", "tile"))
+    return met.applyInArrow(score, from_arrow_schema(_PICK))
 
 
 def _best_in_block(customers: DataFrame, block: list, bought: DataFrame, count: int) -> DataFrame:
@@ -172,7 +206,8 @@ def _best_in_block(customers: DataFrame, block: list, bought: DataFrame, count:
     )
     matrix = np.array([product.factors for product in block], np.float64)
     candidates = customers.join(excluded.hint("merge"), "customer_id", "left")
-    return candidates.mapInArrow(partial(_top_scores, codes, matrix, count), _PICK)
+    top_scores = partial(_top_scores, codes, matrix, count)
+    return candidates.mapInArrow(top_scores, from_arrow_schema(_PICK))
 
 
 def _top_scores(

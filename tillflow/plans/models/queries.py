@@ -1,11 +1,14 @@
-"""Models fitted to the landed lines. Those with a cutoff are judged on the lines after it."""
+"""Models fitted to the landed lines. Those with a cutoff are judged on the lines after it.
+
+A model is saved at the new path `output`, or else in scratch space.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.models import anomalies, forecast, purchases, segments
-from tillflow.models.categories import CategoryModel
+from tillflow.models.categories import DEFAULT_CATEGORIES, CategoryModel
 from tillflow.models.elasticity import demand_curves
 from tillflow.models.recommender import Recommender, held_out_hits, purchase_history
 from tillflow.operators.staging import materialize, scratch_path
@@ -18,22 +21,22 @@ SEGMENTING_DAY = date(2024, 4, 1)
 
 
 def customer_segments(
-    spark: SparkSession, data_dir: str, *, as_of: date = SEGMENTING_DAY
+    spark: SparkSession, data_dir: str, *, as_of: date = SEGMENTING_DAY, output: str | None = None
 ) -> DataFrame:
     """Every customer in one of five segments, numbered by ascending mean spend."""
     measures = segments.customer_measures(landed_lines(spark, data_dir), as_of)
     customers = materialize(measures, "customers")
     model = segments.SegmentModel.fit(customers)
-    model.save(spark, scratch_path(spark, "segment-model"))
+    model.save(spark, output or scratch_path(spark, "segment-model"))
     return model.assign(customers)
 
 
 def recommend_products(
-    spark: SparkSession, data_dir: str, *, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession, data_dir: str, *, cutoff: date = TRAINING_CUTOFF, output: str | None = None
 ) -> DataFrame:
     """Ten products for every customer that they had not bought before `cutoff`."""
     bought, bought_later = purchase_history(landed_lines(spark, data_dir), cutoff)
-    path = scratch_path(spark, "recommender")
+    path = output or scratch_path(spark, "recommender")
     Recommender.fit(bought).save(path)
     picks = Recommender.load(spark, path).recommend(bought)
     baseline = Recommender.by_popularity(bought).recommend(bought)
@@ -42,12 +45,12 @@ def recommend_products(
 
 
 def predict_repeat_purchase(
-    spark: SparkSession, data_dir: str, *, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession, data_dir: str, *, cutoff: date = TRAINING_CUTOFF, output: str | None = None
 ) -> DataFrame:
     """Each customer's probability of buying in the 90 days from `cutoff`, and whether they did."""
     snapshots = purchases.Snapshots.at(landed_lines(spark, data_dir), cutoff)
     model = purchases.RepeatPurchaseModel.fit(snapshots.training)
-    model.save(spark, scratch_path(spark, "repeat-purchase-model"))
+    model.save(spark, output or scratch_path(spark, "repeat-purchase-model"))
     predictions = model.predict(snapshots.current)
     purchases.repeat_purchase_quality(predictions)
     return predictions.select(
@@ -56,12 +59,12 @@ def predict_repeat_purchase(
 
 
 def predict_customer_spend(
-    spark: SparkSession, data_dir: str, *, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession, data_dir: str, *, cutoff: date = TRAINING_CUTOFF, output: str | None = None
 ) -> DataFrame:
     """Each customer's predicted spend in the 90 days from `cutoff`, beside the actual one."""
     snapshots = purchases.Snapshots.at(landed_lines(spark, data_dir), cutoff)
     model = purchases.SpendModel.fit(snapshots.training)
-    model.save(spark, scratch_path(spark, "spend-model"))
+    model.save(spark, output or scratch_path(spark, "spend-model"))
     predictions = model.predict(snapshots.current)
     purchases.spend_errors(predictions)
     return predictions.select("customer_id", "previous_spend", "actual_spend", "predicted_spend")
@@ -83,16 +86,20 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand_curves(landed_lines(spark, data_dir))
 
 
-def invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_anomaly_scores(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """How far each invoice departs from the usual number of lines, units and amount."""
     invoices = materialize(anomalies.invoice_shapes(landed_lines(spark, data_dir)), "invoices")
     model = anomalies.ShapeModel.fit(invoices)
-    model.save(spark, scratch_path(spark, "invoice-shape-model"))
+    model.save(spark, output or scratch_path(spark, "invoice-shape-model"))
     return model.score(invoices)
 
 
-def group_products_by_description(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_products_by_description(
+    spark: SparkSession, data_dir: str, *, categories: int = DEFAULT_CATEGORIES
+) -> DataFrame:
     """Every product sold, with its agreed description and a category learned from those."""
     described = agreed_descriptions(landed_lines(spark, data_dir)).drop("description_variants")
     products = materialize(described, "products")
-    return CategoryModel.fit(products).assign(products)
+    return CategoryModel.fit(products, categories).assign(products)

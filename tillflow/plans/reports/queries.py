@@ -1,10 +1,10 @@
-"""Reports over the landed lines."""
+"""Reports over the landed lines. Tables are stored at the new path `output` or in scratch space."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators.staging import materialize, scratch_path
+from tillflow.operators.staging import scratch_path, store
 from tillflow.plans.inputs import landed_lines
 from tillflow.reports import customers, products, revenue, sampling
 
@@ -31,14 +31,20 @@ def approx_invoice_value_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     return revenue.order_value_percentiles(landed_lines(spark, data_dir))
 
 
-def product_catalog_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_catalog_from_lines(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Store and return a product table with one agreed description and usual price each."""
-    return materialize(products.catalog(landed_lines(spark, data_dir)), "products")
+    catalog = products.catalog(landed_lines(spark, data_dir))
+    return store(catalog, output or scratch_path(spark, "products"))
 
 
-def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_price_history(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Store and return each product's prices as periods of validity."""
-    return materialize(products.price_history(landed_lines(spark, data_dir)), "price-history")
+    history = products.price_history(landed_lines(spark, data_dir))
+    return store(history, output or scratch_path(spark, "price-history"))
 
 
 def top_products_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,15 +84,22 @@ def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.returns_with_purchase(landed_lines(spark, data_dir))
 
 
-def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_customers(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Store a sketch of customers per country and month, and estimate every subtotal from them."""
-    sketches = materialize(customers.customer_sketches(landed_lines(spark, data_dir)), "sketches")
-    return customers.estimate_customers(sketches)
+    sketches = customers.customer_sketches(landed_lines(spark, data_dir))
+    return customers.estimate_customers(store(sketches, output or scratch_path(spark, "sketches")))
 
 
 def sample_invoices_by_country(
-    spark: SparkSession, data_dir: str, *, share: float = 0.1, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    share: float = 0.1,
+    seed: int = 0,
+    output: str | None = None,
 ) -> DataFrame:
     """Store the lines of a repeatable sample of each country's invoices, and return the draw."""
-    lines, path = landed_lines(spark, data_dir), scratch_path(spark, "sample")
+    lines, path = landed_lines(spark, data_dir), output or scratch_path(spark, "sample")
     return sampling.write_sample(lines, path, share=share, seed=seed)
