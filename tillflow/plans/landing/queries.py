@@ -12,12 +12,14 @@ from tillflow.ingest.producer import FULL_SPEED
 from tillflow.operators.lookup import LookupTable
 from tillflow.operators.staging import materialize, scratch_path
 from tillflow.plans.inputs import new_topic, stored_export_rows, stored_topic
-from tillflow.quality.topic import landing_audit, savepoint_positions
+from tillflow.quality.topic import consumer_lag, landing_audit, savepoint_positions
 from tillflow.schema import ENRICHED, MESSAGE, RECORD, with_position
 from tillflow.sources.country_folder import read_country_folder
 from tillflow.sources.tables import read_table
 from tillflow.streaming import drills, enriching, flows
+from tillflow.streaming.dead_letters import DeadLetterReplay
 from tillflow.streaming.job import UNTIL_CAUGHT_UP, StreamingJob, batch_progress
+from tillflow.streaming.positions import ConsumerGroup
 from tillflow.streaming.sql_consumer import PASS_THROUGH, Statement, start_sql_consumer
 
 START_OF_APRIL = datetime(2024, 4, 1)
@@ -66,6 +68,26 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(enriching.DEAD_LETTER).parquet(dead_letters)
 
 
+def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land a copy of the topic, replay its dead letters twice, and return what became of each."""
+    topic, paths = new_topic(spark), _new_paths(spark)
+    dead_letters = scratch_path(spark, "dead-letters")
+    replay = DeadLetterReplay(spark, topic, scratch_path(spark, "replayed"))
+
+    def consume() -> DataFrame:
+        places = (paths.output, dead_letters, paths.checkpoint)
+        enriching.start_enriching_with_dead_letters(
+            spark, topic, *places, keep_position=True, interval=UNTIL_CAUGHT_UP
+        ).wait()
+        return spark.read.schema(enriching.DEAD_LETTER).parquet(dead_letters)
+
+    topic.append(stored_topic(data_dir).read(spark))
+    for _ in range(2):
+        replay.run(consume())
+    letters = consume()
+    return replay.verify(letters, read_country_folder(spark, paths.output, with_position(ENRICHED)))
+
+
 def reprocess_topic_from_time(
     spark: SparkSession, data_dir: str, *, start_time: datetime = START_OF_APRIL
 ) -> DataFrame:
@@ -152,6 +174,49 @@ def sql_stream_savepoint_resume(
     return read_country_folder(spark, output, sink)
 
 
+def stream_commit_positions(
+    spark: SparkSession, data_dir: str, *, group_name: str = "sql-writer"
+) -> DataFrame:
+    """Run the SQL consumer twice as a group that stores its positions, and measure its lag.
+
+    The first run sees each partition up to its first message of April, and the second the rest.
+    """
+    whole = stored_topic(data_dir).read(spark)
+    april = F.min(F.when(F.col("sent_at") >= wall_clock(START_OF_APRIL), F.col("msg_offset")))
+    partitions = whole.groupBy("partition_id").agg(april.alias("stop"), F.count("*").alias("size"))
+    partitions = LookupTable(partitions, "partition_id")
+    is_early = F.expr("stop IS NULL OR msg_offset < stop")
+    topic, paths, sink = new_topic(spark), _new_paths(spark), with_position(RECORD)
+    group = ConsumerGroup(group_name, scratch_path(spark, "positions"))
+
+    def run(run_no: int, arrivals: DataFrame) -> DataFrame:
+        topic.append(arrivals)
+        start_sql_consumer(
+            spark,
+            topic,
+            paths.output,
+            paths.checkpoint,
+            statement=Statement(PASS_THROUGH.text, sink, sink),
+            group=group,
+            interval=UNTIL_CAUGHT_UP,
+        ).wait()
+        landed = read_country_folder(spark, paths.output, sink).groupBy("partition_id").count()
+        watched = consumer_lag(whole, group.commits(spark))
+        lag = partitions.rows.join(watched, "partition_id", "left")
+        report = lag.join(landed, "partition_id", "left").select(
+            F.lit(run_no).alias("run_no"),
+            F.lit(group_name).alias("group_name"),
+            "partition_id",
+            "next_offset",
+            F.coalesce("count", F.lit(0)).alias("landed_rows"),
+            F.coalesce("unread_messages", "size").alias("unread_messages"),
+        )
+        return materialize(report, "lag")
+
+    messages = partitions.join(whole)
+    return run(1, messages.where(is_early)).union(run(2, messages.where(~is_early)))
+
+
 def stream_crash_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic in three parts, crashing in the second, and return what a reader then sees."""
     first, second, third = drills.instalments(stored_topic(data_dir).read(spark), 3)
@@ -175,11 +240,17 @@ def stream_slowdown_progress(
     """Work off the topic with a SQL consumer slowed by `delay` per row; report every batch."""
     topic, paths = new_topic(spark), _new_paths(spark)
     backlog = drills.queue_as_backlog(stored_topic(data_dir).read(spark), topic, batches)
-    job = start_sql_consumer(
-        spark, topic, paths.output, paths.checkpoint, delay=delay, interval=UNTIL_CAUGHT_UP
-    )
-    job.wait()
-    return batch_progress(job, backlog)
+    progress = scratch_path(spark, "progress")
+    start_sql_consumer(
+        spark,
+        topic,
+        paths.output,
+        paths.checkpoint,
+        delay=delay,
+        progress=progress,
+        interval=UNTIL_CAUGHT_UP,
+    ).wait()
+    return batch_progress(spark, progress, backlog)
 
 
 def _new_paths(spark: SparkSession) -> flows.FlowPaths:
