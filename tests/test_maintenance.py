@@ -1,6 +1,7 @@
 """Jobs that change stored tables: run twice, interrupted, and checked on disk."""
 
 import math
+import shutil
 from collections import Counter
 from datetime import date, datetime
 
@@ -12,9 +13,11 @@ from tests.samples import frame, line, message
 from tillflow.ingest.records import enrich
 from tillflow.maintenance import compaction
 from tillflow.maintenance.corrections import append_unlanded, upsert_invoices
+from tillflow.maintenance.csv_export import export_by_month
 from tillflow.maintenance.daily_totals import DailyTotals
 from tillflow.maintenance.duplicates import write_distinct
-from tillflow.maintenance.retention import erase_lapsed_customers
+from tillflow.maintenance.retention import IncompleteErasureError, erase_lapsed_customers
+from tillflow.maintenance.star_schema import SalesStar
 from tillflow.plans.maintenance.queries import compact_country_partitions
 from tillflow.quality.topic import landing_audit
 from tillflow.schema import ENRICHED, EXPORT_ROW, MESSAGE
@@ -67,17 +70,26 @@ def test_catching_up_a_second_time_appends_nothing(spark, tmp_path, table):
     assert table.read().count() == 5
 
 
+def ids_on_disk(folder) -> Counter:
+    on_disk = (pq.ParquetFile(f).read()["customer_id"] for f in folder.glob("table/**/part-*"))
+    return Counter(n for ids in on_disk for n in ids.to_pylist())
+
+
 def test_no_erased_id_stays_on_disk(tmp_path, table):
-    assert erase_lapsed_customers(table, datetime(2023, 1, 1)) == (1, [])
-    on_disk = (pq.ParquetFile(f).read()["customer_id"] for f in tmp_path.glob("table/**/part-*"))
-    assert Counter(n for ids in on_disk for n in ids.to_pylist()) == {None: 1, 41: 1}
-    assert erase_lapsed_customers(table, datetime(2023, 1, 1)) == (0, [])
+    assert erase_lapsed_customers(table, datetime(2023, 1, 1)) == 1
+    assert ids_on_disk(tmp_path) == {None: 1, 41: 1}
+    assert erase_lapsed_customers(table, datetime(2023, 1, 1)) == 0
 
 
-def test_erasure_lists_the_older_files_that_it_may_not_remove(spark, table):
-    (old_file,) = table.data_files(["Chad"])
-    erasure = erase_lapsed_customers(VersionedTable(spark, table.path), datetime(2023, 1, 1))
-    assert erasure.files_to_dispose_of == [f"{table.path}/{old_file}"]
+def test_erasure_fails_until_the_owner_has_deleted_older_folders(spark, tmp_path, table):
+    (old_folder,) = table.folders(["Chad"])
+    for _ in range(2):
+        with pytest.raises(IncompleteErasureError) as refusal:
+            erase_lapsed_customers(VersionedTable(spark, table.path), datetime(2023, 1, 1))
+        assert refusal.value.folders == [f"{table.path}/{old_folder}"]
+    shutil.rmtree(tmp_path / "table" / old_folder)
+    assert erase_lapsed_customers(VersionedTable(spark, table.path), datetime(2023, 1, 1)) == 0
+    assert ids_on_disk(tmp_path) == {None: 1, 41: 1}
 
 
 def test_the_same_batch_enters_the_daily_totals_once(spark, tmp_path):
@@ -87,6 +99,29 @@ def test_the_same_batch_enters_the_daily_totals_once(spark, tmp_path):
     assert rows(totals.read()) == [(date(2024, 3, 7), "Norway", 3, 3, 6.0)]
 
 
+def test_an_interrupted_load_keeps_its_keys_and_adds_nothing_twice(spark, tmp_path, monkeypatch):
+    star = SalesStar(spark, str(tmp_path))
+    star.load(frame(spark, [line(stock_code="M"), line(stock_code="")]), 1)
+    second = frame(spark, [line(stock_code=code) for code in "ZMA"])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(star.facts, "commit", lambda *_, **__: 1 / 0)
+        star.load(second, 2)
+    for _ in range(2):
+        star.load(second, 2)
+    keys = rows(star.read().select("product_key", "stock_code"))
+    assert keys == [(0, None), (1, "M"), (1, "M"), (2, "A"), (3, "Z")]
+
+
+def test_lines_that_csv_cannot_carry_are_set_aside_whole(spark, tmp_path):
+    carried = [line(description=text) for text in ['"', " \\", "a\n\n,b", "\x00ÿ", '\x00"', "#"]]
+    others = [line(unit_price=-math.inf), line(country="a\r"), line(stock_code="Ā")]
+    read_back = export_by_month(frame(spark, carried + others), f"{tmp_path}/csv")
+    assert_same(read_back.drop("export_month"), frame(spark, carried))
+    set_aside = spark.read.parquet(f"{tmp_path}/csv_quarantine")
+    assert_same(set_aside.drop("reason"), frame(spark, others))
+    assert [folder.name for folder in tmp_path.glob("csv/*=*")] == ["export_month=2024-03"]
+
+
 def test_removed_repeats_are_reported(spark, tmp_path):
     lines = [line(unit_price=price) for price in (0.0, -0.0, math.nan, math.nan, math.nan, 1.0)]
     assert write_distinct(frame(spark, lines), f"{tmp_path}/out") == 3
@@ -118,15 +153,15 @@ def test_compacting_one_partition_of_a_table(spark, table):
     before = rows(table.read())
     compaction.compact_table(table, ["Chad"])
     assert rows(table.read()) == before
-    assert [len(table.data_files([name])) for name in ("Chad", "")] == [1, 2]
+    assert [len(table.folders([name])) for name in ("Chad", "")] == [1, 2]
 
 
 def test_compacted_files_that_lack_rows_never_take_over(table, monkeypatch):
-    before, commit = table.data_files(), table.commit
+    before, commit = table.folders(), table.commit
     monkeypatch.setattr(table, "commit", lambda lines, **options: commit(lines.limit(1), **options))
     with pytest.raises(compaction.CompactionError, match="off by -1 rows"):
         compaction.compact_table(table)
-    assert table.data_files() == before
+    assert table.folders() == before
 
 
 def test_the_compaction_report_measures_the_same_rows_in_fewer_files(spark):

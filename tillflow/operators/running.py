@@ -38,6 +38,11 @@ def max_of(value: Column | str) -> Measure:
     return Measure(value, F.max, F.greatest)
 
 
+def min_of(value: Column | str) -> Measure:
+    """The least `value` among the preceding rows, null if there are none."""
+    return Measure(value, F.min, F.least)
+
+
 def total_of(value: Column | str) -> Measure:
     """The sum of `value` over the whole group, to set a running sum against."""
     return Measure(value, F.sum)

@@ -1,4 +1,7 @@
-"""Storage jobs. Those that change a table work on a stored copy of the landed lines."""
+"""Storage jobs. Those that change a table work on a stored copy of the landed lines.
+
+The table is stored at the new path `output`, or else in scratch space.
+"""
 
 from datetime import datetime
 
@@ -7,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tillflow.ingest.records import normalize
 from tillflow.maintenance import compaction, corrections, dates, duplicates, retention
+from tillflow.maintenance.csv_export import export_by_month
 from tillflow.maintenance.daily_totals import DailyTotals, unseen_invoices
+from tillflow.maintenance.star_schema import SalesStar
 from tillflow.operators.staging import scratch_path
 from tillflow.plans.inputs import landed_lines, stored_topic
 from tillflow.sources.country_folder import (
@@ -17,40 +22,47 @@ from tillflow.sources.country_folder import (
     write_country_folder,
 )
 from tillflow.sources.tables import read_table
-from tillflow.sources.versioned_table import VersionedTable
+from tillflow.sources.versioned_table import BatchId, VersionedTable
 
 RETENTION_CUTOFF = datetime(2023, 4, 1)
 
 
-def verify_output_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_output_row_count(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Store the lines by country, then report and return the count from the folder alone."""
-    folder = scratch_path(spark, "lines")
+    folder = output or scratch_path(spark, "lines")
     write_country_folder(landed_lines(spark, data_dir), folder)
-    count_committed_rows(spark, folder)
-    return read_country_folder(spark, folder).agg(F.count("*").alias("row_count"))
+    counted = F.lit(count_committed_rows(spark, folder)).cast("bigint")
+    return spark.range(1, numPartitions=1).select(counted.alias("row_count"))
 
 
-def read_country_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_country_partitions(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Store the lines by country, and read back every market but the largest."""
-    lines, folder = landed_lines(spark, data_dir), scratch_path(spark, "lines")
+    lines, folder = landed_lines(spark, data_dir), output or scratch_path(spark, "lines")
     write_country_folder(lines, folder)
     markets = sorted((-rows, name) for name, rows in lines.groupBy("country").count().collect())
     return read_country_folder(spark, folder, countries=[name for _, name in markets[1:]])
 
 
-def dedupe_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_landed_lines(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Store each distinct record once, and return them with their number of copies."""
-    folder = scratch_path(spark, "distinct-lines")
+    folder = output or scratch_path(spark, "distinct-lines")
     duplicates.write_distinct(landed_lines(spark, data_dir), folder)
     return restore_empty_country(read_country_folder(spark, folder, duplicates.COUNTED_RECORD))
 
 
 def compact_country_partitions(
-    spark: SparkSession, data_dir: str, *, appends: int = 8
+    spark: SparkSession, data_dir: str, *, appends: int = 8, output: str | None = None
 ) -> DataFrame:
     """Store the lines in several appends, compact the folder, and measure each country."""
     lines = landed_lines(spark, data_dir)
-    fragmented, compacted = scratch_path(spark, "fragmented"), scratch_path(spark, "compacted")
+    fragmented = scratch_path(spark, "fragmented")
+    compacted = output or scratch_path(spark, "compacted")
     turn = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(appends))
     for number in range(appends):
         write_country_folder(lines.where(turn == number), fragmented, append=True)
@@ -58,32 +70,42 @@ def compact_country_partitions(
     return compaction.compare_folders(spark, fragmented, compacted)
 
 
-def upsert_corrected_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_corrected_invoices(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Merge a later export into the stored lines, and return the table with each row's origin."""
-    table, export = _stored_lines(spark, data_dir), read_table(spark, data_dir, "csv_rows")
+    table, export = _stored_lines(spark, data_dir, output), read_table(spark, data_dir, "csv_rows")
     origins = corrections.upsert_invoices(table, export, scratch_path(spark, "not-applied"))
     return corrections.with_origin(table.read(), origins)
 
 
-def append_unlanded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_unlanded_messages(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Append to the stored lines the topic's records that they lack, and return those."""
-    table, messages = _stored_lines(spark, data_dir), stored_topic(data_dir).read(spark)
+    table, messages = _stored_lines(spark, data_dir, output), stored_topic(data_dir).read(spark)
     return corrections.append_unlanded(table, messages, scratch_path(spark, "malformed"))
 
 
 def anonymize_lapsed_customers(
-    spark: SparkSession, data_dir: str, *, cutoff: datetime = RETENTION_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: datetime = RETENTION_CUTOFF,
+    output: str | None = None,
 ) -> DataFrame:
     """Erase from the stored lines the customers inactive since `cutoff`, and return the table."""
-    table = _stored_lines(spark, data_dir)
+    table = _stored_lines(spark, data_dir, output)
     retention.erase_lapsed_customers(table, cutoff)
     return retention.with_erased_flag(table.read())
 
 
-def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_daily_totals(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Summarise the lines by day, merge in an export's new invoices, and return the summary."""
     lines, export = landed_lines(spark, data_dir), read_table(spark, data_dir, "csv_rows")
-    summary = DailyTotals(spark, scratch_path(spark, "daily-totals"))
+    summary = DailyTotals(spark, output or scratch_path(spark, "daily-totals"))
     summary.add(lines, name="landed lines")
     return summary.read_with_action(summary.add(unseen_invoices(normalize(export), lines)))
 
@@ -93,7 +115,25 @@ def recover_invoice_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return dates.recovered_times(landed_lines(spark, data_dir))
 
 
-def _stored_lines(spark: SparkSession, data_dir: str) -> VersionedTable:
-    table = VersionedTable(spark, scratch_path(spark, "lines"))
-    table.commit(landed_lines(spark, data_dir))
+def load_sales_star_schema(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Load the lines and then an export into facts and dimensions, and return the facts."""
+    star = SalesStar(spark, output or scratch_path(spark, "sales-star"))
+    star.load(landed_lines(spark, data_dir), load_no=1)
+    star.load_export(read_table(spark, data_dir, "csv_rows"), load_no=2)
+    return star.read()
+
+
+def export_landed_to_csv(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Write the lines as monthly CSV exports, and return them as the producer would read them."""
+    path = output or f"{scratch_path(spark, 'exports')}/csv"
+    return export_by_month(landed_lines(spark, data_dir), path)
+
+
+def _stored_lines(spark: SparkSession, data_dir: str, output: str | None) -> VersionedTable:
+    table = VersionedTable(spark, output or scratch_path(spark, "lines"))
+    table.commit(landed_lines(spark, data_dir), batch=BatchId("landed lines"))
     return table

@@ -9,10 +9,12 @@ from tillflow.quality import exports, landed, topic
 from tillflow.sources.tables import read_table
 
 
-def quarantine_csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_csv_rows(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Split an export into a clean and a quarantine table, and list every faulty cell."""
     rows = read_table(spark, data_dir, "csv_rows")
-    _, quarantined = exports.split_export(rows, scratch_path(spark, "checked-export"))
+    _, quarantined = exports.split_export(rows, output or scratch_path(spark, "checked-export"))
     return exports.faulty_cells(quarantined)
 
 
@@ -71,3 +73,9 @@ def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
 def send_delay_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after their invoice time each day's lines reached the topic."""
     return topic.send_delays(stored_topic(data_dir).read(spark))
+
+
+def commit_latency_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's messages waited for each consumer's commit."""
+    commits = read_table(spark, data_dir, "offset_commits")
+    return topic.commit_latency(stored_topic(data_dir).read(spark), commits)

@@ -2,14 +2,22 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.clock import day_of, minutes_between
 from tillflow.ingest.messages import decode, decoded_lines
 from tillflow.operators.lines import dated
 from tillflow.operators.lookup import LookupTable
-from tillflow.operators.running import integer_block, max_of, with_preceding
+from tillflow.operators.running import (
+    integer_block,
+    magnitude_block,
+    max_of,
+    min_of,
+    sum_of,
+    total_of,
+    with_preceding,
+)
 from tillflow.operators.staging import materialize
 from tillflow.schema import POSITION
 
@@ -188,3 +196,49 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
         F.min("oldest").over(from_here_on).alias("oldest_unread_at"),
     )
     return lag.where(F.col("group_name").isNotNull())
+
+
+def commit_latency(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per consumer and day of sending, exact percentiles of the wait for a commit, in milliseconds.
+
+    A message waits for the earliest commit that lies beyond it. Going through a partition's commits
+    and messages from the highest offset down, that is a running minimum, so none are paired up.
+    """
+    groups = commits.agg(F.collect_set("group_name")).scalar()
+    waiting = messages.select(*POSITION, "sent_at", groups.alias("groups"))
+    events = waiting.withColumn("group_name", F.explode("groups")).drop("groups").unionByName(
+        commits.selectExpr("group_name", "partition_id", "next_offset msg_offset", "committed_at"),
+        allowMissingColumns=True,
+    )
+    covered = with_preceding(
+        events,
+        by=["group_name", "partition_id"],
+        order=[F.desc("msg_offset"), F.asc_nulls_first("committed_at")],
+        block=-integer_block("msg_offset"),
+        covered_at=min_of("committed_at"),
+    )
+    wait = F.expr("if(covered_at < sent_at, 0, (covered_at - sent_at) DIV INTERVAL 1 MILLISECOND)")
+    waits = covered.where("sent_at IS NOT NULL").groupBy(
+        "group_name", day_of("sent_at").alias("sent_day"), F.coalesce(wait, F.lit(-1)).alias("wait")
+    )
+    committed = F.when(F.col("wait") >= 0, F.col("count"))
+    ranked = with_preceding(
+        materialize(waits.count(), "waits"),
+        by=["group_name", "sent_day"],
+        order=["wait"],
+        block=magnitude_block(F.col("wait") + 1),
+        shorter=sum_of(committed),
+        committed=total_of(committed),
+    )
+
+    def percentile(percent: int) -> Column:
+        reached = 100 * (F.col("shorter") + committed) >= percent * F.col("committed")
+        return F.min(F.when(reached, F.col("wait")))
+
+    return ranked.groupBy("group_name", "sent_day").agg(
+        F.sum("count").alias("messages"),
+        F.sum(F.expr("if(wait < 0, count, 0)")).alias("uncommitted"),
+        percentile(50).alias("median_wait_ms"),
+        percentile(99).alias("p99_wait_ms"),
+        percentile(100).alias("max_wait_ms"),
+    )
