@@ -1,6 +1,7 @@
 """Turning documents into token ids, in pieces that fit a training sequence."""
 
-from collections.abc import Iterator
+import os
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import batched
 
@@ -17,7 +18,8 @@ from tillflow.llm.tables import send_to_tasks, texts
 
 _IDS = pa.list_(pa.uint32())
 _REMEMBERED_WORDS = 1_000_000
-_TEXTS_PER_CALL = 4096
+_WORDS_PER_CALL = 256
+_SEPARATOR = " ~ "
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -28,8 +30,9 @@ def token_pieces(
     """`doc_id`, `piece`, `start`, `length` and `ids` for the pieces of every document.
 
     A document is its ids under a `tokenizers` file, without special tokens, and then `end_id`. Only
-    a document longer than `max_length` is cut, into pieces of that length and a rest. `start` counts
-    the document's ids before the piece, and `ids` holds little-endian unsigned 32-bit numbers.
+    a document longer than `max_length` is cut, into pieces of that length and a rest. `start`
+    counts the document's ids before the piece, and `ids` holds little-endian unsigned 32-bit
+    numbers.
 
     Set `by_word` for a tokenizer that drops white space and never looks across it. Each word is
     then encoded once and remembered, which gives the same ids several times faster.
@@ -51,9 +54,11 @@ class _Encoder:
 
     def encode(self, column: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        calls = batched(column.to_pylist(), _TEXTS_PER_CALL)
-        return pa.array([found.ids for some in calls for found in encode(some)], _IDS)
+        return pa.array(self._ids_of(column.to_pylist()), _IDS)
+
+    def _ids_of(self, strings: Sequence[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
 
 
 class _WordEncoder(_Encoder):
@@ -75,15 +80,28 @@ class _WordEncoder(_Encoder):
         place[met.drop_null()] = np.flatnonzero(met.is_valid())
         new = words.filter(place < 0)
         place[place < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, super().encode(new)])
+        calls = batched(new.to_pylist(), _WORDS_PER_CALL)
+        ids = pa.concat_arrays([self._ids, *map(self._of_new, calls)])
         if len(self._words) < _REMEMBERED_WORDS:
             self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         return ids.take(place)
 
+    def _of_new(self, words: Sequence[str]) -> pa.ListArray:
+        """Encode the words as one text and cut it at a separator, unless they have its id too."""
+        separator, joined = self._ids_of([_SEPARATOR, _SEPARATOR.join([*words, ""])])
+        ids = np.array(joined, np.uint32)
+        cuts = np.flatnonzero(ids == separator[0]) if len(separator) == 1 else ()
+        if len(cuts) != len(words):
+            return pa.array(self._ids_of(words), _IDS)
+        bounds = np.append(0, cuts - np.arange(len(cuts))).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, np.delete(ids, cuts))
+
 
 def _cut(
     encoder: Broadcast, end_id: int, max_length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    # A task has one core, on which a pool of threads only adds work.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     for batch in chunks(batches, 1 << 22):
         encoded = encoder.value.encode(batch["text"])
         bounds = encoded.offsets.to_numpy().astype(np.int64)
