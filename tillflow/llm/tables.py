@@ -19,7 +19,6 @@ SMALL_BATCHES = {
 }
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_NUMBERING_BLOCKS = 4096
 
 
 def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
@@ -97,7 +96,7 @@ def numbered(rows: DataFrame, name: str, *, by: Sequence[str], key: Column) -> D
 
     A group of any size is shared among tasks. `rows` is read twice.
     """
-    block = F.pmod(key, F.lit(_NUMBERING_BLOCKS))
+    block = F.pmod(key, F.lit(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     return with_preceding(rows, by=by, order=[key], block=block, **{name: row_count()})
 
 
