@@ -128,7 +128,8 @@ def _signatures(lines: DataFrame, rule: LineSimilarity) -> DataFrame:
 
     masks = {f"band_{n}": (n << 64) // rule.bands - (1 << 63) for n in range(rule.bands)}
     least = (F.min(hashed.bitwiseXOR(mask)).alias(band) for band, mask in masks.items())
-    band_rows = shingles.groupBy(*line, F.pmod(hashed, F.lit(rule.band_rows))).agg(*least)
+    row = F.shiftright(hashed.bitwiseAND(0xFFFF) * rule.band_rows, 16)
+    band_rows = shingles.groupBy(*line, row).agg(*least)
     buckets = F.array(*(F.bit_xor(F.xxhash64(band)) for band in masks)).alias("buckets")
     return band_rows.groupBy(*line).agg(buckets).withColumn("node", F.monotonically_increasing_id())
 
