@@ -1,6 +1,5 @@
 """Starting, stopping and resuming checkpointed streams."""
 
-import json
 import logging
 import math
 import threading
@@ -50,7 +49,7 @@ class _BatchWatcher(threading.Thread):
     def __init__(self, spark: SparkSession, progress: str | None, after_batch: Callable | None):
         super().__init__(daemon=True)
         self._spark, self._progress, self._after_batch = spark, progress, after_batch
-        self._noted = -1
+        self._noted, self._seen = -1, None
         self.query: StreamingQuery | None = None
         self.error: Exception | None = None
         self.rows_read = 0
@@ -66,16 +65,22 @@ class _BatchWatcher(threading.Thread):
                 if self._after_batch:
                     self._after_batch()
         except Exception as error:
+            log.exception("the batches of %s can no longer be noted", self.query.name)
             self.error = error
 
     def _note_batches(self) -> None:
-        for batch in (json.loads(recent.json()) for recent in self.query._jsq.recentProgress()):
-            if batch["batchId"] > self._noted and "addBatch" in batch["durationMs"]:
-                self._noted = batch["batchId"]
-                self.rows_read += batch["numInputRows"]
+        last = self.query.lastProgress
+        if not last or last.timestamp == self._seen:
+            return
+        self._seen = last.timestamp
+        is_next = last.batchId == self._noted + 1 and "addBatch" in last.durationMs
+        for batch in [last] if is_next else self.query.recentProgress:
+            if batch.batchId > self._noted and "addBatch" in batch.durationMs:
+                self._noted = batch.batchId
+                self.rows_read += batch.numInputRows
                 if self._progress:
                     record = f"{self._progress}/{self._noted}.json"
-                    files.write_text(self._spark, record, json.dumps(batch))
+                    files.write_text(self._spark, record, batch.json)
 
 
 @dataclass(frozen=True)
