@@ -77,3 +77,5 @@ def test_queries_are_listed_shown_and_stored(spark, tmp_path, awkward_dir, run):
     assert "absent_columns" in run(f"query csv_header_drift {awkward_dir}")
     run(f"query profile_csv_columns {awkward_dir} --output ~/profile")
     assert spark.read.parquet(f"{tmp_path}/profile").count() == 8
+    run(f"query product_catalog_from_lines {awkward_dir} --keep ~/products")
+    assert not spark.read.parquet(f"{tmp_path}/products").isEmpty()

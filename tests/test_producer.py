@@ -154,6 +154,11 @@ def test_a_stop_request_delivers_what_was_taken(spark, topic):
     assert sorted(quantities_in_order(spark, topic)) == [0, 1, 2, 3]
 
 
+def test_exports_without_rows_leave_an_empty_topic(spark, topic):
+    assert publish_exports(rows_of(spark, {1: export()}), topic).sent == 0
+    assert topic.read(spark).isEmpty()
+
+
 def test_a_pace_must_make_sense():
     with pytest.raises(ValueError, match="positive sizes"):
         Pace(chunk_rows=0)

@@ -12,7 +12,6 @@ from tillflow.operators.running import integer_block, row_count, with_preceding
 from tillflow.operators.staging import materialize, scratch_path
 from tillflow.plans.inputs import landed_lines, new_topic, stored_export_rows, stored_topic
 from tillflow.schema import FIELDS, POSITION
-from tillflow.sources import files
 from tillflow.sources.exports import export_rows, report_refused, unpack_exports
 from tillflow.sources.tables import read_table
 from tillflow.sources.topics import FolderTopic
@@ -78,7 +77,6 @@ def producer_stop_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     second_run = F.col("msg_offset") >= topic.end_offset(spark)
     run()
 
-    files.make_folder(spark, topic.path)
     numbered = with_preceding(
         topic.read(spark),
         by=["msg_key"],

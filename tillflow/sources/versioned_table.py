@@ -210,6 +210,9 @@ class VersionedTable:
             if number <= oldest_kept:
                 self._own.remove(path)
                 del self._superseded_in[path]
+                write = path.rpartition("/")[0]
+                if self._own.owns(write) and not files.matching(self.spark, write, "*=*"):
+                    self._own.remove(write)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders on disk, for the table's owner to dispose of."""
