@@ -1,4 +1,10 @@
-"""From raw documents to packed training sequences, in five stages."""
+"""From raw documents to packed training sequences, in five stages.
+
+The filtering stages return the rows that stay unchanged, with all their columns. Null, empty and
+blank texts go in the first stage, and of a repeated row one stays in the second. A null `lang` only
+keeps a document out of the language model. Texts of any length are read whole, and no documents
+give no pieces. The operators' docstrings say what becomes of null and shared ids.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
