@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.batches import Words, chunks, ranges, runs
 from tillflow.llm.tables import IdSet, scan_once, send_to_tasks, texts
+from tillflow.llm.union_find import union_find
 from tillflow.llm.vantage_tree import VantageTree
-from tillflow.operators.graph import connected_components
 from tillflow.operators.lookup import LookupTable
 from tillflow.operators.staging import materialize
 
@@ -37,14 +37,15 @@ def near_copies(docs: DataFrame, *, shingle_words: int = 3, max_distance: int =
 
     A null or blank text has fingerprint 0 and is linked like any other. A row with a null id joins
     its component but never names it, so `component_id` is null if no member has an id. Repeated
-    rows get the same result. Other columns are ignored.
+    rows get the same result. Other columns are ignored. A text of any length is read whole, and an
+    empty table gives no rows.
     """
     prints = scan_once(fingerprints(docs, shingle_words), "fingerprints")
     by_print = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*"))
     distinct = materialize(by_print.toDF("fingerprint", "first", "copies"), "distinct-prints")
-    components = connected_components(close_pairs(distinct, max_distance))
+    components = union_find(close_pairs(distinct, max_distance))
 
-    placed = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    placed = components.join(distinct, "left", node="fingerprint")
     grouped = placed.where("component IS NOT NULL OR copies > 1").selectExpr(
         "fingerprint", "first", "coalesce(component, fingerprint) AS component"
     )
@@ -58,7 +59,9 @@ def near_copies(docs: DataFrame, *, shingle_words: int = 3, max_distance: int =
     )
 
 
-def drop_near_copies(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """The rows, unchanged, of the document with the smallest id in each group of `near_copies`.
 
     Rows that share an id, or have none, stay or go together: they stay if one of them would.
