@@ -36,7 +36,8 @@ def capture_histories(records: DataFrame, *, captures_per_range: int = 200_000)
 
     `position` numbers all records from 0 by URL key, time and page id, and `capture_no` those of
     one URL key. Null times and ids come first, and a null URL has the key `)/`. Repeated records
-    get successive numbers. Other columns are kept, unless they are named like the new ones.
+    get successive numbers. Other columns are kept, unless they are named like the new ones. A task
+    holds a range of them, so leave payloads out. An empty table gives no rows.
     """
     keyed = records.select(
         carried(records, "url_key", "position", "capture_no"),

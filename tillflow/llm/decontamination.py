@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.batches import bounds_of, chunks, ranges, runs
-from tillflow.llm.tables import IdSet, scan_once, send_to_tasks, texts
+from tillflow.llm.tables import IdSet, decodable_texts, scan_once, send_to_tasks
 
 _HITS_AT_ONCE = 2_000_000
 _BANDS_AT_ONCE = 8192
@@ -73,12 +73,13 @@ def benchmark_matches(
     `block_chars` characters. Each block takes one pass over the documents, without a shuffle.
 
     Null and empty texts match nothing, on either side. Ids are passed on, null ones too, and a
-    repeated document or item gives repeated rows. Other columns are ignored.
+    repeated document or item gives repeated rows. Other columns are ignored. A text of any length
+    is read whole, and an empty table gives no rows.
     """
     valid_text = F.make_valid_utf8("text").alias("text")
     items = benchmark.select(F.col("item_id").cast("long"), valid_text).where("text != ''")
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
-    scanned = texts(docs).select("doc_id", valid_text)
+    scanned = decodable_texts(docs)
     found = []
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)

@@ -33,7 +33,8 @@ def exact_copies(docs: DataFrame, *, fingerprint_bits: int = 64) -> DataFrame:
     send more texts to be compared, and never change the result.
 
     A null text is empty. A null id is smaller than any other. A repeated row counts towards
-    `group_size` each time, and each time gets the same verdict. Other columns are ignored.
+    `group_size` each time, and each time gets the same verdict. Other columns are ignored. A text
+    of any length is read whole, and an empty table gives no rows.
     """
     digests = _digests(docs)
     suspects = _suspects(digests, fingerprint_bits)

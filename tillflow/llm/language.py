@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.batches import bounds_of, chunks, ranges, spaced_bytes
-from tillflow.llm.tables import IdSet, scan_once, send_to_tasks, texts
+from tillflow.llm.tables import IdSet, decodable_texts, scan_once, send_to_tasks
 
 UNDETERMINED = "und"
 
@@ -48,7 +48,8 @@ def train_language_model(docs: DataFrame, *, max_languages: int = 256) -> Langua
     The model takes 512 kB per language, whatever the size of the corpus. More than `max_languages`
     labels raise `ValueError`. Without any labelled letter, the model has no languages.
     """
-    labelled = texts(docs, F.col("lang").cast("string")).where(F.col("lang") != UNDETERMINED)
+    labelled = decodable_texts(docs, F.col("lang").cast("string"))
+    labelled = labelled.where(F.col("lang") != UNDETERMINED)
     per_task = labelled.select("text", "lang").mapInArrow(
         _count_ngrams, "lang string, bucket long, count long"
     )
@@ -74,10 +75,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, penalty: float
     its likeliest language with score 0. Ties go to the language that sorts first.
 
     A text that is null or has no letter is `und` with score 0, as is any text under a model without
-    languages. Ids are passed on, null and repeated ones too. Other columns are ignored.
+    languages. Ids are passed on, null and repeated ones too. Other columns are ignored. A text of
+    any length is read whole, and an empty table gives no rows.
     """
     shared = send_to_tasks(docs.sparkSession, model)
-    predicted = texts(docs).mapInArrow(partial(_predict, shared, penalty), _PREDICTION)
+    predicted = decodable_texts(docs).mapInArrow(partial(_predict, shared, penalty), _PREDICTION)
     return scan_once(predicted, "languages")
 
 

@@ -24,7 +24,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     No sequence is longer than `capacity`, and its pieces lie end to end from offset 0. Sequences
     are numbered from 0 without gaps. Every row gets a place of its own, also if it is repeated or
     its id is null. A row whose length is null, below 1 or above `capacity` fits nowhere and gets
-    nulls. Other columns are kept, unless they are named like the new ones.
+    nulls. Other columns are kept, unless they are named like the new ones. An empty table gives no
+    rows.
     """
     length = F.col("length").cast("long")
     keyed = pieces.select(

@@ -34,7 +34,7 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, *, rounds: int
 
     Repeated links count once. A link is ignored if it is a loop, or if an end is null or not the id
     of exactly one row; rows with null or repeated ids are thus placed like any without links. Other
-    columns are kept, unless they are named like the new ones.
+    columns are kept, unless they are named like the new ones. An empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

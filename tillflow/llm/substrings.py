@@ -50,7 +50,8 @@ def remove_repeats(docs: DataFrame, *, min_words: int = 50, anchor_words: int =
     trades the number of anchors against that of false seeds, and never changes the result.
 
     A null text is empty. Repeats within one id do not count, so repeated rows get the same result.
-    A row with a null id neither loses words nor takes any from others. Other columns are ignored.
+    A row with a null id neither loses words nor takes any from others. Other columns are ignored. A
+    text of any length is read whole, and an empty table gives no rows.
     """
     if not 1 <= anchor_words <= min_words:
         raise ValueError("anchor_words must be between 1 and min_words")

@@ -27,6 +27,11 @@ def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text, *more)
 
 
+def decodable_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
+    """`texts` in which bytes that are not UTF-8 are replaced, for work on characters."""
+    return texts(docs, *more).withColumn("text", F.make_valid_utf8("text"))
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """`texts` with a `text_key`, which tells apart different texts that were given one id."""
     return texts(docs).withColumn("text_key", F.hash("text"))

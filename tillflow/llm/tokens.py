@@ -10,11 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillflow.llm.batches import binary_array, bounds_of, chunks, ranges
-from tillflow.llm.tables import send_to_tasks, texts
+from tillflow.llm.tables import decodable_texts, send_to_tasks
 
 _IDS = pa.list_(pa.uint32())
 _REMEMBERED_WORDS = 1_000_000
@@ -38,12 +37,12 @@ def token_pieces(
     then encoded once and remembered, which gives the same ids several times faster.
 
     A null or empty text is one piece that holds `end_id`. Ids are passed on, null ones too, and a
-    repeated row gives its pieces again. Other columns are ignored.
+    repeated row gives its pieces again. Other columns are ignored. A text of any length is read
+    whole, and an empty table gives no rows.
     """
     encoder = (_WordEncoder if by_word else _Encoder)(Tokenizer.from_file(tokenizer_file))
     shared = send_to_tasks(docs.sparkSession, encoder)
-    valid = texts(docs).withColumn("text", F.make_valid_utf8("text"))
-    return valid.mapInArrow(partial(_cut, shared, end_id, max_length), _PIECE)
+    return decodable_texts(docs).mapInArrow(partial(_cut, shared, end_id, max_length), _PIECE)
 
 
 class _Encoder:

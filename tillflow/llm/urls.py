@@ -68,6 +68,7 @@ def judge_urls(
     A null URL, like one without `://`, has an empty host and path, and no rule fits it. A rule
     without host or verdict is ignored, and a null path is empty. A rule listed with both `allow`
     and `block` blocks. Repeated pages are all judged. Columns named like the new ones are replaced.
+    Without pages there are no rows, and without rules none fits.
     """
     listed = LookupTable(
         _canonical(rules),

@@ -62,7 +62,8 @@ def write_archives(
 
     A null `html` is empty, and a null `url` is written as `about:blank`. Line breaks in a URL are
     percent-encoded. A page with a null id is always a response, and so is a row that repeats the id
-    and payload of one. Other columns are ignored.
+    and payload of one. Other columns are ignored. A page of any length is written whole, and no
+    pages give an empty archive.
     """
     captures = _captures(pages, F.lit(None) if captured_at is None else captured_at)
     shareable = captures.where(F.octet_length("html") >= min_revisit_bytes).dropna(subset="page_id")
