@@ -18,6 +18,7 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = _CHUNK_BYTES) -> Itera
         lengths = pc.binary_length(batch["text"]).to_numpy()
         for start, end in runs(np.cumsum(lengths + _ROW_BYTES, dtype=np.int64) // size):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
