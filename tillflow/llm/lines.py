@@ -55,7 +55,7 @@ def remove_similar_lines(docs: DataFrame, rule: LineSimilarity = DEFAULT_SIMILAR
 
     A null text is empty, which is one blank line. Rows with equal id and text are one document and
     get the same result. A row with a null id neither loses lines nor takes any from others. Other
-    columns are ignored.
+    columns are ignored. Lines of any length are compared whole, and an empty table gives no rows.
     """
     rows = keyed_texts(docs)
     lines = _lines(rows)
@@ -135,10 +135,10 @@ def _signatures(lines: DataFrame, rule: LineSimilarity) -> DataFrame:
 
 
 def _shared_buckets(signatures: DataFrame) -> DataFrame:
-    """`bucket`, `node`, `copies` and `size` for the buckets that hold more than one line."""
+    """`bucket`, `node` and `copies` for the buckets that hold more than one line."""
     banded = signatures.select(F.explode("buckets").alias("bucket"), "node", "copies")
-    sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return materialize(LookupTable(sizes, "bucket").join(banded), "members")
+    shared = banded.groupBy("bucket").count().where("count > 1").drop("count")
+    return materialize(LookupTable(shared, "bucket").join(banded, "left_semi"), "members")
 
 
 def _unite(members: DataFrame, wording: DataFrame, rule: LineSimilarity) -> LookupTable:
@@ -147,8 +147,9 @@ def _unite(members: DataFrame, wording: DataFrame, rule: LineSimilarity) -> Look
     A bucket's pivot is its line with most copies, from which the others most likely derive.
     """
     most_copied = F.max(F.struct("copies", "node"))["node"].alias("pivot")
-    pivots = LookupTable(members.groupBy("bucket").agg(most_copied), "bucket")
-    members = materialize(pivots.join(members), "members").where("node != pivot")
+    pivots = members.groupBy("bucket").agg(most_copied, F.count("*").alias("size"))
+    members = LookupTable(pivots, "bucket").join(members.drop("copies"))
+    members = materialize(members.where("node != pivot"), "members")
     to_pivots = _alike(members.selectExpr("node AS a", "pivot AS b"), wording, rule)
     near = union_find(to_pivots)
 
@@ -216,9 +217,12 @@ def _alike(pairs: DataFrame, wording: DataFrame, rule: LineSimilarity) -> DataFr
         both = salted_join(both, wording.toDF(end, line), [end], "inner")
 
     hashes = F.struct(*(_shingles(line, rule).alias(line) for line in "xy"))
-    jaccard = F.expr("struct(size(array_intersect(x, y)) / size(array_union(x, y)) AS jaccard)")
-    compared = both.select("a", "b", expand_once(hashes)).select("a", "b", expand_once(jaccard))
-    return compared.where(F.col("jaccard") >= rule.threshold).select("a", "b")
+    either = F.expr("struct(size(array_union(x, y)) AS either)")
+    compared = both.select("a", "b", expand_once(hashes)).select("*", expand_once(either))
+    # The union alone bounds the similarity, which spares most unlike pairs the intersection.
+    may_reach = F.expr("(size(x) + size(y) - either) / either") >= rule.threshold
+    reaches = F.expr("size(array_intersect(x, y)) / either") >= rule.threshold
+    return compared.where(may_reach & reaches).select("a", "b")
 
 
 def _without_lines(rows: DataFrame) -> DataFrame:
