@@ -56,13 +56,14 @@ class _BatchWatcher(threading.Thread):
 
     def run(self) -> None:
         try:
-            active = True
+            active, reported = True, None
             while active:
                 with suppress(StreamingQueryException):
                     self.query.awaitTermination(_WATCH_SECONDS)
                 active = self.query.isActive
                 self._note_batches()
-                if self._after_batch:
+                if self._after_batch and (reported != self._noted or not active):
+                    reported = self._noted
                     self._after_batch()
         except Exception as error:
             log.exception("the batches of %s can no longer be noted", self.query.name)
@@ -178,8 +179,8 @@ def start_job(
     """Start a job that commits every `interval` seconds, and return without waiting.
 
     If a running job already has the name, this one gets a suffix made from its checkpoint. Each
-    batch of the first output is recorded in the folder `progress`. `after_batch` is called from
-    time to time, at the latest soon after a batch; an error in it fails the job.
+    batch of the first output is recorded in the folder `progress`. `after_batch` is called at the
+    start, soon after each batch and at the end; an error in it fails the job.
     """
     if any(query.name == name for query in spark.streams.active):
         name = f"{name}_{zlib.crc32(checkpoint.encode()):08x}"

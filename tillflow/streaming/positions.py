@@ -37,7 +37,9 @@ class PositionRecorder:
     def __init__(self, spark: SparkSession, group: ConsumerGroup, topic: Topic, checkpoint: str):
         self._name, self._topic, self._checkpoint = group.name, topic, checkpoint
         self._table = VersionedTable(spark, group.path, None)
-        self._next_id = group.commits(spark).count()
+        stored = group.commits(spark)
+        self._next_id = stored.count()
+        self._reached = dict(stored.groupBy("partition_id").max("next_offset").collect())
 
     def __call__(self) -> None:
         spark, commits = self._table.spark, f"{self._checkpoint}/commits"
@@ -47,11 +49,14 @@ class PositionRecorder:
                 self._store(self._topic.positions_after(spark, self._checkpoint, batch), batch)
 
     def _store(self, positions: dict[int, int], batch: int) -> None:
+        # The files of a folder topic need not come in offset order, which is no rewind.
+        positions = {part: max(at, self._reached.get(part, at)) for part, at in positions.items()}
         now = datetime.now(UTC).replace(tzinfo=None)
         numbered = enumerate(sorted(positions.items()), self._next_id)
         commits = [(number, self._name, *position, now, False) for number, position in numbered]
         rows = local_rows(self._table.spark, commits, OFFSET_COMMIT).coalesce(1)
         self._table.commit(rows, batch=BatchId(self._name, batch), rebalance=False)
         self._next_id += len(commits)
+        self._reached |= positions
         self._table.tidy()
         self._table.vacuum(_VERSIONS_KEPT_FOR_READERS)
