@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillflow.llm.batches import Words, chunks, ranges, run_starts
 from tillflow.llm.tables import attach, keyed_texts, scan_once, settle
 from tillflow.operators.lookup import salted_join
+from tillflow.operators.staging import scratch_path, scratch_scope, store
 
 _DOCUMENT = ["doc_id", "text_key"]
 _OCCURRENCE = "doc_id long, text_key int, anchor long"
@@ -79,9 +80,11 @@ def _seeds(rows: DataFrame, window: int, anchor_words: int) -> DataFrame:
     seed is `earliest` if no smaller id has its anchor.
     """
     anchors = rows.mapInArrow(partial(_list_anchors, window, anchor_words), _ANCHOR)
-    anchors = scan_once(anchors, "anchors")
     places = F.expr("collect_set(struct(at, doc_id = first_id AS earliest)) AS wanted")
-    wanted = _shared(anchors, "anchor").groupBy(*_DOCUMENT).agg(places)
+    path = scratch_path(rows.sparkSession, "wanted")
+    with scratch_scope(rows.sparkSession):
+        shared = _shared(scan_once(anchors, "anchors"), "anchor")
+        wanted = store(shared.groupBy(*_DOCUMENT).agg(places), path)
     seeded = rows.join(wanted.hint("merge"), _DOCUMENT)
     return settle(seeded.mapInArrow(partial(_cut_seeds, window, anchor_words), _SEED), "seeds")
 

@@ -49,12 +49,16 @@ def scan_once(rows: DataFrame, label: str) -> DataFrame:
 
 
 def settle(rows: DataFrame, label: str) -> DataFrame:
-    """`scan_once` for a plan that shuffles texts, whose shuffle files are then given back.
+    """`scan_once` for a plan that shuffles texts, giving back finished shuffles before and after.
 
-    Spark removes such files once their plan is collected as garbage, which may take half an hour.
+    Spark removes their files once their plan is collected as garbage, which may take half an hour.
     """
+    collect_garbage = rows.sparkSession._jvm.System.gc
+    collect_garbage()
     stored = scan_once(rows, label)
-    rows.sparkSession._jvm.System.gc()
+    # Spark's listeners may still hold the plan that ran last, so a trivial one follows it.
+    stored.isEmpty()
+    collect_garbage()
     return stored
 
 
