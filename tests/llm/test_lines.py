@@ -1,5 +1,6 @@
 import random
 from itertools import combinations
+from string import ascii_lowercase
 
 from tests.llm.corpora import components, documents, listed, odd_rows, prose
 from tillflow.llm.lines import LineSimilarity, remove_similar_lines
@@ -58,3 +59,14 @@ def test_the_default_bands_find_pairs_just_over_the_threshold(spark, nothing_is_
     found = {n for n, count in removed.items() if count}
     assert 300 < len(alike) < 1000
     assert found <= alike and len(found) >= 0.985 * len(alike)
+
+
+def test_the_default_bands_find_short_lines_as_surely_as_long_ones(spark):
+    chance, pairs = random.Random(2), []
+    for shared, only_first, only_second in [(4, 0, 1), (9, 0, 1), (8, 1, 1), (16, 2, 2)] * 1000:
+        whole = "".join(chance.choices(ascii_lowercase, k=only_first + shared + only_second + 7))
+        pairs.append((whole[:-only_second], whole[only_first:]))
+    assert all(jaccard(*map(shingles, pair)) >= 0.8 for pair in pairs)
+    cleaned = remove_similar_lines(documents(spark, enumerate(map("\n".join, pairs))))
+    found_by_shape = cleaned.groupBy(cleaned["doc_id"] % 4).sum("n_removed").collect()
+    assert min(found for _, found in found_by_shape) >= 980

@@ -9,6 +9,8 @@ unites nearly all that belong together. What this leaves in different components
 """
 
 from dataclasses import dataclass
+from itertools import batched, groupby, product
+from random import Random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +36,7 @@ class LineSimilarity:
     """Lines are alike if their sets of `shingle_chars` characters have Jaccard `threshold` or more.
 
     Lines of similarity s become candidates with a chance of about 1 - (1 - s^band_rows)^bands. The
-    defaults find 99% of the pairs at 0.8, and all but one in 10,000 at 0.9.
+    defaults find about 99% of the pairs at 0.8, however short the lines, and more above that.
     """
 
     shingle_chars: int = 8
@@ -118,7 +120,7 @@ def _signatures(lines: DataFrame, rule: LineSimilarity) -> DataFrame:
     """For each distinct line: its key, a number as `node`, its `copies` and its `buckets`.
 
     As in one-permutation hashing (Li, Owen and Zhang, 2012), a shingle is hashed once, and the hash
-    assigns it to one row of all bands. Each band orders the hashes anew by flipping other bits.
+    assigns it to a bin. Each bin has several minima, under orders that flip different bits.
     """
     text, copies = F.first("line").alias("line"), F.count("*").alias("copies")
     distinct = lines.groupBy(*_LINE_KEY).agg(text, copies).withColumn("wide", _wide("line"))
@@ -126,17 +128,33 @@ def _signatures(lines: DataFrame, rule: LineSimilarity) -> DataFrame:
     starts = distinct.select(*line, "wide", F.explode(_shingle_starts(wide, rule)).alias("start"))
     shingles = starts.select(*line, _shingle(wide, F.col("start"), rule).alias("hash"))
 
-    masks = {f"band_{n}": (n << 64) // rule.bands - (1 << 63) for n in range(rule.bands)}
-    least = (F.min(hashed.bitwiseXOR(mask)).alias(band) for band, mask in masks.items())
-    row = F.shiftright(hashed.bitwiseAND(0xFFFF) * rule.band_rows, 16)
-    band_rows = shingles.groupBy(*line, row).agg(*least)
-    buckets = F.array(*(F.bit_xor(F.xxhash64(band)) for band in masks)).alias("buckets")
-    return band_rows.groupBy(*line).agg(buckets).withColumn("node", F.monotonically_increasing_id())
+    masks = {f"order_{n}": (n << 64) // rule.bands - (1 << 63) for n in range(rule.bands)}
+    least = (F.min(hashed.bitwiseXOR(mask)).alias(order) for order, mask in masks.items())
+    its_bin = F.shiftright(hashed.bitwiseAND(0xFFFF) * rule.band_rows, 16).alias("bin")
+    minima = shingles.groupBy(*line, its_bin).agg(*least)
+
+    # A short line's bin may hold only a shingle that its neighbour lacks. That would spoil all
+    # bands if each drew on every bin, so the minima are dealt to the bands in mixed order.
+    signature = list(product(range(rule.band_rows), masks))
+    Random(0).shuffle(signature)
+    buckets = F.array(*map(_bucket, batched(signature, rule.band_rows)))
+    signed = minima.groupBy(*line).agg(buckets.alias("buckets"))
+    return signed.withColumn("node", F.monotonically_increasing_id())
+
+
+def _bucket(band: tuple[tuple[int, str], ...]) -> Column:
+    """Aggregate: a hash of the minima that `band` names by bin and order; null if there is none."""
+    by_bin = (
+        F.when(F.col("bin") == number, F.xxhash64(*(order for _, order in minima)))
+        for number, minima in groupby(sorted(band), key=lambda minimum: minimum[0])
+    )
+    return F.bit_xor(F.coalesce(*by_bin))
 
 
 def _shared_buckets(signatures: DataFrame) -> DataFrame:
     """`bucket`, `node` and `copies` for the buckets that hold more than one line."""
     banded = signatures.select(F.explode("buckets").alias("bucket"), "node", "copies")
+    banded = banded.where("bucket IS NOT NULL")
     shared = banded.groupBy("bucket").count().where("count > 1").drop("count")
     return materialize(LookupTable(shared, "bucket").join(banded, "left_semi"), "members")
 
