@@ -10,6 +10,7 @@ from tests.comparing import rows
 from tests.samples import HEADER
 from tillflow.cli import main
 from tillflow.plans.catalog import QUERIES
+from tillflow.plans.live.queries import BACKFILL_PERIOD
 from tillflow.streaming.aggregates import HourlyRevenue
 from tillflow.streaming.export_loader import ExportLoader
 
@@ -79,3 +80,12 @@ def test_queries_are_listed_shown_and_stored(spark, tmp_path, awkward_dir, run):
     assert spark.read.parquet(f"{tmp_path}/profile").count() == 8
     run(f"query product_catalog_from_lines {awkward_dir} --keep ~/products")
     assert not spark.read.parquet(f"{tmp_path}/products").isEmpty()
+
+
+def test_streaming_queries_keep_what_they_land(spark, tmp_path, awkward_dir, run):
+    run(f"query stream_sql_passthrough {awkward_dir} --keep ~/lines --output ~/result")
+    assert int(run("verify ~/lines")) == spark.read.parquet(f"{tmp_path}/result").count() > 0
+    run(f"query stream_sql_passthrough {awkward_dir} --keep ~/lines", status=1)
+    run(f"query stream_hourly_country_revenue {awkward_dir} --keep ~/revenue")
+    revenue = HourlyRevenue(spark, f"{tmp_path}/revenue", period=BACKFILL_PERIOD)
+    assert not revenue.read().isEmpty()

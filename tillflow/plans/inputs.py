@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators.staging import scratch_path
+from tillflow.sources import files
 from tillflow.sources.exports import export_rows
 from tillflow.sources.tables import read_table, table_path
 from tillflow.sources.topics import FolderTopic
@@ -26,3 +27,11 @@ def stored_topic(data_dir: str) -> FolderTopic:
 def new_topic(spark: SparkSession) -> FolderTopic:
     """An empty topic in the shared folder."""
     return FolderTopic(scratch_path(spark, "topic"))
+
+
+def new_path(spark: SparkSession, output: str | None, label: str) -> str:
+    """`output`, which must not exist yet, or else a path in scratch space."""
+    if not output:
+        return scratch_path(spark, label)
+    files.require_absent(spark, output)
+    return output.rstrip("/")

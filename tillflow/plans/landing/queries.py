@@ -1,4 +1,8 @@
-"""The two consumers over a stored topic: straight through, restarted, resumed and after a crash."""
+"""The two consumers over a stored topic: straight through, restarted, resumed and after a crash.
+
+The lines land at the new path `output`, with what was set aside next to it, or else in scratch
+space.
+"""
 
 from datetime import datetime
 from functools import reduce
@@ -11,7 +15,7 @@ from tillflow.functions.clock import wall_clock
 from tillflow.ingest.producer import FULL_SPEED
 from tillflow.operators.lookup import LookupTable
 from tillflow.operators.staging import materialize, scratch_path
-from tillflow.plans.inputs import new_topic, stored_export_rows, stored_topic
+from tillflow.plans.inputs import new_path, new_topic, stored_export_rows, stored_topic
 from tillflow.quality.topic import consumer_lag, landing_audit, savepoint_positions
 from tillflow.schema import ENRICHED, MESSAGE, RECORD, with_position
 from tillflow.sources.country_folder import read_country_folder
@@ -25,27 +29,33 @@ from tillflow.streaming.sql_consumer import PASS_THROUGH, Statement, start_sql_c
 START_OF_APRIL = datetime(2024, 4, 1)
 
 
-def stream_enriched_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enriched_to_parquet(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Land the topic with the enriching consumer, and return the rows of its output."""
-    paths = _new_paths(spark)
+    paths = _new_paths(spark, output)
     enriching.start_enriching(
         spark, stored_topic(data_dir), paths.output, paths.checkpoint, interval=UNTIL_CAUGHT_UP
     ).wait()
     return read_country_folder(spark, paths.output, ENRICHED)
 
 
-def stream_sql_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sql_passthrough(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Land the topic unchanged with the SQL consumer, and return the rows of its table."""
-    paths = _new_paths(spark)
+    paths = _new_paths(spark, output)
     start_sql_consumer(
         spark, stored_topic(data_dir), paths.output, paths.checkpoint, interval=UNTIL_CAUGHT_UP
     ).wait()
     return read_country_folder(spark, paths.output)
 
 
-def verify_landed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_landed_offsets(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Land the topic with positions, and check offset by offset that nothing is lost or doubled."""
-    topic, paths = stored_topic(data_dir), _new_paths(spark)
+    topic, paths = stored_topic(data_dir), _new_paths(spark, output)
     enriching.start_enriching(
         spark, topic, paths.output, paths.checkpoint, keep_position=True, interval=UNTIL_CAUGHT_UP
     ).wait()
@@ -54,9 +64,12 @@ def verify_landed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_audit(topic.read(spark), landed, quarantined)
 
 
-def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dead_letters(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Land the topic's usable lines, and return all other messages with their reasons."""
-    paths, dead_letters = _new_paths(spark), scratch_path(spark, "dead-letters")
+    paths = _new_paths(spark, output)
+    dead_letters = f"{paths.output}_dead_letters"
     enriching.start_enriching_with_dead_letters(
         spark,
         stored_topic(data_dir),
@@ -68,10 +81,12 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(enriching.DEAD_LETTER).parquet(dead_letters)
 
 
-def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_dead_letters(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Land a copy of the topic, replay its dead letters twice, and return what became of each."""
-    topic, paths = new_topic(spark), _new_paths(spark)
-    dead_letters = scratch_path(spark, "dead-letters")
+    topic, paths = new_topic(spark), _new_paths(spark, output)
+    dead_letters = f"{paths.output}_dead_letters"
     replay = DeadLetterReplay(spark, topic, scratch_path(spark, "replayed"))
 
     def consume() -> DataFrame:
@@ -89,10 +104,14 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reprocess_topic_from_time(
-    spark: SparkSession, data_dir: str, *, start_time: datetime = START_OF_APRIL
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start_time: datetime = START_OF_APRIL,
+    output: str | None = None,
 ) -> DataFrame:
     """Rewind a new consumer to `start_time`, and return what it lands from there on."""
-    paths = _new_paths(spark)
+    paths = _new_paths(spark, output)
     enriching.start_reprocessing(
         spark,
         stored_topic(data_dir),
@@ -104,26 +123,32 @@ def reprocess_topic_from_time(
     return spark.read.schema(with_position(ENRICHED).toNullable()).parquet(paths.output)
 
 
-def csv_to_enriched_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_to_enriched_end_to_end(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Take the exports through a new topic and the enriching consumer; return the landed rows."""
     rows, topic = stored_export_rows(spark, data_dir), new_topic(spark)
-    return flows.run_enriching_flow(rows, topic, _new_paths(spark), pace=FULL_SPEED)
+    return flows.run_enriching_flow(rows, topic, _new_paths(spark, output), pace=FULL_SPEED)
 
 
-def csv_to_sql_sink_verified(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_to_sql_sink_verified(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Take the exports through a new topic and the SQL consumer; return sent against landed."""
     rows, topic = stored_export_rows(spark, data_dir), new_topic(spark)
-    return flows.run_verified_sql_flow(rows, topic, _new_paths(spark), pace=FULL_SPEED)
+    return flows.run_verified_sql_flow(rows, topic, _new_paths(spark, output), pace=FULL_SPEED)
 
 
-def enriched_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_stream_restart(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Run the enriching consumer three times on one checkpoint, and measure its output each time.
 
     The first run sees what was sent before April, the second the rest, and the third nothing new.
     """
     messages = stored_topic(data_dir).read(spark)
     early = F.col("sent_at") < wall_clock(START_OF_APRIL)
-    topic, paths, measurements = new_topic(spark), _new_paths(spark), []
+    topic, paths, measurements = new_topic(spark), _new_paths(spark, output), []
     for run_no, arrivals in enumerate([messages.where(early), messages.where(~early), None], 1):
         if arrivals is not None:
             topic.append(arrivals)
@@ -141,7 +166,7 @@ def enriched_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_stream_savepoint_resume(
-    spark: SparkSession, data_dir: str, *, group_name: str = "sql-writer"
+    spark: SparkSession, data_dir: str, *, group_name: str = "sql-writer", output: str | None = None
 ) -> DataFrame:
     """Stop the SQL consumer with a savepoint where `group_name` last did, and resume from it.
 
@@ -150,7 +175,7 @@ def sql_stream_savepoint_resume(
     stops = savepoint_positions(read_table(spark, data_dir, "offset_commits"), group_name)
     messages = LookupTable(stops, "partition_id").join(stored_topic(data_dir).read(spark), "left")
     before_stop = F.coalesce(F.col("msg_offset") < F.col("next_offset"), F.lit(False))
-    topic, output = new_topic(spark), scratch_path(spark, "lines")
+    topic, output = new_topic(spark), _new_paths(spark, output).output
     sink = with_position(StructType([StructField("run_no", IntegerType()), *RECORD]))
 
     def run(run_no: int, arrivals: DataFrame, savepoint: str | None = None) -> StreamingJob:
@@ -175,7 +200,7 @@ def sql_stream_savepoint_resume(
 
 
 def stream_commit_positions(
-    spark: SparkSession, data_dir: str, *, group_name: str = "sql-writer"
+    spark: SparkSession, data_dir: str, *, group_name: str = "sql-writer", output: str | None = None
 ) -> DataFrame:
     """Run the SQL consumer twice as a group that stores its positions, and measure its lag.
 
@@ -186,7 +211,7 @@ def stream_commit_positions(
     partitions = whole.groupBy("partition_id").agg(april.alias("stop"), F.count("*").alias("size"))
     partitions = LookupTable(partitions, "partition_id")
     is_early = F.expr("stop IS NULL OR msg_offset < stop")
-    topic, paths, sink = new_topic(spark), _new_paths(spark), with_position(RECORD)
+    topic, paths, sink = new_topic(spark), _new_paths(spark, output), with_position(RECORD)
     group = ConsumerGroup(group_name, scratch_path(spark, "positions"))
 
     def run(run_no: int, arrivals: DataFrame) -> DataFrame:
@@ -217,10 +242,12 @@ def stream_commit_positions(
     return run(1, messages.where(is_early)).union(run(2, messages.where(~is_early)))
 
 
-def stream_crash_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_crash_exactly_once(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Land the topic in three parts, crashing in the second, and return what a reader then sees."""
     first, second, third = drills.instalments(stored_topic(data_dir).read(spark), 3)
-    topic, paths = new_topic(spark), _new_paths(spark)
+    topic, paths = new_topic(spark), _new_paths(spark, output)
 
     def start(interval: float | None) -> StreamingJob:
         return enriching.start_enriching(
@@ -235,10 +262,15 @@ def stream_crash_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_slowdown_progress(
-    spark: SparkSession, data_dir: str, *, delay: float = 0.00002, batches: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    delay: float = 0.00002,
+    batches: int = 4,
+    output: str | None = None,
 ) -> DataFrame:
     """Work off the topic with a SQL consumer slowed by `delay` per row; report every batch."""
-    topic, paths = new_topic(spark), _new_paths(spark)
+    topic, paths = new_topic(spark), _new_paths(spark, output)
     backlog = drills.queue_as_backlog(stored_topic(data_dir).read(spark), topic, batches)
     progress = scratch_path(spark, "progress")
     start_sql_consumer(
@@ -253,5 +285,8 @@ def stream_slowdown_progress(
     return batch_progress(spark, progress, backlog)
 
 
-def _new_paths(spark: SparkSession) -> flows.FlowPaths:
-    return flows.FlowPaths.below(scratch_path(spark, "consumer"))
+def _new_paths(spark: SparkSession, output: str | None) -> flows.FlowPaths:
+    lines = new_path(spark, output, "consumer")
+    if not output:
+        return flows.FlowPaths.below(lines)
+    return flows.FlowPaths(lines, scratch_path(spark, "checkpoint"), f"{lines}_bad_rows")

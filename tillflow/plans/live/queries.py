@@ -1,11 +1,14 @@
-"""Each live table, run over a whole stored stream until it has caught up."""
+"""Each live table, run over a whole stored stream until it has caught up.
+
+The table is stored at the new path `output`, or else in scratch space.
+"""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators.staging import scratch_path
-from tillflow.plans.inputs import landed_lines, stored_topic
+from tillflow.plans.inputs import landed_lines, new_path, stored_topic
 from tillflow.reports.products import usual_prices
 from tillflow.schema import EXPORT_FILE, POSITION
 from tillflow.sources.tables import stream_parquet, table_path
@@ -23,57 +26,77 @@ from tillflow.streaming.sessions import CustomerSessions, InvoiceDeliveries
 BACKFILL_PERIOD = timedelta(weeks=1)
 
 
-def stream_hourly_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_country_revenue(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Lines, sales and returns per country and hour of invoice time."""
-    return _over_topic(_new(HourlyRevenue, spark), data_dir)
+    return _over_topic(_new(HourlyRevenue, spark, output), data_dir)
 
 
-def stream_sliding_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_product_demand(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """The ten most demanded products in each 24-hour window, sliding by six hours."""
-    return _over_topic(_new(ProductDemand, spark), data_dir)
+    return _over_topic(_new(ProductDemand, spark, output), data_dir)
 
 
-def stream_approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_approx_heavy_products(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """The most frequent products on the topic, counted in bounded memory."""
-    return _over_topic(_new(HeavyProducts, spark), data_dir)
+    return _over_topic(_new(HeavyProducts, spark, output), data_dir)
 
 
-def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_sessions(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Each customer's shopping sessions."""
-    return _over_topic(_new(CustomerSessions, spark), data_dir)
+    return _over_topic(_new(CustomerSessions, spark, output), data_dir)
 
 
-def stream_assemble_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_assemble_invoices(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Invoices put together again from the messages of their lines."""
-    return _over_topic(_new(InvoiceDeliveries, spark), data_dir)
+    return _over_topic(_new(InvoiceDeliveries, spark, output), data_dir)
 
 
-def stream_drop_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_resent_messages(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """The topic's records without the repeats that producer retries caused."""
-    return _over_topic(_new(FirstSends, spark), data_dir)
+    return _over_topic(_new(FirstSends, spark, output), data_dir)
 
 
-def stream_match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_match_returns(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Each streamed return, and whether the customer's purchases of the last 14 days cover it."""
-    return _over_topic(_new(CheckedReturns, spark), data_dir)
+    return _over_topic(_new(CheckedReturns, spark, output), data_dir)
 
 
-def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_messages(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """The lines more than two hours behind their partition's invoice time."""
-    late = _over_topic(_new(LateLines, spark), data_dir)
+    late = _over_topic(_new(LateLines, spark, output), data_dir)
     return late.select(*POSITION, "invoice_no", "invoice_time", "high_mark", "minutes_behind")
 
 
-def stream_latest_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_price_upsert(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Each product's latest price: filled from the landed lines, then updated from the topic."""
-    prices = _new(LatestPrices, spark)
+    prices = _new(LatestPrices, spark, output)
     prices.fill_from_landed(landed_lines(spark, data_dir))
     return _over_topic(prices, data_dir)
 
 
-def stream_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_check(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Alerts for streamed sales that are far from the product's usual landed price."""
-    alerts, checkpoint = scratch_path(spark, "alerts"), scratch_path(spark, "checkpoint")
+    alerts, checkpoint = new_path(spark, output, "alerts"), scratch_path(spark, "checkpoint")
     prices = usual_prices(landed_lines(spark, data_dir))
     start_price_check(
         spark, stored_topic(data_dir), prices, alerts, checkpoint, interval=UNTIL_CAUGHT_UP
@@ -81,14 +104,16 @@ def stream_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_alerts(spark, alerts)
 
 
-def stream_csv_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_folder_ingest(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Load the exports as arriving files, each content once, and return the ledger of loads."""
     arrivals = stream_parquet(spark, table_path(data_dir, "csv_files"), EXPORT_FILE)
-    return _caught_up(_new(ExportLoader, spark), arrivals)
+    return _caught_up(_new(ExportLoader, spark, output), arrivals)
 
 
-def _new[Table: LiveTable](kind: type[Table], spark: SparkSession) -> Table:
-    return kind(spark, scratch_path(spark, kind.name), period=BACKFILL_PERIOD)
+def _new[Table: LiveTable](kind: type[Table], spark: SparkSession, output: str | None) -> Table:
+    return kind(spark, new_path(spark, output, kind.name), period=BACKFILL_PERIOD)
 
 
 def _over_topic(table: LiveTable, data_dir: str) -> DataFrame:
