@@ -13,7 +13,7 @@ from tillflow.maintenance import compaction, corrections, dates, duplicates, ret
 from tillflow.maintenance.csv_export import export_by_month
 from tillflow.maintenance.daily_totals import DailyTotals, unseen_invoices
 from tillflow.maintenance.star_schema import SalesStar
-from tillflow.operators.staging import scratch_path
+from tillflow.operators.staging import scratch_path, scratch_scope
 from tillflow.plans.inputs import landed_lines, stored_topic
 from tillflow.sources.country_folder import (
     count_committed_rows,
@@ -64,8 +64,14 @@ def compact_country_partitions(
     fragmented = scratch_path(spark, "fragmented")
     compacted = output or scratch_path(spark, "compacted")
     turn = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(appends))
-    for number in range(appends):
-        write_country_folder(lines.where(turn == number), fragmented, append=True)
+    with scratch_scope(spark):
+        turns = scratch_path(spark, "turns")
+        dealt = lines.withColumn("turn", turn)
+        dealt.write.partitionBy("turn").parquet(turns)
+        dealt = spark.read.schema(dealt.schema).parquet(turns)
+        for number in range(appends):
+            share = dealt.where(F.col("turn") == number).drop("turn")
+            write_country_folder(share, fragmented, append=True)
     compaction.compact_folder(spark, fragmented, compacted)
     return compaction.compare_folders(spark, fragmented, compacted)
 

@@ -18,21 +18,12 @@ def description_counts(lines: DataFrame) -> DataFrame:
 
     Lines are counted before cleaning, so each spelling is cleaned once and not once per line.
     """
-    spellings = product_sales(lines).groupBy("stock_code", "description").count()
-    cleaned = spellings.groupBy("stock_code", clean_description().alias("description"))
-    return cleaned.agg(F.sum("count").alias("sales"))
+    return _cleaned(product_sales(lines).groupBy("stock_code", "description").count())
 
 
 def agreed_descriptions(lines: DataFrame) -> DataFrame:
     """Each product's most frequent cleaned `description`, and how many variants it has."""
-    return (
-        description_counts(lines)
-        .groupBy("stock_code")
-        .agg(
-            most_frequent("description", "sales").alias("description"),
-            F.count("description").alias("description_variants"),
-        )
-    )
+    return _agreed(description_counts(lines))
 
 
 def usual_prices(lines: DataFrame) -> DataFrame:
@@ -44,22 +35,26 @@ def usual_prices(lines: DataFrame) -> DataFrame:
 
 def catalog(lines: DataFrame) -> DataFrame:
     """One row per product sold: agreed description, usual price, and when and how often it sold."""
-    prices = (
+    variants = (
         with_invoice_time(product_sales(lines))
-        .groupBy("stock_code", "unit_price")
+        .groupBy("stock_code", "description", "unit_price")
         .agg(
-            F.count("*").alias("sales"),
+            F.count("*").alias("count"),
             F.min("invoice_time").alias("first"),
             F.max("invoice_time").alias("last"),
         )
     )
+    variants = materialize(variants, "variants")
+    prices = variants.groupBy("stock_code", "unit_price").agg(
+        F.sum("count").alias("sales"), F.min("first").alias("first"), F.max("last").alias("last")
+    )
     selling = prices.groupBy("stock_code").agg(
         most_frequent("unit_price", "sales").alias("usual_price"),
         F.sum("sales").alias("sale_count"),
         F.min("first").alias("first_sold_at"),
         F.max("last").alias("last_sold_at"),
     )
-    return agreed_descriptions(lines).join(selling, "stock_code")
+    return _agreed(_cleaned(variants)).join(selling, "stock_code")
 
 
 def price_history(lines: DataFrame) -> DataFrame:
@@ -177,3 +172,15 @@ def product_families(lines: DataFrame, min_sales: int = 2, one_in: int = 10) ->
         F.coalesce("family_code", "stock_code").alias("family_code"),
         F.coalesce("family_size", F.lit(1)).alias("family_size"),
     )
+
+
+def _cleaned(spellings: DataFrame) -> DataFrame:
+    by_description = spellings.groupBy("stock_code", clean_description().alias("description"))
+    return by_description.agg(F.sum("count").alias("sales"))
+
+
+def _agreed(descriptions: DataFrame) -> DataFrame:
+    return descriptions.groupBy("stock_code").agg(
+        most_frequent("description", "sales").alias("description"),
+        F.count("description").alias("description_variants"),
+    )
