@@ -19,7 +19,7 @@ from tillflow.sources.tables import table_path
 from tillflow.sources.topics import FolderTopic
 from tillflow.sources.versioned_table import VersionedTable
 from tillflow.streaming.aggregates import HeavyProducts, HourlyRevenue, ProductDemand
-from tillflow.streaming.export_loader import ExportLoader
+from tillflow.streaming.export_loader import ExportLoader, FolderLoader
 from tillflow.streaming.job import UNTIL_CAUGHT_UP, CheckpointMismatchError
 from tillflow.streaming.lateness import LateLines
 from tillflow.streaming.live_table import VERSIONS_KEPT_FOR_READERS
@@ -130,7 +130,7 @@ def test_late_lines_do_not_depend_on_the_order_of_arrival(awkward_dir, follow):
     assert table.read_on_time().count() == dated - expected.num_rows
 
 
-@pytest.mark.parametrize("kind", [*QUERY_OF, HeavyProducts, ExportLoader])
+@pytest.mark.parametrize("kind", [*QUERY_OF, HeavyProducts, ExportLoader, FolderLoader])
 def test_a_table_without_a_batch_has_no_rows(spark, tmp_path, kind):
     assert kind(spark, str(tmp_path)).read().collect() == []
     assert not any(tmp_path.iterdir())
@@ -191,10 +191,10 @@ def test_a_file_delivered_again_is_not_loaded_again(spark, tmp_path):
     inbox = Path(tmp_path, "inbox")
     inbox.mkdir()
 
-    def load(**arrivals: str) -> ExportLoader:
+    def load(**arrivals: str) -> FolderLoader:
         for name, text in arrivals.items():
             (inbox / name).write_text(text)
-        loader, stream = ExportLoader(spark, f"{tmp_path}/out"), stream_exports(spark, str(inbox))
+        loader, stream = FolderLoader(spark, f"{tmp_path}/out"), stream_exports(spark, str(inbox))
         loader.start(stream, f"{tmp_path}/checkpoint", interval=UNTIL_CAUGHT_UP).wait()
         return loader
 
@@ -207,3 +207,20 @@ def test_a_file_delivered_again_is_not_loaded_again(spark, tmp_path):
     assert rows(ledger) == [(1, False, 1, 1), (1, True, 0, 0), (3, False, 1, 1)]
     assert rows(loader.read_records().select("quantity")) == [(1,), (2,)]
     assert loader.read_quarantine().count() == 3
+
+
+def test_arriving_files_are_never_held_whole(spark, tmp_path, configure):
+    configure("spark.sql.sources.binaryFile.maxLength", 1000)
+    configure("spark.sql.files.maxPartitionBytes", 8000)
+    inbox = Path(tmp_path, "inbox")
+    inbox.mkdir()
+    sold = [f'1,A,"two\nlines",{n},,1,,Chad' for n in range(1000)]
+    for name, order in {"a [1] 50%.csv": sold, "again+.csv": sold, "other.csv": sold[::-1]}.items():
+        (inbox / name).write_text("\n".join([HEADER, *order]))
+    (inbox / "blank.csv").write_text("\n")
+
+    loader, stream = FolderLoader(spark, f"{tmp_path}/out"), stream_exports(spark, str(inbox))
+    loader.start(stream, f"{tmp_path}/checkpoint", interval=UNTIL_CAUGHT_UP).wait()
+    ledger = loader.read().select("deliveries", "refused", "rows_loaded")
+    assert rows(ledger) == [(1, False, 1000), (1, True, 0), (2, False, 1000)]
+    assert rows(loader.read_records().groupBy("description").count()) == [("two\nlines", 2000)]

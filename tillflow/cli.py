@@ -27,7 +27,7 @@ from tillflow.streaming.enriching import (
     start_enriching_with_dead_letters,
     start_reprocessing,
 )
-from tillflow.streaming.export_loader import ExportLoader
+from tillflow.streaming.export_loader import FolderLoader
 from tillflow.streaming.flows import VerificationError
 from tillflow.streaming.job import UNTIL_CAUGHT_UP, CheckpointMismatchError, StreamingJob
 from tillflow.streaming.lateness import LateLines
@@ -166,7 +166,7 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the exports that arrive in a folder, each content once, and keep a ledger."""
-    loader, arrivals = ExportLoader(spark, args.output), stream_exports(spark, args.folder)
+    loader, arrivals = FolderLoader(spark, args.output), stream_exports(spark, args.folder)
     _follow(loader.start(arrivals, args.checkpoint, interval=args.interval))
 
 

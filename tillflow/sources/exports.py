@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.clock import utc_wall_clock
 from tillflow.functions.csv_text import first_row, split_cells, split_rows, unquote
 from tillflow.operators.lookup import LookupTable
-from tillflow.operators.staging import counted, expand_once, scratch_path, store
+from tillflow.operators.staging import counted, expand_once, materialize, scratch_path, store
 from tillflow.schema import CSV_HEADERS, FIELDS, RECORD
 from tillflow.sources import files
 from tillflow.sources.csv_lines import LINES_PER_BLOCK, headers_and_rows
@@ -29,6 +29,7 @@ REQUIRED_HEADERS = [CSV_HEADERS[field.name] for field in RECORD if not field.nul
 
 _TEXT = f"decode(file_bytes, '{ENCODING}')"
 _ROWS_PER_BLOCK = 4096
+_DIGEST_WORDS = 4
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -50,13 +51,41 @@ def read_export_rows(
     names = pa.array(sorted(lines.inputFiles()), pa.string())
     ids = pa.array(range(1, len(names) + 1), pa.int64())
     listed = spark.createDataFrame(pa.table({"file_id": ids, "file_name": names}))
-    headers = listed.join(first_rows, "file_name", "left").selectExpr(
-        *listed.columns, "coalesce(raw_row, '') AS header_row"
-    )
-    layouts = LookupTable(_layouts(_split_header(headers)), "file_name")
+    return _cells_of_files(listed, first_rows, rows)
 
-    headerless = layouts.rows.where("width = 0").withColumn("row_no", F.lit(0))
-    return _cells(layouts.join(rows).unionByName(headerless, allowMissingColumns=True))
+
+class ArrivedFiles:
+    """One batch of `stream_exports`, cut into rows by many tasks, so that no file is held whole.
+
+    `deliveries` has each file's `file_id` (a hash of its path), `file_name`, `arrived_at` and
+    `digest`. Files have the same digest if they have the same size and the same rows in order.
+    """
+
+    def __init__(self, batch: DataFrame):
+        spark = batch.sparkSession
+        # If one name in a batch looks like a pattern, Spark lists the batch's other files twice.
+        paths = [files.escape_pattern(row.path) for row in batch.distinct().collect()]
+        lines = spark.read.text(paths, lineSep="\n")
+        self._first_rows, self._rows = headers_and_rows(lines, ENCODING)
+        words = (F.bit_xor(F.xxhash64(F.lit(n), "row_no", "raw_row")) for n in range(_DIGEST_WORDS))
+        hashed = self._rows.groupBy("file_name").agg(F.concat_ws("-", *map(F.hex, words)))
+        listed = spark.read.format("binaryFile").schema(_BINARY_FILE).load(paths)
+        named = listed.withColumn("file_name", F.input_file_name()).drop("content")
+        described = materialize(named, "arrivals").join(
+            hashed.toDF("file_name", "rows"), "file_name", "left"
+        )
+        deliveries = described.select(
+            F.xxhash64("path").alias("file_id"),
+            "file_name",
+            utc_wall_clock("modificationTime").alias("arrived_at"),
+            F.concat_ws("-", "length", "rows").alias("digest"),
+        )
+        self.deliveries = materialize(deliveries, "deliveries")
+
+    def export_rows(self, deliveries: DataFrame) -> DataFrame:
+        """The export rows of some of the `deliveries`."""
+        listed = deliveries.select("file_id", "file_name")
+        return _cells_of_files(listed, self._first_rows, self._rows)
 
 
 def export_rows(exports: DataFrame) -> DataFrame:
@@ -82,16 +111,10 @@ def unpack_exports(exports: DataFrame, folder: str) -> None:
 def stream_exports(
     spark: SparkSession, folder: str, *, max_files_per_batch: int = 10_000
 ) -> DataFrame:
-    """The files that arrive in a folder, as a stream. A file's id is a hash of its path."""
+    """The `path` of each file that arrives in a folder, as a stream of bounded batches."""
     files.make_folder(spark, folder)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    arrivals = reader.option("maxFilesPerTrigger", max_files_per_batch).load(folder)
-    return arrivals.select(
-        F.xxhash64("path").alias("file_id"),
-        F.col("path").alias("file_name"),
-        utc_wall_clock("modificationTime").alias("arrived_at"),
-        F.col("content").alias("file_bytes"),
-    )
+    return reader.option("maxFilesPerTrigger", max_files_per_batch).load(folder).select("path")
 
 
 def with_header(exports: DataFrame) -> DataFrame:
@@ -113,6 +136,17 @@ def report_refused(exports: DataFrame) -> DataFrame:
     return report
 
 
+def _cells_of_files(listed: DataFrame, first_rows: DataFrame, rows: DataFrame) -> DataFrame:
+    """Export rows of the `listed` files (`file_id`, `file_name`) from `headers_and_rows`."""
+    headers = listed.join(first_rows, "file_name", "left").selectExpr(
+        *listed.columns, "coalesce(raw_row, '') AS header_row"
+    )
+    layouts = LookupTable(_layouts(_split_header(headers)), "file_name")
+
+    headerless = layouts.rows.where("width = 0").withColumn("row_no", F.lit(0))
+    return _cells(layouts.join(rows).unionByName(headerless, allowMissingColumns=True))
+
+
 def _split_header(exports: DataFrame) -> DataFrame:
     cells = f"transform({split_cells('header_row')}, cell -> {unquote('cell')})"
     header = f"if(header_row = '', array(), {cells}) AS header"

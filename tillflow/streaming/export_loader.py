@@ -1,13 +1,16 @@
 """Loading CSV exports as they arrive, each distinct content once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillflow.ingest.producer import QUARANTINE_COLUMNS, REFUSED_FILE, is_accepted, load_rows
 from tillflow.operators.lookup import LookupTable
 from tillflow.operators.staging import materialize
 from tillflow.schema import EXPORT_FILE, FIELDS
-from tillflow.sources.exports import export_rows
+from tillflow.sources.exports import ArrivedFiles, export_rows
 from tillflow.sources.versioned_table import BatchId
 from tillflow.streaming.live_table import LiveTable
 
@@ -42,7 +45,12 @@ class ExportLoader(LiveTable):
         return stream.withColumn("digest", F.sha2("file_bytes", 256))
 
     def _apply(self, rows: DataFrame, batch: BatchId) -> None:
-        arrivals = rows.groupBy("digest").agg(
+        self._load(rows, export_rows, batch)
+
+    def _load(
+        self, deliveries: DataFrame, rows_of: Callable[[DataFrame], DataFrame], batch: BatchId
+    ) -> None:
+        arrivals = deliveries.groupBy("digest").agg(
             F.min("file_id").alias("file_id"),
             F.count("*").alias("deliveries"),
             F.min("arrived_at").alias("first_arrived_at"),
@@ -52,9 +60,9 @@ class ExportLoader(LiveTable):
             digests = LookupTable(arrivals.select("digest"), "digest")
             known = digests.join(self._ledger.read().select("digest"), "left_semi")
             unseen = arrivals.join(known, "digest", "left_anti")
-        to_load = LookupTable(unseen.select("file_id"), "file_id").join(rows, "left_semi")
+        to_load = LookupTable(unseen.select("file_id"), "file_id").join(deliveries, "left_semi")
 
-        loaded = materialize(load_rows(export_rows(to_load)), "export-rows")
+        loaded = materialize(load_rows(rows_of(to_load)), "export-rows")
         self._records.commit(loaded.where(is_accepted()).select(*FIELDS), batch=batch)
         faulty = loaded.where(~is_accepted()).select(*QUARANTINE_COLUMNS)
         self._quarantine.commit(faulty, batch=batch)
@@ -69,6 +77,24 @@ class ExportLoader(LiveTable):
         self._ledger.commit(entries, batch=batch)
 
 
+class FolderLoader(ExportLoader):
+    """An `ExportLoader` that follows the paths of `stream_exports`, and takes files of any size.
+
+    A file delivered again is recognised by its size and a hash of its numbered rows, which many
+    tasks can compute together.
+    """
+
+    name = "folder_loader"
+    input_schema = StructType().add("path", "string")
+
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def _apply(self, rows: DataFrame, batch: BatchId) -> None:
+        arrived = ArrivedFiles(rows)
+        self._load(arrived.deliveries, arrived.export_rows, batch)
+
+
 def _merged_entries(entries: DataFrame) -> DataFrame:
     return entries.groupBy("digest").agg(
         F.min("file_id").alias("file_id"),
