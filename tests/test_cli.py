@@ -11,6 +11,7 @@ from tests.samples import HEADER
 from tillflow.cli import main
 from tillflow.plans.catalog import QUERIES
 from tillflow.plans.live.queries import BACKFILL_PERIOD
+from tillflow.sources.topics import FolderTopic
 from tillflow.streaming.aggregates import HourlyRevenue
 from tillflow.streaming.export_loader import ExportLoader
 
@@ -89,3 +90,25 @@ def test_streaming_queries_keep_what_they_land(spark, tmp_path, awkward_dir, run
     run(f"query stream_hourly_country_revenue {awkward_dir} --keep ~/revenue")
     revenue = HourlyRevenue(spark, f"{tmp_path}/revenue", period=BACKFILL_PERIOD)
     assert not revenue.read().isEmpty()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "publish_csv_to_topic",
+        "producer_stop_and_resume",
+        "encode_transactions",
+        "repartition_topic_by_key",
+    ],
+)
+def test_publishing_queries_keep_their_topic(spark, tmp_path, awkward_dir, run, query):
+    run(f"query {query} {awkward_dir} --keep ~/kept --output ~/result")
+    run(f"query {query} {awkward_dir} --keep ~/kept", status=1)
+    kept = FolderTopic(f"{tmp_path}/kept").read(spark)
+    assert kept.count() == spark.read.parquet(f"{tmp_path}/result").count() > 0
+
+
+def test_a_kept_replay_has_its_bad_rows_beside_it(spark, tmp_path, awkward_dir, run):
+    run(f"query replay_csv_paced {awkward_dir} --keep ~/kept")
+    assert not FolderTopic(f"{tmp_path}/kept").read(spark).isEmpty()
+    assert list((tmp_path / "kept_quarantine").rglob("*.parquet"))

@@ -281,7 +281,7 @@ def _parser() -> argparse.ArgumentParser:
     add("name", choices=QUERIES, metavar="name", help="one of those that `list` prints")
     add("data_dir", help="the folder that holds the tables")
     add("--output", help="store the result in this new Parquet folder")
-    add("--keep", help="keep the table or model that the query stores at this new path")
+    add("--keep", help="keep the topic, table or model that the query stores at this new path")
 
     command(_list)
     return parser

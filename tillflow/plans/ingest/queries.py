@@ -1,4 +1,8 @@
-"""From exports to records to messages, and back."""
+"""From exports to records to messages, and back.
+
+A topic that is filled here lies at the new path `output`, with the rows that could not be sent next
+to it, or else in scratch space.
+"""
 
 import logging
 import threading
@@ -9,12 +13,17 @@ from pyspark.sql import functions as F
 
 from tillflow.ingest import messages, producer, records
 from tillflow.operators.running import integer_block, row_count, with_preceding
-from tillflow.operators.staging import materialize, scratch_path
-from tillflow.plans.inputs import landed_lines, new_topic, stored_export_rows, stored_topic
+from tillflow.operators.staging import scratch_path, store
+from tillflow.plans.inputs import (
+    landed_lines,
+    new_path,
+    new_topic,
+    stored_export_rows,
+    stored_topic,
+)
 from tillflow.schema import FIELDS, POSITION
 from tillflow.sources.exports import export_rows, report_refused, unpack_exports
 from tillflow.sources.tables import read_table
-from tillflow.sources.topics import FolderTopic
 
 log = logging.getLogger(__name__)
 
@@ -39,38 +48,46 @@ def enrich_landed_lines(spark: SparkSession, data_dir: str, *, strict: bool = Fa
     return records.enrich(landed_lines(spark, data_dir), strict=strict)
 
 
-def publish_csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_csv_to_topic(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Publish all exports to a new topic, and return its messages."""
-    topic = new_topic(spark)
+    topic = new_topic(spark, output)
     producer.publish_exports(
         stored_export_rows(spark, data_dir),
         topic,
         pace=producer.FULL_SPEED,
-        quarantine=scratch_path(spark, "bad-rows"),
+        quarantine=_new_quarantine(spark, output),
     )
     return topic.read(spark).select("msg_key", "msg_value")
 
 
 def replay_csv_paced(
-    spark: SparkSession, data_dir: str, *, pace: producer.Pace = producer.FULL_SPEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    pace: producer.Pace = producer.FULL_SPEED,
+    output: str | None = None,
 ) -> DataFrame:
     """Replay all exports into a new topic, and return its chunks with the running count."""
     delivery = producer.publish_exports(
         stored_export_rows(spark, data_dir),
-        new_topic(spark),
+        new_topic(spark, output),
         pace=pace,
-        quarantine=scratch_path(spark, "bad-rows"),
+        quarantine=_new_quarantine(spark, output),
     )
     return producer.chunk_schedule(delivery.rows, pace.chunk_rows)
 
 
-def producer_stop_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def producer_stop_and_resume(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Publish the exports from plain files, stop after the first messages, and resume.
 
     Returns the decoded topic, with each message's run and its position among those of its invoice.
     """
     folder, stop = scratch_path(spark, "producer"), threading.Event()
-    exports, topic = f"{folder}/exports", FolderTopic(f"{folder}/topic")
+    exports, topic = f"{folder}/exports", new_topic(spark, output)
     unpack_exports(read_table(spark, data_dir, "csv_files"), exports)
     run = partial(producer.publish_csv, spark, exports, topic, delay=0, checkpoint=f"{folder}/sent")
     run(stop=stop, on_progress=lambda sent: stop.set() if sent else None)
@@ -92,9 +109,11 @@ def producer_stop_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def encode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_transactions(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Fill a new topic from the landed lines, and return its messages."""
-    topic = new_topic(spark)
+    topic = new_topic(spark, output)
     sent = topic.publish(messages.encode(landed_lines(spark, data_dir)))
     log.info("%d messages sent to %s", sent, topic.path)
     return topic.read(spark).select("msg_key", "msg_value")
@@ -113,11 +132,12 @@ def decode_with_newer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repartition_topic_by_key(
-    spark: SparkSession, data_dir: str, *, partitions: int = 24
+    spark: SparkSession, data_dir: str, *, partitions: int = 24, output: str | None = None
 ) -> DataFrame:
     """Copy the topic into a wider one, and return each message with its old and new position."""
+    path = new_path(spark, output, "topic")
     moved = messages.repartition_messages(stored_topic(data_dir).read(spark), partitions)
-    return materialize(moved, "topic").selectExpr(
+    return store(moved, path).selectExpr(
         "source_partition AS partition_id",
         "source_offset AS msg_offset",
         "CAST(partition_id AS int) AS new_partition",
@@ -125,3 +145,7 @@ def repartition_topic_by_key(
         "msg_key",
         "msg_value",
     )
+
+
+def _new_quarantine(spark: SparkSession, output: str | None) -> str:
+    return new_path(spark, output and f"{output.rstrip('/')}_quarantine", "bad-rows")

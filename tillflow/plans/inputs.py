@@ -24,9 +24,9 @@ def stored_topic(data_dir: str) -> FolderTopic:
     return FolderTopic(table_path(data_dir, "topic_messages"))
 
 
-def new_topic(spark: SparkSession) -> FolderTopic:
-    """An empty topic in the shared folder."""
-    return FolderTopic(scratch_path(spark, "topic"))
+def new_topic(spark: SparkSession, output: str | None = None) -> FolderTopic:
+    """An empty topic at the new path `output`, or else in scratch space."""
+    return FolderTopic(new_path(spark, output, "topic"))
 
 
 def new_path(spark: SparkSession, output: str | None, label: str) -> str:
