@@ -2,8 +2,11 @@
 
 import contextlib
 import io
+import uuid
+from collections import Counter
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,3 +21,27 @@ def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
+
+
+@contextlib.contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has run: what its jobs shuffled and wrote, and the most tasks of a stage."""
+    context, tag, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = core.statusTracker().getJobIdsForTag(tag)
+    for number in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        # Skipped stages are the first that Spark forgets.
+        if tracker.getStageInfo(number) is None:
+            continue
+        stage = core.statusStore().lastStageAttempt(number)
+        work["shuffled_rows"] += stage.shuffleWriteRecords()
+        work["shuffled_bytes"] += stage.shuffleWriteBytes()
+        work["written_rows"] += stage.outputRecords()
+        work["written_bytes"] += stage.outputBytes()
+        work["tasks"] = max(work["tasks"], stage.numCompleteTasks())

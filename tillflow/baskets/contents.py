@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.lines import is_known
 from tillflow.operators.lines import product_sales
 from tillflow.operators.lookup import LookupTable
-from tillflow.operators.staging import materialize
+from tillflow.operators.staging import materialize_measured
 
 LINES_PER_SLICE = 2000
 
@@ -34,14 +34,18 @@ class Baskets:
         """The baskets of the numbered invoices among `lines`."""
         sold = product_sales(lines).where(is_known("invoice_no")).select("invoice_no", "stock_code")
         slice_count = F.ceil(F.count("*") / lines_per_slice).alias("slice_count")
-        invoices = LookupTable(sold.groupBy("invoice_no").agg(slice_count), "invoice_no")
+        sizes = sold.groupBy("invoice_no").agg(slice_count)
+        sliced = LookupTable(sizes.where("slice_count > 1"), "invoice_no")
         slices = (
-            invoices.join(sold)
+            sliced.join(sold, "left")
+            .fillna(1, ["slice_count"])
             .withColumn("slice", slice_of("stock_code", "slice_count"))
             .groupBy("invoice_no", "slice", "slice_count")
             .agg(F.collect_set("stock_code").alias("products"))
         )
-        return cls(materialize(slices, "baskets"), invoices.row_count)
+        whole = F.count_if(F.col("slice_count") == 1)
+        slices, counts = materialize_measured(slices, "baskets", whole=whole)
+        return cls(slices, counts["whole"] + sliced.row_count)
 
     def items(self) -> DataFrame:
         """One row of `invoice_no` and `stock_code` per product in a basket."""

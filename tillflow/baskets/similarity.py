@@ -15,6 +15,8 @@ BAND_DEPTH = 5
 
 _MISS_RATE_AT_THRESHOLD = 0.002
 _CANDIDATES_PER_SALT = 10_000
+_BASKETS_PER_TASK = 50_000
+_PARITY = ["parity_0", "parity_1"]
 
 
 def similar_baskets(
@@ -33,26 +35,28 @@ def similar_baskets(
     meetings about ten times rarer, and takes more bands for the same miss rate.
     """
     large_enough = baskets.slices.where(f"slice_count > 1 OR size(products) >= {min_products}")
-    items = large_enough.withColumn("stock_code", F.explode("products"))
-    hashed = items.withColumn("product_hash", F.xxhash64("stock_code"))
-    described = hashed.groupBy("invoice_no", "slice_count").agg(
-        F.count("*").alias("size"),
-        content_fingerprint("stock_code").alias("content"),
-        _band_keys(band_depth, min_jaccard).alias("bands"),
-    )
+    cores = large_enough.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, baskets.count // _BASKETS_PER_TASK)
+    # A usual basket is smaller than its minima, so it is shuffled before they are taken.
+    whole = large_enough.where("slice_count = 1").repartition(tasks, "invoice_no")
+    sliced = large_enough.where("slice_count > 1")
+    bands = _band_keys(band_depth, min_jaccard)
+    described = _signatures(whole, bands).union(_signatures(sliced, bands))
     invoices = materialize(described.where(F.col("size") >= min_products), "signatures")
     copies = invoices.groupBy("content", "size").agg(
         F.min("invoice_no").alias("basket"), F.count("*").alias("copies")
     )
-    distinct = LookupTable(
-        copies.withColumn("tiles", F.ceil(F.col("copies") / tile_size)), "content", "size"
+    members = (
+        LookupTable(copies.where("copies > 1"), "content", "size")
+        .join(invoices, "left")
+        .fillna(1, ["copies"])
+        .withColumn("basket", F.coalesce("basket", "invoice_no"))
+        .withColumn("tiles", F.ceil(F.col("copies") / tile_size))
     )
-    members = distinct.join(invoices)
 
     identity = F.struct("basket", "size", "slice_count", "tiles")
     originals = members.where("invoice_no = basket").withColumn("id", identity)
-    size_ratio = F.expr("least(a.size, b.size) / greatest(a.size, b.size)")
-    candidates = _sharing_a_band(originals, tile_size).where(size_ratio >= min_jaccard).distinct()
+    candidates = _sharing_a_band(originals, min_jaccard, tile_size, tasks).distinct()
     compared = _with_overlap(materialize(candidates, "candidates"), baskets)
     identical = originals.where("copies > 1").select("id", "id", "size")
     shared = F.col("shared_products")
@@ -61,6 +65,19 @@ def similar_baskets(
     return _for_each_copy(matches.where(F.col("jaccard") >= min_jaccard), members)
 
 
+def _signatures(slices: DataFrame, bands: Column) -> DataFrame:
+    """Each basket's `size`, `content`, `bands`, and a bit map in which a product flips one bit."""
+    items = slices.withColumn("stock_code", F.explode("products"))
+    hashed = items.withColumn("product_hash", F.xxhash64("stock_code"))
+    word, bit = f"pmod(product_hash >> 6, {len(_PARITY)})", "1L << int(product_hash & 63)"
+    return hashed.groupBy("invoice_no", "slice_count").agg(
+        F.count("*").alias("size"),
+        content_fingerprint("stock_code").alias("content"),
+        bands.alias("bands"),
+        *(F.expr(f"bit_xor(if({word} = {n}, {bit}, 0)) {name}") for n, name in enumerate(_PARITY)),
+    )
+
+
 def _band_keys(depth: int, min_jaccard: float) -> Column:
     """Aggregate: a basket's key in as many MinHash bands as the accepted miss rate needs."""
     agreement = min(min_jaccard**depth, 1 - _MISS_RATE_AT_THRESHOLD)
@@ -73,18 +90,46 @@ def _band_keys(depth: int, min_jaccard: float) -> Column:
     return F.array(*map(key, range(bands)))
 
 
-def _sharing_a_band(baskets: DataFrame, tile_size: int) -> DataFrame:
-    """The candidates (`a`, `b`), once for each band in which the two have the same key."""
-    entries = baskets.select("id", F.explode("bands").alias("key"))
-    crowds = LookupTable(entries.groupBy("key").count().where("count > 1"), "key")
-    tiles = F.ceil(F.col("count") / tile_size)
-    tiled = crowds.join(entries).select(
-        "key", "id", _tile("id.basket", tiles).alias("own"), _each_tile(tiles).alias("facing")
+def _sharing_a_band(
+    baskets: DataFrame, min_jaccard: float, tile_size: int, tasks: int
+) -> DataFrame:
+    """The pairs (`a`, `b`) that may be alike, once for each band in which they have the same key.
+
+    Popular products make chance meetings grow with the square of the baskets. They are ruled out
+    in the task where they meet, so they are neither shuffled nor stored.
+    """
+    entries = baskets.select("id", *_PARITY, F.explode("bands").alias("key"))
+    crowds = LookupTable(entries.groupBy("key").count().where(F.col("count") > tile_size), "key")
+    tiles = F.ceil(F.coalesce("count", F.lit(1)) / tile_size)
+    tiled = crowds.join(entries, "left").select(
+        "*", _tile("id.basket", tiles).alias("own"), _each_tile(tiles).alias("facing")
+    )
+    meeting = F.xxhash64("key", F.least("own", "facing"), F.greatest("own", "facing"))
+    side = F.signum(F.col("own") - F.col("facing")).cast("int").alias("side")
+    return (
+        tiled.select(meeting.alias("meeting"), *_PARITY, side, "id")
+        .repartition(tasks, "meeting")
+        .groupBy("meeting")
+        .agg(F.collect_list(F.struct(*_PARITY, "side", "id")).alias("met"))
+        .where("size(met) > 1")
+        .select("met", F.explode("met").alias("a"))
+        .select("a", F.explode("met").alias("b"))
+        .where("a.side + b.side = 0")
+        .where(_highest_jaccard() >= min_jaccard)
+        .where("a.id.basket < b.id.basket")
+        .selectExpr("a.id AS a", "b.id AS b")
     )
-    left = tiled.toDF("key", "a", "tile_a", "tile_b")
-    right = tiled.toDF("key", "b", "tile_b", "tile_a").hint("merge")
-    met = left.join(right, ["key", "tile_a", "tile_b"]).where("a.basket < b.basket")
-    return met.select("a", "b")
+
+
+def _highest_jaccard() -> Column:
+    """An upper bound for the different baskets `a` and `b`.
+
+    Each bit in which their parities differ proves a product that only one of them has.
+    """
+    by_parity = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _PARITY)
+    by_size = "if(a.id.size = b.id.size, 2, abs(a.id.size - b.id.size))"
+    unshared, total = F.expr(f"greatest({by_parity}, {by_size})"), F.expr("a.id.size + b.id.size")
+    return (total - unshared) / (total + unshared)
 
 
 def _with_overlap(candidates: DataFrame, baskets: Baskets) -> DataFrame:
