@@ -1,5 +1,6 @@
 """How much the jobs shuffle and store, counted on tables that are made up for the tests."""
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +8,9 @@ from tests.comparing import rows
 from tests.plans import work_done
 from tests.samples import line
 from tillflow.baskets.contents import Baskets
+from tillflow.baskets.cooccurrence import product_links
 from tillflow.baskets.similarity import similar_baskets
+from tillflow.operators.graph import pagerank
 from tillflow.schema import RECORD
 
 
@@ -25,3 +28,26 @@ def test_baskets_that_only_share_popular_products_are_not_stored_as_pairs(spark)
     with work_done(spark) as work:
         assert rows(similar_baskets(baskets)) == [("0", "1", 9, 9 / 11)]
     assert work["written_rows"] < 5 * baskets.count
+
+
+def overlapping_baskets(spark) -> Baskets:
+    """Ten baskets of 300 products and 448,500 pairs. Only products 0 to 6 are in over two."""
+    products = "if(id % 300 < 7, id % 300, id DIV 300 * 150 + id % 300)"
+    return Baskets.of(many_lines(spark, 3000, invoice_no="id DIV 300", stock_code=products))
+
+
+def test_pairs_that_are_no_link_are_not_shuffled(spark):
+    baskets = overlapping_baskets(spark)
+    with work_done(spark) as work:
+        links = rows(product_links(baskets, 3))
+    assert links == [(a, b, 10) for a in "0123456" for b in "0123456" if a != b]
+    assert work["shuffled_rows"] < 20_000
+
+
+def test_ranking_moves_scores_by_the_block(spark):
+    ring = spark.range(2000).selectExpr("id AS a", "(id + 1) % 2000 AS b")
+    edges = ring.selectExpr("stack(2, a, b, b, a) AS (node, other)", "1 AS weight")
+    with work_done(spark) as work:
+        ranked = rows(pagerank(edges, iterations=8, links_per_slice=1000))
+    assert ranked == [(node, 2, pytest.approx(1 / 2000)) for node in range(2000)]
+    assert work["shuffled_rows"] < 8000

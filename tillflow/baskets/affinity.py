@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.baskets.contents import Baskets
-from tillflow.baskets.cooccurrence import product_links
+from tillflow.baskets.cooccurrence import both_ways, numbered_links, product_links
 from tillflow.operators.graph import pagerank
 from tillflow.operators.lookup import LookupTable
 from tillflow.operators.ranking import top_per_group
@@ -42,5 +42,7 @@ def centrality(
     baskets: Baskets, iterations: int = 20, min_together: int = MIN_TOGETHER
 ) -> DataFrame:
     """Each linked product's `neighbours` and PageRank `score`, links weighing their baskets."""
-    links = product_links(baskets, min_together).toDF("node", "other", "weight")
-    return pagerank(links, iterations=iterations).toDF("stock_code", "neighbours", "score")
+    links, products = numbered_links(baskets, min_together)
+    ranked = pagerank(both_ways(links).toDF("node", "other", "weight"), iterations=iterations)
+    named = ranked.toDF("id", "neighbours", "score").join(products.hint("merge"), "id")
+    return named.select("stock_code", "neighbours", "score")

@@ -1,20 +1,37 @@
 """How many baskets hold two products together: the basket matrix times its transpose.
 
 Products too rare to have a link are removed, the others are numbered, and equal baskets are merged.
-The pairs of a basket are then made tile by tile, one slice against another, inside the task that
-counts them. Only each task's counts are shuffled, as three numbers per pair.
+A pair is counted in the task of its rarer product, to which each basket sends one list of partners.
+Counts are thus final in that task, and the many pairs that are no link never leave it. Only a
+product with very many partners is shared among tasks, whose counts are added up afterwards.
 """
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.baskets.contents import Baskets
 from tillflow.operators.lookup import LookupTable
-from tillflow.operators.staging import materialize_measured
+from tillflow.operators.running import row_count, with_preceding_overall
+from tillflow.operators.staging import materialize, materialize_measured
+
+# Tasks carry the counting with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAIRS_PER_TASK = 4_000_000
 
 _MAX_SET_ASIDE = 62
+_ID_BITS = 31
+_ID_MASK = (1 << _ID_BITS) - 1
+_COUNTING_TASKS_PER_SENDER = 4
+_COUNTED = "a int, b int, baskets bigint, is_partial boolean"
 
 
 def product_links(
@@ -23,6 +40,24 @@ def product_links(
     """`stock_code`, `other_code` and `together` for products that share `min_together` baskets.
 
     Counts are exact, and every link is listed in both directions.
+    """
+    links, products = numbered_links(baskets, min_together, pairs_per_task=pairs_per_task)
+    codes = LookupTable(products.select("id", "stock_code"), "id")
+    named = codes.join(codes.join(links, id="a"), id="b", stock_code="other_code")
+    return both_ways(named, "stock_code", "other_code")
+
+
+def both_ways(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Each link from either of its ends, with `together`."""
+    return links.selectExpr(f"stack(2, {a}, {b}, {b}, {a}) AS ({a}, {b})", "together")
+
+
+def numbered_links(
+    baskets: Baskets, min_together: int, *, pairs_per_task: int = PAIRS_PER_TASK
+) -> tuple[DataFrame, DataFrame]:
+    """Each link once as `a`, `b`, `together`; and the products' `id`, `stock_code` and `baskets`.
+
+    Ids sort as their codes do.
 
     Counting a basket takes time quadratic in its size. But fewer than `min_together` baskets cannot
     make a link by themselves, so that many huge ones are set aside, and are only looked up for the
@@ -30,62 +65,104 @@ def product_links(
     """
     aside = baskets.largest_sliced(min(min_together - 1, _MAX_SET_ASIDE))
     frequent = baskets.product_counts().where(F.col("baskets") >= min_together)
-    numbered = frequent.select("stock_code", F.monotonically_increasing_id().alias("id"))
-    ids = LookupTable(numbered, "stock_code")
+    numbered = with_preceding_overall(frequent, order=["stock_code"], id=row_count())
+    ids = LookupTable(numbered.withColumn("id", F.col("id").cast("int")), "stock_code")
     counted = baskets.slices.where(~F.col("invoice_no").isin(aside))
-    counts = (
-        basket_pairs(counted, ids, pairs_per_task)
-        .groupBy("a", "b")
-        .agg(F.sum("baskets").alias("together"))
-        .where(F.col("together") >= min_together - len(aside))
-    )
-    codes = LookupTable(ids.rows, "id")
-    links = codes.join(codes.join(counts, id="a"), id="b", stock_code="other_code")
-    if aside:
-        links = _add_shared(links, baskets.items(), aside)
-    ends = "stock_code, other_code"
-    both_ways = f"stack(2, {ends}, other_code, stock_code) AS ({ends})"
-    return links.where(F.col("together") >= min_together).selectExpr(both_ways, "together")
+    pairs = basket_pairs(counted, ids, pairs_per_task, min_together - len(aside))
+    pairs = _with_aside(pairs, baskets.items(), ids, aside)
+    pairs = materialize(pairs.where(f"is_partial OR baskets + aside >= {min_together}"), "pairs")
+    summed = pairs.where("is_partial").groupBy("a", "b", "aside").agg(F.sum("baskets"))
+    counts = pairs.where("NOT is_partial").select("a", "b", "aside", "baskets").union(summed)
+    links = counts.selectExpr("a", "b", "baskets + aside AS together")
+    return links.where(F.col("together") >= min_together), ids.rows
 
 
-def basket_pairs(slices: DataFrame, ids: LookupTable, pairs_per_task: int) -> DataFrame:
-    """The ids `a` and `b` of two products in the same `baskets`, evenly spread over tasks."""
+def basket_pairs(
+    slices: DataFrame, ids: LookupTable, pairs_per_task: int, min_baskets: int = 1
+) -> DataFrame:
+    """The ids `a` and `b` of two products in the same `baskets`, evenly spread over tasks.
+
+    A count that `is_partial` is one task's share. The others are left out below `min_baskets`.
+    """
     items = slices.withColumn("stock_code", F.explode("products")).drop("products")
+    popular_first = F.expr(f"shiftleft(-floor(log2(baskets)), {_ID_BITS}) + id")
     numbered, measured = materialize_measured(
         ids.join(items)
         .groupBy("invoice_no", "slice", "slice_count")
-        .agg(F.sort_array(F.collect_list("id")).alias("ids")),
+        .agg(F.sort_array(F.collect_list(popular_first)).alias("ranks")),
         "numbered-baskets",
-        pairs=F.expr("coalesce(sum(slice_count * size(ids) * size(ids)), 0) DIV 2"),
+        pairs=F.expr("coalesce(sum(slice_count * size(ranks) * size(ranks)), 0) DIV 2"),
     )
-    within = numbered.selectExpr("ids", "slice(ids, 1, 0) AS facing")
-    sliced = numbered.where("slice_count > 1").selectExpr(
-        "invoice_no", "ids", "slice", "explode(sequence(0, slice_count - 1)) AS other"
+    cores = slices.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, measured["pairs"] // pairs_per_task)
+    shares = (
+        numbered.select("slice_count", F.posexplode("ranks"))
+        .groupBy(F.expr(f"{_id('col')} AS a"))
+        .agg(F.ceil(F.expr("2 * sum(slice_count * (pos + 1))") / pairs_per_task).alias("shares"))
     )
-    opposite = sliced.toDF("invoice_no", "facing", "other", "slice").hint("merge")
-    across = sliced.where("slice < other").join(opposite, ["invoice_no", "slice", "other"])
+    lists = _partner_lists(numbered, max(cores, tasks // _COUNTING_TASKS_PER_SENDER))
+    lists = LookupTable(shares.where("shares > 1"), "a").join(lists, "left").fillna(1, ["shares"])
+    task = F.expr(f"int(pmod(hash(a) + pmod(tile, shares), {tasks})) AS task")
+    dealt = lists.select("a", "partners", "baskets", F.expr("shares > 1 AS is_partial"), task)
+    return dealt.repartitionById(tasks, "task").mapInArrow(partial(_count, min_baskets), _COUNTED)
 
-    cores = slices.sparkSession.sparkContext.defaultParallelism
-    tiles = (
-        within.union(across.select("ids", "facing"))
-        .groupBy("ids", "facing")
-        .agg(F.count("*").alias("baskets"))
-        .repartition(max(cores, measured["pairs"] // pairs_per_task), F.xxhash64("ids", "facing"))
+
+def _id(rank: str) -> str:
+    return f"int({rank} & {_ID_MASK})"
+
+
+def _partner_lists(numbered: DataFrame, tasks: int) -> DataFrame:
+    """For each product `a` of a `tile`, one slice against another: the `partners` ranked before."""
+    within = numbered.selectExpr("ranks", "slice(ranks, 1, 0) AS facing")
+    sliced = numbered.where("slice_count > 1").selectExpr(
+        "invoice_no", "ranks", "slice", "explode(sequence(0, slice_count - 1)) AS other"
     )
-    partners = "explode(if(size(facing) = 0, slice(ids, pos + 2, size(ids)), facing)) AS partner"
+    opposite = sliced.toDF("invoice_no", "facing", "other", "slice").hint("merge")
+    across = sliced.where("slice != other").join(opposite, ["invoice_no", "slice", "other"])
+    faced = f"transform(if(size(facing) = 0, ranks, facing), rank -> {_id('rank')})"
+    before = "if(size(facing) = 0, pos, size(filter(facing, rank -> rank < col)))"
     return (
-        tiles.select("*", F.posexplode("ids"))
-        .selectExpr("col", "baskets", partners)
-        .selectExpr("least(col, partner) AS a", "greatest(col, partner) AS b", "baskets")
+        within.union(across.select("ranks", "facing"))
+        .groupBy("ranks", "facing")
+        .agg(F.count("*").alias("baskets"))
+        .withColumn("tile", F.xxhash64("ranks", "facing"))
+        .repartition(tasks, "tile")
+        .withColumn("faced", F.expr(faced))
+        .select("*", F.posexplode("ranks"))
+        .selectExpr(f"{_id('col')} AS a", f"slice(faced, 1, {before}) partners", "baskets", "tile")
     )
 
 
-def _add_shared(links: DataFrame, items: DataFrame, invoices: list[str]) -> DataFrame:
-    """Add to each link the listed baskets that hold both ends, kept as one bit per basket."""
+def _count(min_baskets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the pairs in a task's lists of partners."""
+    if not (received := list(batches)):
+        return
+    lists = pa.Table.from_batches(received)
+    a, copies = lists["a"].to_numpy().astype(np.int64), lists["baskets"].to_numpy()
+    lengths = pc.list_value_length(lists["partners"]).to_numpy()
+    met = np.repeat(a << _ID_BITS, lengths) | pc.list_flatten(lists["partners"]).to_numpy()
+    pairs, counts = np.unique(met, return_counts=True)
+    repeated = copies > 1
+    places = np.searchsorted(pairs, met[np.repeat(repeated, lengths)])
+    np.add.at(counts, places, np.repeat(copies[repeated] - 1, lengths[repeated]))
+
+    is_partial = np.isin(pairs >> _ID_BITS, np.unique(a[lists["is_partial"].to_numpy()]))
+    kept = is_partial | (counts >= min_baskets)
+    ends = (end.astype(np.int32) for end in (pairs[kept] >> _ID_BITS, pairs[kept] & _ID_MASK))
+    columns = [*ends, counts[kept], is_partial[kept]]
+    yield pa.record_batch(columns, names=["a", "b", "baskets", "is_partial"])
+
+
+def _with_aside(
+    pairs: DataFrame, items: DataFrame, ids: LookupTable, invoices: list[str]
+) -> DataFrame:
+    """Add `aside`: how many of the listed baskets, kept as one bit each, hold both products."""
+    if not invoices:
+        return pairs.withColumn("aside", F.lit(0))
     index = F.array_position(F.lit(invoices), F.col("invoice_no")).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), index - 1)
-    held = items.where(F.col("invoice_no").isin(invoices)).groupBy("stock_code")
-    masks = LookupTable(held.agg(F.bit_or(bit).alias("mask")), "stock_code")
-    both = masks.join(masks.join(links, "left"), "left", stock_code="other_code", mask="other_mask")
+    held = ids.join(items.where(F.col("invoice_no").isin(invoices))).groupBy("id")
+    masks = LookupTable(held.agg(F.bit_or(bit).alias("mask")), "id")
+    both = masks.join(masks.join(pairs, "left", id="a"), "left", id="b", mask="other_mask")
     shared = F.coalesce(F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))), F.lit(0))
-    return both.select("stock_code", "other_code", (F.col("together") + shared).alias("together"))
+    return both.select(*pairs.columns, shared.alias("aside"))

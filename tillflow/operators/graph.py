@@ -1,12 +1,28 @@
 """Connected components and PageRank over tables of edges."""
 
-from pyspark.sql import DataFrame
+import io
+import math
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.lookup import LookupTable
+from tillflow.operators.lookup import LookupTable, fits_broadcast
 from tillflow.operators.staging import cached, materialize, materialize_measured
+from tillflow.session import short_scans
+
+# Tasks carry the arithmetic with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LINKS_PER_TASK = 400_000
+_NODES_PER_BLOCK = 500_000
+_SCORE_BYTES = 8
+_SCORES = "block int, scores array<double>"
 _ITERATIONS_PER_STORED_TABLE = 5
 
 
@@ -41,44 +57,106 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, *, iterations: int, damping: float = 0.85, links_per_slice: int = 4096
+    edges: DataFrame, *, iterations: int, damping: float = 0.85, links_per_slice: int = 2_000_000
 ) -> DataFrame:
     """`node`, `degree` and weighted PageRank `score`, after `iterations` from a uniform start.
 
-    `edges` (`node`, `other`, `weight`) lists every link in both directions. Links are packed into
-    slices of bounded length and partitioned once. An iteration moves only the scores, a copy to
-    each of a node's slices, so a hub's links stay shared among tasks.
+    `edges` (`node`, `other`, `weight`) lists every link in both directions. Nodes are hashed into
+    blocks, and the links from one block to another are a slice of the matrix, which is packed and
+    partitioned once. An iteration moves only the blocks' vectors of scores. A hub's links are
+    shared among as many slices as there are blocks. `edges` is read twice.
     """
-    edges, size = materialize_measured(edges, "links", links=F.count("*"))
+    spark, ends = edges.sparkSession, ["source", "target"]
     totals = edges.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("total"))
-    identity = {
-        "id": F.monotonically_increasing_id(),
-        "slices": F.ceil(F.col("degree") / links_per_slice),
-    }
-    nodes = LookupTable(totals.withColumns(identity), "node")
-    from_ids = nodes.join(edges).selectExpr(
-        "id AS source", "pmod(hash(other), slices) AS slice", "other", "weight / total AS share"
-    )
+    with short_scans(spark):
+        measures = {"nodes": F.count("*"), "links": F.sum("degree")}
+        totals, size = materialize_measured(totals, "nodes", **measures)
+    node_count, link_count = size["nodes"] or 1, size["links"] or 1
+    side = math.ceil(max(math.sqrt(link_count / links_per_slice), node_count / _NODES_PER_BLOCK))
+    each_block = F.explode(F.sequence(F.lit(0), F.lit(side - 1)))
+
+    def block_of(node: str) -> Column:
+        return F.pmod(F.hash(F.col(node).cast(edges.schema["node"].dataType)), F.lit(side))
+
+    members = F.sort_array(F.collect_list(F.struct(*totals.columns))).alias("members")
+    blocks = totals.groupBy(block_of("node").alias("block")).agg(members)
+    sources = blocks.selectExpr("block AS source", "members.node AS nodes", "members.total totals")
+    targets = blocks.selectExpr("block AS target", "members.node AS others").hint("merge")
+    margins = sources.withColumn("target", each_block)
+    margins = margins.join(targets.withColumn("source", each_block), ends)
+    placed = edges.withColumns({"source": block_of("node"), "target": block_of("other")})
+    is_small = fits_broadcast(edges, _SCORE_BYTES * node_count)
     # With fewer partitions than its default, Spark would shuffle the links to match the scores.
-    usual = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), side * side)
     slices = (
-        nodes.join(from_ids, node="other")
-        .repartition(max(usual, size["links"] // _LINKS_PER_TASK), "source", "slice")
-        .groupBy("source", "slice")
-        .agg(F.collect_list(F.struct("id", "slices", "share")).alias("links"))
+        placed.repartition(tasks, *ends)
+        .groupBy(*ends)
+        .cogroup(margins.repartition(tasks, *ends).groupBy(*ends))
+        .applyInArrow(_packed, "source int, target int, links binary")
     )
+    slices = slices.coalesce(side * side) if is_small else slices.repartition(tasks, *ends)
 
-    even_share = 1 / max(nodes.row_count, 1)
-    scores = nodes.rows.select("id", "slices", F.lit(even_share).alias("score"))
-    received = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
+    uniform = F.array_repeat(F.lit(1 / node_count), F.size("members"))
+    scores = blocks.select("block", uniform.alias("scores"))
+    add_up = partial(_added_up, (1 - damping) / node_count, damping)
     with cached(slices):
         # Spark knows how a cached table is partitioned only once it is filled.
-        slices.count()
+        with short_scans(spark):
+            slices.count()
         for done in range(1, iterations + 1):
-            sent = scores.selectExpr("id source", "explode(sequence(0, slices - 1)) slice", "score")
-            passed = slices.join(sent.hint(nodes.join_strategy), ["source", "slice"])
-            passed = passed.select(F.inline("links"), "score")
-            scores = passed.groupBy("id", "slices").agg(received.alias("score"))
+            sent = scores.withColumnRenamed("block", "source")
+            if is_small:
+                met = slices.join(F.broadcast(sent), "source")
+            else:
+                met = slices.join(sent.withColumn("target", each_block).hint("merge"), ends)
+            passed = met.mapInArrow(_passed_on, _SCORES).repartitionById(side, "block")
+            scores = passed.mapInArrow(add_up, _SCORES)
             if done % _ITERATIONS_PER_STORED_TABLE == 0 or done == iterations:
                 scores = materialize(scores, "scores")
-    return nodes.rows.join(scores, "id").select("node", "degree", "score")
+    scored = blocks.join(scores.hint("merge"), "block")
+    nodes = scored.select(F.inline(F.arrays_zip("members", "scores")))
+    return nodes.selectExpr("members.node", "members.degree", "scores AS score")
+
+
+def _packed(links: pa.Table, margins: pa.Table) -> pa.Table:
+    """A slice as one row: the places of its links' ends in their blocks, and the links' shares."""
+    if not links.num_rows or not margins.num_rows:
+        return links.select(["source", "target"])[:0].append_column("links", pa.array([], "binary"))
+    nodes, totals, others = (margins[name][0].values for name in ("nodes", "totals", "others"))
+    places = {"from": pc.index_in(links["node"], nodes), "to": pc.index_in(links["other"], others)}
+    ordered = pa.table({**places, "weight": links["weight"]}).drop_null().sort_by("to")
+    senders, weights = ordered["from"].to_numpy(), np.array(ordered["weight"], float)
+    shares = weights / np.array(totals, float)[senders]
+    counts, packed = np.bincount(ordered["to"].to_numpy(), minlength=len(others)), io.BytesIO()
+    for array in (senders, shares, counts):
+        np.save(packed, array)
+    return margins.select(["source", "target"]).append_column("links", [[packed.getvalue()]])
+
+
+def _passed_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each slice gives the nodes of its target block: its matrix times the scores."""
+    for batch in batches:
+        for target, links, scores in zip(*batch.select(["target", "links", "scores"]).columns):
+            packed = io.BytesIO(links.as_py())
+            senders, shares, counts = (np.load(packed) for _ in range(3))
+            given, reached = scores.values.to_numpy()[senders] * shares, counts > 0
+            received = np.zeros(len(counts))
+            received[reached] = np.add.reduceat(given, (np.cumsum(counts) - counts)[reached])
+            yield _vector(target.as_py(), received)
+
+
+def _added_up(
+    base: float, damping: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each block's next scores, from what its slices passed on."""
+    received = {}
+    for batch in batches:
+        for block, scores in zip(batch["block"].to_pylist(), batch["scores"], strict=True):
+            received[block] = received.get(block, 0) + scores.values.to_numpy()
+    for block, total in received.items():
+        yield _vector(block, base + damping * total)
+
+
+def _vector(block: int, scores: np.ndarray) -> pa.RecordBatch:
+    listed = pa.ListArray.from_arrays([0, len(scores)], scores)
+    return pa.record_batch({"block": pa.array([block], pa.int32()), "scores": listed})
