@@ -10,6 +10,7 @@ from tests.samples import line
 from tillflow.baskets.contents import Baskets
 from tillflow.baskets.cooccurrence import product_links
 from tillflow.baskets.similarity import similar_baskets
+from tillflow.maintenance.compaction import compact_folder, compare_folders
 from tillflow.operators.graph import pagerank
 from tillflow.schema import RECORD
 
@@ -51,3 +52,16 @@ def test_ranking_moves_scores_by_the_block(spark):
         ranked = rows(pagerank(edges, iterations=8, links_per_slice=1000))
     assert ranked == [(node, 2, pytest.approx(1 / 2000)) for node in range(2000)]
     assert work["shuffled_rows"] < 8000
+
+
+def test_compaction_does_not_shuffle_a_large_country(spark, tmp_path):
+    lines = many_lines(spark, 10_000, invoice_no="id DIV 10", country="if(id < 50, 'Chad', 'Peru')")
+    source, target = f"{tmp_path}/source", f"{tmp_path}/target"
+    lines.repartition(20).write.partitionBy("country").parquet(source)
+    with work_done(spark) as work:
+        compact_folder(spark, source, target, max_rows_per_file=4000)
+    chad, peru = compare_folders(spark, source, target).orderBy("country").collect()
+    assert (chad.row_count, chad.invoices, chad.files_after) == (50, 5, 1)
+    assert (peru.row_count, peru.invoices, peru.files_before) == (9950, 995, 20)
+    assert 3 <= peru.files_after <= 6
+    assert work["shuffled_rows"] < 500

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.lookup import LookupTable
 from tillflow.operators.staging import scratch_scope
-from tillflow.session import EVEN_SCANS, with_defaults
+from tillflow.session import EVEN_SCANS, short_scans, with_defaults
 from tillflow.sources import files
 from tillflow.sources.country_folder import read_country_folder, stored_schema
 from tillflow.sources.versioned_table import VersionedTable
@@ -17,6 +17,9 @@ log = logging.getLogger(__name__)
 
 MAX_ROWS_PER_FILE = 1_000_000
 
+# Each of these partitions is a branch of the plan.
+_MAX_UNSHUFFLED = 64
+
 
 class CompactionError(RuntimeError):
     """The compacted files do not hold as many rows as the old ones, and were not put to use."""
@@ -31,7 +34,7 @@ def compact_folder(
     """
     files.require_absent(spark, target)
     draft, schema = files.draft_path(target), stored_schema(spark, source)
-    with scratch_scope(spark), with_defaults(spark, EVEN_SCANS):
+    with scratch_scope(spark), with_defaults(spark, EVEN_SCANS), short_scans(spark):
         layout = _Layout(read_country_folder(spark, source, schema), "country", max_rows_per_file)
         writer = layout.rows.write.option("maxRecordsPerFile", max_rows_per_file)
         writer.partitionBy("country").parquet(draft)
@@ -50,7 +53,8 @@ def compact_table(
     old_folders = table.folders(partitions)
     if not old_folders:
         return
-    with scratch_scope(table.spark), with_defaults(table.spark, EVEN_SCANS):
+    spark = table.spark
+    with scratch_scope(spark), with_defaults(spark, EVEN_SCANS), short_scans(spark):
         layout = _Layout(table.read_folders(old_folders), table.partition_by, max_rows_per_file)
         table.commit(
             layout.rows,
@@ -64,21 +68,22 @@ def compact_table(
 def compare_folders(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Per country: the rows, quantity and invoices in `target`, and its files before and after."""
     file = F.col("_metadata.file_name").alias("file")
-    before = read_country_folder(spark, source).select("country", file.alias("old_file")).distinct()
-    after = (
-        read_country_folder(spark, target)
-        .groupBy("country", "invoice_no", file)
-        .agg(F.count("*").alias("rows"), F.sum("quantity").alias("quantity"))
+    before = read_country_folder(spark, source).select("country", file).distinct()
+    lines = read_country_folder(spark, target)
+    after = lines.groupBy("country", file).agg(
+        F.count("*").alias("rows"), F.sum("quantity").alias("quantity")
     )
+    invoices = lines.groupBy("country").agg(F.count_distinct("invoice_no").alias("invoices"))
     return (
-        after.unionByName(before, allowMissingColumns=True)
+        after.unionByName(before.toDF("country", "old_file"), allowMissingColumns=True)
+        .unionByName(invoices, allowMissingColumns=True)
         .groupBy("country")
         .agg(
             F.sum("rows").alias("row_count"),
             F.sum("quantity").alias("quantity_total"),
-            F.count_distinct("invoice_no").alias("invoices"),
-            F.count_distinct("old_file").alias("files_before"),
-            F.count_distinct("file").alias("files_after"),
+            F.coalesce(F.sum("invoices"), F.lit(0)).alias("invoices"),
+            F.count("old_file").alias("files_before"),
+            F.count("file").alias("files_after"),
         )
     )
 
@@ -86,22 +91,29 @@ def compare_folders(spark: SparkSession, source: str, target: str) -> DataFrame:
 class _Layout:
     """Stored rows in as few shares per partition as the file size allows, with a task for each.
 
-    A row's share follows from its place in the old files, which spreads even identical rows and is
-    the same when a task is retried. A share that ends up slightly too large makes a second file.
+    The largest partitions are not shuffled: each of their tasks reads some of the old files. In the
+    others, a row's share follows from its place in the old files, which spreads even identical rows
+    and is the same when a task is retried. A share that ends up too large makes a further file.
     """
 
     def __init__(self, stored: DataFrame, partition_by: str | None, max_rows_per_file: int):
         self._partition = F.expr(f"coalesce(string({partition_by or 'NULL'}), '') AS _partition")
         shares = F.ceil(F.col("_rows") / max_rows_per_file)
-        first_share = F.sum(shares).over(Window.orderBy("_partition")) - shares
+        first_share = F.sum(shares).over(Window.orderBy("_rows", F.desc("_partition"))) - shares
         counts = self._counted(stored).withColumn("_first_share", first_share)
         self._counts = LookupTable(counts, "_partition", shares=F.sum(shares))
 
         place = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_place")
-        placed = self._counts.join(stored.select("*", self._partition, place))
+        several = self._counts.rows.where(shares > 1).orderBy(F.desc("_rows"), "_partition")
+        largest = dict(several.select("_partition", shares).take(_MAX_UNSHUFFLED))
+        marked = stored.select("*", self._partition, place)
+        placed = self._counts.join(marked.where(~F.col("_partition").isin(list(largest))))
         share = (F.col("_first_share") + F.pmod("_place", shares)).cast("int")
-        tasks = self._counts.measured["shares"] or 1
+        tasks = max(1, (self._counts.measured["shares"] or 0) - sum(largest.values()))
         self.rows = placed.repartitionById(tasks, share).select(*stored.columns)
+        for partition, count in largest.items():
+            own = marked.where(F.col("_partition") == partition).select(*stored.columns)
+            self.rows = self.rows.union(own.coalesce(count))
 
     def check(self, written: DataFrame) -> None:
         """Raise `CompactionError` unless every partition has as many rows as before."""

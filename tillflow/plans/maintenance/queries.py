@@ -15,6 +15,7 @@ from tillflow.maintenance.daily_totals import DailyTotals, unseen_invoices
 from tillflow.maintenance.star_schema import SalesStar
 from tillflow.operators.staging import scratch_path, scratch_scope
 from tillflow.plans.inputs import landed_lines, stored_topic
+from tillflow.session import EVEN_SCANS, short_scans, with_defaults
 from tillflow.sources.country_folder import (
     count_committed_rows,
     read_country_folder,
@@ -64,14 +65,14 @@ def compact_country_partitions(
     fragmented = scratch_path(spark, "fragmented")
     compacted = output or scratch_path(spark, "compacted")
     turn = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(appends))
-    with scratch_scope(spark):
+    with scratch_scope(spark), with_defaults(spark, EVEN_SCANS), short_scans(spark):
         turns = scratch_path(spark, "turns")
         dealt = lines.withColumn("turn", turn)
         dealt.write.partitionBy("turn").parquet(turns)
         dealt = spark.read.schema(dealt.schema).parquet(turns)
         for number in range(appends):
             share = dealt.where(F.col("turn") == number).drop("turn")
-            write_country_folder(share, fragmented, append=True)
+            write_country_folder(share, fragmented, append=True, rebalance=False)
     compaction.compact_folder(spark, fragmented, compacted)
     return compaction.compare_folders(spark, fragmented, compacted)
 

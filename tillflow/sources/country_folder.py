@@ -19,13 +19,19 @@ log = logging.getLogger(__name__)
 
 
 def write_country_folder(
-    rows: DataFrame, path: str, *, append: bool = False, report: Column | None = None
+    rows: DataFrame,
+    path: str,
+    *,
+    append: bool = False,
+    report: Column | None = None,
+    rebalance: bool = True,
 ) -> int:
     """Write `rows` to a new folder, or add them to one; return their number, or `report` over them.
 
     Rebalancing gives small countries one file each and splits a dominant one over many tasks.
+    Without it nothing is shuffled, and each task writes a file for each of its countries.
     """
-    balanced, reported = counted(rows.hint("rebalance", "country"), report)
+    balanced, reported = counted(rows.hint("rebalance", "country") if rebalance else rows, report)
     balanced.write.partitionBy("country").parquet(path, mode="append" if append else "error")
     return reported()
 
