@@ -4,14 +4,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.comparing import rows
+from tests.comparing import assert_same, rows
 from tests.plans import work_done
 from tests.samples import line
 from tillflow.baskets.contents import Baskets
 from tillflow.baskets.cooccurrence import product_links
 from tillflow.baskets.similarity import similar_baskets
 from tillflow.maintenance.compaction import compact_folder, compare_folders
+from tillflow.maintenance.duplicates import distinct_records, write_distinct
 from tillflow.operators.graph import pagerank
+from tillflow.operators.grouping import ROWS_PER_TASK_SETTING
 from tillflow.schema import RECORD
 
 
@@ -65,3 +67,19 @@ def test_compaction_does_not_shuffle_a_large_country(spark, tmp_path):
     assert (peru.row_count, peru.invoices, peru.files_before) == (9950, 995, 20)
     assert 3 <= peru.files_after <= 6
     assert work["shuffled_rows"] < 500
+
+
+def test_removing_repeats_shuffles_the_lines_once(spark, tmp_path):
+    lines = many_lines(spark, 10_000, invoice_no="id DIV 20", stock_code="id % 19")
+    with work_done(spark) as work:
+        assert write_distinct(lines, f"{tmp_path}/distinct") == 500
+    assert work["shuffled_rows"] < 11_000
+
+
+def test_the_repeats_of_a_huge_invoice_are_merged_before_they_are_shuffled(spark, configure):
+    configure(ROWS_PER_TASK_SETTING, 1000)
+    lines = many_lines(spark, 9000, invoice_no="if(id < 100, id, NULL)", stock_code="id % 3")
+    with work_done(spark) as work:
+        found = distinct_records(lines).toArrow()
+    assert_same(found, lines.groupBy(lines.columns).agg(F.count("*").alias("copies")))
+    assert work["shuffled_rows"] < 500

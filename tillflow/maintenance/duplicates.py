@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tillflow.operators.grouping import summarize_within
 from tillflow.schema import FIELDS, RECORD
 from tillflow.sources.country_folder import write_country_folder
 
@@ -16,12 +17,13 @@ COUNTED_RECORD = StructType([*RECORD, StructField("copies", LongType())])
 
 def distinct_records(lines: DataFrame) -> DataFrame:
     """Each distinct record with its number of `copies`. Null equals null and NaN equals NaN."""
-    return lines.groupBy(*FIELDS).agg(F.count("*").alias("copies"))
+    copies = F.count("*").alias("copies")
+    return summarize_within(lines, "invoice_no", lambda some: some.groupBy(*FIELDS).agg(copies))
 
 
 def write_distinct(lines: DataFrame, path: str) -> int:
     """Write `distinct_records` to a new country folder; return the number of rows removed."""
     removed = F.coalesce(F.sum(F.col("copies") - 1), F.lit(0))
-    count = write_country_folder(distinct_records(lines), path, report=removed)
+    count = write_country_folder(distinct_records(lines), path, report=removed, rebalance=False)
     log.info("removed %d repeated rows", count)
     return count
