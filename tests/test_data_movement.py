@@ -14,6 +14,8 @@ from tillflow.maintenance.compaction import compact_folder, compare_folders
 from tillflow.maintenance.duplicates import distinct_records, write_distinct
 from tillflow.operators.graph import pagerank
 from tillflow.operators.grouping import ROWS_PER_TASK_SETTING
+from tillflow.operators.lookup import BROADCAST_LIMIT_SETTING
+from tillflow.reports.sampling import write_sample
 from tillflow.schema import RECORD
 
 
@@ -83,3 +85,14 @@ def test_the_repeats_of_a_huge_invoice_are_merged_before_they_are_shuffled(spark
         found = distinct_records(lines).toArrow()
     assert_same(found, lines.groupBy(lines.columns).agg(F.count("*").alias("copies")))
     assert work["shuffled_rows"] < 500
+
+
+def test_a_sample_too_large_to_broadcast_shuffles_no_lines(spark, configure, tmp_path):
+    configure(BROADCAST_LIMIT_SETTING, 1000)
+    lines = many_lines(spark, 20_000, invoice_no="id DIV 100", country="id DIV 100 % 2")
+    with work_done(spark) as work:
+        drawn = write_sample(lines, f"{tmp_path}/sample", seed=3)
+    expected = lines.join(drawn, ["country", "invoice_no"]).select(*lines.columns, "weight")
+    assert_same(spark.read.parquet(f"{tmp_path}/sample"), expected)
+    assert drawn.count() == 20
+    assert work["shuffled_rows"] < 2000

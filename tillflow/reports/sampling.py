@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.lines import is_known
@@ -25,7 +25,7 @@ def draw_invoices(lines: DataFrame, share: float, seed: int) -> DataFrame:
     numbered = lines.where(is_known("invoice_no"))
     units = materialize(numbered.groupBy(*_UNIT).agg(F.count("*").alias("line_count")), "invoices")
     queue = with_preceding(
-        units.withColumn("ticket", F.xxhash64(F.lit(seed), *_UNIT)),
+        units.withColumn("ticket", _ticket(seed)),
         by=["country"],
         order=["ticket", "invoice_no"],
         block=F.shiftright("ticket", 64 - _TICKET_BLOCK_BITS),
@@ -39,7 +39,18 @@ def draw_invoices(lines: DataFrame, share: float, seed: int) -> DataFrame:
 
 
 def write_sample(lines: DataFrame, path: str, *, share: float = 0.1, seed: int = 0) -> DataFrame:
-    """Write all lines of the drawn invoices, with weights, to a new table; return the draw."""
-    drawn = LookupTable(draw_invoices(lines, share, seed), *_UNIT)
-    drawn.join(lines).select(*lines.columns, "weight").write.parquet(path)
-    return drawn.rows
+    """Write all lines of the drawn invoices, with weights, to a new table; return the draw.
+
+    A line is compared with the last ticket drawn in its country, so lines need not be shuffled.
+    """
+    drawn = materialize(draw_invoices(lines, share, seed), "drawn")
+    place = F.struct(_ticket(seed).alias("ticket"), "invoice_no")
+    ends = drawn.groupBy("country", "weight").agg(F.max(place).alias("_last_drawn"))
+    numbered = LookupTable(ends, "country").join(lines.where(is_known("invoice_no")))
+    sample = numbered.where(place <= F.col("_last_drawn"))
+    sample.select(*lines.columns, "weight").write.parquet(path)
+    return drawn
+
+
+def _ticket(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), *_UNIT)
