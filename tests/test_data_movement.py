@@ -11,12 +11,14 @@ from tillflow.baskets.contents import Baskets
 from tillflow.baskets.cooccurrence import product_links
 from tillflow.baskets.similarity import similar_baskets
 from tillflow.maintenance.compaction import compact_folder, compare_folders
+from tillflow.maintenance.corrections import upsert_invoices, with_origin
 from tillflow.maintenance.duplicates import distinct_records, write_distinct
 from tillflow.operators.graph import pagerank
 from tillflow.operators.grouping import ROWS_PER_TASK_SETTING
 from tillflow.operators.lookup import BROADCAST_LIMIT_SETTING
 from tillflow.reports.sampling import write_sample
 from tillflow.schema import RECORD
+from tillflow.sources.versioned_table import VersionedTable
 
 
 def many_lines(spark, count: int, **formulas: str) -> DataFrame:
@@ -96,3 +98,15 @@ def test_a_sample_too_large_to_broadcast_shuffles_no_lines(spark, configure, tmp
     assert_same(spark.read.parquet(f"{tmp_path}/sample"), expected)
     assert drawn.count() == 20
     assert work["shuffled_rows"] < 2000
+
+
+def test_a_large_export_does_not_shuffle_the_untouched_lines(spark, nothing_is_small, tmp_path):
+    table = VersionedTable(spark, f"{tmp_path}/table")
+    table.commit(many_lines(spark, 20_000, invoice_no="if(id < 10, NULL, id DIV 10)"))
+    restated = many_lines(spark, 40, invoice_no="1980 + id")
+    export = restated.select([F.col(name).cast("string") for name in restated.columns])
+    with work_done(spark) as work:
+        origins = upsert_invoices(table, export, f"{tmp_path}/quarantine")
+        counts = rows(with_origin(table.read(), origins).groupBy("origin").count())
+    assert counts == [("inserted", 20), ("kept", 19_800), ("replaced", 20)]
+    assert work["shuffled_rows"] < 5000

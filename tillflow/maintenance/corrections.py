@@ -12,7 +12,7 @@ from tillflow.operators.copies import repeat_rows
 from tillflow.operators.lookup import LookupTable
 from tillflow.operators.staging import materialize, materialize_measured
 from tillflow.schema import FIELDS
-from tillflow.session import EVEN_SCANS, with_defaults
+from tillflow.session import EVEN_SCANS, short_scans, with_defaults
 from tillflow.sources.country_folder import restore_empty_country
 from tillflow.sources.versioned_table import VersionedTable
 
@@ -43,7 +43,7 @@ def upsert_invoices(table: VersionedTable, export: DataFrame, quarantine: str) -
     held_back = applied.join(checked, "left_anti").select(*export.columns, reason.alias("reason"))
     held_back.write.parquet(quarantine, mode="append")
 
-    with with_defaults(table.spark, EVEN_SCANS):
+    with with_defaults(table.spark, EVEN_SCANS), short_scans(table.spark):
         restated = materialize(table.locate(applied), "restated")
         records = applied.join(checked, "left_semi").select("record.*")
         table.replace(applied, records, found=restated)
@@ -54,7 +54,7 @@ def upsert_invoices(table: VersionedTable, export: DataFrame, quarantine: str) -
 
 def with_origin(lines: DataFrame, origins: LookupTable) -> DataFrame:
     """Add to each line what `upsert_invoices` did to its invoice; `kept` if nothing."""
-    labelled = origins.join(lines, "left")
+    labelled = origins.join_sparse(lines, "left")
     return labelled.select(*lines.columns, F.coalesce("origin", F.lit(KEPT)).alias("origin"))
 
 

@@ -142,5 +142,6 @@ def export_landed_to_csv(
 
 def _stored_lines(spark: SparkSession, data_dir: str, output: str | None) -> VersionedTable:
     table = VersionedTable(spark, output or scratch_path(spark, "lines"))
-    table.commit(landed_lines(spark, data_dir), batch=BatchId("landed lines"))
+    with with_defaults(spark, EVEN_SCANS), short_scans(spark):
+        table.commit(landed_lines(spark, data_dir), batch=BatchId("landed lines"), rebalance=False)
     return table

@@ -94,7 +94,7 @@ class VersionedTable:
         if not keys.row_count or not self.folders(partitions):
             return keys.rows.select(*keys.keys, F.lit("").alias("file_path")).where("false")
         stored = self.read(partitions).select(*keys.keys, "_metadata.file_path")
-        return keys.join(stored, "left_semi").distinct()
+        return keys.join_sparse(stored, "left_semi").distinct()
 
     def folders_of(self, found: DataFrame) -> list[str]:
         """The `folders` in which `locate` found something."""
@@ -182,7 +182,7 @@ class VersionedTable:
         A caller who knows says in which `partitions` they can be, or what `locate` has `found`.
         """
         touched = self.folders_of(self.locate(outdated, partitions) if found is None else found)
-        kept = outdated.join(self.read_folders(touched), "left_anti")
+        kept = outdated.join_sparse(self.read_folders(touched), "left_anti")
         both = self._rebalanced(rows).unionByName(kept, allowMissingColumns=True)
         self.commit(both, drop=touched, batch=batch, rebalance=False)
 
