@@ -17,7 +17,8 @@ from tillflow.operators.graph import pagerank
 from tillflow.operators.grouping import ROWS_PER_TASK_SETTING
 from tillflow.operators.lookup import BROADCAST_LIMIT_SETTING
 from tillflow.reports.sampling import write_sample
-from tillflow.schema import RECORD
+from tillflow.schema import CSV_HEADERS, RECORD
+from tillflow.sources.exports import read_export_rows
 from tillflow.sources.versioned_table import VersionedTable
 
 
@@ -110,3 +111,14 @@ def test_a_large_export_does_not_shuffle_the_untouched_lines(spark, nothing_is_s
         counts = rows(with_origin(table.read(), origins).groupBy("origin").count())
     assert counts == [("inserted", 20), ("kept", 19_800), ("replaced", 20)]
     assert work["shuffled_rows"] < 5000
+
+
+def test_many_small_exports_are_listed_and_read_by_few_tasks(spark, tmp_path):
+    for number in range(400):
+        folder = tmp_path / f"day={number:03}"
+        folder.mkdir()
+        (folder / "export.csv").write_text(f"{','.join(CSV_HEADERS.values())}\n{number}\n")
+    with work_done(spark) as work:
+        found = rows(read_export_rows(spark, str(tmp_path)).select("file_id", "invoice_no"))
+    assert found == [(number + 1, str(number)) for number in range(400)]
+    assert work["tasks"] <= 12
