@@ -1,11 +1,13 @@
 """How much the jobs shuffle and store, counted on tables that are made up for the tests."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same, rows
-from tests.plans import work_done
+from tests.plans import plan_text, work_done
 from tests.samples import line
 from tillflow.baskets.contents import Baskets
 from tillflow.baskets.cooccurrence import product_links
@@ -16,6 +18,7 @@ from tillflow.maintenance.duplicates import distinct_records, write_distinct
 from tillflow.operators.graph import pagerank
 from tillflow.operators.grouping import ROWS_PER_TASK_SETTING
 from tillflow.operators.lookup import BROADCAST_LIMIT_SETTING
+from tillflow.reports.revenue import invoice_headers
 from tillflow.reports.sampling import write_sample
 from tillflow.schema import CSV_HEADERS, RECORD
 from tillflow.sources.exports import read_export_rows
@@ -122,3 +125,19 @@ def test_many_small_exports_are_listed_and_read_by_few_tasks(spark, tmp_path):
         found = rows(read_export_rows(spark, str(tmp_path)).select("file_id", "invoice_no"))
     assert found == [(number + 1, str(number)) for number in range(400)]
     assert work["tasks"] <= 12
+
+
+def groups_products_while_scanning(result: DataFrame) -> bool:
+    """Whether a stage that reads the lines keeps a group for each `stock_code` among them."""
+    scans = (part.rpartition("Exchange")[2] for part in plan_text(result).split("Range (")[:-1])
+    return any(re.search(r"keys?=\[[^\]]*stock_code", stage) for stage in scans)
+
+
+def test_products_per_invoice_are_counted_in_tasks_of_bounded_size(spark, configure):
+    configure(ROWS_PER_TASK_SETTING, 500)
+    lines = many_lines(spark, 10_000, invoice_no="id DIV 20", stock_code="id % 19")
+    headers = invoice_headers(lines)
+    assert not groups_products_while_scanning(headers)
+    with work_done(spark) as work:
+        assert rows(headers.select("line_count", "products")) == [(20, 19)] * 500
+    assert work["tasks"] >= 20

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.clock import day_of, month_of
 from tillflow.functions.lines import amount, is_known, is_sale, total_returns, total_sales
+from tillflow.operators.grouping import summarize_within
 from tillflow.operators.lines import dated, sales_and_returns, with_invoice_time
 from tillflow.operators.ranking import most_frequent
 
@@ -39,11 +40,15 @@ def invoice_headers(lines: DataFrame) -> DataFrame:
         F.sum("sales_amount").alias("sales_amount"),
         F.sum("return_amount").alias("return_amount"),
     )
-    products = numbered.groupBy("invoice_no").agg(F.count_distinct("stock_code").alias("products"))
+    products = summarize_within(numbered, "invoice_no", _product_counts)
     invoice_no, line_count, *others = headers.columns
     return headers.join(products, "invoice_no").select(invoice_no, line_count, "products", *others)
 
 
+def _product_counts(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("invoice_no").agg(F.count_distinct("stock_code").alias("products"))
+
+
 def grain() -> Column:
     """The level of a row in a cube over `country` and `invoice_month`."""
     grains = F.lit(["country_month", "country", "month", "total"])
