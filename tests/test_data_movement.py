@@ -14,6 +14,7 @@ from tillflow.baskets.cooccurrence import product_links
 from tillflow.baskets.similarity import similar_baskets
 from tillflow.maintenance.compaction import compact_folder, compare_folders
 from tillflow.maintenance.corrections import upsert_invoices, with_origin
+from tillflow.maintenance.csv_export import export_by_month
 from tillflow.maintenance.duplicates import distinct_records, write_distinct
 from tillflow.operators.graph import pagerank
 from tillflow.operators.grouping import ROWS_PER_TASK_SETTING
@@ -141,3 +142,14 @@ def test_products_per_invoice_are_counted_in_tasks_of_bounded_size(spark, config
     with work_done(spark) as work:
         assert rows(headers.select("line_count", "products")) == [(20, 19)] * 500
     assert work["tasks"] >= 20
+
+
+def test_an_export_shuffles_no_lines_and_stores_little_beside_its_files(spark, tmp_path):
+    lines = many_lines(spark, 40_000, invoice_date="(id % 2 + 1) || '/7/2024 9:05'")
+    with work_done(spark) as work:
+        read_back = export_by_month(lines, f"{tmp_path}/csv")
+    months = rows(read_back.groupBy("export_month").count())
+    assert months == [("2024-01", 20_000), ("2024-02", 20_000)]
+    assert work["shuffled_rows"] < 500
+    exported = sum(file.stat().st_size for file in tmp_path.glob("csv/*/part-*"))
+    assert work["written_bytes"] < 1.1 * exported

@@ -8,6 +8,7 @@ from tillflow.ingest.producer import is_accepted, load_rows
 from tillflow.operators.lines import with_invoice_time
 from tillflow.operators.staging import counted, materialize_measured
 from tillflow.schema import CSV_HEADERS, FIELDS, RECORD
+from tillflow.session import EVEN_SCANS, short_scans, with_defaults
 from tillflow.sources.exports import ENCODING, read_export_rows
 from tillflow.streaming.flows import VerificationError
 
@@ -27,16 +28,16 @@ def export_by_month(lines: DataFrame, path: str, quarantine: str | None = None)
 
     month = F.expr(f"coalesce(left(string(invoice_time), 7), '{UNDATED}') AS export_month")
     exported = with_invoice_time(judged.where("reason IS NULL")).select(*FIELDS, month)
-    with_headers = exported.withColumnsRenamed(CSV_HEADERS).hint("rebalance", "export_month")
-    with_headers.write.partitionBy("export_month").csv(
-        path,
-        header=True,
-        encoding=ENCODING,
-        escape='"',
-        lineSep="\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    with with_defaults(lines.sparkSession, EVEN_SCANS), short_scans(lines.sparkSession):
+        exported.withColumnsRenamed(CSV_HEADERS).write.partitionBy("export_month").csv(
+            path,
+            header=True,
+            encoding=ENCODING,
+            escape='"',
+            lineSep="\n",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
 
     folder = F.regexp_extract("file_name", "/export_month=([^/]+)/[^/]+$", 1).alias("export_month")
     accepted = load_rows(read_export_rows(lines.sparkSession, path)).where(is_accepted())
