@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same, rows
 from tests.plans import plan_text, work_done
 from tests.samples import line
+from tillflow.baskets.affinity import best_companions
 from tillflow.baskets.contents import Baskets
 from tillflow.baskets.cooccurrence import product_links
 from tillflow.baskets.similarity import similar_baskets
@@ -153,3 +154,13 @@ def test_an_export_shuffles_no_lines_and_stores_little_beside_its_files(spark, t
     assert work["shuffled_rows"] < 500
     exported = sum(file.stat().st_size for file in tmp_path.glob("csv/*/part-*"))
     assert work["written_bytes"] < 1.1 * exported
+
+
+def test_only_the_best_companions_are_joined_with_their_codes(spark, nothing_is_small):
+    baskets = Baskets.of(many_lines(spark, 900, invoice_no="id DIV 300", stock_code="id % 300"))
+    with work_done(spark) as work:
+        best = rows(best_companions(baskets))
+    ranked = enumerate(["1", "10", "100", "101", "102"], 1)
+    assert best[:5] == [("0", rank, code, 3, 1.0, 1.0) for rank, code in ranked]
+    assert len(best) == 1500
+    assert work["shuffled_rows"] < 300 * 299 / 2

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.baskets.contents import Baskets
-from tillflow.baskets.cooccurrence import both_ways, numbered_links, product_links
+from tillflow.baskets.cooccurrence import both_ways, numbered_links
 from tillflow.operators.graph import pagerank
 from tillflow.operators.lookup import LookupTable
 from tillflow.operators.ranking import top_per_group
 from tillflow.operators.staging import materialize
+from tillflow.session import short_scans
 
 MIN_TOGETHER = 3
 
@@ -16,17 +17,19 @@ MIN_TOGETHER = 3
 def best_companions(
     baskets: Baskets, count: int = 5, min_together: int = MIN_TOGETHER
 ) -> DataFrame:
-    """For each product, those most often in the same basket, with confidence and lift."""
+    """For each product, those most often in the same basket, with confidence and lift.
+
+    Links are ranked as numbers, and only the best are given their codes.
+    """
+    links, products = numbered_links(baskets, min_together)
     best = top_per_group(
-        product_links(baskets, min_together),
-        by=["stock_code"],
-        order=[F.desc("together"), "other_code"],
-        count=count,
-        rank="pair_rank",
+        both_ways(links), by=["a"], order=[F.desc("together"), "b"], count=count, rank="pair_rank"
     )
-    counts = LookupTable(baskets.product_counts(), "stock_code")
-    rated = counts.join(materialize(best, "companions"))
-    rated = counts.join(rated, stock_code="other_code", baskets="other_baskets")
+    with short_scans(best.sparkSession):
+        best = materialize(best, "companions")
+    counts = LookupTable(products, "id")
+    rated = counts.join(best, id="a")
+    rated = counts.join(rated, id="b", stock_code="other_code", baskets="other_baskets")
     confidence = F.col("together") / F.col("baskets")
     return rated.select(
         "stock_code",
