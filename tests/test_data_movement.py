@@ -20,6 +20,7 @@ from tillflow.maintenance.duplicates import distinct_records, write_distinct
 from tillflow.operators.graph import pagerank
 from tillflow.operators.grouping import ROWS_PER_TASK_SETTING
 from tillflow.operators.lookup import BROADCAST_LIMIT_SETTING
+from tillflow.quality.landed import quality_report
 from tillflow.reports.revenue import invoice_headers
 from tillflow.reports.sampling import write_sample
 from tillflow.schema import CSV_HEADERS, RECORD
@@ -164,3 +165,12 @@ def test_only_the_best_companions_are_joined_with_their_codes(spark, nothing_is_
     assert best[:5] == [("0", rank, code, 3, 1.0, 1.0) for rank, code in ranked]
     assert len(best) == 1500
     assert work["shuffled_rows"] < 300 * 299 / 2
+
+
+def test_the_quality_report_finds_repeats_in_tasks_of_bounded_size(spark, configure):
+    configure(ROWS_PER_TASK_SETTING, 500)
+    report = quality_report(many_lines(spark, 10_000, invoice_no="id DIV 20", stock_code="id % 19"))
+    assert not groups_products_while_scanning(report)
+    with work_done(spark) as work:
+        assert rows(report.select("row_count", "surplus_copies")) == [(10_000, 500)]
+    assert work["tasks"] >= 20

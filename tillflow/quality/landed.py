@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.clock import duration, minutes_between, parse_invoice_date
 from tillflow.functions.lines import has_customer, is_known, is_priced
+from tillflow.maintenance.duplicates import distinct_records
 from tillflow.operators.copies import content_fingerprint
 from tillflow.operators.lines import customer_sales, product_sales
 from tillflow.operators.lookup import LookupTable
@@ -34,7 +35,7 @@ def quality_report(lines: DataFrame) -> DataFrame:
         "zero_quantities": F.col("quantity") == 0,
     }
     copies = F.col("copies")
-    records = lines.groupBy(*FIELDS).agg(F.count("*").alias("copies"))
+    records = distinct_records(lines)
     return records.groupBy("country").agg(
         F.sum(copies).alias("row_count"),
         *(F.sum(F.when(test, copies).otherwise(0)).alias(name) for name, test in defects.items()),
