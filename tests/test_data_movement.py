@@ -45,9 +45,15 @@ def test_baskets_that_only_share_popular_products_are_not_stored_as_pairs(spark)
 
 
 def overlapping_baskets(spark) -> Baskets:
-    """Ten baskets of 300 products and 448,500 pairs. Only products 0 to 6 are in over two."""
+    """Ten baskets that share products 0 to 6, and the 30 planes of a cube of other products.
+
+    Each product of the cube is in three baskets, but no two of them are in more than two together.
+    """
     products = "if(id % 300 < 7, id % 300, id DIV 300 * 150 + id % 300)"
-    return Baskets.of(many_lines(spark, 3000, invoice_no="id DIV 300", stock_code=products))
+    linked = many_lines(spark, 3000, invoice_no="id DIV 300", stock_code=products)
+    plane = "concat('P', id DIV 1000, substr(string(1000 + id % 1000), int(id DIV 1000) + 2, 1))"
+    cube = many_lines(spark, 3000, invoice_no=plane, stock_code="concat('C', id % 1000)")
+    return Baskets.of(linked.union(cube))
 
 
 def test_pairs_that_are_no_link_are_not_shuffled(spark):
