@@ -1,9 +1,12 @@
 import random
+import re
 from itertools import combinations
 from string import ascii_lowercase
 
 from tests.llm.corpora import components, documents, listed, odd_rows, prose
+from tests.plans import plan_text
 from tillflow.llm.lines import LineSimilarity, remove_similar_lines
+from tillflow.llm.tables import settle
 
 
 def jaccard(a: set, b: set) -> float:
@@ -70,3 +73,31 @@ def test_the_default_bands_find_short_lines_as_surely_as_long_ones(spark):
     cleaned = remove_similar_lines(documents(spark, enumerate(map("\n".join, pairs))))
     found_by_shape = cleaned.groupBy(cleaned["doc_id"] % 4).sum("n_removed").collect()
     assert min(found for _, found in found_by_shape) >= 980
+
+
+def test_a_shingle_updates_only_the_minima_that_it_is_near(spark, configure, monkeypatch):
+    configure("spark.sql.debug.maxToStringFields", 1000)
+    plans = []
+
+    def noting_settle(rows, label):
+        plans.append(plan_text(rows))
+        return settle(rows, label)
+
+    monkeypatch.setattr("tillflow.llm.lines.settle", noting_settle)
+    line = prose(1, 300)
+    cleaned = remove_similar_lines(documents(spark, [(1, f"{line}\n{line}.")]))
+    assert listed(cleaned) == [(1, line, 2, 1)]
+    guarded = re.findall(r"partial_min\((\(hash#\w+ \^ \d+\))\) FILTER \(WHERE \(\1 <", plans[0])
+    assert len(guarded) == 36
+    assert plans[0].count("HashAggregate") == 2
+
+
+def test_skipping_distant_shingles_changes_no_result(spark, nothing_is_small, monkeypatch):
+    """A single band misses many pairs, so any change to a minimum shows in which are found."""
+    lines = [prose(n, 10 + n) * (1 if n % 2 else 30) for n in range(200)]
+    pairs = (f"{line}\n{line} {prose(-n, n // 8, 'stuvwxyz')}" for n, line in enumerate(lines))
+    docs, rule = documents(spark, enumerate(pairs)), LineSimilarity(bands=1, band_rows=5)
+    cleaned = listed(remove_similar_lines(docs, rule))
+    assert 50 < sum(removed for *_, removed in cleaned) < 170
+    monkeypatch.setattr("tillflow.llm.lines._CONTENDERS", float("inf"))
+    assert cleaned == listed(remove_similar_lines(docs, rule))
